@@ -1,0 +1,63 @@
+"""A join for lookups in which a single key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanatlas.scratch import fits_broadcast, materialize, materialize_with
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """Join ``table`` to ``rows`` on equal keys and an optional further condition.
+
+    ``how`` is left, inner, left_semi or left_anti. The table is broadcast if its size allows;
+    where Spark's estimate is too high to tell, it is written out and measured. Otherwise both
+    sides are shuffled, with hot keys salted.
+    """
+    if not fits_broadcast(table):
+        table = materialize(table)
+        if not fits_broadcast(table):
+            rows, table = _salt_hot_keys(rows, table, keys)
+            return _join(rows, table, [*keys, "_salt"], how, where).drop("_salt")
+    return _join(rows, F.broadcast(table), keys, how, where)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+    twins = {key: f"_table_{key}" for key in keys}
+    equal = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
+    joined = rows.join(table.withColumnsRenamed(twins), F.expr(f"{equal} AND ({where})"), how)
+    return joined.drop(*twins.values())
+
+
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each key that exceeds a partition's fair share over as many salts as it needs.
+
+    Fewer keys than there are partitions can exceed that share, which bounds the broadcast. Keys
+    are told apart by their hash, so that null keys are spread too. A row's ticket is written
+    down with it, so a task that is run again deals out the same salts.
+    """
+    rows, measured = materialize_with(
+        rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _ticket"), total="count(*)"
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = measured["total"] // partitions + 1
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = materialize(
+        rows.groupBy(F.expr(f"{key_hash} AS _hot"))
+        .agg(F.expr(f"ceil(count(*) / {fair_share}) AS _salts"))
+        .where("_salts > 1")
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts", "_ticket")
+
+    return (
+        salted(rows, "pmod(_ticket, coalesce(_salts, 1))"),
+        salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+    )
