@@ -26,7 +26,7 @@ def non_empty(text: str) -> str:
 
 def has_text(text: str) -> str:
     """Whether the text is neither null nor empty; never null itself."""
-    return f"({text} IS NOT NULL AND {text} != '')"
+    return f"({text} IS NOT NULL AND octet_length({text}) > 0)"
 
 
 def json_object(members: Mapping[str, str]) -> str:

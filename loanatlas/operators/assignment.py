@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanatlas.functions.sql import aliased
 from loanatlas.operators.cleaning import POSITION
 from loanatlas.operators.containment import EdgeGrid
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.polygons import working_sectors
+from loanatlas.operators.skew import lookup
 
 # The client columns that assignment needs.
 PLACING = (*POSITION, "cod_promotor")
@@ -28,8 +27,8 @@ class SectorMap:
         sectors = working_sectors(polygons)
         return cls(sectors, EdgeGrid.of(sectors))
 
-    def assign(self, clients: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-        """Add ``route``, ``gforms`` and the named sector attributes to distinct client rows.
+    def assign(self, clients: DataFrame) -> DataFrame:
+        """Add ``route`` and ``gforms`` to distinct client rows.
 
         A valid position decides (route ``polygon``), even if it lies in no sector. Only clients
         without one go by their promoter's code (``code``). The rest have route ``none``.
@@ -37,11 +36,9 @@ class SectorMap:
         claimed = self.grid.locate(clients).selectExpr(
             "* EXCEPT (gforms)", "IF(tiene_coordenadas, gforms, cod_promotor) AS claimed"
         )
-        known = self.sectors.selectExpr("gforms AS claimed", "gforms", *attributes)
-        route = "CASE WHEN gforms IS NULL THEN 'none' WHEN tiene_coordenadas THEN 'polygon' ELSE 'code' END"
-        return lookup(claimed, known, ["claimed"]).selectExpr(
-            *clients.columns, *aliased(route=route), "gforms", *attributes
-        )
+        known = self.sectors.selectExpr("gforms AS claimed", "gforms")
+        route = "IF(gforms IS NULL, 'none', IF(tiene_coordenadas, 'polygon', 'code')) AS route"
+        return lookup(claimed, known, ["claimed"]).selectExpr(*clients.columns, route, "gforms")
 
     def inside_sectors(self, clients: DataFrame) -> DataFrame:
         """Only the rows that :meth:`assign` places by polygon, with their ``gforms``."""

@@ -12,6 +12,7 @@ from loanatlas.functions.numbers import at_least_zero, or_zero, plain_number, ro
 from loanatlas.functions.sql import exprs, named, one_of
 from loanatlas.functions.statuses import standard_status
 from loanatlas.functions.text import has_text, non_empty, strip
+from loanatlas.operators.skew import split_crowded
 
 CLIENT_KEY = ("fecha", "dpi")
 COORDINATES = ("latitud", "longitud")
@@ -59,12 +60,13 @@ def of_closings(source: DataFrame, closings: Iterable[date] | None) -> DataFrame
     """The raw rows of the given closings or, given None, of every month's end."""
     if closings is None:
         return source.where(is_closing(parse_date("fecha")))
-    return source.where(one_of("fecha", spellings(closings)))
+    # A database that is handed the list would ignore trailing blanks, hence the length.
+    return source.where(f"{one_of('fecha', spellings(closings))} AND length(fecha) = 10")
 
 
-def identified_loans(source: DataFrame, closings: Iterable[date] | None) -> DataFrame:
-    """The cleaned loans of the closings that can be put down to a client."""
-    return clean_loans(of_closings(source, closings).where(has_text("dpi")))
+def identified(source: DataFrame, closings: Iterable[date] | None) -> DataFrame:
+    """The raw rows of the closings that can be put down to a client."""
+    return of_closings(source, closings).where(has_text("dpi"))
 
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
@@ -82,9 +84,8 @@ def consolidate(loans: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """Merge cleaned loans into one row per closing and client, with all or the given columns.
 
     Amounts add up, the status is the most frequent one (the smallest on a tie), and every other
-    column takes its first non-null value in the extract. Both groupings aggregate before they
-    shuffle, so a placeholder identity with millions of loans is no burden on one task. Repeats
-    are only looked for, and all source columns only read, if amounts or status are asked for.
+    column takes its first non-null value in the extract. Repeats are only looked for, and all
+    source columns only read, if amounts or status are asked for.
     """
     names = schemas.CLIENTS.names if columns is None else [*CLIENT_KEY, *columns]
     if set(names) & set(STANDING):
@@ -103,8 +104,15 @@ def consolidate(loans: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def build_clients(
     source: DataFrame, closings: Iterable[date] | None, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The client table of the given closings, or of all, straight from the raw source."""
-    return consolidate(identified_loans(source, closings), columns)
+    """The client table of the given closings, or of all, straight from the raw source.
+
+    An ordinary client has so few loans that aggregating them before a shuffle saves nothing, so
+    one shuffle by identity serves both groupings, and later windows over the client too. The rows
+    of a crowded identity, such as a placeholder, are instead left to be aggregated where they are.
+    """
+    ordinary, crowded = split_crowded(identified(source, closings), "dpi")
+    clients = consolidate(clean_loans(ordinary.repartition("dpi")), columns)
+    return clients if crowded is None else clients.union(consolidate(clean_loans(crowded), columns))
 
 
 def account_for_rows(source: DataFrame, closings: Sequence[date]) -> DataFrame:

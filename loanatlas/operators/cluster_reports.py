@@ -22,9 +22,9 @@ from loanatlas.operators.cluster_metrics import (
     with_classes,
 )
 from loanatlas.operators.clusters import CLUSTER_KEY, NOISE
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.ordering import running
 from loanatlas.operators.proximity import within_reach
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize
 
 # Lets a client who is exactly on a circle by the decimals of the position count as inside it.

@@ -17,8 +17,8 @@ from loanatlas.operators.dbscan import (
     label_spots,
     spot_of,
 )
-from loanatlas.operators.joins import lookup
-from loanatlas.scratch import materialize
+from loanatlas.operators.skew import lookup
+from loanatlas.scratch import materialize, materialize_with, reusable
 
 NOISE = -1
 CLUSTER_KEY = ("gforms", "cluster_id")
@@ -39,7 +39,7 @@ def anchor_clients(placed: DataFrame) -> DataFrame:
         for name, steps in spot_of(OWN_POSITION).items()
     }
     is_point = f"{by_polygon} AND row_number() {latest} = 1"
-    return materialize(placed.selectExpr("*", *aliased(**anchor, is_point=is_point)))
+    return placed.selectExpr("*", *aliased(**anchor, is_point=is_point))
 
 
 def _sector_spots(anchored: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def _sector_spots(anchored: DataFrame) -> DataFrame:
 
 def measure_density(anchored: DataFrame, density: Density = Density()) -> DataFrame:
     """Per sector and client, the number of that sector's clients within the radius."""
+    anchored = reusable(anchored)
     counts = count_neighbours(_sector_spots(anchored), _SECTOR, density.radius_m)
     return lookup(anchored.where("is_point"), counts, [*_SECTOR, *SPOT], "inner").selectExpr(
         *("gforms", "dpi", "fecha", "latitud", "longitud", "neighbours"),
@@ -60,6 +61,7 @@ def label_clients(anchored: DataFrame, density: Density = Density()) -> DataFram
 
     A client keeps the label at every closing spent in the sector. Everyone else is noise.
     """
+    anchored = reusable(anchored)
     labels = label_spots(_sector_spots(anchored), _SECTOR, density)
     return lookup(anchored, labels, [*_SECTOR, *SPOT]).selectExpr(
         *anchored.columns,
@@ -70,7 +72,7 @@ def label_clients(anchored: DataFrame, density: Density = Density()) -> DataFram
 
 def compare_densities(anchored: DataFrame, densities: Sequence[Density]) -> DataFrame:
     """Per density, how many clusters form over all sectors and how the clients divide by role."""
-    points = anchored.where("is_point").count()
+    anchored, found = materialize_with(anchored.where("is_point"), points="count(*)")
     clusters = (
         cluster_spots(_sector_spots(anchored), _SECTOR, densities)
         .groupBy(*Density._fields, *_SECTOR, "seed")
@@ -84,7 +86,7 @@ def compare_densities(anchored: DataFrame, densities: Sequence[Density]) -> Data
         clusters="count_if(cores > 0)",
         core_points="sum(cores)",
         border_points="sum(borders)",
-        noise_points=f"{points} - sum(cores + borders)",
+        noise_points=f"{found['points']} - sum(cores + borders)",
         largest_core="max(cores)",
     )
     return clusters.union(every_density).groupBy(*Density._fields).agg(*figures)

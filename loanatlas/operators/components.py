@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanatlas.kernels.arrays import run_numbers
 from loanatlas.kernels.union_find import unite
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import fits_one_task, materialize, materialize_with
 
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         contractions.append(leaders)
         edges, remaining = _distinct_edges(_between_leaders(edges, leaders, by), by)
 
-    roots = _union_find(edges, by)
+    roots = _union_find(edges, by) if remaining else edges.limit(0).toDF(*by, "node", "root")
     for leaders in reversed(contractions):
         followers = lookup(leaders, roots.withColumnRenamed("node", "leader"), [*by, "leader"])
         roots = materialize(followers.selectExpr(*by, "node", "coalesce(root, leader) AS root"))

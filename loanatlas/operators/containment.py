@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from loanatlas.functions.geo import OWN_POSITION, Point, side
 from loanatlas.functions.sql import aliased, named
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.polygons import edges_of
-from loanatlas.scratch import fits_broadcast, materialize, materialize_with
+from loanatlas.operators.skew import lookup
+from loanatlas.scratch import fits_broadcast, materialize, materialize_with, reusable
 
 # Cells are 4 ** level degrees high. They are much wider, because rays run east.
 LEVEL_BASE = 4
@@ -99,8 +99,8 @@ class EdgeGrid:
 
         if fits_broadcast(self.edges):
             return lowest(rows)
-        rows = materialize(rows)
-        positions = rows.select(*OWN_POSITION).dropna().distinct()
+        rows = reusable(rows)
+        positions = materialize(rows.select(*OWN_POSITION).dropna().distinct())
         return lookup(rows, materialize(lowest(positions).dropna()), OWN_POSITION)
 
 

@@ -32,8 +32,8 @@ from loanatlas.kernels.lattice import (
     weight_in_reach,
 )
 from loanatlas.operators.components import connected_components
-from loanatlas.operators.joins import lookup
-from loanatlas.operators.ordering import numbered_from_zero
+from loanatlas.operators.ordering import running
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
@@ -106,15 +106,20 @@ def label_spots(spots: DataFrame, by: Sequence[str], density: Density) -> DataFr
 
     Within each group, clusters are numbered from 0 in the order of their seeds.
     """
-    is_seed = "first_id = seed"
-    clustered, found = materialize_with(
-        cluster_spots(spots, by, [density]), clusters=f"count_if({is_seed})"
+    # With each cluster's seed sorted first, a running count of the seeds numbers the clusters.
+    counted = running(
+        cluster_spots(spots, by, [density]).selectExpr("*", "first_id = seed AS is_seed"),
+        keys=by,
+        order=["seed", "NOT is_seed", *SPOT],
+        number="place",
+        totals={"seeds": "int(is_seed)"},
+    )
+    labels, found = materialize_with(
+        counted.selectExpr(*by, *SPOT, "seeds - 1 AS cluster_id", "is_core", "is_seed"),
+        clusters="count_if(is_seed)",
     )
     log.info("%d clusters found", found["clusters"])
-    seeds = clustered.where(is_seed).select(*by, "seed")
-    numbers = numbered_from_zero(seeds, by, ["seed"], "cluster_id")
-    labelled = lookup(clustered, numbers, [*by, "seed"], "inner")
-    return labelled.select(*by, *SPOT, "cluster_id", "is_core")
+    return labels.drop("is_seed")
 
 
 def _tiled(spots: DataFrame, by: Sequence[str], margin_m: float) -> DataFrame:

@@ -14,8 +14,8 @@ from loanatlas.functions.sql import aliased, exprs, named
 from loanatlas.functions.text import json_object
 from loanatlas.operators.cleaning import AMOUNTS, CLIENT_KEY, COORDINATES, STANDING
 from loanatlas.operators.columns import conform
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.ordering import numbered_from_zero
+from loanatlas.operators.skew import lookup
 
 SECTOR_LAYER = "Sectores-Promotor"
 BRANCH_LAYER = "Sucursales"

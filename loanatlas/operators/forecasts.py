@@ -15,7 +15,7 @@ from loanatlas.functions import statuses
 from loanatlas.functions.dates import date_literal, shift_closing
 from loanatlas.functions.sql import aliased, named, one_of
 from loanatlas.operators.cleaning import STANDING
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
 CATEGORIES = ("tipo_negociod", "etapa", "programad")

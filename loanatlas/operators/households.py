@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanatlas.functions.sql import named
 from loanatlas.operators.cleaning import AMOUNTS
 from loanatlas.operators.components import connected_components
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize
 
 PHONES = ("tel_principal", "tel_secundario")

@@ -12,8 +12,8 @@ from loanatlas.functions.dates import iso_text, parse_instant, seconds_between,
 from loanatlas.functions.numbers import ratio
 from loanatlas.functions.sql import aliased, named, one_of
 from loanatlas.functions.text import non_empty
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.ordering import running
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize
 
 TERMINAL = ("completed", "failed", "cancelled")

@@ -21,28 +21,36 @@ def running(
     number: str,
     so_far: Mapping[str, str] | None = None,
     before: Mapping[str, str] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running columns to each group of ``keys``; without keys all rows are one group.
 
     ``order`` holds expressions, all ascending. ``number`` names a bigint column that counts each
     group's rows from 1. ``so_far`` maps further column names to expressions whose last non-null
-    value up to and including the row is wanted; ``before`` does the same without the row itself.
+    value up to and including the row is wanted; ``before`` does the same without the row itself,
+    and ``totals`` adds up whole numbers to and including the row.
     """
-    so_far, before = dict(so_far or {}), dict(before or {})
+    so_far, before, totals = dict(so_far or {}), dict(before or {}), dict(totals or {})
 
     def scan(blocks: DataFrame) -> DataFrame:
         window = f"PARTITION BY {', '.join(['_block', *keys])} ORDER BY {', '.join(order)}"
-        columns = {number: f"bigint(row_number() OVER ({window}))"}
-        for values, last_row in ((so_far, "CURRENT ROW"), (before, "1 PRECEDING")):
-            frame = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
-            columns |= {name: f"last({value}, true) OVER ({frame})" for name, value in values.items()}
+        upto, short_of = (
+            f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
+            for last_row in ("CURRENT ROW", "1 PRECEDING")
+        )
+        columns = {
+            number: f"bigint(row_number() {upto})",
+            **{name: f"last({value}, true) {upto}" for name, value in so_far.items()},
+            **{name: f"last({value}, true) {short_of}" for name, value in before.items()},
+            **{name: f"sum({value}) {upto}" for name, value in totals.items()},
+        }
         return blocks.selectExpr("*", *aliased(**columns))
 
     if fits_one_task(rows):
         return scan(rows.selectExpr("*", "0 AS _block")).drop("_block")
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     scanned = materialize(scan(ranges.selectExpr("*", "spark_partition_id() AS _block")))
-    return _continue_blocks(scanned, keys, number, so_far | before).drop("_block")
+    return _continue_blocks(scanned, keys, number, so_far | before, totals).drop("_block")
 
 
 def numbered_from_zero(
@@ -53,12 +61,17 @@ def numbered_from_zero(
 
 
 def _continue_blocks(
-    scanned: DataFrame, keys: Sequence[str], number: str, carried: Mapping[str, str]
+    scanned: DataFrame,
+    keys: Sequence[str],
+    number: str,
+    carried: Mapping[str, str],
+    totals: Mapping[str, str],
 ) -> DataFrame:
     """Continue the count and the carried values of groups that began in an earlier block.
 
     Only a block's first group can have begun earlier, so at most one row per block is broadcast.
     """
+    sums = {number: "count(*)"} | {name: f"sum({value})" for name, value in totals.items()}
     last_values = {
         name: f"max_by({value}, IF(({value}) IS NULL, NULL, {number}))"
         for name, value in carried.items()
@@ -68,18 +81,18 @@ def _continue_blocks(
     fields = [
         "_block",
         *keys,
-        f"sum(_rows) OVER {earlier} AS _rows",
+        *(f"sum({name}) OVER {earlier} AS {name}" for name in sums),
         *(f"last({name}, true) OVER {earlier} AS {name}" for name in carried),
     ]
     brought = (
         scanned.groupBy("_block", *keys)
-        .agg(*named(_rows="count(*)", **last_values))
+        .agg(*named(**sums, **last_values))
         .selectExpr(f"struct({', '.join(fields)}) AS _brought")
-        .where("_brought._rows IS NOT NULL")
+        .where(f"_brought.{number} IS NOT NULL")
     )
     same_group = " AND ".join(f"{key} <=> _brought.{key}" for key in ("_block", *keys))
     continued = {name: f"coalesce({name}, _brought.{name})" for name in carried}
-    continued[number] = f"{number} + coalesce(_brought._rows, 0)"
+    continued |= {name: f"{name} + coalesce(_brought.{name}, 0)" for name in sums}
     return (
         scanned.join(F.broadcast(brought), F.expr(same_group), "left")
         .withColumns(exprs(**continued))

@@ -12,8 +12,8 @@ from loanatlas.functions.geo import OWN_POSITION, Point, coincide, dot, side
 from loanatlas.functions.sql import named
 from loanatlas.operators.assignment import SectorMap
 from loanatlas.operators.containment import CELL, in_cells, with_level
-from loanatlas.operators.joins import lookup
 from loanatlas.operators.polygons import edges_of
+from loanatlas.operators.skew import lookup
 
 _PAIR = ("least(own, gforms) AS gforms_a", "greatest(own, gforms) AS gforms_b")
 # The corner before an edge, its start and its end: of the probing sector, and of the one it meets.

@@ -12,7 +12,14 @@ from loanatlas.functions.geo import SRID, polygon_wkt
 from loanatlas.functions.numbers import unsigned_zero
 from loanatlas.functions.sql import aliased, exprs, named
 from loanatlas.kernels.rings import convex_hull, is_flat, signed_area, touches_itself
+from loanatlas.operators.ordering import running
+from loanatlas.operators.skew import lookup, split_crowded
+from loanatlas.scratch import materialize
 
+STRETCH_POSITIONS = 10_000
+
+_ENDS = {"head": "get(drawn, 0)", "tail": "get(drawn, size(drawn) - 1)"}
+_STRETCH = StructType().add("touches_itself", "boolean").add("hull", schemas.RING)
 _SHAPE = StructType().add("verdict", "string").add("area", "double").add("ring", schemas.RING)
 
 
@@ -27,24 +34,65 @@ def trace_outlines(vertices: DataFrame) -> DataFrame:
     marked = vertices.where("gforms IS NOT NULL").withColumns(
         exprs(vertex=f"IF({usable}, struct(id_sector, {position} AS position), NULL)")
     )
-    attributes = {
-        name: f"min(IF(vertex IS NULL OR {name} IS NULL, NULL, struct(id_sector, {name}))).{name}"
-        for name in schemas.SECTOR_ATTRIBUTES
+    facts = {
+        **{
+            name: f"min(IF(vertex IS NULL OR {name} IS NULL, NULL, struct(id_sector, {name}))).{name}"
+            for name in schemas.SECTOR_ATTRIBUTES
+        },
+        "source_rows": "count(*)",
+        "unusable_rows": "count_if(vertex IS NULL)",
     }
-    sectors = marked.groupBy("gforms").agg(
-        *named(
-            **attributes,
-            source_rows="count(*)",
-            unusable_rows="count_if(vertex IS NULL)",
-            drawn="sort_array(collect_set(vertex)).position",
+    ordinary, crowded = split_crowded(marked, "gforms")
+    sectors = (
+        ordinary.groupBy("gforms")
+        .agg(*named(**facts, drawn="sort_array(collect_set(vertex)).position"))
+        .withColumns(exprs(drawn="filter(drawn, (p, i) -> NOT p <=> get(drawn, i - 1))"))
+        .selectExpr("*", *aliased(**_ENDS, positions="bigint(size(drawn))", is_crossed="false"))
+    )
+    if crowded is not None:
+        thinned = _thinned(crowded)
+        sectors = sectors.unionByName(
+            crowded.groupBy("gforms").agg(*named(**facts)).join(thinned, "gforms")
+        )
+    ring = "slice(drawn, 1, size(drawn) - int(was_closed AND NOT is_crossed))"
+    return (
+        sectors.selectExpr("*", "positions > 1 AND head = tail AS was_closed")
+        .withColumn("shape", _shape_of(F.expr(ring), "is_crossed"))
+        .selectExpr(
+            "gforms", *facts, "positions - int(was_closed) AS ring_points", "was_closed", "shape.*"
         )
     )
+
+
+def _thinned(crowded: DataFrame) -> DataFrame:
+    """The drawing of each sector that has too many rows for one task, checked in stretches.
+
+    Such a sector is nearly always a default code under which unrelated vertices pile up. As soon
+    as one stretch touches itself the polygon is the hull, for which the stretches' own hulls are
+    enough. Only a true outline is put together whole, as its polygon must be a single value.
+    """
+    distinct = materialize(crowded.select("gforms", "vertex").distinct())
+    ordered = running(distinct, ["gforms"], ["vertex"], "place", before={"last": "vertex.position"})
+    step = "IF(vertex.position <=> last, NULL, struct(place, vertex.position))"
+    stretches = materialize(
+        ordered.groupBy("gforms", *named(stretch=f"place DIV {STRETCH_POSITIONS}"))
+        .agg(*named(drawn=f"sort_array(collect_list({step})).position"))
+        .withColumn("checked", _check_stretch("drawn"))
+        .selectExpr("* EXCEPT (checked)", "checked.*", *aliased(**_ENDS))
+    )
+    verdicts = stretches.groupBy("gforms").agg(*named(is_crossed="any(touches_itself)"))
+    kept = "struct(stretch, IF(is_crossed, hull, drawn) AS kept)"
     return (
-        sectors.withColumns(exprs(drawn="filter(drawn, (p, i) -> NOT p <=> get(drawn, i - 1))"))
-        .withColumns(exprs(was_closed="size(drawn) > 1 AND get(drawn, 0) = try_element_at(drawn, -1)"))
-        .withColumns(exprs(ring_points="bigint(size(drawn) - int(was_closed))"))
-        .withColumn("shape", _shape_of(F.expr("slice(drawn, 1, int(ring_points))")))
-        .selectExpr("* EXCEPT (drawn, shape)", "shape.*")
+        lookup(stretches, verdicts, ["gforms"], "inner")
+        .groupBy("gforms", "is_crossed")
+        .agg(
+            *named(
+                drawn=f"flatten(sort_array(collect_list({kept})).kept)",
+                head="min_by(head, IF(head IS NULL, NULL, stretch))",
+                tail="max_by(tail, IF(tail IS NULL, NULL, stretch))",
+                positions="sum(size(drawn))",
+            )
+        )
     )
 
 
@@ -119,19 +167,33 @@ def _positions(ring: pa.ListScalar) -> np.ndarray:
     return np.column_stack([coordinate.to_numpy() for coordinate in ring.values.flatten()])
 
 
-def _shapes(outlines: pa.Array) -> pa.Array:
+def _corners(positions: np.ndarray) -> list[tuple[float, float]]:
+    return list(map(tuple, positions.tolist()))
+
+
+def _shapes(outlines: pa.Array, known_crossed: pa.Array) -> pa.Array:
     shapes = []
-    for positions in map(_positions, outlines):
+    for positions, crossed in zip(map(_positions, outlines), known_crossed.to_pylist()):
         if is_flat(positions):
             shapes.append(("degenerate", None, None))
             continue
-        crossed = touches_itself(positions)
+        crossed = crossed or touches_itself(positions)
         ring = convex_hull(positions) if crossed else positions
         area = signed_area(ring)
-        corners = list(map(tuple, (ring if area > 0 else ring[::-1]).tolist()))
+        corners = _corners(ring if area > 0 else ring[::-1])
         shapes.append(("crossed" if crossed else "simple", abs(area), corners))
     return pa.array(shapes, to_arrow_type(_SHAPE))
 
 
 # Marked so that Spark does not run it a second time for a filter on its verdict.
 _shape_of = F.arrow_udf(_shapes, _SHAPE).asNondeterministic()
+
+
+@F.arrow_udf(_STRETCH)
+def _check_stretch(stretches: pa.Array) -> pa.Array:
+    # The last position is left out of the test, as it may be the one that closes the ring.
+    checked = [
+        (touches_itself(positions[:-1], closed=False), _corners(convex_hull(positions)))
+        for positions in map(_positions, stretches)
+    ]
+    return pa.array(checked, to_arrow_type(_STRETCH))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from loanatlas.functions import geo
 from loanatlas.functions.geo import OWN_POSITION, Point
 from loanatlas.functions.sql import aliased, named
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
 # Distances that differ by less than this many metres are ties.

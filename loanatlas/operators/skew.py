@@ -1,11 +1,35 @@
-"""A join for lookups in which a single key may hold a large share of the rows."""
+"""Coping with keys that hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.scratch import fits_broadcast, materialize, materialize_with
+from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, materialize_with, reusable
+
+CROWDED_ROWS = "spark.loanatlas.crowdedRows"
+DEFAULT_CROWDED_ROWS = 200_000
+# How many rows of a group that is just crowded are expected in the sample that looks for it.
+_SAMPLED_ROWS = 200
+
+
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can take, and those of the others, if there are any.
+
+    A sample of the key column decides. It may take a group of half the limit for crowded, which
+    costs only time; the chance that it misses one above the limit is below one in 10 ** 14.
+    """
+    if fits_one_task(rows):
+        return rows, None
+    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS, str(DEFAULT_CROWDED_ROWS)))
+    fraction = min(_SAMPLED_ROWS / limit, 1.0)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    crowded, found = materialize_with(
+        sizes.where(f"count > {limit * fraction / 2}").select(key), groups="count(*)"
+    )
+    if not found["groups"]:
+        return rows, None
+    return lookup(rows, crowded, [key], "left_anti"), lookup(rows, crowded, [key], "left_semi")
 
 
 def lookup(
@@ -18,7 +42,7 @@ def lookup(
     sides are shuffled, with hot keys salted.
     """
     if not fits_broadcast(table):
-        table = materialize(table)
+        table = reusable(table)
         if not fits_broadcast(table):
             rows, table = _salt_hot_keys(rows, table, keys)
             return _join(rows, table, [*keys, "_salt"], how, where).drop("_salt")
@@ -37,27 +61,28 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each key that exceeds a partition's fair share over as many salts as it needs.
 
-    Fewer keys than there are partitions can exceed that share, which bounds the broadcast. Keys
-    are told apart by their hash, so that null keys are spread too. A row's ticket is written
-    down with it, so a task that is run again deals out the same salts.
+    Only about as many keys as there are partitions can exceed that share, which bounds the broadcast. Keys
+    are told apart by their hash, so that null keys are spread too. A row's salt follows from its
+    content, so a task that is run again deals out the same salts.
     """
-    rows, measured = materialize_with(
-        rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _ticket"), total="count(*)"
-    )
+    rows = reusable(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = measured["total"] // partitions + 1
+    fair_share = rows.count() // partitions + 1
+    fraction = min(_SAMPLED_ROWS / fair_share, 1.0)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = materialize(
-        rows.groupBy(F.expr(f"{key_hash} AS _hot"))
-        .agg(F.expr(f"ceil(count(*) / {fair_share}) AS _salts"))
+        rows.selectExpr(f"{key_hash} AS _hot")
+        .sample(fraction, seed=0)
+        .groupBy("_hot")
+        .agg(F.expr(f"ceil(count(*) / {fair_share * fraction}D) AS _salts"))
         .where("_salts > 1")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts", "_ticket")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts")
 
     return (
-        salted(rows, "pmod(_ticket, coalesce(_salts, 1))"),
+        salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))"),
         salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
     )

@@ -17,7 +17,7 @@ from loanatlas.plans.advice import advise_clusters
 from loanatlas.plans.layers import publish_clusters
 from loanatlas.plans.tracker import Job, Report
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import materialize_with
+from loanatlas.scratch import materialize_with, observed
 from loanatlas.sources.text_service import TextService
 
 # The client columns that the analysis reads.
@@ -51,23 +51,26 @@ def analyse_clusters(
         rows = warehouse.clients.read(months) if clients is None else clients
         rows = rows.where(f"fecha IN ({', '.join(map(date_literal, months))})")
         sector_map = SectorMap.of(warehouse.sectors.read())
-        anchored = anchor_clients(sector_map.assign(rows.selectExpr(*CLIENT_KEY, *CLIENT_COLUMNS)))
-        total, assigned = anchored.selectExpr("count(*)", "count(gforms)").first()
+        anchored, counted = materialize_with(
+            anchor_clients(sector_map.assign(rows.selectExpr(*CLIENT_KEY, *CLIENT_COLUMNS))),
+            total="count(*)",
+            assigned="count(gforms)",
+        )
+        total, assigned = counted["total"], counted["assigned"]
         figures["rows_assigned"] = assigned
         if not total or (not assigned and sector_map.sectors.isEmpty()):
             return Report("there are no clients or no sectors, so nothing was written", figures)
 
-        table, found = materialize_with(
+        table, found = observed(
             cluster_table(label_clients(anchored, density), sector_map, months, as_date(run_day)),
             clusters="count(*)",
             sectors="count_if(cluster_id = 0)",
         )
-        if not found["clusters"]:
+        if not warehouse.clusters.replace(table, if_empty=False):
             raise NoClustersError(f"no cluster forms among {total:,} client rows", figures)
-        figures |= found
+        figures |= found.get
 
-        job.status("loading", f"publishing {found['clusters']:,} clusters")
-        warehouse.clusters.replace(table)
+        job.status("loading", f"publishing {figures['clusters']:,} clusters in {layer_name}")
         try:
             figures["features"] = publish_clusters(warehouse, layer_name)
         except MissingLayerError as error:

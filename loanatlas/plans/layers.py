@@ -24,7 +24,8 @@ def find_layers(
     layers = warehouse.layers.read().where(F.col("layer_name").isin(*names))
     if active_only:
         layers = layers.where("is_active")
-    return dict(layers.groupBy("layer_name").agg(*named(layer_id="min(layer_id)")).collect())
+    # The list of layers is kept by hand, so these are a few rows.
+    return dict(sorted(layers.select("layer_name", "layer_id").collect(), reverse=True))
 
 
 def require_layer(warehouse: Warehouse, name: str, active_only: bool = False) -> int:

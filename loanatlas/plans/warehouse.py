@@ -1,6 +1,7 @@
 """The output location: every table that the jobs publish, below one root folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +10,7 @@ from loanatlas import schemas
 from loanatlas.operators.cleaning import CLIENT_KEY
 from loanatlas.operators.job_log import merge_history
 from loanatlas.plans.tracker import Tracker
-from loanatlas.scratch import new_folder
+from loanatlas.scratch import concurrently, new_folder
 from loanatlas.sources.extracts import Source
 from loanatlas.sources.tables import Table
 
@@ -52,7 +53,7 @@ class Warehouse:
         self.applied_replies = self.table("applied_replies", schemas.APPLIED, key=["cluster_key"])
 
         # What the streams must remember.
-        self.loans = self.table("loans", schemas.LOANS, "fecha")
+        self.loans = self.table("loans", schemas.LOANS, "closing")
         self.job_history_start = self.table("job_history_start", schemas.JOB_HISTORY)
         self.heard_events = self.table("heard_events", schemas.HEARD_EVENTS)
         self.silences = self.table("silences", schemas.SILENCES, key=["event_id"])
@@ -75,10 +76,13 @@ class Warehouse:
 
     def inherit(self, source: Source, *names: str) -> "Warehouse":
         """Take over tables of :data:`INHERITED`, unless the warehouse already has its own."""
-        for name in names:
+
+        def take_over(name: str) -> None:
             table: Table = getattr(self, INHERITED[name])
             if not table.exists():
                 table.replace(source.read(name))
+
+        concurrently(self.spark, *(partial(take_over, name) for name in names))
         return self
 
     def jobs(self) -> DataFrame:

@@ -9,22 +9,23 @@ from loanatlas.errors import MissingLayerError, NoClustersError
 from loanatlas.operators import cluster_metrics as metrics
 from loanatlas.operators import cluster_reports as reports
 from loanatlas.operators import clusters
-from loanatlas.operators.assignment import PLACING, SectorMap
+from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.cleaning import AMOUNTS, POSITION, STANDING
 from loanatlas.operators.clusters import CLUSTER_KEY
 from loanatlas.operators.dbscan import Density
-from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.clusters import CLIENT_COLUMNS, FIGURES, analyse_clusters
 from loanatlas.plans.month_end import run_month_end
+from loanatlas.plans.warehouse import Warehouse
 from loanatlas.queries.inputs import (
     CLOSINGS,
     MAP,
     RUN_DAY,
+    clients_and_sectors,
     clients_of,
-    read,
-    sector_map_of,
+    polygons_of,
     warehouse_with,
 )
+from loanatlas.scratch import concurrently, materialize
 from loanatlas.sources.extracts import ParquetSource
 
 SWEEP = [Density(radius, minimum) for radius in (50, 100, 150) for minimum in (5, 8, 12)]
@@ -35,18 +36,16 @@ MONTH_END_FIGURES = {
 }
 
 
-def _inside(
-    spark: SparkSession, folder: str, columns: Sequence[str] = (), sectors: SectorMap | None = None
-) -> DataFrame:
+def _inside(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> DataFrame:
     """The client rows that lie in a sector, with their position and any further columns."""
-    clients = clients_of(spark, folder, CLOSINGS, (*POSITION, *columns))
-    return (sectors or sector_map_of(spark, folder)).inside_sectors(clients)
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*POSITION, *columns))
+    return sectors.inside_sectors(clients)
 
 
 def _everyone(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> DataFrame:
     """All client rows, with the sector that either route gives them."""
-    clients = clients_of(spark, folder, CLOSINGS, (*PLACING, *columns))
-    return sector_map_of(spark, folder).assign(clients)
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*PLACING, *columns))
+    return sectors.assign(clients)
 
 
 def _labelled(placed: DataFrame) -> DataFrame:
@@ -55,9 +54,13 @@ def _labelled(placed: DataFrame) -> DataFrame:
 
 def cluster_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster table as the analysis publishes it; empty if no cluster forms."""
-    warehouse = warehouse_with(spark, folder, *MAP)
-    warehouse.sectors.replace(build_polygons(read(spark, folder, "sector_vertices")))
-    clients = clients_of(spark, folder, CLOSINGS, CLIENT_COLUMNS)
+    warehouse = Warehouse.temporary(spark)
+    clients, *_ = concurrently(
+        spark,
+        lambda: materialize(clients_of(spark, folder, CLOSINGS, CLIENT_COLUMNS)),
+        lambda: warehouse.sectors.replace(polygons_of(spark, folder)),
+        lambda: warehouse.inherit(ParquetSource(spark, folder), *MAP),
+    )
     with suppress(NoClustersError, MissingLayerError):
         analyse_clusters(warehouse, CLOSINGS, RUN_DAY, clients=clients)
     return warehouse.clusters.read()
@@ -133,8 +136,8 @@ def cluster_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_sector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The dense groups of the whole country, including those that sector borders cut or miss."""
-    located = clients_of(spark, folder, CLOSINGS, POSITION).where("tiene_coordenadas")
-    return clusters.cluster_country(sector_map_of(spark, folder).grid.locate(located))
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, POSITION)
+    return clusters.cluster_country(sectors.grid.locate(clients.where("tiene_coordenadas")))
 
 
 def cluster_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +147,9 @@ def cluster_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The five clusters of each branch that most need attention."""
-    sectors = sector_map_of(spark, folder, ["cod_sucursal"])
-    labelled = _labelled(_inside(spark, folder, STANDING, sectors))
+    columns = (*POSITION, *STANDING)
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, columns, ["cod_sucursal"])
+    labelled = _labelled(sectors.inside_sectors(clients))
     return reports.branch_priorities(reports.classified_clusters(labelled, CLOSINGS), sectors)
 
 

@@ -10,7 +10,7 @@ from loanatlas.operators.assignment import SectorMap
 from loanatlas.operators.cleaning import build_clients
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import materialize
+from loanatlas.scratch import concurrently, materialize
 from loanatlas.sources.extracts import ParquetSource
 
 # The day as of which the queries report. The jobs and operators take it as an argument.
@@ -34,10 +34,28 @@ def clients_of(
     return build_clients(read(spark, folder, "credit_snapshots"), closings, columns)
 
 
-def sector_map_of(spark: SparkSession, folder: str, attributes: Sequence[str] = ()) -> SectorMap:
-    """The sectors with the given attributes, built straight from their vertices."""
-    polygons = build_polygons(read(spark, folder, "sector_vertices"))
-    return SectorMap.of(materialize(polygons.selectExpr("gforms", "ring", *attributes)))
+def polygons_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector table, built straight from the vertices."""
+    return build_polygons(read(spark, folder, "sector_vertices"))
+
+
+def clients_and_sectors(
+    spark: SparkSession,
+    folder: str,
+    closings: Iterable[date],
+    columns: Sequence[str],
+    attributes: Sequence[str] = (),
+) -> tuple[DataFrame, SectorMap]:
+    """:func:`clients_of` and the sectors with the given attributes, prepared side by side."""
+
+    def sector_map() -> SectorMap:
+        polygons = polygons_of(spark, folder).selectExpr("gforms", "ring", *attributes)
+        return SectorMap.of(materialize(polygons))
+
+    clients, sectors = concurrently(
+        spark, lambda: materialize(clients_of(spark, folder, closings, columns)), sector_map
+    )
+    return clients, sectors
 
 
 def warehouse_with(spark: SparkSession, folder: str, *inherited: str) -> Warehouse:

@@ -11,7 +11,7 @@ from loanatlas.errors import MissingLayerError
 from loanatlas.functions.sql import aliased
 from loanatlas.operators import features
 from loanatlas.operators.cleaning import CLIENT_KEY, COORDINATES, STANDING
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.plans import layers
 from loanatlas.plans.catalogues import refresh_branches, refresh_promoters
 from loanatlas.plans.sectors import refresh_sectors

@@ -1,8 +1,11 @@
 -- uses: assigned_clients, sector_edges
 WITH outside AS (
-    SELECT dpi, round(longitud * 1e9) AS px, round(latitud * 1e9) AS py
+    SELECT dpi, longitud AS px, latitud AS py
     FROM assigned_clients
     WHERE fecha = '2026-01-31' AND tiene_coordenadas AND route = 'none'
+), edges(gforms, x, y, dx, dy) AS (
+    SELECT gforms, x / 1e9, y / 1e9, (x + dx) / 1e9 - x / 1e9, (y + dy) / 1e9 - y / 1e9
+    FROM sector_edges
 ), measured AS (
     SELECT dpi, gforms, min(metres) AS metres
     FROM (
@@ -10,9 +13,8 @@ WITH outside AS (
             dpi,
             gforms,
             least(greatest(((px - x) * dx + (py - y) * dy) / (dx * dx + dy * dy), 0), 1) AS along,
-            sqrt((px - x - along * dx) ** 2 + (py - y - along * dy) ** 2) / 1e9 * 111000 AS metres
-        FROM outside
-        LEFT JOIN (SELECT gforms, COLUMNS(* EXCLUDE (gforms))::DOUBLE FROM sector_edges) ON true
+            sqrt((px - x - along * dx) ** 2 + (py - y - along * dy) ** 2) * 111000 AS metres
+        FROM outside LEFT JOIN edges ON true
     )
     GROUP BY dpi, gforms
 ), tied AS (

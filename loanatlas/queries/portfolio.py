@@ -6,30 +6,36 @@ from loanatlas.operators import history, households, territory
 from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.catalogue import unpivot_slots
 from loanatlas.operators.cleaning import AMOUNTS, POSITION, STANDING
-from loanatlas.queries.inputs import CLOSINGS, EVERY_CLOSING, LATEST, clients_of, read, sector_map_of
+from loanatlas.queries.inputs import (
+    CLOSINGS,
+    EVERY_CLOSING,
+    LATEST,
+    clients_and_sectors,
+    clients_of,
+    read,
+)
 from loanatlas.sources.extracts import ParquetSource
 
 
 def sector_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Every sector's figures and class at the latest closing."""
-    sectors = sector_map_of(spark, folder, ("promotor", "sucursal"))
-    assigned = sectors.assign(clients_of(spark, folder, LATEST, (*PLACING, *STANDING)))
-    return territory.portfolio_by_sector(assigned, sectors)
+    names = ("promotor", "sucursal")
+    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*PLACING, *STANDING), names)
+    return territory.portfolio_by_sector(sectors.assign(clients), sectors)
 
 
 def portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio per closing for each sector, branch, region and district, and in all."""
-    sectors = sector_map_of(spark, folder, ("cod_distrito", "cod_region", "cod_sucursal"))
-    assigned = sectors.assign(clients_of(spark, folder, CLOSINGS, (*PLACING, *STANDING)))
-    return territory.roll_up(assigned, sectors)
+    codes = ("cod_distrito", "cod_region", "cod_sucursal")
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*PLACING, *STANDING), codes)
+    return territory.roll_up(sectors.assign(clients), sectors)
 
 
 def promoter_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio that lies in one promoter's sector but is booked to another code."""
-    sectors = sector_map_of(spark, folder)
-    inside = sectors.inside_sectors(clients_of(spark, folder, LATEST, (*PLACING, *AMOUNTS)))
+    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*PLACING, *AMOUNTS))
     promoters = unpivot_slots(ParquetSource(spark, folder).read_as_found("promoter_wide"))
-    return territory.booked_elsewhere(inside, sectors, promoters)
+    return territory.booked_elsewhere(sectors.inside_sectors(clients), sectors, promoters)
 
 
 def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:

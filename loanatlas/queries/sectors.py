@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanatlas import schemas
 from loanatlas.operators import polygons, quality, territory
 from loanatlas.operators.assignment import PLACING
-from loanatlas.operators.cleaning import CLIENT_KEY, POSITION
+from loanatlas.operators.cleaning import POSITION
 from loanatlas.operators.overlaps import find_overlaps
 from loanatlas.plans.sectors import open_export
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.queries.inputs import CLOSINGS, LATEST, clients_of, read, sector_map_of
+from loanatlas.queries.inputs import CLOSINGS, LATEST, clients_and_sectors, polygons_of, read
 from loanatlas.scratch import materialize_with, new_folder
 from loanatlas.sources.extracts import ParquetSource
 from loanatlas.sources.sector_export import read_export, restore_export
@@ -45,7 +45,7 @@ def sector_ring_check(spark: SparkSession, folder: str) -> DataFrame:
 def sector_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """The polygon table after a rebuild; an outline that crosses itself gives way to its hull."""
     table = Warehouse.temporary(spark).sectors
-    built = table.replace(polygons.build_polygons(read(spark, folder, "sector_vertices")))
+    built = table.replace(polygons_of(spark, folder))
     log.info("%d polygons built", built)
     return table.read().drop("ring")
 
@@ -53,37 +53,33 @@ def sector_polygons(spark: SparkSession, folder: str) -> DataFrame:
 def sector_source_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the sectors of the fallback export differ from those of the primary source."""
     exported = read_export(spark, restored_export(spark, folder))
-    return polygons.compare_sources(
-        polygons.build_polygons(read(spark, folder, "sector_vertices")),
-        polygons.build_polygons(exported),
-    )
+    return polygons.compare_sources(polygons_of(spark, folder), polygons.build_polygons(exported))
 
 
 def sector_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's sector per closing, by position or else by promoter code."""
-    sector_map = sector_map_of(spark, folder, schemas.SECTOR_LABELS)
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, PLACING, schemas.SECTOR_LABELS)
     assigned, counted = materialize_with(
-        sector_map.assign(clients_of(spark, folder, CLOSINGS, PLACING)).drop(*PLACING),
-        assigned="count(gforms)",
-        total="count(*)",
+        sectors.assign(clients).drop(*PLACING), assigned="count(gforms)", total="count(*)"
     )
     log.info("%(assigned)d of %(total)d rows assigned to a sector", counted)
-    return sector_map.describe(assigned.select(*CLIENT_KEY, "route", "gforms"), schemas.SECTOR_LABELS)
+    return sectors.describe(assigned, schemas.SECTOR_LABELS)
 
 
 def sector_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per closing and branch, how much of the portfolio found a sector and why the rest did not."""
-    clients = clients_of(spark, folder, CLOSINGS, (*PLACING, "cod_sucursal", "capital_concedido"))
-    return territory.coverage(sector_map_of(spark, folder).assign(clients))
+    columns = (*PLACING, "cod_sucursal", "capital_concedido")
+    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, columns)
+    return territory.coverage(sectors.assign(clients))
 
 
 def sector_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of sectors that share ground, with the clients that both could claim."""
-    clients = clients_of(spark, folder, LATEST, (*POSITION, "capital_concedido"))
-    return find_overlaps(sector_map_of(spark, folder), clients)
+    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*POSITION, "capital_concedido"))
+    return find_overlaps(sectors, clients)
 
 
 def nearest_sector(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest sector for each located client who is in none."""
-    clients = clients_of(spark, folder, LATEST, POSITION)
-    return territory.suggest_sectors(clients, sector_map_of(spark, folder))
+    clients, sectors = clients_and_sectors(spark, folder, LATEST, POSITION)
+    return territory.suggest_sectors(clients, sectors)

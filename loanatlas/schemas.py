@@ -48,7 +48,7 @@ CLIENTS = _schema(
     *_LOAN_DETAILS,
 )
 
-LOANS = T.StructType([T.StructField("extract_row", LONG), *CLIENTS])
+LOANS = T.StructType([*CREDIT_SNAPSHOTS, T.StructField("closing", DATE)])
 
 MONTHLY_STATUSES = (
     "sana",

@@ -8,8 +8,11 @@ steps prune columns, and tells Spark the true size of the result.
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from loanatlas.errors import JobError
@@ -74,6 +77,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_with(rows)[0]
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` the rows, unless they already come straight from files."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while (step := plan.nodeName()) in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return rows if step == "LogicalRelation" else materialize(rows)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at the same time, and return their results."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 

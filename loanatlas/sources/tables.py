@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,16 @@ class Table:
             rows = rows.join(latest, self.key, "left_anti").unionByName(latest.where("NOT _gone"))
         return rows.selectExpr(*map(identifier, version.schema.names))
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> int:
-        """Publish the rows in place of everything, and return their number."""
+    def replace(self, rows: DataFrame, notes: Notes | None = None, if_empty: bool = True) -> int:
+        """Publish the rows in place of everything, and return their number.
+
+        With ``if_empty`` false, the table stays as it is should there be no rows.
+        """
         version = self._current()
         rows = conform(rows, self.schema) if self.schema else rows
         parts, count = self._write(rows, version)
-        self._publish(_Version(version.number + 1, rows.schema, parts, notes or {}))
+        if count or if_empty:
+            self._publish(_Version(version.number + 1, rows.schema, parts, notes or {}))
         return count
 
     def replace_partitions(
@@ -182,15 +187,15 @@ class Table:
         ]
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
 
+    @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        versions = self._versions()
-        name = versions.last_name("*.json")
+        name = self._versions.last_name("*.json")
         if name is None:
             return _Version(schema=self.schema)
-        stated = json.loads(versions.read_text(name))
+        stated = json.loads(self._versions.read_text(name))
         parts = [_Part(**part) for part in stated["parts"]]
         schema = StructType.fromJson(stated["schema"])
         return _Version(int(name.removesuffix(".json")), schema, parts, stated["notes"])
@@ -205,4 +210,4 @@ class Table:
             "parts": [asdict(part) for part in version.parts],
             "notes": version.notes,
         }
-        self._versions().create_text(f"{version.number:010}.json", json.dumps(stated))
+        self._versions.create_text(f"{version.number:010}.json", json.dumps(stated))

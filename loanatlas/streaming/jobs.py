@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanatlas.functions.dates import start_of_hour
 from loanatlas.operators import job_log
-from loanatlas.operators.joins import lookup
+from loanatlas.operators.skew import lookup
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.scratch import materialize, materialize_with
 from loanatlas.sources.tables import Table
