@@ -5,10 +5,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from loanatlas.errors import MissingColumnsError
-from loanatlas.functions.sql import identifier
+from loanatlas.functions.sql import aliased, identifier
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +58,14 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     """The rows in the target's columns, order and types; missing columns are null."""
     if rows.schema.simpleString() == target.simpleString():
         return rows
-    found = {name.lower(): identifier(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({found.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()})"
-            f" AS {identifier(field.name)}"
-            for field in target
-        )
-    )
+    found = {field.name.lower(): field for field in rows.schema}
+
+    def value_for(wanted: StructField) -> str:
+        match = found.get(wanted.name.lower())
+        value = identifier(match.name) if match else "NULL"
+        # Even a cast to the same type would keep filters on the column from reaching a database.
+        if match and match.dataType == wanted.dataType:
+            return value
+        return f"CAST({value} AS {wanted.dataType.simpleString()})"
+
+    return rows.selectExpr(*aliased(**{field.name: value_for(field) for field in target}))

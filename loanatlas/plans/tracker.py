@@ -2,11 +2,11 @@
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,7 @@ class Job:
 
     def _record(self, kind: str, message: str, **changes: object) -> None:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        event_id = time.time_ns()
+        event_id = time_ns()
         event = {"event_id": event_id, "job_id": self.job_id, "ts": now, "kind": kind}
         event |= {"message": message, "updated_at": now, **changes}
         self._events.create_text(f"{event_id}-{self.job_id}.json", json.dumps(event))
@@ -78,7 +78,7 @@ class Tracker:
                     job.status("failed", cause, errors=failures + 1)
                     raise
                 job.status("retrying", f"attempt {failures + 1} of {retries + 1} failed: {cause}")
-                time.sleep(min(self.retry_delay * 2**failures, MAX_RETRY_DELAY))
+                sleep(min(self.retry_delay * 2**failures, MAX_RETRY_DELAY))
         summary = "; ".join([report.message, *report.warnings])
         job.status("completed", summary, total_records=report.total, processed_records=report.processed)
         return report

@@ -10,8 +10,9 @@ from loanatlas.operators.assignment import SectorMap
 from loanatlas.operators.cleaning import build_clients
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import concurrently, materialize
+from loanatlas.scratch import concurrently, materialize, new_folder
 from loanatlas.sources.extracts import ParquetSource
+from loanatlas.sources.sector_export import restore_export
 
 # The day as of which the queries report. The jobs and operators take it as an argument.
 RUN_DAY = date(2026, 2, 10)
@@ -58,6 +59,11 @@ def clients_and_sectors(
     return clients, sectors
 
 
+def restored_export(spark: SparkSession, folder: str) -> str:
+    """The path of the archived fallback export, put back into files byte for byte."""
+    return restore_export(read(spark, folder, "sector_csv_lines"), new_folder(spark, "export"))
+
+
 def warehouse_with(spark: SparkSession, folder: str, *inherited: str) -> Warehouse:
     """A temporary warehouse that starts out with some of the folder's tables."""
     return Warehouse.temporary(spark).inherit(ParquetSource(spark, folder), *inherited)

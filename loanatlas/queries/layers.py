@@ -16,8 +16,7 @@ from loanatlas.plans import layers
 from loanatlas.plans.catalogues import refresh_branches, refresh_promoters
 from loanatlas.plans.sectors import refresh_sectors
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.queries.inputs import CLOSINGS, MAP, clients_of, warehouse_with
-from loanatlas.queries.sectors import restored_export
+from loanatlas.queries.inputs import CLOSINGS, MAP, clients_of, restored_export, warehouse_with
 from loanatlas.scratch import new_folder
 from loanatlas.sources.extracts import ParquetSource, Source
 

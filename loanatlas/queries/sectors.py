@@ -11,19 +11,21 @@ from loanatlas.operators.cleaning import POSITION
 from loanatlas.operators.overlaps import find_overlaps
 from loanatlas.plans.sectors import open_export
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.queries.inputs import CLOSINGS, LATEST, clients_and_sectors, polygons_of, read
-from loanatlas.scratch import materialize_with, new_folder
+from loanatlas.queries.inputs import (
+    CLOSINGS,
+    LATEST,
+    clients_and_sectors,
+    polygons_of,
+    read,
+    restored_export,
+)
+from loanatlas.scratch import materialize_with
 from loanatlas.sources.extracts import ParquetSource
-from loanatlas.sources.sector_export import read_export, restore_export
+from loanatlas.sources.sector_export import read_export
 
 log = logging.getLogger(__name__)
 
 
-def restored_export(spark: SparkSession, folder: str) -> str:
-    """The path of the archived fallback export, put back into files byte for byte."""
-    return restore_export(read(spark, folder, "sector_csv_lines"), new_folder(spark, "export"))
-
-
 def sector_csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """The fallback export as typed vertex rows."""
     vertices, _ = open_export(spark, restored_export(spark, folder))
