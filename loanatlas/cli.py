@@ -75,6 +75,7 @@ OPTIONS = {
     "file-format": {"default": "parquet", "choices": ["parquet", "json"]},
     "every": {"help": 'keep running, with a batch every "1 minute" or the like'},
     "query": {"required": True, "choices": list(all_queries()), "metavar": "NAME"},
+    "table": {"required": True, "help": "such as clients, clusters or features"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -204,11 +205,21 @@ class Commands:
 
     def run_query(self, query: str, source: str, output: str | None) -> DataFrame | Report:
         """Run any query by name over a folder of source tables."""
-        result = all_queries()[query](self._spark, source)
-        if output is None:
-            return result
-        result.write.parquet(output)
-        return Report(f"{query} written to {output}")
+        return _deliver(all_queries()[query](self._spark, source), output)
+
+    def read_table(self, table: str, warehouse: str, output: str | None) -> DataFrame | Report:
+        """Show a published table, or export it as plain Parquet."""
+        tables = self._warehouse(warehouse).tables
+        if table not in tables:
+            raise JobError(f"there is no table {table}; choose from {', '.join(tables)}")
+        return _deliver(tables[table].read(), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> DataFrame | Report:
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return Report(f"written to {output}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -44,9 +44,18 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when this application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``: the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "work"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder and what has been put into it."""
+        self._fs.delete(self._at(""), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._at(""))

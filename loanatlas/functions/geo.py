@@ -72,7 +72,8 @@ def haversine_m(a: Point, b: Point) -> str:
     """Great-circle distance in metres."""
     return f"""({2 * EARTH_RADIUS_M}D * asin(sqrt(
         pow(sin(radians({b.lat} - {a.lat}) / 2), 2)
-        + cos(radians({a.lat})) * cos(radians({b.lat})) * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
+        + cos(radians({a.lat})) * cos(radians({b.lat}))
+        * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)
     )))"""
 
 
@@ -95,19 +96,19 @@ def degrees_to_segment(point: Point, start: Point, end: Point) -> str:
     """Planar distance to the nearest point of a segment, which may have no length."""
     share = f"least(greatest(try_divide({dot(start, end, point)}, {dot(start, end, end)}), 0), 1)"
     ux, uy = _offset(start, end)
-    return planar_degrees(Point(*_offset(start, point)), Point(f"{share} * {ux}", f"{share} * {uy}"))
+    foot = Point(f"{share} * {ux}", f"{share} * {uy}")
+    return planar_degrees(Point(*_offset(start, point)), foot)
 
 
 def side(start: Point, end: Point, point: Point) -> str:
     """1 if the point is left of the line from start to end, -1 if right of it, 0 if on it.
 
-    A point that lies on a slanted line by its decimals misses it by nanometres as a double, and
-    still counts as on it.
+    A point that lies on a slanted line by its decimals misses it by nanometres as a double. It
+    still counts as on it, because the cross product is rounded to multiples of its noise.
     """
     (ux, uy), (vx, vy) = _offset(start, end), _offset(start, point)
-    cross = f"{ux} * {vy} - {uy} * {vx}"
-    noise = f"(abs({ux}) + abs({uy}) + abs({vx}) + abs({vy})) * {COORDINATE_NOISE}D"
-    return f"IF(abs({cross}) > {noise}, IF({cross} > 0, 1, -1), 0)"
+    noise = f"(abs({ux}) + abs({uy}) + abs({vx}) + abs({vy})) * {2 * COORDINATE_NOISE}D"
+    return f"int(signum(rint(({ux} * {vy} - {uy} * {vx}) / ({noise}))))"
 
 
 def point_wkt(point: Point) -> str:
@@ -117,7 +118,8 @@ def point_wkt(point: Point) -> str:
 
 def polygon_wkt(ring: str) -> str:
     """An array of corners, each a struct of ``lon`` and ``lat``, as closed WKT."""
-    pairs = f"transform(array_append({ring}, {ring}[0]), c -> string(c.lon) || ' ' || string(c.lat))"
+    closed = f"array_append({ring}, {ring}[0])"
+    pairs = f"transform({closed}, c -> string(c.lon) || ' ' || string(c.lat))"
     return f"concat('POLYGON ((', array_join({pairs}, ', '), '))')"
 
 

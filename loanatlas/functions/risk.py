@@ -2,6 +2,7 @@
 
 from loanatlas.functions import statuses
 from loanatlas.functions.numbers import exceeds, ratio
+from loanatlas.functions.sql import first_label
 
 # A month-to-month change of the arrears rate above this makes a portfolio volatile.
 VOLATILE_CHANGE = 0.10
@@ -32,29 +33,26 @@ def classification(suffix: str = "") -> dict[str, str]:
         name + suffix for name in ("clientes", "mora_total", "tasa_mora", "castigado", "colocacion")
     )
     lost_share, new_share = ratio(lost, clients), ratio(new, clients)
-    rules = {
-        "MORA": (
-            f"{late_clients(suffix)} >= 1 AND ({exceeds(rate, 0.10)} OR {exceeds(owed, 10_000)})",
-            _grade(rate, {"CRITICO": 0.30, "ALTO": 0.20}, "MEDIO"),
-        ),
-        "CASTIGOS": (
-            f"{lost} > 3 OR ({lost} = 3 AND {exceeds(lost_share, 0.10)})",
-            _grade(lost, {"CRITICO": 20, "ALTO": 10}, "MEDIO"),
-        ),
-        "COLOCACION": (
-            f"{new} > 5 OR ({new} = 5 AND {exceeds(new_share, 0.15)})",
-            _grade(new_share, {"OPORTUNIDAD ALTA": 0.15, "OPORTUNIDAD": 0.08}, "CRECIMIENTO"),
+    is_costly = f"{exceeds(rate, 0.10)} OR {exceeds(owed, 10_000)}"
+    tests = {
+        "MORA": f"{late_clients(suffix)} >= 1 AND ({is_costly})",
+        "CASTIGOS": f"{lost} > 3 OR ({lost} = 3 AND {exceeds(lost_share, 0.10)})",
+        "COLOCACION": f"{new} > 5 OR ({new} = 5 AND {exceeds(new_share, 0.15)})",
+    }
+    levels = {
+        "MORA": _grade(rate, {"CRITICO": 0.30, "ALTO": 0.20}, "MEDIO"),
+        "CASTIGOS": _grade(lost, {"CRITICO": 20, "ALTO": 10}, "MEDIO"),
+        "COLOCACION": _grade(
+            new_share, {"OPORTUNIDAD ALTA": 0.15, "OPORTUNIDAD": 0.08}, "CRECIMIENTO"
         ),
     }
-    categories = " ".join(f"WHEN {test} THEN '{name}'" for name, (test, _) in rules.items())
-    levels = " ".join(f"WHEN {test} THEN {level}" for test, level in rules.values())
+    level = " ".join(f"WHEN {test} THEN {levels[category]}" for category, test in tests.items())
     return {
-        "categoria": f"CASE {categories} ELSE 'SANO' END",
-        "nivel_impacto": f"CASE {levels} ELSE 'BAJO' END",
+        "categoria": first_label(tests, "SANO"),
+        "nivel_impacto": f"CASE {level} ELSE 'BAJO' END",
     }
 
 
 def _grade(value: str, limits: dict[str, float], lowest: str) -> str:
     """The first label whose limit the value exceeds."""
-    cases = " ".join(f"WHEN {exceeds(value, limit)} THEN '{name}'" for name, limit in limits.items())
-    return f"CASE {cases} ELSE '{lowest}' END"
+    return first_label({label: exceeds(value, limit) for label, limit in limits.items()}, lowest)

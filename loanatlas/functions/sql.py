@@ -1,6 +1,6 @@
 """Handing SQL expressions to the DataFrame API."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +34,15 @@ def literal(text: str) -> str:
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether the value equals one of the given strings."""
     return f"({value} IN ({', '.join(map(literal, choices))}))"
+
+
+def first_label(tests: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition holds."""
+    cases = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in tests.items())
+    return f"CASE {cases} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"
+
+
+def translated(value: str, texts: Mapping[str, str]) -> str:
+    """The text that a fixed table gives for the value, or null if it has none."""
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(text)}" for key, text in texts.items())
+    return f"CASE {value} {cases} END"

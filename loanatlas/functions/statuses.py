@@ -1,6 +1,6 @@
 """The vocabulary of loan statuses (the ``kpi`` column)."""
 
-from loanatlas.functions.sql import one_of
+from loanatlas.functions.sql import one_of, translated
 
 SOUND = "Sana"
 NEW = "Colocación"
@@ -37,8 +37,7 @@ COUNTED = {
 
 def standard_status(upper_cased: str) -> str:
     """The standard spelling of a trimmed, upper-cased status; others pass through."""
-    cases = " ".join(f"WHEN '{typed}' THEN '{kpi}'" for typed, kpi in STANDARD_SPELLINGS.items())
-    return f"CASE {upper_cased} {cases} ELSE {upper_cased} END"
+    return f"coalesce({translated(upper_cased, STANDARD_SPELLINGS)}, {upper_cased})"
 
 
 def in_arrears(status: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from loanatlas import schemas
 from loanatlas.functions import risk
 from loanatlas.functions.numbers import nan_to_null, or_zero, ratio
-from loanatlas.functions.sql import aliased, literal, named, one_of
+from loanatlas.functions.sql import aliased, first_label, literal, named, one_of, translated
 from loanatlas.functions.text import has_text, strip
 from loanatlas.operators.cluster_metrics import MONTHS
 
@@ -98,7 +98,8 @@ def _quetzales(amount: str) -> str:
 
 
 def _direction(value: str, margin: float) -> str:
-    return f"IF({value} > {margin}D, 'CRECIENTE', IF({value} < -{margin}D, 'DECRECIENTE', 'ESTABLE'))"
+    moves = {"CRECIENTE": f"{value} > {margin}D", "DECRECIENTE": f"{value} < -{margin}D"}
+    return first_label(moves, "ESTABLE")
 
 
 def build_prompts(clusters: DataFrame) -> DataFrame:
@@ -118,14 +119,13 @@ def build_prompts(clusters: DataFrame) -> DataFrame:
         "capital_path": " || ' → ' || ".join(_quetzales(f"capital_total_{m}") for m in MONTHS),
         "mora_path": " || ' → ' || ".join(_percent(f"tasa_mora_{m}") for m in MONTHS),
     }
-    guidance = " ".join(f"WHEN '{name}' THEN {literal(text)}" for name, text in GUIDANCE.items())
     details = {
         "breakdown": f"IF(strategy = 'MORA', {_fill(BREAKDOWN, {})}, '')",
         "mean_change": _percent("tasa_cambio_mora_mensual"),
         "largest_change": _percent("cambio_maximo_mora"),
         "retention": _percent("tasa_retencion"),
         "churn": _percent("tasa_churn"),
-        "guidance": f"CASE strategy {guidance} END",
+        "guidance": translated("strategy", GUIDANCE),
     }
     return (
         clusters.selectExpr(*aliased(**filled))
@@ -146,7 +146,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def latest_replies(replies: DataFrame) -> DataFrame:
     """Each cluster's last received reply. Copies and arrival order make no difference."""
     latest = "max_by(struct(reply_id, reply), struct(received_at, reply_id))"
-    return replies.groupBy("cluster_key").agg(*named(latest=latest)).select("cluster_key", "latest.*")
+    per_cluster = replies.groupBy("cluster_key").agg(*named(latest=latest))
+    return per_cluster.select("cluster_key", "latest.*")
 
 
 def with_advice(clusters: DataFrame, advice: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def error_rates(attempted: DataFrame) -> DataFrame:
         *named(attempted="count(*)", errors=f"count_if({IS_PENDING})")
     )
     total = classes.selectExpr("true", "NULL", or_zero("sum(attempted)"), or_zero("sum(errors)"))
-    alert = f"CASE WHEN error_rate > {BROKEN_SHARE} THEN 'error' WHEN errors > 0 THEN 'warning' ELSE 'ok' END"
+    alert = first_label({"error": f"error_rate > {BROKEN_SHARE}", "warning": "errors > 0"}, "ok")
     return (
         classes.selectExpr("false AS is_total", "*")
         .union(total)

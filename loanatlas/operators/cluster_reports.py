@@ -37,7 +37,8 @@ def _rank_in(values: Sequence[str], column: str) -> str:
 
 def classified_clusters(labelled: DataFrame, closings: Sequence[date]) -> DataFrame:
     """Each cluster's figures side by side, with its class and impact level."""
-    return with_classes(side_by_side(monthly_figures(labelled, closings, MONEY | risk.STATUS_COUNTS)))
+    monthly = monthly_figures(labelled, closings, MONEY | risk.STATUS_COUNTS)
+    return with_classes(side_by_side(monthly))
 
 
 def exact_retention(labelled: DataFrame, last_closing: date) -> DataFrame:

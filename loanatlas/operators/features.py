@@ -10,7 +10,7 @@ from loanatlas import schemas
 from loanatlas.functions import statuses
 from loanatlas.functions.geo import OWN_POSITION, point_wkt
 from loanatlas.functions.numbers import is_finite, or_zero
-from loanatlas.functions.sql import aliased, exprs, named
+from loanatlas.functions.sql import aliased, exprs, first_label, named
 from loanatlas.functions.text import json_object
 from loanatlas.operators.cleaning import AMOUNTS, CLIENT_KEY, COORDINATES, STANDING
 from loanatlas.operators.columns import conform
@@ -53,13 +53,15 @@ SECTOR_PROPERTIES = {
 }
 
 # A position of 0 is what the sources hold when none was taken.
-ON_MAP = "(" + " AND ".join(f"{is_finite(name)} AND {name} != 0" for name in COORDINATES) + ") IS TRUE"
+_WAS_TAKEN = " AND ".join(f"{is_finite(name)} AND {name} != 0" for name in COORDINATES)
+ON_MAP = f"coalesce({_WAS_TAKEN}, false)"
 
 
 def sector_features(polygons: DataFrame, promoters: DataFrame) -> DataFrame:
     """A feature per sector and catalogue row with its code, or one if the catalogue has none."""
     catalogue = conform(promoters, schemas.PROMOTERS).withColumnRenamed("cod_promotor", "gforms")
-    unlisted = lookup(polygons.select("gforms"), catalogue.select("gforms").distinct(), ["gforms"], "left_anti")
+    # A repeated code is hot on the catalogue's side, so that is the side which looks up the other.
+    unlisted = polygons.select("gforms").subtract(catalogue.select("gforms").distinct())
     entries = catalogue.unionByName(unlisted, allowMissingColumns=True)
     features = lookup(entries, polygons.drop("ring"), ["gforms"], "inner").selectExpr(
         *("gforms", "page_no", "slot"),
@@ -78,13 +80,22 @@ def branch_features(branches: DataFrame) -> DataFrame:
     return numbered_from_zero(features, (), ["properties"], "feature_index")
 
 
+def _in_client_layers(clients: DataFrame) -> DataFrame:
+    placed = clients.where(ON_MAP).selectExpr("*", f"{first_label(CLIENT_LAYERS)} AS layer_name")
+    return placed.where("layer_name IS NOT NULL")
+
+
+def count_client_layers(clients: DataFrame) -> DataFrame:
+    """The number of features for each of the five client layers, empty ones included."""
+    counts = {name: f"count_if(layer_name = '{name}')" for name in CLIENT_LAYERS}
+    totals = _in_client_layers(clients).agg(*named(**counts))
+    return totals.unpivot([], list(counts), "layer_name", "features")
+
+
 def client_features(clients: DataFrame) -> DataFrame:
     """A point per client row that has a position, in the ``layer_name`` that its status selects."""
-    layer = " ".join(f"WHEN {test} THEN '{name}'" for name, test in CLIENT_LAYERS.items())
     shown = (
-        clients.where(ON_MAP)
-        .selectExpr(f"CASE {layer} END AS layer_name", *CLIENT_PROPERTIES)
-        .where("layer_name IS NOT NULL")
+        _in_client_layers(clients.selectExpr(*CLIENT_PROPERTIES))
         # Sums of doubles would otherwise show on the map as 1200.1000000000001.
         .withColumns(exprs(**{name: f"round({name}, 8)" for name in AMOUNTS}))
     )

@@ -25,12 +25,13 @@ def status_transitions(history: DataFrame) -> DataFrame:
         {shift_closing("fecha", -1)}, NULL, {status}, 0D
     ) AS (fecha, from_kpi, to_kpi, capital)"""
     ends = ("from_kpi", "to_kpi")
+    paired = {end: f"coalesce(max({end}), 'absent')" for end in ends}
     both_loaded = " AND ".join(f"any({end} != 'absent') OVER (PARTITION BY fecha)" for end in ends)
     share = "clientes / sum(clientes) OVER (PARTITION BY fecha, from_kpi)"
     return (
         history.selectExpr("dpi", both_ends)
         .groupBy("fecha", "dpi")
-        .agg(*named(**{end: f"coalesce(max({end}), 'absent')" for end in ends}, held="sum(capital)"))
+        .agg(*named(**paired, held="sum(capital)"))
         .groupBy("fecha", *ends)
         .agg(*named(clientes="count(*)", capital_total="sum(held)"))
         .selectExpr("*", *aliased(both_loaded=both_loaded, share=share))
@@ -98,6 +99,7 @@ def moves(history: DataFrame, beyond_m: float = Density().radius_m) -> DataFrame
     """Each time that a client's position is farther than ``beyond_m`` from the last known one."""
     previous = """lag(struct(fecha, latitud, longitud, cod_promotor))
         OVER (PARTITION BY dpi ORDER BY fecha)"""
+    last_known = Point("previous.longitud", "previous.latitud")
     return (
         history.where("tiene_coordenadas")
         .selectExpr("*", f"{previous} AS previous")
@@ -105,7 +107,7 @@ def moves(history: DataFrame, beyond_m: float = Density().radius_m) -> DataFrame
             *("dpi", "fecha"),
             *aliased(
                 previous_fecha="previous.fecha",
-                distance_m=haversine_m(Point("previous.longitud", "previous.latitud"), OWN_POSITION),
+                distance_m=haversine_m(last_known, OWN_POSITION),
                 promoter_changed="NOT previous.cod_promotor <=> cod_promotor",
             ),
         )

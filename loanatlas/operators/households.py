@@ -35,7 +35,6 @@ def link_by_phone(clients: DataFrame) -> DataFrame:
             "dpi", "coalesce(root, dpi) AS group_dpi", *AMOUNTS
         )
     )
-    groups = members.groupBy("group_dpi").agg(
-        *named(group_size="count(*)", group_capital="sum(capital_concedido)", group_mora="sum(mora)")
-    )
+    totals = {"group_capital": "sum(capital_concedido)", "group_mora": "sum(mora)"}
+    groups = members.groupBy("group_dpi").agg(*named(group_size="count(*)", **totals))
     return lookup(members.drop(*AMOUNTS), groups, ["group_dpi"], "inner")

@@ -47,7 +47,7 @@ def _once(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr("event_id", "job_id", "ts", *columns).distinct()
 
 
-def latest_instant(rows: DataFrame, column: str) -> str:
+def _latest_instant(rows: DataFrame, column: str) -> str:
     """The greatest timestamp in a column as a SQL constant, null without rows."""
     latest = rows.selectExpr(f"string(max({column}))").first()[0]
     return f"TIMESTAMP_NTZ '{latest}'" if latest else "CAST(NULL AS TIMESTAMP_NTZ)"
@@ -73,25 +73,31 @@ def summarise_jobs(events: DataFrame) -> DataFrame:
     )
 
 
-def changed_jobs(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The new history rows of the summarised jobs. Jobs neither stored nor created get none."""
-    before = stored.selectExpr(*_JOB, "struct(*) AS stored")
+def _laid_over(stored: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
+    """History rows with ``last_ts``; a job neither stored nor created has no ``created_at``."""
     values = {name: f"coalesce({name}, stored.{name}, {zero})" for name, zero in _INITIAL.items()}
     values["created_at"] = "coalesce(stored.created_at, created_at)"
-    values["updated_at"] = f"coalesce({parse_instant('sender_clock')}, last_ts)"
+    values["updated_at"] = f"coalesce({parse_instant('sender_clock')}, last_ts, stored.updated_at)"
+    completed_at = f"""CASE
+        WHEN last_ts IS NULL THEN stored.completed_at
+        WHEN {one_of("status", TERMINAL)} THEN updated_at
+    END"""
     return (
-        summaries.join(before, list(_JOB), "left")
-        .where("stored IS NOT NULL OR created_at IS NOT NULL")
-        .selectExpr(*_JOB, *aliased(**values))
-        .selectExpr("*", f"IF({one_of('status', TERMINAL)}, updated_at, NULL) AS completed_at")
+        summaries.join(stored.selectExpr(*_JOB, "struct(*) AS stored"), list(_JOB), how)
+        .selectExpr(*_JOB, *aliased(**values), "last_ts", "stored")
+        .selectExpr(*_JOB, *values, f"{completed_at} AS completed_at", "last_ts")
     )
 
 
+def changed_jobs(stored: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The new history rows of the summarised jobs. Jobs neither stored nor created get none."""
+    return _laid_over(stored, summaries, "left").where("created_at IS NOT NULL").drop("last_ts")
+
+
 def merge_history(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The whole history after the events."""
-    summaries = summarise_jobs(events)
-    untouched = stored.join(summaries, list(_JOB), "left_anti")
-    return changed_jobs(stored, summaries).unionByName(untouched)
+    jobs = _laid_over(stored, summarise_jobs(events), "full")
+    return jobs.where("created_at IS NOT NULL").drop("last_ts")
 
 
 def most_recent(history: DataFrame, limit: int = 10) -> DataFrame:
@@ -110,30 +116,22 @@ def most_recent(history: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def look_up_jobs(stored: DataFrame, events: DataFrame, job_id: str | None = None) -> DataFrame:
-    """Where each job, or the one given, is found: in the live ``cache``, the ``history`` or none."""
-    now = latest_instant(events, "ts")
-    asked = stored.select(*_JOB)
+    """Where each job, or the one given, is found: ``cache`` (the live view), ``history``, none."""
+    now = _latest_instant(events, "ts")
     if job_id is not None:
         stored, events = (rows.where(F.col("job_id") == job_id) for rows in (stored, events))
+    jobs = _laid_over(stored, summarise_jobs(events), "full")
+    if job_id is not None:
         asked = events.sparkSession.sql("SELECT :job_id AS job_id", {"job_id": job_id})
+        jobs = asked.join(jobs, list(_JOB), "left")
     found_in = f"""CASE
         WHEN created_at IS NULL THEN 'none'
         WHEN last_ts + {RETENTION} > {now} THEN 'cache'
         ELSE 'history'
     END"""
-    return (
-        events.select(*_JOB, "ts")
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*_JOB)
-        .agg(*named(last_ts="max(ts)"))
-        .join(merge_history(stored, events), list(_JOB), "left")
-        .selectExpr(
-            *_JOB,
-            f"{found_in} AS found_in",
-            *("status", "message"),
-            f"IF(created_at IS NULL, NULL, {_PERCENT}) AS percent_processed",
-        )
-    )
+    state = {"status": "status", "message": "message", "percent_processed": _PERCENT}
+    shown = {name: f"IF(created_at IS NULL, NULL, {value})" for name, value in state.items()}
+    return jobs.selectExpr(*_JOB, *aliased(found_in=found_in, **shown))
 
 
 def _known_jobs(stored: DataFrame, events: DataFrame) -> DataFrame:

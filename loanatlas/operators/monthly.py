@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanatlas.functions.geo import OWN_POSITION, in_country
 from loanatlas.functions.numbers import at_least_zero, nan_to_null, or_zero, ratio
-from loanatlas.functions.sql import exprs, named
+from loanatlas.functions.sql import exprs, first_label, named
 from loanatlas.operators.cleaning import AMOUNTS, COORDINATES
 from loanatlas.schemas import MONTHLY_STATUSES
 
@@ -33,8 +33,7 @@ def latest_month(feed: DataFrame) -> DataFrame:
 
 def with_rejection(month: DataFrame) -> DataFrame:
     """Add ``reason``, which is null for the rows that are fit to load."""
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
-    return month.selectExpr("*", f"CASE {cases} END AS reason")
+    return month.selectExpr("*", f"{first_label(REJECTIONS)} AS reason")
 
 
 def rejected_rows(month: DataFrame) -> DataFrame:

@@ -53,17 +53,25 @@ def _cutting_outlines(sector_map: SectorMap) -> DataFrame:
     )
     once = "(level > own_level OR gforms > own)"
     met = lookup(probes, sector_map.grid.edges, CELL, "inner", f"{once} AND {boxes_meet}")
-    cutting = [
-        f"{_straddles(_OWN, _MET)} AND {_straddles(_MET, _OWN)}",
-        _heads_into(_OWN, _MET),
-        _heads_into(_MET, _OWN),
-    ]
-    return met.where(" OR ".join(f"({test})" for test in cutting)).selectExpr(*_PAIR)
+    # Few of these edges touch. Testing those in the aggregation keeps the join's loop small.
+    tests = named(
+        crosses=f"any(own_ends < 0 AND {_sides_of_ends(_MET, _OWN)} < 0)",
+        enters=f"any({_heads_into(_OWN, _MET)})",
+        is_entered=f"any({_heads_into(_MET, _OWN)})",
+    )
+    return (
+        met.selectExpr("*", *_PAIR, f"{_sides_of_ends(_OWN, _MET)} AS own_ends")
+        .where("own_ends <= 0")
+        .groupBy("gforms_a", "gforms_b")
+        .agg(*tests)
+        .where("crosses OR enters OR is_entered")
+        .select("gforms_a", "gforms_b")
+    )
 
 
-def _straddles(edge: list[Point], line: list[Point]) -> str:
-    """Whether the edge has its ends strictly on different sides of the other one's line."""
-    return f"{side(line[1], line[2], edge[1])} * {side(line[1], line[2], edge[2])} < 0"
+def _sides_of_ends(edge: list[Point], line: list[Point]) -> str:
+    """-1 if the edge has an end on each side of the other one's line, 0 if one is on it, else 1."""
+    return f"{side(line[1], line[2], edge[1])} * {side(line[1], line[2], edge[2])}"
 
 
 def _heads_into(edge: list[Point], other: list[Point]) -> str:
@@ -73,7 +81,8 @@ def _heads_into(edge: list[Point], other: list[Point]) -> str:
     """
     (_, start, end), (before, corner, after) = edge, other
     ahead, behind = side(corner, after, end), side(corner, before, end)
-    leftwards = f"({ahead} > 0 OR ({ahead} = 0 AND {dot(corner, after, end)} > {dot(corner, after, start)}))"
+    alongside = f"{ahead} = 0 AND {dot(corner, after, end)} > {dot(corner, after, start)}"
+    leftwards = f"({ahead} > 0 OR ({alongside}))"
     return f"""CASE
         WHEN {side(start, end, corner)} = 0 AND {dot(corner, start, end)} <= 0
             AND NOT {coincide(corner, end)}

@@ -35,10 +35,7 @@ def trace_outlines(vertices: DataFrame) -> DataFrame:
         exprs(vertex=f"IF({usable}, struct(id_sector, {position} AS position), NULL)")
     )
     facts = {
-        **{
-            name: f"min(IF(vertex IS NULL OR {name} IS NULL, NULL, struct(id_sector, {name}))).{name}"
-            for name in schemas.SECTOR_ATTRIBUTES
-        },
+        **{name: _first_known(name) for name in schemas.SECTOR_ATTRIBUTES},
         "source_rows": "count(*)",
         "unusable_rows": "count_if(vertex IS NULL)",
     }
@@ -64,6 +61,11 @@ def trace_outlines(vertices: DataFrame) -> DataFrame:
     )
 
 
+def _first_known(attribute: str) -> str:
+    candidate = f"IF(vertex IS NULL OR {attribute} IS NULL, NULL, struct(id_sector, {attribute}))"
+    return f"min({candidate}).{attribute}"
+
+
 def _thinned(crowded: DataFrame) -> DataFrame:
     """The drawing of each sector that has too many rows for one task, checked in stretches.
 

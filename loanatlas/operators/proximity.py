@@ -63,7 +63,7 @@ def within_reach(
     for name, middle in zip(_POSITION_CELL, centre):
         around = f"sequence({cell(f'{middle} - {degrees}D')}, {cell(f'{middle} + {degrees}D')})"
         centres = centres.selectExpr("*", f"explode({around}) AS {name}")
-    filed = positions.selectExpr("*", *aliased(**dict(zip(_POSITION_CELL, map(cell, OWN_POSITION)))))
+    filed = positions.selectExpr("*", *aliased(px=cell("longitud"), py=cell("latitud")))
     return lookup(filed, centres, _POSITION_CELL, how, where).drop(*_POSITION_CELL)
 
 

@@ -59,10 +59,9 @@ def estimate_retention(source: DataFrame) -> DataFrame:
 
 
 def estimate_loan_sizes(source: DataFrame, limit: float = CAPITAL_LIMIT) -> DataFrame:
-    """Per date and status, the loans, those above the capital limit, and quantiles of their size."""
-    quantiles = (
-        f"approx_percentile(capital_concedido, array{tuple(QUANTILES.values())}, {QUANTILE_ACCURACY})"
-    )
+    """Per date and status, the loans, those above the capital limit, and quantiles of size."""
+    shares = ", ".join(map(str, QUANTILES.values()))
+    quantiles = f"approx_percentile(capital_concedido, array({shares}), {QUANTILE_ACCURACY})"
     return (
         clean_values(source)
         .where("fecha IS NOT NULL AND capital_concedido > 0")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, materialize_with, reusable
+from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, reusable
 
 CROWDED_ROWS = "spark.loanatlas.crowdedRows"
-DEFAULT_CROWDED_ROWS = 200_000
+DEFAULT_CROWDED_ROWS = 20_000
 # How many rows of a group that is just crowded are expected in the sample that looks for it.
 _SAMPLED_ROWS = 200
 
@@ -24,11 +24,10 @@ def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(_SAMPLED_ROWS / limit, 1.0)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    crowded, found = materialize_with(
-        sizes.where(f"count > {limit * fraction / 2}").select(key), groups="count(*)"
-    )
-    if not found["groups"]:
+    crowded = sizes.where(f"count > {limit * fraction / 2}").select(key)
+    if crowded.isEmpty():
         return rows, None
+    crowded = materialize(crowded)
     return lookup(rows, crowded, [key], "left_anti"), lookup(rows, crowded, [key], "left_semi")
 
 
@@ -49,7 +48,9 @@ def lookup(
     return _join(rows, F.broadcast(table), keys, how, where)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str
+) -> DataFrame:
     twins = {key: f"_table_{key}" for key in keys}
     equal = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
     joined = rows.join(table.withColumnsRenamed(twins), F.expr(f"{equal} AND ({where})"), how)
@@ -61,9 +62,9 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each key that exceeds a partition's fair share over as many salts as it needs.
 
-    Only about as many keys as there are partitions can exceed that share, which bounds the broadcast. Keys
-    are told apart by their hash, so that null keys are spread too. A row's salt follows from its
-    content, so a task that is run again deals out the same salts.
+    Only about as many keys as there are partitions can exceed that share, which bounds the
+    broadcast. Keys are told apart by their hash, so that null keys are spread too. A row's salt
+    follows from its content, so a task that is run again deals out the same salts.
     """
     rows = reusable(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

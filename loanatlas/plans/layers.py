@@ -118,7 +118,8 @@ def refresh_client_layers(warehouse: Warehouse, clients: DataFrame | None = None
         layer_ids = find_layers(warehouse, features.CLIENT_LAYERS)
         totals = {}
         if layer_ids:
-            points = features.client_features(warehouse.clients.read() if clients is None else clients)
+            rows = warehouse.clients.read() if clients is None else clients
+            points = features.client_features(rows)
             placed = points.withColumns(exprs(layer_id=_lookup_of("layer_name", layer_ids)))
             totals = replace_features(
                 warehouse, placed.where("layer_id IS NOT NULL"), sorted(layer_ids.values())
@@ -126,7 +127,7 @@ def refresh_client_layers(warehouse: Warehouse, clients: DataFrame | None = None
         counts = {name: totals.get(layer_ids.get(name), 0) for name in features.CLIENT_LAYERS}
         total = sum(counts.values())
         detail = ", ".join(f"{count:,} in {name}" for name, count in counts.items())
-        warnings = [f"the map has no layer named {name}" for name in counts if name not in layer_ids]
+        warnings = [f"the map has no layer {name}" for name in counts if name not in layer_ids]
         figures = counts | {"features": total}
         return Report(f"{total:,} features: {detail}", figures, total, total, warnings)
 

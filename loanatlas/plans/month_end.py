@@ -1,5 +1,6 @@
 """The month end: the credit refresh and, once that has completed, the cluster analysis."""
 
+from dataclasses import asdict
 from datetime import date
 
 from loanatlas.errors import JobError
@@ -7,6 +8,7 @@ from loanatlas.functions.dates import as_date, due_closings
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.clusters import analyse_clusters
 from loanatlas.plans.credits import refresh_credits
+from loanatlas.plans.job_history import upsert_job_history
 from loanatlas.plans.tracker import Report
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.sources.extracts import Source
@@ -28,21 +30,38 @@ def run_month_end(
     If an earlier run for the same closings stopped after the refresh, that refresh is kept,
     unless ``resume`` is false. A warehouse without polygons gets them from the source first.
     """
-    closings = due_closings(run_day)
-    period = closings[-1].isoformat()
-    refreshed = warehouse.clients.notes().get(_UNFINISHED) if resume else None
-    if not refreshed or refreshed["period"] != period:
-        refresh = refresh_credits(source, warehouse, run_day)
-        refreshed = {"period": period, "message": refresh.message, "figures": refresh.figures}
-        warehouse.clients.annotate({_UNFINISHED: refreshed})
+    try:
+        refresh = _refresh_once(source, warehouse, as_date(run_day), resume)
+        return _analyse_after(refresh, source, warehouse, as_date(run_day), service)
+    finally:
+        upsert_job_history(warehouse.tracker.events(), warehouse)
+
+
+def _refresh_once(source: Source, warehouse: Warehouse, run_day: date, resume: bool) -> Report:
+    period = f"{run_day:%Y-%m}"
+    unfinished = warehouse.clients.notes().get(_UNFINISHED)
+    if resume and unfinished and unfinished["period"] == period:
+        return Report(**unfinished["refresh"])
+    refresh = refresh_credits(source, warehouse, run_day)
+    warehouse.clients.annotate({_UNFINISHED: {"period": period, "refresh": asdict(refresh)}})
+    return refresh
 
+
+def _analyse_after(
+    refresh: Report, source: Source, warehouse: Warehouse, day: date, service: TextService | None
+) -> Report:
     if not warehouse.sectors.exists():
         warehouse.sectors.replace(build_polygons(source.read("sector_vertices")))
     try:
-        analysis = analyse_clusters(warehouse, closings, as_date(run_day), service=service)
+        analysis = analyse_clusters(warehouse, due_closings(day), day, service=service)
     except JobError as error:
-        error.figures |= refreshed["figures"]
+        error.figures |= refresh.figures
         raise
     warehouse.clients.annotate({_UNFINISHED: None})
-    message = f"{refreshed['message']}; {analysis.message}"
-    return Report(message, {**refreshed["figures"], **analysis.figures})
+    return Report(
+        f"{refresh.message}; {analysis.message}",
+        {**refresh.figures, **analysis.figures},
+        refresh.total,
+        refresh.processed,
+        refresh.warnings,
+    )

@@ -79,7 +79,8 @@ def refresh_sectors(
         layer_id = require_layer(warehouse, SECTOR_LAYER)
         has_catalogue = warehouse.promoters.exists()
         promoters = warehouse.promoters.read() if has_catalogue else warehouse.spark.range(0)
-        shown = replace_layer(warehouse, sector_features(warehouse.sectors.read(), promoters), layer_id)
+        features = sector_features(warehouse.sectors.read(), promoters)
+        shown = replace_layer(warehouse, features, layer_id)
 
         message = f"{built:,} polygons from the {used} source, {shown:,} features in {SECTOR_LAYER}"
         figures = {"vertices": loaded, "polygons": built, "features": shown}

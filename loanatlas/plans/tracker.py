@@ -14,6 +14,7 @@ from loanatlas import schemas
 from loanatlas.errors import JobError
 from loanatlas.files import Folder
 from loanatlas.operators.columns import conform
+from loanatlas.scratch import workspace
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +71,8 @@ class Tracker:
         job = Job(Folder(self.spark, self.path), name)
         for failures in range(retries + 1):
             try:
-                report = attempt(job)
+                with workspace(self.spark):
+                    report = attempt(job)
                 break
             except Exception as error:
                 cause = f"{type(error).__name__}: {error}".splitlines()[0]
@@ -80,7 +82,9 @@ class Tracker:
                 job.status("retrying", f"attempt {failures + 1} of {retries + 1} failed: {cause}")
                 sleep(min(self.retry_delay * 2**failures, MAX_RETRY_DELAY))
         summary = "; ".join([report.message, *report.warnings])
-        job.status("completed", summary, total_records=report.total, processed_records=report.processed)
+        job.status(
+            "completed", summary, total_records=report.total, processed_records=report.processed
+        )
         return report
 
     def events(self) -> DataFrame:

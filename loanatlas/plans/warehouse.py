@@ -30,55 +30,58 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.tracker = Tracker(spark, f"{self.root}/job_events", retry_delay)
-
-        self.clients = self.table("clients", schemas.CLIENTS, "fecha")
-        self.client_history = self.table("client_history", schemas.CLIENTS, "fecha", CLIENT_KEY)
-        self.monthly_clients = self.table("monthly_clients")
-        self.sector_vertices = self.table("sector_vertices", schemas.RAW_VERTICES)
-        self.sectors = self.table("sectors", schemas.SECTORS)
-        self.promoters = self.table("promoters")
-        self.branches = self.table("branches")
-        self.clusters = self.table("clusters", schemas.CLUSTERS, key=["cluster_key"])
-        self.layers = self.table("layers", schemas.MAP_LAYERS)
-        self.features = self.table("features", schemas.MAP_FEATURES, "layer_id")
-        self.job_history = self.table("job_history", schemas.JOB_HISTORY, key=["job_id"])
+        self.tables: dict[str, Table] = {}
+
+        self.clients = self._table("clients", schemas.CLIENTS, "fecha")
+        self.client_history = self._table("client_history", schemas.CLIENTS, "fecha", CLIENT_KEY)
+        self.monthly_clients = self._table("monthly_clients")
+        self.sector_vertices = self._table("sector_vertices", schemas.RAW_VERTICES)
+        self.sectors = self._table("sectors", schemas.SECTORS)
+        self.promoters = self._table("promoters")
+        self.branches = self._table("branches")
+        self.clusters = self._table("clusters", schemas.CLUSTERS, key=["cluster_key"])
+        self.layers = self._table("layers", schemas.MAP_LAYERS)
+        self.features = self._table("features", schemas.MAP_FEATURES, "layer_id")
+        self.job_history = self._table("job_history", schemas.JOB_HISTORY, key=["job_id"])
 
         # What the streams publish.
-        self.sector_totals = self.table("sector_totals", schemas.SECTOR_TOTALS, key=["fecha", "gforms"])
-        self.job_states = self.table("job_states", schemas.JOB_STATES, key=["job_id"])
-        self.live_jobs = self.table("live_jobs", schemas.JOB_STATES)
-        self.followed_events = self.table("followed_events", schemas.FOLLOWED, key=["event_id"])
-        self.silence_alerts = self.table("silence_alerts", schemas.SILENCES)
-        self.job_activity = self.table("job_activity", schemas.JOB_ACTIVITY, key=["hour_start"])
-        self.applied_replies = self.table("applied_replies", schemas.APPLIED, key=["cluster_key"])
+        self.sector_totals = self._table(
+            "sector_totals", schemas.SECTOR_TOTALS, key=["fecha", "gforms"]
+        )
+        self.job_states = self._table("job_states", schemas.JOB_STATES, key=["job_id"])
+        self.live_jobs = self._table("live_jobs", schemas.JOB_STATES)
+        self.followed_events = self._table("followed_events", schemas.FOLLOWED, key=["event_id"])
+        self.silence_alerts = self._table("silence_alerts", schemas.SILENCES)
+        self.job_activity = self._table("job_activity", schemas.JOB_ACTIVITY, key=["hour_start"])
+        self.applied_replies = self._table("applied_replies", schemas.APPLIED, key=["cluster_key"])
 
         # What the streams must remember.
-        self.loans = self.table("loans", schemas.LOANS, "closing")
-        self.job_history_start = self.table("job_history_start", schemas.JOB_HISTORY)
-        self.heard_events = self.table("heard_events", schemas.HEARD_EVENTS)
-        self.silences = self.table("silences", schemas.SILENCES, key=["event_id"])
-        self.events_by_day = self.table("events_by_day", schemas.EVENTS_BY_DAY, "day")
+        self.loans = self._table("loans", schemas.LOANS, "closing")
+        self.job_history_start = self._table("job_history_start", schemas.JOB_HISTORY)
+        self.heard_events = self._table("heard_events", schemas.HEARD_EVENTS)
+        self.silences = self._table("silences", schemas.SILENCES, key=["event_id"])
+        self.events_by_day = self._table("events_by_day", schemas.EVENTS_BY_DAY, "day")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder, gone when the application ends."""
         return cls(spark, new_folder(spark, "warehouse"), retry_delay=0.0)
 
-    def table(
+    def _table(
         self,
         name: str,
         schema: StructType | None = None,
         partition_by: str | None = None,
         key: Sequence[str] = (),
     ) -> Table:
-        """The table of that name below the root."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, key)
+        self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, partition_by, key)
+        return self.tables[name]
 
     def inherit(self, source: Source, *names: str) -> "Warehouse":
         """Take over tables of :data:`INHERITED`, unless the warehouse already has its own."""
 
         def take_over(name: str) -> None:
-            table: Table = getattr(self, INHERITED[name])
+            table = self.tables[INHERITED[name]]
             if not table.exists():
                 table.replace(source.read(name))
 

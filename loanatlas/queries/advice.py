@@ -8,6 +8,12 @@ from loanatlas.queries.inputs import read, warehouse_with
 from loanatlas.sources import text_service
 
 
+def advice_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clusters that still lack advice: what a resumed advice job would work on."""
+    pending = read(spark, folder, "stored_clusters").where(advice.IS_PENDING)
+    return pending.select("cluster_key", "gforms", "promotor", "categoria", "nivel_impacto")
+
+
 def advice_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored cluster's figures in words, and the prompt for the text service."""
     return advice.build_prompts(read(spark, folder, "stored_clusters"))
@@ -22,12 +28,12 @@ def advice_reply_parse(spark: SparkSession, folder: str) -> DataFrame:
 def advice_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored cluster's advice after the pending ones were answered from recorded replies."""
     warehouse = warehouse_with(spark, folder, "stored_clusters")
-    before = warehouse.clusters.read().selectExpr("cluster_key", f"{advice.IS_PENDING} AS was_pending")
+    before = warehouse.clusters.read().selectExpr(
+        "cluster_key", f"{advice.IS_PENDING} AS was_pending"
+    )
     write_advice(warehouse, text_service.recorded(read(spark, folder, "advice_replies")))
-    return (
-        warehouse.clusters.read()
-        .join(before, "cluster_key")
-        .selectExpr("cluster_key", *advice.TEXTS, "was_pending", f"{advice.IS_PENDING} AS still_pending")
+    return before.join(warehouse.clusters.read(), "cluster_key").selectExpr(
+        "cluster_key", *advice.TEXTS, "was_pending", f"{advice.IS_PENDING} AS still_pending"
     )
 
 
@@ -48,7 +54,7 @@ def advice_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advice_error_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the recorded replies leave a pending cluster without advice, with an alert level."""
+    """How often the recorded replies leave a pending cluster without advice, and an alert."""
     pending = read(spark, folder, "stored_clusters").where(advice.IS_PENDING)
     replies = advice.latest_replies(read(spark, folder, "advice_replies"))
     answered = pending.select("cluster_key", "categoria").join(replies, "cluster_key", "left")

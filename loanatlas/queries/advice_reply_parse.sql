@@ -7,8 +7,9 @@ WITH trimmed AS (
         WHEN body IS NULL THEN 'failed'
         WHEN NOT json_valid(body) THEN 'text'
         -- Outside strings, DuckDB also forgives trailing commas, NaN and Infinity.
-        WHEN regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]|(?i:nan|inf)')
-            THEN 'text'
+        WHEN regexp_matches(
+            regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]|(?i:nan|inf)'
+        ) THEN 'text'
         WHEN body LIKE '{%' THEN 'object'
         ELSE 'not_object'
     END AS outcome
@@ -16,8 +17,10 @@ WITH trimmed AS (
 ), members AS (
     SELECT reply_id, map_from_entries(list((key, [text]))) AS texts
     FROM (
-        SELECT reply_id, key, CASE type WHEN 'VARCHAR' THEN value ->> '$' WHEN 'NULL' THEN NULL ELSE '' END
-            AS text
+        SELECT
+            reply_id,
+            key,
+            CASE type WHEN 'VARCHAR' THEN value ->> '$' WHEN 'NULL' THEN NULL ELSE '' END AS text
         FROM judged, json_each(if(outcome = 'object', body, '{}'))
         QUALIFY id = max(id) OVER (PARTITION BY reply_id, key)
     )

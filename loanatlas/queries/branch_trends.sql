@@ -19,7 +19,8 @@ WITH rates AS (
         if(count(*) OVER quarter > 1, regr_slope(rate, place) OVER quarter, 0) AS slope,
         max(abs(change)) OVER (branch RANGE 1 PRECEDING) AS largest_change
     FROM changes
-    WINDOW branch AS (PARTITION BY cod_sucursal ORDER BY place), quarter AS (branch RANGE 2 PRECEDING)
+    WINDOW branch AS (PARTITION BY cod_sucursal ORDER BY place),
+        quarter AS (branch RANGE 2 PRECEDING)
 )
 SELECT
     cod_sucursal,

@@ -1,14 +1,5 @@
--- uses: credit_refresh
-WITH shown AS (
-    SELECT *, CASE
-        WHEN kpi = 'Sana' THEN 'ClientesSanos'
-        WHEN kpi = 'Castigado' THEN 'ClientesCastigo'
-        WHEN kpi ILIKE 'mora%' THEN 'ClientesMora'
-        WHEN kpi = 'EXCLIENTE' THEN 'ExClientes'
-    END AS layer_name
-    FROM credit_refresh
-    WHERE latitud != 0 AND longitud != 0
-), layers AS (
+-- uses: shown_clients
+WITH layers AS (
     SELECT layer_name, min(layer_id) AS layer_id FROM map_layers GROUP BY layer_name
 )
 SELECT
@@ -21,4 +12,4 @@ SELECT
         'fecha', fecha, 'dpi', dpi, 'latitud', latitud, 'longitud', longitud,
         'mora', round(mora, 8), 'capital_concedido', round(capital_concedido, 8), 'kpi', kpi
     )::VARCHAR AS properties
-FROM shown JOIN layers USING (layer_name)
+FROM shown_clients JOIN layers USING (layer_name)

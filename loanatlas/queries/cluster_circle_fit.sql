@@ -5,8 +5,9 @@ WITH inside AS (
         ON sqrt((longitud - centroid_lon) ** 2 + (latitud - centroid_lat) ** 2) <= 9e-4 + 1e-13
 ), clients AS (
     FROM inside
-    FULL JOIN (SELECT gforms, cluster_id, dpi, true AS is_member FROM cluster_members WHERE mes = 'm3')
-        USING (gforms, cluster_id, dpi)
+    FULL JOIN (
+        SELECT gforms, cluster_id, dpi, true AS is_member FROM cluster_members WHERE mes = 'm3'
+    ) USING (gforms, cluster_id, dpi)
 )
 SELECT
     gforms,

@@ -14,7 +14,9 @@ WITH points AS (
     FROM members
     WHERE fecha < '2026-01-31'
 ), later AS (
-    SELECT fecha - day(fecha)::INT AS from_fecha, gforms, dpi, cluster_id AS to_cluster, size AS to_size
+    SELECT
+        fecha - day(fecha)::INT AS from_fecha, gforms, dpi,
+        cluster_id AS to_cluster, size AS to_size
     FROM members
     WHERE fecha > '2025-11-30'
 ), pairs AS (

@@ -31,7 +31,12 @@ from loanatlas.sources.extracts import ParquetSource
 SWEEP = [Density(radius, minimum) for radius in (50, 100, 150) for minimum in (5, 8, 12)]
 
 MONTH_END_FIGURES = {
-    "credit_refresh": ("records_extracted", "records_loaded", "records_dropped", "with_coordinates"),
+    "credit_refresh": (
+        "records_extracted",
+        "records_loaded",
+        "records_dropped",
+        "with_coordinates",
+    ),
     "cluster_analysis": FIGURES,
 }
 
@@ -87,11 +92,17 @@ def client_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each client's cluster within the sector, and whether they are its core, its border or noise."""
+    """Each client's cluster within the sector, and their role: core, border or noise."""
     points = _labelled(_inside(spark, folder)).where("is_point")
     return points.select("gforms", "dpi", "cluster_id", "role")
 
 
+def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """The clients behind each cluster's figures, closing by closing, for drilling down."""
+    members = _labelled(_inside(spark, folder, STANDING)).where(f"cluster_id != {clusters.NOISE}")
+    return members.select(*CLUSTER_KEY, "fecha", "dpi", "role", *STANDING)
+
+
 def cluster_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's portfolio figures in each of the three months."""
     return metrics.monthly_figures(_labelled(_inside(spark, folder, STANDING)), CLOSINGS)

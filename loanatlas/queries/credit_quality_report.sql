@@ -11,7 +11,8 @@ WITH typed AS (
     LEFT JOIN signed_amounts ON field = column_name
     GROUP BY column_name
 )
-SELECT 'null_count' AS metric, column_name, (SELECT count(*) FROM credit_snapshots) - filled AS value
+SELECT
+    'null_count' AS metric, column_name, (SELECT count(*) FROM credit_snapshots) - filled AS value
 FROM typed
 UNION ALL
 SELECT 'unreadable', column_name, filled - understood

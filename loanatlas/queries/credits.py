@@ -71,7 +71,7 @@ def monthly_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the strict load turns away, with the reason; logs their number per reason."""
     month = credits.open_latest_month(ParquetSource(spark, folder))
     drops = credits.count_drops(month)
-    log.info("rejected: %s", ", ".join(f"{drops[reason]} {reason}" for reason in monthly.REJECTIONS))
+    log.info("rejected: %s", {reason: drops[reason] for reason in monthly.REJECTIONS})
     return monthly.rejected_rows(month)
 
 

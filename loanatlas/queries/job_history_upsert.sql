@@ -5,7 +5,8 @@ WITH last_events AS (
         first_create,
         regexp_extract(
             updated_at,
-            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-]\d\d:\d\d))?$',
+            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)'
+                || '(?:Z|([+-]\d\d:\d\d))?$',
             ['clock', 'zone']
         ) AS sent,
         coalesce(

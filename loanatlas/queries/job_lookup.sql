@@ -4,8 +4,11 @@ WITH cached AS (
 )
 SELECT
     job_id,
-    CASE WHEN status IS NULL THEN 'none' WHEN job_id IN (FROM cached) THEN 'cache' ELSE 'history' END
-        AS found_in,
+    CASE
+        WHEN status IS NULL THEN 'none'
+        WHEN job_id IN (FROM cached) THEN 'cache'
+        ELSE 'history'
+    END AS found_in,
     status,
     message,
     if(total_records = 0, 0, 100 * processed_records / total_records) AS percent_processed

@@ -2,7 +2,8 @@
 WITH earlier AS (
     SELECT fecha, dpi, coalesce(kpi, 'unknown') AS was, capital_concedido FROM credit_backfill
 ), later AS (
-    SELECT fecha - day(fecha)::INT AS fecha, dpi, coalesce(kpi, 'unknown') AS now FROM credit_backfill
+    SELECT fecha - day(fecha)::INT AS fecha, dpi, coalesce(kpi, 'unknown') AS now
+    FROM credit_backfill
 ), counted AS (
     SELECT
         fecha,

@@ -21,9 +21,12 @@ from loanatlas.scratch import new_folder
 from loanatlas.sources.extracts import ParquetSource, Source
 
 
-def _published(warehouse: Warehouse, layer_ids: list[int], properties: StructType | str) -> DataFrame:
+def _published(
+    warehouse: Warehouse, layer_ids: list[int], properties: StructType | str
+) -> DataFrame:
     """The features of some layers, with the given properties read back as the struct ``shown``."""
-    return warehouse.features.read(layer_ids).withColumn("shown", F.from_json("properties", properties))
+    published = warehouse.features.read(layer_ids)
+    return published.withColumn("shown", F.from_json("properties", properties))
 
 
 def promoter_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +95,11 @@ def client_layers_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def client_layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many points each client layer would get, without publishing anything."""
+    return features.count_client_layers(clients_of(spark, folder, CLOSINGS, (*COORDINATES, "kpi")))
+
+
 def cluster_layer_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The whole map after the stored clusters have been republished in their layer."""
     warehouse = warehouse_with(spark, folder, *MAP, "stored_clusters")

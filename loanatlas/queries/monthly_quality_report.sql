@@ -9,7 +9,8 @@ SELECT 'duplicate_dpis', 'dpi', count(*) - count(DISTINCT [dpi]) FROM latest_mon
 UNION ALL
 SELECT 'negative_values', 'mora', count(*) FROM latest_month WHERE mora < 0
 UNION ALL
-SELECT 'negative_values', 'capital_concedido', count(*) FROM latest_month WHERE capital_concedido < 0
+SELECT 'negative_values', 'capital_concedido', count(*) FROM latest_month
+WHERE capital_concedido < 0
 UNION ALL
 SELECT 'total_records', 'all', count(*) FROM latest_month
 UNION ALL

@@ -13,6 +13,9 @@ WITH tied AS (
     QUALIFY (metres <= min(metres) OVER (PARTITION BY dpi) + 1e-6) IS NOT FALSE
 )
 SELECT
-    dpi, min(code) AS nearest_sucursal, min(metres) AS distance_m, (min(code) = own) IS TRUE AS is_own
+    dpi,
+    min(code) AS nearest_sucursal,
+    min(metres) AS distance_m,
+    (min(code) = own) IS TRUE AS is_own
 FROM tied
 GROUP BY dpi, own

@@ -5,28 +5,55 @@ A result that is used twice, or that feeds a loop, is written as Parquet below
 steps prune columns, and tells Spark the true size of the result.
 """
 
-import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from loanatlas.errors import JobError
-from loanatlas.files import Folder
+from loanatlas.files import TemporaryFolder
 from loanatlas.functions.sql import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SINGLE_TASK_BYTES = "spark.loanatlas.singleTaskBytes"
-DEFAULT_SINGLE_TASK_BYTES = 16 * 1024 * 1024
+DEFAULT_SINGLE_TASK_BYTES = 4 * 1024 * 1024
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path that all executors share and that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh path that all executors share.
+
+    It lasts as long as the enclosing :func:`workspace`, or else as long as the application.
+    """
+    return f"{(_workspace.get() or _application_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a job or of a stream's batch as soon as it is over."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    entered = _workspace.set(folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(entered)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    key = application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _application_folders:
+        folder = _application_folders[key] = TemporaryFolder(spark, shared, application)
+        folder.remove_at_exit()
+    return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,11 +67,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.lru_cache(maxsize=16)
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary("loanatlas")
-
-
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have aggregates taken while the rows are written, without a pass of their own.
 
@@ -87,8 +109,9 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results."""
+    in_session = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, step) for step in in_session]
         return [step.result() for step in started]
 
 
@@ -102,7 +125,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from is so small that nothing needs splitting."""
+    """Whether all that the rows are computed from is so small that nothing needs splitting."""
     limit = rows.sparkSession.conf.get(SINGLE_TASK_BYTES, str(DEFAULT_SINGLE_TASK_BYTES))
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_size_in_bytes(inputs.apply(index)) for index in range(inputs.size())) <= int(limit)

@@ -36,7 +36,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     fields = ", ".join(f"{name} STRING" for name in schemas.RAW_VERTICES.names)
     split = f"""from_csv(line, '{fields}', map('sep', '{SEPARATOR}', 'escape', '"'))"""
     typed = {
-        field.name: _READERS[field.dataType](f"fields.{field.name}") for field in schemas.RAW_VERTICES
+        field.name: _READERS[field.dataType](f"fields.{field.name}")
+        for field in schemas.RAW_VERTICES
     }
     return (
         _lines(spark, path)

@@ -138,7 +138,8 @@ class Table:
             version = self._current()
         changes = conform(rows, version.schema).withColumn("_gone", F.lit(False))
         if remove is not None and version.parts:
-            changes = changes.union(conform(remove, version.schema).withColumn("_gone", F.lit(True)))
+            gone = conform(remove, version.schema).withColumn("_gone", F.lit(True))
+            changes = changes.union(gone)
         parts, count = self._write(changes, version, is_update=bool(version.parts))
         self._advance(version, [*version.parts, *parts], notes)
         return count

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loanatlas.functions.sql import aliased, literal
+from loanatlas.functions.sql import aliased, translated
 from loanatlas.functions.text import json_object
 from loanatlas.operators.advice import TEXTS, latest_replies
 from loanatlas.scratch import materialize
@@ -36,7 +36,7 @@ _STANDARD_ACTIONS = {
 
 
 def calling(ask: Callable[[str], str], concurrency: int = MAX_CONCURRENT_CALLS) -> TextService:
-    """A service that calls ``ask`` for each prompt, at most ``concurrency`` at once in the cluster."""
+    """A service that calls ``ask`` for each prompt, with at most ``concurrency`` calls open."""
     if concurrency < 1:
         raise ValueError(f"concurrency must be at least 1, not {concurrency}")
     tasks = max(concurrency // CALLS_PER_TASK, 1)
@@ -52,8 +52,9 @@ def calling(ask: Callable[[str], str], concurrency: int = MAX_CONCURRENT_CALLS)
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                replies = pa.array(list(pool.map(reply_to, batch["prompt"].to_pylist())), pa.string())
-                yield batch.select(["cluster_key"]).append_column("reply", replies)
+                replies = list(pool.map(reply_to, batch["prompt"].to_pylist()))
+                keys = batch.select(["cluster_key"])
+                yield keys.append_column("reply", pa.array(replies, pa.string()))
 
     def service(prompts: DataFrame) -> DataFrame:
         dealt = prompts.select("cluster_key", "prompt").repartition(tasks, "cluster_key")
@@ -108,7 +109,7 @@ def standard_advice(prompts: DataFrame) -> DataFrame:
         'La mora de este grupo pasó por %s (%s) y el capital por %s (%s). Hay %d con atraso.',
         mora_path, lower(mora_trend), capital_path, lower(capital_trend), morosos
     )"""
-    actions = " ".join(f"WHEN '{name}' THEN {literal(text)}" for name, text in _STANDARD_ACTIONS.items())
-    texts = aliased(insights=insight, acciones_recomendadas=f"CASE strategy {actions} END")
+    action = translated("strategy", _STANDARD_ACTIONS)
+    texts = aliased(insights=insight, acciones_recomendadas=action)
     reply = json_object({name: name for name in TEXTS})
     return prompts.selectExpr("cluster_key", *texts).selectExpr("cluster_key", f"{reply} AS reply")

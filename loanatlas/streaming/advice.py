@@ -13,7 +13,9 @@ from loanatlas.streaming.runner import start
 log = logging.getLogger(__name__)
 
 
-def write_back(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def write_back(
+    replies: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Give each cluster the texts of its latest reply, and record which reply that was.
 
     Spark's state holds the latest reply per cluster, so a late older one never wins.
@@ -23,7 +25,8 @@ def write_back(replies: DataFrame, warehouse: Warehouse, every: str | None = Non
         answers = materialize(advice.parse_replies(latest))
         warehouse.clusters.upsert(advice.with_advice(warehouse.clusters.read(), answers))
         warehouse.applied_replies.upsert(answers)
-        progress = warehouse.clusters.read().selectExpr(f"count_if(NOT {advice.IS_PENDING})", "count(*)")
-        log.info("%d of %d clusters have advice", *progress.first())
+        counts = (f"count_if(NOT {advice.IS_PENDING})", "count(*)")
+        done, total = warehouse.clusters.read().selectExpr(*counts).first()
+        log.info("%d of %d clusters have advice", done, total)
 
     return start(advice.latest_replies(replies), warehouse, "advice_writeback", publish, every)

@@ -19,13 +19,19 @@ def _of_same_jobs(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return lookup(rows, batch.select("job_id").distinct(), ["job_id"], "left_semi")
 
 
+def _once_each(batch: DataFrame, kept_in: Table) -> DataFrame:
+    return batch.select(*kept_in.schema.names).distinct()
+
+
 def _advance_clock(view: Table, latest: str) -> tuple[str, dict[str, str]]:
     """The time after a batch, which never runs backwards: as SQL, and as a note for the view."""
     now = max(latest, view.notes().get(_CLOCK, latest))
     return f"TIMESTAMP_NTZ '{now}'", {_CLOCK: now}
 
 
-def keep_history(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_history(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Upsert the job history after each batch. Spark's state holds one summary per job.
 
     Summaries are laid over the history as it was when the stream first started: a stored job
@@ -41,7 +47,9 @@ def keep_history(events: DataFrame, warehouse: Warehouse, every: str | None = No
     return start(job_log.summarise_jobs(events), warehouse, "job_history", publish, every)
 
 
-def keep_live_jobs(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_live_jobs(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep every job's latest state, and a live view of those heard from in the last week."""
     live = warehouse.live_jobs
 
@@ -60,7 +68,9 @@ def keep_live_jobs(events: DataFrame, warehouse: Warehouse, every: str | None =
     return start(states, warehouse, "live_jobs", publish, every)
 
 
-def follow_jobs(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def follow_jobs(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Publish each job's events up to its end.
 
     A job's end can only move earlier, so the published events are all the state that is needed.
@@ -69,13 +79,16 @@ def follow_jobs(events: DataFrame, warehouse: Warehouse, every: str | None = Non
 
     def publish(batch: DataFrame, _: int) -> None:
         before = _of_same_jobs(followed.read(), batch)
-        after = materialize(job_log.until_terminal(before.unionByName(batch, allowMissingColumns=True)))
+        known = before.unionByName(batch, allowMissingColumns=True)
+        after = materialize(job_log.until_terminal(known))
         followed.upsert(after, remove=before.join(after, "event_id", "left_anti"))
 
     return start(events, warehouse, "followed_events", publish, every)
 
 
-def watch_silences(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_silences(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Publish an alert for each silence of a running job that outlasts the task limit.
 
     Each batch works out anew the silences of the jobs that it mentions. It also moves the clock,
@@ -87,7 +100,7 @@ def watch_silences(events: DataFrame, warehouse: Warehouse, every: str | None =
         latest = batch.selectExpr("string(max(ts))").first()[0]
         if latest is None:
             return
-        add_once(warehouse.heard_events, batch, batch_id)
+        add_once(warehouse.heard_events, _once_each(batch, warehouse.heard_events), batch_id)
         after = materialize(job_log.silences(_of_same_jobs(warehouse.heard_events.read(), batch)))
         filled = _of_same_jobs(silences.read(), batch).join(after, "event_id", "left_anti")
         now, note = _advance_clock(silences, latest)
@@ -97,14 +110,16 @@ def watch_silences(events: DataFrame, warehouse: Warehouse, every: str | None =
     return start(events, warehouse, "silence_alerts", publish, every)
 
 
-def count_activity(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def count_activity(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Publish the counts of every hour that a batch adds to.
 
     Copies may come at any time, so events are kept by day, and only a batch's days are read again.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        add_once(warehouse.events_by_day, batch, batch_id)
+        add_once(warehouse.events_by_day, _once_each(batch, warehouse.events_by_day), batch_id)
         hours, found = materialize_with(
             batch.select("hour_start").distinct(), days="collect_set(string(date(hour_start)))"
         )

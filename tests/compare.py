@@ -32,7 +32,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and the same rows in any order; doubles may differ by noise."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    sides = [sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)]
+    sides = [
+        sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
+    ]
     for got, wanted in zip(*sides):
         differences = {
             name: (one, other)

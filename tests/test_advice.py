@@ -1,4 +1,4 @@
-"""Prompts, replies and the advice job. All replies and the token below are made up for the tests."""
+"""Prompts, replies and the advice job. All replies and the token are made up for the tests."""
 
 import io
 import json
@@ -18,8 +18,10 @@ from tests.tables import frame, rows_of
 @pytest.fixture
 def clusters(spark, warehouse):
     """A table of thirty pending clusters and one whose advice is a blank, which counts as done."""
-    rows = [{"cluster_key": f"1_{n}", "promotor": f"P{n}", "insights": ("", None)[n % 2]} for n in range(30)]
-    warehouse.clusters.replace(frame(spark, schemas.CLUSTERS, [*rows, {"cluster_key": "done", "insights": " "}]))
+    rows = [{"cluster_key": "done", "insights": " "}]
+    for number, insights in enumerate(["", None] * 15):
+        rows.append({"cluster_key": f"1_{number}", "promotor": f"P{number}", "insights": insights})
+    warehouse.clusters.replace(frame(spark, schemas.CLUSTERS, rows))
     return warehouse.clusters
 
 
@@ -40,7 +42,7 @@ def test_prompts_round_half_even_and_fill_the_gaps(spark):
 
 def test_only_strict_json_objects_are_unpacked(spark):
     prose = ["", "{'insights': 'a'}", '{"insights": "a"} ¿más?', '{"insights": "a",}', '{"a": NaN}']
-    prose += ['```json\n{}\n```', '{"insights": "cut', '{"insights": "raw\nbreak"}', "01", "[" * 99_999]
+    prose += ["```json\n{}\n```", '{"insights": "cut', '{"a": "raw\nbreak"}', "01", "[" * 99_999]
     replies = {
         None: ("failed", "", ""),
         '\xa0{"insights": " a\\n", "acciones_recomendadas": "\\u00f1"} ': ("object", " a\n", "ñ"),

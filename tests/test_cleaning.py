@@ -146,7 +146,9 @@ def test_the_strict_load_names_the_first_reason_and_takes_nan_for_null(spark):
     reasons = rows_of(monthly.rejected_rows(month), "extract_row", "reason")
     assert reasons == list(enumerate(["missing_value", "no_status", "outside_country", "no_dpi"]))
     assert rows_of(monthly.capped_risk(accepted), "extract_row", "tasa_mora") == [(4, 0), (5, 2)]
-    merged = rows_of(monthly.merge_clients(accepted), "latitud", "sana", "tasa_mora", "es_castigado")
+    merged = rows_of(
+        monthly.merge_clients(accepted), "latitud", "sana", "tasa_mora", "es_castigado"
+    )
     assert merged == [(15.0, 3, pytest.approx(2 / 3), 1)]
     assert ("null_count", "latitud", 1) in rows_of(quality.profile_month(month))
 

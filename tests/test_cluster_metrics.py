@@ -74,7 +74,9 @@ def test_a_figure_exactly_at_a_limit_does_not_exceed_it(spark):
     usual = dict.fromkeys(metrics.FIGURES, 0) | {"clientes": 30}
     rows = [usual | figures | {"id": number} for number, (figures, *_) in enumerate(cases)]
     groups = frame(spark, ", ".join(f"{name} DOUBLE" for name in rows[0]), rows)
-    found = rows_of(groups.withColumns(exprs(**risk.classification())), "id", *risk.classification())
+    found = rows_of(
+        groups.withColumns(exprs(**risk.classification())), "id", *risk.classification()
+    )
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
@@ -86,7 +88,9 @@ def test_the_circle_runs_clockwise_from_the_east_of_the_earliest_centroid(spark)
     )
     circles = metrics.with_circles(metrics.side_by_side(monthly))
     [(wkt, radius)] = rows_of(circles, "geometria", "radio_metros")
-    corners = [(float(lon) + 90, float(lat) - 15) for lon, lat in re.findall(r"([-\d.]+) (\S+\d)", wkt)]
+    corners = [
+        (float(lon) + 90, float(lat) - 15) for lon, lat in re.findall(r"([-\d.]+) (\S+\d)", wkt)
+    ]
     angles = [-step * math.pi / 32 for step in range(65)]
     assert corners == [approx((9e-4 * math.cos(a), 9e-4 * math.sin(a)), abs=1e-11) for a in angles]
     assert corners[0] == corners[-1]

@@ -29,7 +29,9 @@ def test_a_refresh_replaces_the_table_and_records_its_counts(spark, warehouse, t
     credits.refresh_credits(source, warehouse, RUN_DAY)
     report = credits.refresh_credits(source, warehouse, "10/02/2026")
 
-    assert rows_of(warehouse.clients.read(), "dpi", "capital_concedido") == [("001", 200), ("002", 100)]
+    assert rows_of(warehouse.clients.read(), "dpi", "capital_concedido") == [
+        ("001", 200), ("002", 100)
+    ]
     assert report.figures == {
         "records_extracted": 4,
         "records_loaded": 2,
@@ -65,7 +67,9 @@ def test_a_backfill_of_some_closings_leaves_the_others_alone(spark, warehouse, t
     credits.backfill_credits(before, warehouse)
     assert rows_of(warehouse.client_history.read([DECEMBER]), "fecha") == [(DECEMBER,)]
     credits.backfill_credits(after, warehouse, ["31/12/2025", "2026-01-31"])
-    assert rows_of(warehouse.client_history.read(), "fecha", "mora") == [(NOVEMBER, 0), (JANUARY, 7)]
+    assert rows_of(warehouse.client_history.read(), "fecha", "mora") == [
+        (NOVEMBER, 0), (JANUARY, 7)
+    ]
     with pytest.raises(ValueError):
         credits.backfill_credits(after, warehouse, ["15/01/2026"])
 
@@ -80,7 +84,9 @@ def test_awkward_text_survives_drifted_csv_batches(spark, warehouse, tmp_path):
         for n, name in enumerate(names)
     ]
     clients = frame(spark, schemas.CLIENTS, rows)
-    drifted = clients.selectExpr(*(f"{c} AS {c.upper()}" for c in clients.columns[::-1]), "1 AS lote")
+    drifted = clients.selectExpr(
+        *(f"{c} AS {c.upper()}" for c in clients.columns[::-1]), "1 AS lote"
+    )
     paths = [str(tmp_path / "drifted"), str(tmp_path / "short")]
     write_batch(drifted, paths[0])
     write_batch(clients.drop("etnia"), paths[1])

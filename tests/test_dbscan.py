@@ -12,7 +12,8 @@ from loanatlas.operators.proximity import GREAT_CIRCLE, MAP_PLANE, nearest
 from tests.tables import DECEMBER, JANUARY, NOVEMBER, frame, rows_of, settings
 
 PLACED = """
-    gforms BIGINT, dpi STRING, longitud DOUBLE, latitud DOUBLE, fecha DATE, tiene_coordenadas BOOLEAN
+    gforms BIGINT, dpi STRING, longitud DOUBLE, latitud DOUBLE,
+    fecha DATE, tiene_coordenadas BOOLEAN
 """
 POSITIONS = "id INT, longitud DOUBLE, latitud DOUBLE"
 TARGETS = "target INT, x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE"
@@ -71,7 +72,8 @@ def test_labels_equal_the_sequential_algorithm(anchored, sectors):
         for number, (_, label, role) in enumerate(zip(*textbook_dbscan(positions, Density())))
     ]
     assert {role for *_, role in expected} == {"core", "border", "noise"}
-    assert rows_of(clusters.label_clients(anchored), "gforms", "dpi", "cluster_id", "role") == expected
+    labelled = clusters.label_clients(anchored)
+    assert rows_of(labelled, "gforms", "dpi", "cluster_id", "role") == expected
 
 
 def test_neighbour_counts_are_exact(anchored, sectors):
@@ -94,7 +96,9 @@ def test_several_densities_at_once_equal_each_alone(anchored, sectors):
 def test_a_client_counts_once_per_sector_and_keeps_the_label_in_earlier_months(spark):
     rows = [(1, f"{number}", -90.0, 15.0, JANUARY, True) for number in range(8)]
     rows += [(1, "0", -90.2, 15.2, NOVEMBER, True), (1, "0", -90.0, 15.0, DECEMBER, False)]
-    rows += [(2, f"{n}", -91.0, 15.0, day, True) for n in range(1, 6) for day in (NOVEMBER, DECEMBER)]
+    rows += [
+        (2, f"{n}", -91.0, 15.0, day, True) for n in range(1, 6) for day in (NOVEMBER, DECEMBER)
+    ]
     labelled = clusters.label_clients(clusters.anchor_clients(frame(spark, PLACED, rows)))
     members = rows_of(labelled.where("cluster_id = 0"), "dpi", "fecha")
     assert members == [("0", NOVEMBER), *((f"{number}", JANUARY) for number in range(8))]
@@ -105,7 +109,8 @@ def test_a_market_with_a_client_on_every_square_metre_needs_no_pairs():
     spots = lattice.Spots(np.zeros_like(y), y, x)
     counts = lattice.weight_in_reach(spots, np.ones_like(y), 100)
     positions, some = np.column_stack([x, y]) / 1e5, [0, 12_345, 45_150]
-    assert counts[some].tolist() == (metres_between(positions[some], positions) <= 100).sum(1).tolist()
+    near = metres_between(positions[some], positions) <= 100
+    assert counts[some].tolist() == near.sum(axis=1).tolist()
     assert not lattice.chained(spots, 100).any()
 
 

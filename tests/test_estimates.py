@@ -74,7 +74,9 @@ def history(spark, data_dir):
     ],
     ids=["arrears", "churn"],
 )
-def test_models_beat_the_rule_of_thumb_on_the_held_out_month(history, data_dir, question, is_case, happened):
+def test_models_beat_the_rule_of_thumb_on_the_held_out_month(
+    history, data_dir, question, is_case, happened
+):
     result = forecasts.backtest(history, question, DECEMBER)
     clients, labels, scores = map(np.array, zip(*rows_of(result.scores)))
     expected = run_sql(
@@ -137,7 +139,9 @@ def test_segments_obey_their_laws(spark, sectors):
     rates = [features[group, 0].mean() for group in groups]
     assert rates == sorted(rates)
 
-    distances = np.stack([((points - points[group].mean(axis=0)) ** 2).sum(axis=1) for group in groups])
+    distances = np.stack(
+        [((points - points[group].mean(axis=0)) ** 2).sum(axis=1) for group in groups]
+    )
     own = distances[segments, np.arange(len(points))]
     assert (own <= distances.min(axis=0) + 1e-12).mean() >= 0.95
     quarters = np.array_split(np.argsort(features[:, 0], kind="stable"), min(len(points), 4))

@@ -16,7 +16,9 @@ from loanatlas.operators.overlaps import find_overlaps
 from tests import exact_geometry as exact
 from tests.tables import box, frame, rows_of, sector_map, vertices
 
-CLIENT = "dpi STRING, longitud DOUBLE, latitud DOUBLE, tiene_coordenadas BOOLEAN, cod_promotor BIGINT"
+CLIENT = """
+    dpi STRING, longitud DOUBLE, latitud DOUBLE, tiene_coordenadas BOOLEAN, cod_promotor BIGINT
+"""
 
 outlines = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1, max_size=12)
 
@@ -124,7 +126,7 @@ def test_positions_get_the_lowest_sector_that_strictly_contains_them(spark, shap
         frame(spark, "id INT, longitud DOUBLE, latitud DOUBLE", probes)
     )
     expected = [
-        min((gforms for gforms, ring in shapes.items() if exact.contains(ring, point)), default=None)
+        min((code for code, ring in shapes.items() if exact.contains(ring, point)), default=None)
         for point in points
     ]
     assert rows_of(located, "id", "gforms") == list(enumerate(expected))
@@ -137,7 +139,9 @@ def test_overlaps_are_told_from_mere_contact(spark, shapes):
         "longitud DOUBLE, latitud DOUBLE, tiene_coordenadas BOOLEAN, capital_concedido DOUBLE",
         [(*degrees(point), flag, 10.0) for point in points for flag in (True, True, False)],
     )
-    inside = {g: {point for point in points if exact.contains(ring, point)} for g, ring in shapes.items()}
+    inside = {
+        g: {point for point in points if exact.contains(ring, point)} for g, ring in shapes.items()
+    }
     expected = [
         (a, b, 2 * len(inside[a] & inside[b]), 20.0 * len(inside[a] & inside[b]))
         for a, b in combinations(shapes, 2)
@@ -147,7 +151,9 @@ def test_overlaps_are_told_from_mere_contact(spark, shapes):
 
 
 def test_only_clients_without_a_valid_position_go_by_their_code(spark):
-    sectors = sector_map(spark, {0: box(-92, 14, -89, 17), 1: box(-91, 15, -90, 16), 2: box(0, 0, 1, 1)})
+    sectors = sector_map(
+        spark, {0: box(-92, 14, -89, 17), 1: box(-91, 15, -90, 16), 2: box(0, 0, 1, 1)}
+    )
     clients = [
         ("inside", -90.5, 15.5, True, 2),
         ("marker", None, None, False, 0),

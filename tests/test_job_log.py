@@ -64,7 +64,9 @@ def test_the_timeline_starts_from_the_stored_state(log):
 def test_a_job_leaves_the_cache_after_exactly_a_week(log):
     found = {"new": "history", "old": "cache", "quiet": "history", "stray": "none"}
     assert dict(rows_of(job_log.look_up_jobs(*log), "job_id", "found_in")) == found
-    assert rows_of(job_log.look_up_jobs(*log, "new")) == [("new", "history", "completed", "first", 125)]
+    assert rows_of(job_log.look_up_jobs(*log, "new")) == [
+        ("new", "history", "completed", "first", 125)
+    ]
     assert rows_of(job_log.look_up_jobs(*log, "who's")) == [("who's", "none", None, None, None)]
 
 
@@ -84,7 +86,8 @@ def test_violations_and_spells(log):
         ("old", "unknown_status", 1, 5),
         ("stray", "unknown_job", 1, 6),
     ]
-    assert rows_of(job_log.stage_durations(*log), "status", "ended", "unended", "median_seconds") == [
+    spells = job_log.stage_durations(*log)
+    assert rows_of(spells, "status", "ended", "unended", "median_seconds") == [
         ("completed", 1, 1, WEEK - 5),
         ("loading", 1, 0, 0),
         ("paused", 0, 1, None),

@@ -45,7 +45,9 @@ def totals(warehouse):
     return dict(rows_of(warehouse.layers.read(), "layer_id", "total_features"))
 
 
-def test_a_sector_refresh_replaces_only_its_layer_and_can_be_repeated(spark, warehouse, tmp_path, map_with):
+def test_a_sector_refresh_replaces_only_its_layer_and_can_be_repeated(
+    spark, warehouse, tmp_path, map_with
+):
     map_with(layer(1, "Sectores-Promotor", is_active=False), layer(2, "Sectores-Promotor"))
     entries = [{"cod_promotor": 5, "page_no": page, "estado": f"E{page}"} for page in (2, 1)]
     warehouse.promoters.replace(frame(spark, schemas.PROMOTERS, [*entries, {"cod_promotor": 8}]))
@@ -135,7 +137,9 @@ def test_client_layers_are_replaced_together_even_if_they_end_up_empty(spark, wa
     report = layers.refresh_client_layers(warehouse)
 
     features = warehouse.features.read()
-    assert rows_of(features, "layer_id", "feature_index") == [(4, 0), (6, 0), (6, 1), (HAND_MADE, 0)]
+    assert rows_of(features, "layer_id", "feature_index") == [
+        (4, 0), (6, 0), (6, 1), (HAND_MADE, 0)
+    ]
     assert features.select("feature_id").distinct().count() == 4
     assert totals(warehouse) == {4: 1, 6: 2, 8: 0, HAND_MADE: 99}
     assert list(report.figures.values()) == [1, 0, 2, 0, 0, 3]

@@ -58,7 +58,9 @@ def test_a_restart_after_a_stop_in_clustering_keeps_the_refresh(source, warehous
 
     report = run_month_end(source, warehouse, RUN_DAY, service)
     assert statuses(warehouse.tracker, "credit_refresh").count("completed") == 1
-    assert [report.figures[name] for name in ("records_loaded", *clusters.FIGURES)] == [10, 10, 1, 1, 1]
+    assert [report.figures[name] for name in ("records_loaded", *clusters.FIGURES)] == [
+        10, 10, 1, 1, 1
+    ]
     [(properties,)] = rows_of(warehouse.features.read(), "properties")
     assert json.loads(properties)["cluster_key"] == "3_0"
     assert json.loads(properties)["insights"]
@@ -66,7 +68,9 @@ def test_a_restart_after_a_stop_in_clustering_keeps_the_refresh(source, warehous
 
 def test_the_old_clusters_stay_when_there_is_nothing_to_replace_them_with(spark, source, warehouse):
     warehouse.inherit(source, "map_layers", "stored_clusters")
-    loner = {"dpi": "1", "fecha": JANUARY, "latitud": 15.0, "longitud": -90.0, "tiene_coordenadas": True}
+    loner = {
+        "dpi": "1", "fecha": JANUARY, "latitud": 15.0, "longitud": -90.0, "tiene_coordenadas": True
+    }
     warehouse.clients.replace(frame(spark, schemas.CLIENTS, [loner]))
     assert "nothing was written" in clusters.analyse_clusters(warehouse, CLOSINGS, RUN_DAY).message
 

@@ -26,7 +26,9 @@ def table_with(spark, tmp_path):
 
 def test_a_write_that_fails_halfway_publishes_nothing(spark, table_with):
     table = table_with((1, 1, "old"))
-    doomed = spark.range(0, 100, 1, 4).selectExpr("id", "IF(id = 99, raise_error('stop'), 'x') AS value")
+    doomed = spark.range(0, 100, 1, 4).selectExpr(
+        "id", "IF(id = 99, raise_error('stop'), 'x') AS value"
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(doomed)
     assert rows_of(table.read()) == [(1, 1, "old")]
@@ -58,7 +60,9 @@ def test_a_row_without_a_partition_is_refused_and_not_lost(spark, table_with):
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
-def test_updates_apply_in_order_and_survive_compaction(spark, table_with, monkeypatch, partition_by):
+def test_updates_apply_in_order_and_survive_compaction(
+    spark, table_with, monkeypatch, partition_by
+):
     monkeypatch.setattr(tables, "MAX_PENDING_UPDATES", 2)
     table = table_with((1, 1, "a"), (2, 2, "b"), key=["id", "part"], partition_by=partition_by)
     table.upsert(frame(spark, COLUMNS, [(1, 1, "c"), (3, 1, "d")]), notes={"batch": 1})
@@ -81,11 +85,24 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {scratch.CHECKPOINT_DIR: str(tmp_path)}):
             written = scratch.materialize(spark.range(3))
-    assert all(tmp_path in Path(name.removeprefix("file://")).parents for name in written.inputFiles())
+    assert all(
+        tmp_path in Path(name.removeprefix("file://")).parents for name in written.inputFiles()
+    )
+
+
+def test_a_workspace_removes_its_own_intermediate_results_and_no_others(spark):
+    def exists(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    outside = scratch.materialize(spark.range(3))
+    with scratch.workspace(spark):
+        [inside] = scratch.concurrently(spark, lambda: scratch.materialize(outside))
+        assert exists(inside)
+    assert (exists(outside), exists(inside)) == (True, False)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match=scratch.CHECKPOINT_DIR):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
