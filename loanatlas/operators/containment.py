@@ -22,6 +22,8 @@ from loanatlas.scratch import fits_broadcast, materialize, materialize_with, reu
 # Cells are 4 ** level degrees high. They are much wider, because rays run east.
 LEVEL_BASE = 4
 CELL_ASPECT = 16
+# Cells as fine as the positions themselves. This leaves at most eleven levels to ask.
+FINEST_LEVEL = -8
 # A polygon spans between one and LEVEL_BASE times this many rows of cells: the square root of its
 # corners, within these limits.
 MIN_ROWS, MAX_ROWS = 8, 256
@@ -108,7 +110,8 @@ def with_level(polygons: DataFrame) -> DataFrame:
     """``gforms`` and ``ring`` with the polygon's western limit and its level in the grid."""
     width, height = (f"array_max(ring.{axis}) - array_min(ring.{axis})" for axis in ("lon", "lat"))
     rows = f"least(greatest(sqrt(size(ring)), {MIN_ROWS}), {MAX_ROWS})"
-    level = f"int(floor(log({LEVEL_BASE}, greatest({width}, {height}) / {rows})))"
+    cell_height = f"greatest({width}, {height}) / {rows}"
+    level = f"greatest(int(floor(log({LEVEL_BASE}, {cell_height}))), {FINEST_LEVEL})"
     # A generator keeps Spark from repeating these scans of the ring for each of its edges.
     return polygons.selectExpr(
         "gforms", "ring", f"inline(array(struct(array_min(ring.lon) AS west, {level} AS level)))"

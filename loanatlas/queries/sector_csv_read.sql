@@ -16,7 +16,10 @@ WITH lines AS (
         fields,
         [regexp_extract(field, '^[+-]?[0-9]+$') FOR field IN fields] AS whole,
         [
-            regexp_extract(field, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+            try_cast(
+                regexp_extract(field, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                AS DOUBLE
+            )
             FOR field IN fields
         ] AS plain
     FROM records
@@ -25,8 +28,8 @@ WITH lines AS (
 SELECT
     try_cast(whole[1] AS BIGINT) AS gforms,
     try_cast(whole[2] AS BIGINT) AS id_sector,
-    try_cast(plain[3] AS DOUBLE) AS lon,
-    try_cast(plain[4] AS DOUBLE) AS lat,
+    if(isfinite(plain[3]), plain[3], NULL) AS lon,
+    if(isfinite(plain[4]), plain[4], NULL) AS lat,
     fields[5] AS promotor,
     fields[6] AS nomina,
     fields[7] AS sucursal,

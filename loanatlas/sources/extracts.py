@@ -31,10 +31,11 @@ class ParquetSource:
         return self.read_as_found(name).columns
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.SOURCES[name]).parquet(self._path(name))
+        return self.spark.read.schema(schemas.SOURCES[name]).parquet(self.path(name))
 
     def read_as_found(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where the table lies."""
         return f"{self.folder}/{name}.parquet"

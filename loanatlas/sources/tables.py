@@ -8,7 +8,8 @@ can rewrite a table that it is reading. Nothing is ever deleted; see :meth:`Tabl
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
@@ -23,8 +24,8 @@ from loanatlas.functions.sql import identifier
 from loanatlas.operators.columns import conform
 from loanatlas.scratch import write_parquet
 
-# Updates by key are kept beside the rows and applied on reading, until this many have piled up.
-MAX_PENDING_UPDATES = 16
+# Appends and updates are kept as parts of their own until a partition has this many.
+MAX_PARTS = 16
 
 Notes = Mapping[str, Any]
 
@@ -90,8 +91,8 @@ class Table:
                 .agg(F.expr("max_by(struct(*), _load) AS latest"))
                 .select("latest.*")
             )
-            rows = rows.join(latest, self.key, "left_anti").unionByName(latest.where("NOT _gone"))
-        return rows.selectExpr(*map(identifier, version.schema.names))
+            rows = rows.join(latest, self.key, "left_anti").unionByName(latest)
+        return rows.where("_gone IS NULL").selectExpr(*map(identifier, version.schema.names))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, if_empty: bool = True) -> int:
         """Publish the rows in place of everything, and return their number.
@@ -118,40 +119,26 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows. In a table with a key they take the place of rows with the same key."""
-        if self.key:
-            return self.upsert(rows, notes=notes)
-        version = self._current()
-        parts, count = self._write(conform(rows, version.schema), version)
-        self._advance(version, [*version.parts, *parts], notes)
-        return count
+        return self.upsert(rows, notes=notes)
 
     def upsert(
         self, rows: DataFrame, remove: DataFrame | None = None, notes: Notes | None = None
     ) -> int:
         """Insert or replace rows by key, and take out the keys in ``remove``.
 
-        Only the changes are written, so a small batch costs little even in a large table.
+        No key may be null or occur twice. Only the changes are written, and applied on reading,
+        so a small batch costs little even in a large table.
         """
-        version = self._current()
-        if len({part.load for part in version.parts if part.is_update}) >= MAX_PENDING_UPDATES:
-            self.compact()
-            version = self._current()
-        changes = conform(rows, version.schema).withColumn("_gone", F.lit(False))
-        if remove is not None and version.parts:
+        version = self._compacted()
+        changes = conform(rows, version.schema)
+        if remove is not None:
             gone = conform(remove, version.schema).withColumn("_gone", F.lit(True))
-            changes = changes.union(gone)
-        parts, count = self._write(changes, version, is_update=bool(version.parts))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        occupied = {part.partition for part in version.parts} if self.key else set()
+        parts, count = self._write(changes, version, updating=occupied)
         self._advance(version, [*version.parts, *parts], notes)
         return count
 
-    def compact(self) -> None:
-        """Rewrite the partitions that have pending updates, with those updates applied."""
-        updated = {part.partition for part in self._current().parts if part.is_update}
-        if updated and self.partition_by:
-            self.replace_partitions(self.read(updated), updated)
-        elif updated:
-            self.replace(self.read(), self.notes())
-
     def annotate(self, notes: Notes) -> None:
         """Publish notes without changing any row."""
         version = self._current()
@@ -163,8 +150,19 @@ class Table:
         written = Folder(self.spark, self.path).names("_load=*")
         return [f"{self.path}/{name}" for name in written if name not in live]
 
+    def _compacted(self) -> _Version:
+        """The current version, after rewriting each partition that has too many parts as one."""
+        version = self._current()
+        sizes = Counter(part.partition for part in version.parts)
+        if scattered := {partition for partition, parts in sizes.items() if parts >= MAX_PARTS}:
+            merged, _ = self._write(self.read(scattered if self.partition_by else None), version)
+            kept = [part for part in version.parts if part.partition not in scattered]
+            self._advance(version, [*kept, *merged], None)
+            return self._current()
+        return version
+
     def _write(
-        self, rows: DataFrame, version: _Version, is_update: bool = False
+        self, rows: DataFrame, version: _Version, updating: Container[str | None] = ()
     ) -> tuple[list[_Part], int]:
         load = f"v{version.number + 1:010}-{uuid.uuid4().hex[:12]}"
         measures = {"total": "count(*)"}
@@ -175,7 +173,7 @@ class Table:
         if written.get("placed", written["total"]) < written["total"]:
             raise JobError(f"{self.path} cannot hold rows whose {self.partition_by} is null")
         partitions = written.get("partitions", [None]) if written["total"] else []
-        return [_Part(load, partition, is_update) for partition in partitions], written["total"]
+        return [_Part(load, name, name in updating) for name in partitions], written["total"]
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         stored = StructType([*schema]).add("_gone", "boolean").add("_load", "string")

@@ -63,9 +63,9 @@ def test_a_row_without_a_partition_is_refused_and_not_lost(spark, table_with):
 def test_updates_apply_in_order_and_survive_compaction(
     spark, table_with, monkeypatch, partition_by
 ):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPDATES", 2)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table = table_with((1, 1, "a"), (2, 2, "b"), key=["id", "part"], partition_by=partition_by)
-    table.upsert(frame(spark, COLUMNS, [(1, 1, "c"), (3, 1, "d")]), notes={"batch": 1})
+    table.upsert(frame(spark, COLUMNS, [(1, 1, "c"), (2, 2, "c"), (3, 1, "d")]), notes={"batch": 1})
     table.upsert(frame(spark, COLUMNS, [(1, 1, None)]), remove=frame(spark, COLUMNS, [(2, 2)]))
     assert rows_of(table.read()) == [(1, 1, None), (3, 1, "d")]
     table.upsert(frame(spark, COLUMNS, [(4, 2, "e")]))
@@ -73,6 +73,15 @@ def test_updates_apply_in_order_and_survive_compaction(
     assert (len(table.superseded()), table.notes()) == (3, {"batch": 1})
 
 
+def test_appends_keep_repeated_rows_and_do_not_pile_up(spark, table_with, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = table_with()
+    for _ in range(5):
+        table.append(frame(spark, COLUMNS, [(1, 1, "a")]))
+    assert rows_of(table.read()) == [(1, 1, "a")] * 5
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "año")
