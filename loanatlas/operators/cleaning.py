@@ -20,7 +20,7 @@ POSITION = (*COORDINATES, "tiene_coordenadas")
 AMOUNTS = ("mora", "capital_concedido")
 # The only columns of a client that a repeated loan would change.
 STANDING = (*AMOUNTS, "kpi")
-REQUIRED = ("extract_row", *CLIENT_KEY, *COORDINATES, *STANDING)
+REQUIRED = (*CLIENT_KEY, *COORDINATES, *STANDING)
 
 
 def clean_coordinates(source: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ positions. Only what survives the finest level is measured position by position,
 grows with the positions and not with positions times targets.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from loanatlas.functions import geo
 from loanatlas.functions.geo import OWN_POSITION, Point
 from loanatlas.functions.sql import aliased, named
 from loanatlas.operators.skew import lookup
-from loanatlas.scratch import materialize, materialize_with
+from loanatlas.scratch import concurrently, materialize, materialize_with
 
 # Distances that differ by less than this many metres are ties.
 TIE_M = 1e-6
@@ -23,7 +24,8 @@ TIE_M = 1e-6
 # The finest cells are 2 ** -13 degrees (14 m) wide. A level is the number of bits dropped from a
 # cell's index; each is four times as wide as the next, and the first holds the whole globe.
 FINEST_CELL = 2.0**-13
-LEVELS = range(22, -1, -2)
+LEVEL_STEP = 2
+LEVELS = range(22, -1, -LEVEL_STEP)
 # The descent stops where a target shares its cell with about this many.
 TARGETS_PER_CELL = 24
 
@@ -73,29 +75,54 @@ def nearest(rows: DataFrame, targets: DataFrame, metric: Metric) -> DataFrame:
     ``targets`` holds ``target`` and a segment from (x1, y1) to (x2, y2). The smallest ``target``
     wins a tie. Both new columns are null only if there is no target at all.
     """
-    rows, extent = materialize_with(
-        _in_finest_cells(rows, OWN_POSITION, _POSITION_CELL), spread=_spread(_POSITION_CELL)
+    (rows, extent), (targets, pyramid) = concurrently(
+        rows.sparkSession, partial(_file_positions, rows), partial(_file_targets, targets)
     )
-    distinct = targets.groupBy(*_START, *_END).agg(*named(target="min(target)"))
-    targets = materialize(_in_finest_cells(distinct, _START, _TARGET_CELL))
-    pyramid = materialize(_pyramid(targets))
-    levels = _useful_levels(pyramid, extent["spread"] or 0)
-
-    globe = (f"shiftright(px, {LEVELS[0]}) AS tx", f"shiftright(py, {LEVELS[0]}) AS ty")
-    pairs = rows.selectExpr(*_coarser(_POSITION_CELL, levels[0]), *globe).distinct()
-    position_level, target_level = levels[0], LEVELS[0]
+    levels = _useful_levels(pyramid, extent)
+    # Positions go by cells one level finer than the targets', which makes the bounds tighter.
+    finer = {level: max(level - LEVEL_STEP, 0) for level in levels}
+    occupied = materialize(_at_levels(rows, _POSITION_CELL, set(finer.values())).distinct())
+
+    # Each step keeps pairs of a cell of positions and a cell of targets, starting from the globe.
+    position_level, target_level = finer[levels[0]], LEVELS[0]
+    globe = aliased(tx=f"shiftright(px, {target_level})", ty=f"shiftright(py, {target_level})")
+    pairs = _level(occupied, position_level).selectExpr("*", *globe)
     for level in levels:
-        finer = max(level - 2, 0)
-        pairs = _split(pairs, _occupied(rows, finer), _POSITION_CELL, position_level - finer)
-        cells = pyramid.where(f"level = {level}").drop("level", "targets")
-        pairs = _split(pairs, cells, _TARGET_CELL, target_level - level)
-        pairs = _promising(pairs, finer, metric).select(*_POSITION_CELL, *_TARGET_CELL)
-        position_level, target_level = finer, level
+        if bits := position_level - finer[level]:
+            pairs = _split(pairs, _level(occupied, finer[level]), _POSITION_CELL, bits)
+        pairs = _split(pairs, _level(pyramid, level), _TARGET_CELL, target_level - level)
+        position_level, target_level = finer[level], level
+        pairs = _promising(pairs, position_level, metric).select(*_POSITION_CELL, *_TARGET_CELL)
     pairs = _split(pairs, targets.selectExpr("*", "0D AS radius"), _TARGET_CELL, target_level)
-    candidates = materialize(_promising(pairs, position_level, metric).drop(*_TARGET_CELL))
+    candidates = _promising(pairs, position_level, metric).drop(*_TARGET_CELL)
 
     closest = _closest(rows, candidates, position_level, metric)
-    return lookup(rows, materialize(closest), OWN_POSITION).drop(*_POSITION_CELL)
+    return lookup(rows, closest, OWN_POSITION).drop(*_POSITION_CELL)
+
+
+def _file_positions(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their finest cell, and across how many such cells they are spread."""
+    rows, found = materialize_with(
+        _in_finest_cells(rows, OWN_POSITION, _POSITION_CELL),
+        extent="greatest(max(px) - min(px), max(py) - min(py), 0)",
+    )
+    return rows, found["extent"]
+
+
+def _file_targets(targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct targets with their finest cell, and the pyramid above them.
+
+    For each level and occupied cell, the pyramid holds one point of one target, as a segment
+    without length, and a ``radius`` around it that covers all of the cell's targets.
+    """
+    distinct = targets.groupBy(*_START, *_END).agg(*named(target="min(target)"))
+    targets = materialize(_in_finest_cells(distinct, _START, _TARGET_CELL))
+    x, y = "min(x1)", "min_by(y1, x1)"
+    across = f"greatest(max(greatest(x1, x2)) - {x}, {x} - min(least(x1, x2)))"
+    along = f"greatest(max(greatest(y1, y2)) - {y}, {y} - min(least(y1, y2)))"
+    cell = named(x1=x, y1=y, x2=x, y2=y, radius=f"hypot({across}, {along})", targets="count(*)")
+    filed = _at_levels(targets, _TARGET_CELL, LEVELS, *_START, *_END)
+    return targets, materialize(filed.groupBy("level", *_TARGET_CELL).agg(*cell))
 
 
 def _in_finest_cells(rows: DataFrame, point: Point, cell: tuple[str, str]) -> DataFrame:
@@ -103,43 +130,33 @@ def _in_finest_cells(rows: DataFrame, point: Point, cell: tuple[str, str]) -> Da
     return rows.selectExpr("*", *aliased(**dict(zip(cell, indexes))))
 
 
-def _spread(cell: tuple[str, str]) -> str:
-    return f"greatest({', '.join(f'max({name}) - min({name})' for name in cell)})"
-
-
 def _coarser(cell: tuple[str, str], bits: int | str) -> list[str]:
     return [f"shiftright({name}, {bits}) AS {name}" for name in cell]
 
 
-def _occupied(rows: DataFrame, level: int) -> DataFrame:
-    return rows.selectExpr(*_coarser(_POSITION_CELL, level)).distinct()
+def _at_levels(
+    rows: DataFrame, cell: tuple[str, str], levels: Iterable[int], *kept: str
+) -> DataFrame:
+    each = rows.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
+    return each.selectExpr("level", *_coarser(cell, "level"), *kept)
 
 
-def _pyramid(targets: DataFrame) -> DataFrame:
-    """Per level and occupied cell, a point of one target and a radius that covers all of them."""
-    east_west = "greatest(max(greatest(x1, x2)) - min(x1), min(x1) - min(least(x1, x2)))"
-    sample_y = "min(struct(x1, y1)).y1"
-    north_south = f"greatest(max(greatest(y1, y2)) - {sample_y}, {sample_y} - min(least(y1, y2)))"
-    return (
-        targets.selectExpr("*", f"explode(array({', '.join(map(str, LEVELS))})) AS level")
-        .selectExpr("level", *_coarser(_TARGET_CELL, "level"), *_START, *_END)
-        .groupBy("level", *_TARGET_CELL)
-        .agg(
-            *named(x1="min(x1)", y1=sample_y, x2="min(x1)", y2=sample_y),
-            *named(radius=f"hypot({east_west}, {north_south})", targets="count(*)"),
-        )
-    )
+def _level(cells: DataFrame, level: int) -> DataFrame:
+    return cells.where(f"level = {level}").drop("level")
 
 
-def _useful_levels(pyramid: DataFrame, position_spread: int) -> list[int]:
-    """From the finest level with only a few cells down to the first that is not crowded."""
+def _useful_levels(pyramid: DataFrame, extent: int) -> list[int]:
+    """From the finest level with only a few cells down to the first that is not crowded.
+
+    The last level's cells are never much wider than the ``extent`` of the positions.
+    """
     shape = pyramid.groupBy("level").agg(
         *named(cells="count(*)", crowding="sum(pow(targets, 2)) / sum(targets)")
     )
     by_level = {row.level: row for row in shape.collect()}
     few = [level for level, row in by_level.items() if row.cells <= TARGETS_PER_CELL]
     roomy = [level for level, row in by_level.items() if row.crowding <= TARGETS_PER_CELL]
-    last = min(max(roomy, default=0), position_spread.bit_length() // 2 * 2)
+    last = min(max(roomy, default=0), extent.bit_length() // LEVEL_STEP * LEVEL_STEP)
     first = max(min(few, default=0), last)
     return [level for level in LEVELS if last <= level <= first]
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, reusable
+from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, measured, reusable
 
 CROWDED_ROWS = "spark.loanatlas.crowdedRows"
 DEFAULT_CROWDED_ROWS = 20_000
@@ -41,7 +41,7 @@ def lookup(
     sides are shuffled, with hot keys salted.
     """
     if not fits_broadcast(table):
-        table = reusable(table)
+        table = measured(table)
         if not fits_broadcast(table):
             rows, table = _salt_hot_keys(rows, table, keys)
             return _join(rows, table, [*keys, "_salt"], how, where).drop("_salt")

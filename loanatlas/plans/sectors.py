@@ -24,8 +24,9 @@ _ESSENTIAL = ("gforms", "id_sector", "lon", "lat")
 
 def open_export(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The vertices of the fallback export, and warnings about its columns."""
-    warnings = Drift.between(export_columns(spark, path), schemas.RAW_VERTICES.names).warn(path)
-    return read_export(spark, path), warnings
+    header = export_columns(spark, path)
+    warnings = Drift.between(header, schemas.RAW_VERTICES.names).warn(path)
+    return read_export(spark, path, header), warnings
 
 
 def _open_vertices(

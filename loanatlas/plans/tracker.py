@@ -74,6 +74,9 @@ class Tracker:
                 with workspace(self.spark):
                     report = attempt(job)
                 break
+            except KeyboardInterrupt:
+                job.status("cancelled", "the job was interrupted")
+                raise
             except Exception as error:
                 cause = f"{type(error).__name__}: {error}".splitlines()[0]
                 if failures == retries or isinstance(error, JobError):

@@ -21,7 +21,6 @@ from loanatlas.queries.inputs import (
 )
 from loanatlas.scratch import materialize_with
 from loanatlas.sources.extracts import ParquetSource
-from loanatlas.sources.sector_export import read_export
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def sector_polygons(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_source_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the sectors of the fallback export differ from those of the primary source."""
-    exported = read_export(spark, restored_export(spark, folder))
+    exported, _ = open_export(spark, restored_export(spark, folder))
     return polygons.compare_sources(polygons_of(spark, folder), polygons.build_polygons(exported))
 
 

@@ -7,7 +7,7 @@ steps prune columns, and tells Spark the true size of the result.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -90,8 +90,8 @@ def materialize_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[
     """Like :func:`materialize`, and also return the given aggregates of the rows."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    measured = write_parquet(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    found = write_parquet(rows, path, **measures)
+    return spark.read.schema(rows.schema).parquet(path), found
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -100,11 +100,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` the rows, unless they already come straight from files."""
+    """:func:`materialize` the rows, unless getting them again is no more than a scan of files."""
+    return rows if _is_scan(rows, ("Project", "Filter", "Generate")) else materialize(rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` the rows, unless Spark already knows their size from their files."""
+    return rows if _is_scan(rows, ("Project",)) else materialize(rows)
+
+
+def _is_scan(rows: DataFrame, followed_by: Container[str]) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
-    while (step := plan.nodeName()) in ("Project", "Filter", "Generate"):
+    while (step := plan.nodeName()) in followed_by:
         plan = plan.child()
-    return rows if step == "LogicalRelation" else materialize(rows)
+    return step == "LogicalRelation"
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,7 @@ from loanatlas.operators import advice
 from loanatlas.plans.advice import write_advice
 from loanatlas.queries.advice import advice_generation
 from loanatlas.sources.text_service import ChatModel, calling, standard_advice
-from tests.tables import frame, rows_of
+from tests.tables import frame, rows_of, statuses
 
 
 @pytest.fixture
@@ -84,6 +84,7 @@ def test_a_stop_loses_no_finished_batch(warehouse, clusters):
 
     with pytest.raises(KeyboardInterrupt):
         write_advice(warehouse, stops_after_two_batches, batch_size=10)
+    assert statuses(warehouse.tracker) == ["queued", "generating_ai", "cancelled"]
     assert write_advice(warehouse, standard_advice).figures["attempted"] == 30 - sum(asked) > 0
     assert clusters.read().where(f"NOT {advice.IS_PENDING} AND promotor IS NOT NULL").count() == 30
 

@@ -50,6 +50,16 @@ def test_a_missing_optional_column_is_null_and_warned_of(spark, warehouse, tmp_p
     assert rows_of(warehouse.clients.read(), "dpi", "etnia") == [("001", None)]
 
 
+def test_without_an_order_of_extraction_the_result_is_still_repeatable(spark, warehouse, tmp_path):
+    rows, results = loans({"sexo": "F"}, {"sexo": "M"}, {"etapa": "F"}), []
+    for ordered in (rows, rows[::-1]):
+        path = tmp_path / "credit_snapshots.parquet"
+        write_file(path, "credit_snapshots", ordered, without=["extract_row"])
+        credits.refresh_credits(source_of(spark, tmp_path), warehouse, RUN_DAY)
+        results += rows_of(warehouse.clients.read(), "sexo", "etapa")
+    assert results in ([("F", "F")] * 2, [("M", "F")] * 2)
+
+
 def test_missing_required_columns_fail_the_job_at_once(spark, warehouse, tmp_path):
     write_file(tmp_path / "monthly_credits.parquet", "monthly_credits", [], ["mora", "sana"])
     with pytest.raises(MissingColumnsError, match="mora, sana"):

@@ -9,7 +9,8 @@ from loanatlas import schemas
 from loanatlas.errors import MissingLayerError
 from loanatlas.plans import layers
 from loanatlas.plans.catalogues import refresh_branches
-from loanatlas.plans.sectors import refresh_sectors
+from loanatlas.plans.sectors import open_export, refresh_sectors
+from loanatlas.queries.sectors import sector_source_probe
 from loanatlas.sources.extracts import ParquetSource
 from loanatlas.sources.sector_export import read_export
 from tests.tables import JANUARY, box, feature, frame, layer, rows_of, source_of, statuses, vertices
@@ -114,6 +115,21 @@ def test_odd_lines_of_the_export_keep_their_rows(spark, tmp_path):
     ]
 
 
+def test_a_complete_header_decides_the_order_of_the_fields(spark, tmp_path):
+    header = ["Nota", *reversed(schemas.RAW_VERTICES.names)]
+    lines = [";".join(header).upper(), ";" * 11 + "4;3;2;1"]
+    (tmp_path / "other.csv").write_text("\n".join(lines))
+    found, warnings = open_export(spark, str(tmp_path / "other.csv"))
+    assert rows_of(found, "gforms", "id_sector", "lon", "lat") == [(1, 2, 3, 4)]
+    assert warnings == [f"{tmp_path / 'other.csv'}: ignored columns nota"]
+
+
+def test_an_unreadable_sector_source_is_an_error_and_not_empty(spark, tmp_path):
+    (tmp_path / "sector_vertices.parquet").write_text("corrupted on purpose for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        sector_source_probe(spark, str(tmp_path))
+
+
 def test_the_branch_layer_is_created_once(spark, warehouse, tmp_path, map_with):
     map_with()
     branch = {"cod_sucursal": "1", "tipo": 1, "latitud": 15.0, "longitud": -90.0}
