@@ -27,13 +27,13 @@ class SectorMap:
         sectors = working_sectors(polygons)
         return cls(sectors, EdgeGrid.of(sectors))
 
-    def assign(self, clients: DataFrame) -> DataFrame:
-        """Add ``route`` and ``gforms`` to distinct client rows.
+    def assign(self, clients: DataFrame, identity: str = "dpi") -> DataFrame:
+        """Add ``route`` and ``gforms`` to distinct rows, few of which share an ``identity``.
 
         A valid position decides (route ``polygon``), even if it lies in no sector. Only clients
         without one go by their promoter's code (``code``). The rest have route ``none``.
         """
-        claimed = self.grid.locate(clients).selectExpr(
+        claimed = self.grid.locate(clients, identity).selectExpr(
             "* EXCEPT (gforms)", "IF(tiene_coordenadas, gforms, cod_promotor) AS claimed"
         )
         known = self.sectors.selectExpr("gforms AS claimed", "gforms")

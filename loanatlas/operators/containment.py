@@ -89,10 +89,11 @@ class EdgeGrid:
             .agg(*named(inside=f"count_if({crosses}) % 2 = 1 AND count_if({touches}) = 0"))
         )
 
-    def locate(self, rows: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame, identity: str = "dpi") -> DataFrame:
         """Add to distinct rows the lowest ``gforms`` that strictly contains their position.
 
-        If the edges are too many to broadcast, only distinct positions go through the shuffles.
+        If the edges can be broadcast, this takes one shuffle, by a column ``identity`` whose
+        values hardly repeat. Otherwise only distinct positions go through the joins.
         """
 
         def lowest(probing: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ class EdgeGrid:
             return found.agg(*named(gforms="min(IF(inside, gforms, NULL))"))
 
         if fits_broadcast(self.edges):
-            return lowest(rows)
+            return lowest(rows.repartition(identity))
         rows = reusable(rows)
         positions = materialize(rows.select(*OWN_POSITION).dropna().distinct())
         return lookup(rows, materialize(lowest(positions).dropna()), OWN_POSITION)

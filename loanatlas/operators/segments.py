@@ -2,7 +2,7 @@
 
 The search starts from equal groups by arrears rate, the split that an analyst would make by hand,
 and each pass can only improve on it. That start also makes the result repeatable. MLlib's KMeans
-cannot be given a start, so the passes are plain aggregations here.
+cannot be given a start, so each pass is a plain aggregation here, which returns a row per group.
 """
 
 from collections.abc import Sequence
@@ -26,44 +26,62 @@ MAX_PASSES = 100
 
 
 def segment_sectors(portfolio: DataFrame, segments: int = 4) -> DataFrame:
-    """Give each sector that has clients a ``segment``, numbered by rising mean arrears rate."""
+    """Give each sector that has clients a ``segment``, numbered by rising mean arrears rate.
+
+    Each feature is measured in its standard deviations, and a constant one is ignored.
+    """
     sectors, seen = materialize_with(
         portfolio.where("clientes > 0").selectExpr("gforms", *aliased(**FEATURES)),
-        sectors="count(*)",
+        total="count(*)",
         **{name: f"IF(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in FEATURES},
     )
-    scaled = [f"{name} / {seen[name]}D" for name in FEATURES if seen[name]]
-    if not scaled:
+    axes = [f"{name} / {seen[name]}D" for name in FEATURES if seen[name]]
+    if not axes:
         return sectors.selectExpr("*", "0 AS segment")
 
+    # ``segment`` is always an expression that gives a sector's group, and ``groups`` its summary.
     ranked = materialize(running(sectors, (), ["tasa_mora", "gforms"], "place"))
-    size, larger = divmod(seen["sectors"], segments)
-    last_places = [group * size + min(group, larger) for group in range(1, segments)]
-    grouping = " + ".join(["0", *(f"int(place > {last})" for last in last_places)])
-    groups = _describe(ranked, scaled, grouping, grouping, "0D")
-    for done in range(MAX_PASSES):
-        nearest = _nearest(scaled, _centres(groups, segments))
-        regrouped = _describe(ranked, scaled, f"{nearest}.centre", grouping, f"{nearest}.distance")
-        is_settled = sum(group.moved for group in regrouped) <= SETTLED_SHARE * seen["sectors"]
-        if done and is_settled and len(_centres(groups, segments)) == len(groups):
+    segment = _equal_groups(seen["total"], segments)
+    groups = _summarise(ranked, axes, f"struct(0D AS distance, {segment} AS label)", segment)
+    for passes in range(MAX_PASSES):
+        centres = _centres(groups, segments)
+        nearest = _nearest(axes, centres)
+        regrouped = _summarise(ranked, axes, nearest, segment)
+        moved = sum(group.newcomers for group in regrouped)
+        # The equal groups may part equal sectors, so they never stand as the result.
+        if passes and len(centres) == len(groups) and moved <= SETTLED_SHARE * seen["total"]:
             break
-        grouping, groups = _renumbered(f"{nearest}.centre", regrouped), regrouped
-    return sectors.selectExpr("*", f"{grouping} AS segment")
+        numbers = ", ".join(f"{group.label}, {number}" for number, group in enumerate(regrouped))
+        segment, groups = f"map({numbers})[{nearest}.label]", regrouped
+    return sectors.selectExpr("*", f"{segment} AS segment")
+
+
+def _equal_groups(total: int, segments: int) -> str:
+    """The group of a sector by its ``place``, the larger groups first."""
+    size, larger = divmod(total, segments)
+    last_places = [group * size + min(group, larger) for group in range(1, segments)]
+    return " + ".join(["0", *(f"int(place > {last})" for last in last_places)])
+
 
+def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``label``."""
+    choices = []
+    for label, centre in enumerate(centres):
+        squares = " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre))
+        choices.append(f"struct({squares} AS distance, {label} AS label)")
+    return f"array_min(array({', '.join(choices)}))"
 
-def _describe(
-    sectors: DataFrame, scaled: Sequence[str], grouping: str, previous: str, distance: str
-) -> list[Row]:
+
+def _summarise(sectors: DataFrame, axes: Sequence[str], choice: str, previous: str) -> list[Row]:
     """A row per group, by rising arrears rate: its mean, its newcomers and its worst fit."""
-    groups = sectors.groupBy(*named(label=grouping)).agg(
-        *named(
-            rate="avg(tasa_mora)",
-            mean=f"array({', '.join(f'avg({value})' for value in scaled)})",
-            moved=f"count_if({grouping} != {previous})",
-            worst=f"max(struct({distance} AS distance, array({', '.join(scaled)}) AS point))",
-            is_mixed=" OR ".join(f"min({value}) < max({value})" for value in scaled),
-        )
+    figures = named(
+        rate="avg(tasa_mora)",
+        mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
+        newcomers=f"count_if(label != {previous})",
+        worst=f"max(struct(distance, array({', '.join(axes)}) AS point))",
+        is_mixed=" OR ".join(f"min({axis}) < max({axis})" for axis in axes),
     )
+    groups = sectors.selectExpr("*", f"inline(array({choice}))").groupBy("label").agg(*figures)
     return sorted(groups.collect(), key=lambda group: (group.rate, group.mean))
 
 
@@ -71,16 +89,3 @@ def _centres(groups: Sequence[Row], segments: int) -> list[Sequence[float]]:
     """The groups' means; if a group has died out, the worst fitting sector founds a new one."""
     misfits = sorted((group.worst for group in groups if group.is_mixed), reverse=True)
     return [*(group.mean for group in groups), *(misfit.point for misfit in misfits)][:segments]
-
-
-def _nearest(scaled: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    options = []
-    for number, centre in enumerate(centres):
-        squares = " + ".join(f"pow({value} - {at}D, 2)" for value, at in zip(scaled, centre))
-        options.append(f"struct({squares} AS distance, {number} AS centre)")
-    return f"array_min(array({', '.join(options)}))"
-
-
-def _renumbered(grouping: str, groups: Sequence[Row]) -> str:
-    pairs = ", ".join(f"{group.label}, {number}" for number, group in enumerate(groups))
-    return f"map({pairs})[{grouping}]"

@@ -123,7 +123,7 @@ def test_positions_get_the_lowest_sector_that_strictly_contains_them(spark, shap
     points = list(product(range(-1, 30), repeat=2))
     probes = [(number, *degrees(point)) for number, point in enumerate(points)]
     located = sector_map(spark, on_the_map(shapes)).grid.locate(
-        frame(spark, "id INT, longitud DOUBLE, latitud DOUBLE", probes)
+        frame(spark, "id INT, longitud DOUBLE, latitud DOUBLE", probes), identity="id"
     )
     expected = [
         min((code for code, ring in shapes.items() if exact.contains(ring, point)), default=None)

@@ -2,9 +2,11 @@
 
 import re
 
+from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.cleaning import POSITION
+from loanatlas.operators.clusters import anchor_clients
 from loanatlas.queries import credits, portfolio
-from loanatlas.queries.inputs import clients_of, polygons_of
+from loanatlas.queries.inputs import clients_and_sectors, clients_of, polygons_of
 from tests.tables import CLOSINGS, plan_of
 
 
@@ -29,6 +31,13 @@ def test_a_window_over_the_client_reuses_the_shuffle_of_the_merge(spark, data_di
     assert steps(plan_of(portfolio.client_moves(spark, str(data_dir / "sf0.001"))), "Exchange") == 1
 
 
+def test_placing_and_anchoring_clients_share_one_shuffle_and_use_equi_joins(spark, data_dir):
+    clients, sectors = clients_and_sectors(spark, str(data_dir / "sf0.001"), CLOSINGS, PLACING)
+    plan = plan_of(anchor_clients(sectors.assign(clients)))
+    assert (steps(plan, "Exchange"), steps(plan, "BroadcastHashJoin")) == (1, 2)
+    assert not re.search("NestedLoop|Cartesian", plan)
+
+
 def test_the_latest_month_reaches_the_scan(spark, data_dir):
     plan = plan_of(credits.monthly_rejects(spark, str(data_dir / "sf0.001")))
     assert "EqualTo(fecha_proceso,2026-01-31)" in plan
