@@ -17,7 +17,7 @@ from loanatlas.functions.geo import OWN_POSITION, Point, side
 from loanatlas.functions.sql import aliased, named
 from loanatlas.operators.polygons import edges_of
 from loanatlas.operators.skew import lookup
-from loanatlas.scratch import fits_broadcast, materialize, materialize_with, reusable
+from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, materialize_with, reusable
 
 # Cells are 4 ** level degrees high. They are much wider, because rays run east.
 LEVEL_BASE = 4
@@ -43,6 +43,9 @@ def cell_x(lon: str) -> str:
 
 def in_cells(edges: DataFrame, west: str) -> DataFrame:
     """A row per edge and cell, for the cells at its latitudes from ``west`` to its eastern end."""
+    if not fits_one_task(edges):
+        # Otherwise all the cells of one huge polygon would be worked out by a single task.
+        edges = edges.repartition("gforms", "x1", "y1")
     rows = f"sequence({cell_y('least(y1, y2)')}, {cell_y('greatest(y1, y2)')})"
     columns = f"sequence({cell_x(west)}, {cell_x('greatest(x1, x2)')})"
     return edges.selectExpr("*", f"explode({rows}) AS cell_y").selectExpr(
@@ -69,12 +72,12 @@ class EdgeGrid:
         """The rows once per level in use."""
         return rows.selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS level")
 
-    def candidates(self, rows: DataFrame, point: Point = OWN_POSITION) -> DataFrame:
+    def candidates(self, rows: DataFrame) -> DataFrame:
         """Distinct rows with each ``gforms`` near their position, and whether it is ``inside``.
 
         Every row comes back at least once, if need be with a null ``gforms``.
         """
-        lon, lat = point
+        lon, lat = point = OWN_POSITION
         probes = self.at_each_level(rows).selectExpr(
             "*", *aliased(cell_y=cell_y(lat), cell_x=cell_x(lon))
         )

@@ -173,7 +173,7 @@ def test_a_catalogue_without_slots_passes_through(spark):
 
 
 def test_a_catalogue_may_have_thousands_of_slots(spark):
-    numbers = range(1, 2_001)
+    numbers = range(1, 3_001)
     schema = ", ".join(f"cod_m{slot} INT, name_m{slot} STRING" for slot in numbers)
     wide = frame(spark, schema, [[value for slot in numbers for value in (-slot, str(slot))]])
     assert rows_of(unpivot_slots(wide)) == [(slot, -slot, str(slot)) for slot in numbers]
