@@ -44,7 +44,7 @@ def advice_generation(spark: SparkSession, folder: str) -> DataFrame:
     ``written_by`` says which.
     """
     model = text_service.configured_model(spark)
-    service = text_service.calling(model) if model else text_service.standard_advice
+    service = text_service.calling(model or text_service.standard_reply)
     warehouse = warehouse_with(spark, folder, "stored_clusters")
     write_advice(warehouse, service, only_pending=False)
     return warehouse.clusters.read().selectExpr(

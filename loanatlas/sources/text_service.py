@@ -6,6 +6,7 @@ A service takes a DataFrame with ``cluster_key`` and ``prompt`` and returns one
 
 import json
 import logging
+import re
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,8 +15,6 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loanatlas.functions.sql import aliased, translated
-from loanatlas.functions.text import json_object
 from loanatlas.operators.advice import TEXTS, latest_replies
 from loanatlas.scratch import materialize
 
@@ -103,13 +102,9 @@ def recorded(replies: DataFrame) -> TextService:
     return lambda prompts: prompts.select("cluster_key").join(latest, "cluster_key", "left")
 
 
-def standard_advice(prompts: DataFrame) -> DataFrame:
-    """A service without a language model: fixed sentences around the labels of each prompt."""
-    insight = """format_string(
-        'La mora de este grupo pasó por %s (%s) y el capital por %s (%s). Hay %d con atraso.',
-        mora_path, lower(mora_trend), capital_path, lower(capital_trend), morosos
-    )"""
-    action = translated("strategy", _STANDARD_ACTIONS)
-    texts = aliased(insights=insight, acciones_recomendadas=action)
-    reply = json_object({name: name for name in TEXTS})
-    return prompts.selectExpr("cluster_key", *texts).selectExpr("cluster_key", f"{reply} AS reply")
+def standard_reply(prompt: str) -> str:
+    """Stands in for a language model: repeats the prompt's trends and adds a standard action."""
+    trends = re.findall(r"^.*, con tendencia \w+\.$", prompt, re.MULTILINE)[-2:]
+    strategy = re.findall(r"^El grupo es de clase (\w+),", prompt, re.MULTILINE)[-1]
+    texts = " ".join(trends), _STANDARD_ACTIONS[strategy]
+    return json.dumps(dict(zip(TEXTS, texts)))

@@ -11,7 +11,7 @@ from loanatlas import schemas
 from loanatlas.operators import advice
 from loanatlas.plans.advice import write_advice
 from loanatlas.queries.advice import advice_generation
-from loanatlas.sources.text_service import ChatModel, calling, standard_advice
+from loanatlas.sources.text_service import ChatModel, calling, standard_reply
 from tests.tables import frame, rows_of, statuses
 
 
@@ -80,12 +80,13 @@ def test_a_stop_loses_no_finished_batch(warehouse, clusters):
         if len(asked) == 2:
             raise KeyboardInterrupt
         asked.append(prompts.count())
-        return standard_advice(prompts)
+        return calling(standard_reply)(prompts)
 
     with pytest.raises(KeyboardInterrupt):
         write_advice(warehouse, stops_after_two_batches, batch_size=10)
     assert statuses(warehouse.tracker) == ["queued", "generating_ai", "cancelled"]
-    assert write_advice(warehouse, standard_advice).figures["attempted"] == 30 - sum(asked) > 0
+    resumed = write_advice(warehouse, calling(standard_reply))
+    assert resumed.figures["attempted"] == 30 - sum(asked) > 0
     assert clusters.read().where(f"NOT {advice.IS_PENDING} AND promotor IS NOT NULL").count() == 30
 
 

@@ -10,7 +10,7 @@ from loanatlas.errors import NoClustersError
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans import clusters
 from loanatlas.plans.month_end import run_month_end
-from loanatlas.sources.text_service import standard_advice
+from loanatlas.sources.text_service import calling, standard_reply
 from tests.tables import (
     CLOSINGS,
     JANUARY,
@@ -54,7 +54,7 @@ def test_a_restart_after_a_stop_in_clustering_keeps_the_refresh(source, warehous
 
     def service(prompts):
         assert warehouse.features.read().count() == 1, "the map must not wait for the advice"
-        return standard_advice(prompts)
+        return calling(standard_reply)(prompts)
 
     report = run_month_end(source, warehouse, RUN_DAY, service)
     assert statuses(warehouse.tracker, "credit_refresh").count("completed") == 1
