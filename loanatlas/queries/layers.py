@@ -17,7 +17,7 @@ from loanatlas.plans.catalogues import refresh_branches, refresh_promoters
 from loanatlas.plans.sectors import refresh_sectors
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.queries.inputs import CLOSINGS, MAP, clients_of, restored_export, warehouse_with
-from loanatlas.scratch import new_folder
+from loanatlas.scratch import concurrently, new_folder
 from loanatlas.sources.extracts import ParquetSource, Source
 
 
@@ -39,8 +39,10 @@ def promoter_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def _sector_layer(
     spark: SparkSession, folder: str, primary: Source, export_path: str | None = None
 ) -> DataFrame:
-    warehouse = warehouse_with(spark, folder, *MAP)
-    refresh_promoters(ParquetSource(spark, folder), warehouse)
+    source, warehouse = ParquetSource(spark, folder), Warehouse.temporary(spark)
+    concurrently(
+        spark, lambda: warehouse.inherit(source, *MAP), lambda: refresh_promoters(source, warehouse)
+    )
     with suppress(MissingLayerError):
         refresh_sectors(primary, warehouse, export_path)
 
