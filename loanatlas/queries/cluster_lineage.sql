@@ -7,7 +7,7 @@ WITH points AS (
     WHERE route = 'polygon'
 ), labelled AS (
     -- include: dbscan
-), members AS MATERIALIZED (
+), members AS (
     SELECT *, count(*) OVER (PARTITION BY space, seed) AS size FROM labelled WHERE role != 'noise'
 ), earlier AS (
     SELECT fecha AS from_fecha, gforms, dpi, cluster_id AS from_cluster, size AS from_size

@@ -1,6 +1,6 @@
 -- The textbook algorithm over all pairs of neighbours. The statement that includes this one
 -- defines "points", in which each value of "space" is clustered on its own.
-WITH RECURSIVE neighbours AS MATERIALIZED (
+WITH RECURSIVE neighbours AS (
     SELECT a.space, a.dpi, b.dpi AS other, a.min_points
     FROM points AS a JOIN points AS b ON a.space = b.space
     WHERE abs(a.latitud - b.latitud) < a.radius_m / 1e5
@@ -11,7 +11,7 @@ WITH RECURSIVE neighbours AS MATERIALIZED (
         )) <= a.radius_m
 ), cores AS (
     SELECT space, dpi FROM neighbours GROUP BY space, dpi, min_points HAVING count(*) >= min_points
-), links AS MATERIALIZED (
+), links AS (
     FROM neighbours
     SEMI JOIN cores USING (space, dpi)
     SEMI JOIN (SELECT space, dpi AS other FROM cores) USING (space, other)

@@ -5,7 +5,7 @@ WITH RECURSIVE clients AS (
     SELECT dpi, regexp_replace(typed, '[^0-9]', '', 'g') AS phone
     FROM (SELECT dpi, unnest([tel_principal, tel_secundario]) AS typed FROM clients)
     WHERE length(phone) >= 8 AND phone != repeat(phone[1], length(phone))
-), links AS MATERIALIZED (
+), links AS (
     SELECT DISTINCT a.dpi, b.dpi AS other FROM phones AS a JOIN phones AS b USING (phone)
 ), reached AS (
     SELECT dpi, dpi AS start FROM clients

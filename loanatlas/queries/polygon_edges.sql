@@ -1,5 +1,5 @@
 -- uses: ring_edges, ring_verdicts
-WITH RECURSIVE loose AS MATERIALIZED (
+WITH RECURSIVE loose AS (
     SELECT origin, gforms, list({'x': x, 'y': y, 'lon': lon, 'lat': lat} ORDER BY x, y) AS positions
     FROM ring_edges JOIN ring_verdicts USING (origin, gforms)
     WHERE verdict = 'crossed'

@@ -33,5 +33,5 @@ def statement(name: str) -> str:
             bodies[current] = body
 
     include(name)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{body})" for step, body in bodies.items())
+    steps = ",\n".join(f"{step} AS (\n{body})" for step, body in bodies.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
