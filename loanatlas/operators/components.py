@@ -1,9 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
-A large graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
+A graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020): each node joins the neighbour with the lowest hash, which
-removes a constant share of the nodes per pass even on one long chain. What is left once the
-edges are measured to fit a single task is finished there by union-find.
+removes a constant share of the nodes per pass even on one long chain. Once a pass leaves no more
+than a fixed number of edges, those are finished in one task by union-find.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from loanatlas.kernels.arrays import run_numbers
 from loanatlas.kernels.union_find import unite
 from loanatlas.operators.skew import lookup
-from loanatlas.scratch import fits_one_task, materialize, materialize_with
+from loanatlas.scratch import materialize, materialize_with
+
+FINISH_EDGES = "spark.loanatlas.finishEdges"
+DEFAULT_FINISH_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -26,9 +29,10 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``. Each combination of the non-null ``by``
     columns is a graph of its own. Nodes that are linked only to themselves get no row.
     """
+    finish_edges = int(edges.sparkSession.conf.get(FINISH_EDGES, str(DEFAULT_FINISH_EDGES)))
     contractions = []
     edges, remaining = _distinct_edges(edges, by)
-    while remaining and not fits_one_task(edges):
+    while remaining > (finish_edges if contractions else 0):
         leaders = _leaders(edges, by, seed=len(contractions))
         contractions.append(leaders)
         edges, remaining = _distinct_edges(_between_leaders(edges, leaders, by), by)

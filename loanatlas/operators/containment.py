@@ -17,7 +17,7 @@ from loanatlas.functions.geo import OWN_POSITION, Point, side
 from loanatlas.functions.sql import aliased, named
 from loanatlas.operators.polygons import edges_of
 from loanatlas.operators.skew import lookup
-from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, materialize_with, reusable
+from loanatlas.scratch import materialize_with, reusable
 
 # Cells are 4 ** level degrees high. They are much wider, because rays run east.
 LEVEL_BASE = 4
@@ -43,9 +43,8 @@ def cell_x(lon: str) -> str:
 
 def in_cells(edges: DataFrame, west: str) -> DataFrame:
     """A row per edge and cell, for the cells at its latitudes from ``west`` to its eastern end."""
-    if not fits_one_task(edges):
-        # Otherwise all the cells of one huge polygon would be worked out by a single task.
-        edges = edges.repartition("gforms", "x1", "y1")
+    # Otherwise all the cells of one huge polygon would be worked out by a single task.
+    edges = edges.repartition("gforms", "x1", "y1")
     rows = f"sequence({cell_y('least(y1, y2)')}, {cell_y('greatest(y1, y2)')})"
     columns = f"sequence({cell_x(west)}, {cell_x('greatest(x1, x2)')})"
     return edges.selectExpr("*", f"explode({rows}) AS cell_y").selectExpr(
@@ -92,22 +91,16 @@ class EdgeGrid:
             .agg(*named(inside=f"count_if({crosses}) % 2 = 1 AND count_if({touches}) = 0"))
         )
 
-    def locate(self, rows: DataFrame, identity: str = "dpi") -> DataFrame:
-        """Add to distinct rows the lowest ``gforms`` that strictly contains their position.
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the lowest ``gforms`` that strictly contains its position, if any.
 
-        If the edges can be broadcast, this takes one shuffle, by a column ``identity`` whose
-        values hardly repeat. Otherwise only distinct positions go through the joins.
+        Each distinct position is tested once, however many rows share it or repeat.
         """
-
-        def lowest(probing: DataFrame) -> DataFrame:
-            found = self.candidates(probing).groupBy(*probing.columns)
-            return found.agg(*named(gforms="min(IF(inside, gforms, NULL))"))
-
-        if fits_broadcast(self.edges):
-            return lowest(rows.repartition(identity))
         rows = reusable(rows)
-        positions = materialize(rows.select(*OWN_POSITION).dropna().distinct())
-        return lookup(rows, materialize(lowest(positions).dropna()), OWN_POSITION)
+        positions = rows.select(*OWN_POSITION).dropna().distinct()
+        containing = self.candidates(positions).where("inside")
+        lowest = containing.groupBy(*OWN_POSITION).agg(*named(gforms="min(gforms)"))
+        return lookup(rows, lowest, OWN_POSITION)
 
 
 def with_level(polygons: DataFrame) -> DataFrame:

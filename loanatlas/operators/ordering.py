@@ -1,8 +1,8 @@
 """Running values along an order, within groups of any size.
 
-A window puts a whole group into one task. Here, unless the entire input is small, the rows are
-cut into ranges of the order instead, each range is scanned on its own, and what a group brings
-along from earlier ranges is added afterwards.
+A window puts a whole group into one task. Here the rows are cut into ranges of the order instead,
+each range is scanned on its own, and what a group brings along from earlier ranges is added
+afterwards.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.sql import aliased, exprs, named
-from loanatlas.scratch import fits_one_task, materialize
+from loanatlas.scratch import materialize
 
 
 def running(
@@ -46,8 +46,6 @@ def running(
         }
         return blocks.selectExpr("*", *aliased(**columns))
 
-    if fits_one_task(rows):
-        return scan(rows.selectExpr("*", "0 AS _block")).drop("_block")
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     scanned = materialize(scan(ranges.selectExpr("*", "spark_partition_id() AS _block")))
     return _continue_blocks(scanned, keys, number, so_far | before, totals).drop("_block")

@@ -1,14 +1,17 @@
-"""Coping with keys that hold a large share of the rows."""
+"""Joins and groups whose keys may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.scratch import fits_broadcast, fits_one_task, materialize, measured, reusable
+from loanatlas.scratch import counted, fits_broadcast, materialize, measured
 
 CROWDED_ROWS = "spark.loanatlas.crowdedRows"
 DEFAULT_CROWDED_ROWS = 20_000
+# Up to this many crowded keys are named in a filter, which reaches the scan.
+LISTED_KEYS = 100
 # How many rows of a group that is just crowded are expected in the sample that looks for it.
 _SAMPLED_ROWS = 200
 
@@ -16,74 +19,78 @@ _SAMPLED_ROWS = 200
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take, and those of the others, if there are any.
 
-    A sample of the key column decides. It may take a group of half the limit for crowded, which
+    A sample of the non-null key decides. It may take a group of half the limit for crowded, which
     costs only time; the chance that it misses one above the limit is below one in 10 ** 14.
     """
-    if fits_one_task(rows):
-        return rows, None
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(_SAMPLED_ROWS / limit, 1.0)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     crowded = sizes.where(f"count > {limit * fraction / 2}").select(key)
-    if crowded.isEmpty():
+    listed = [value for (value,) in crowded.head(LISTED_KEYS + 1)]
+    if not listed:
         return rows, None
+    if len(listed) <= LISTED_KEYS:
+        return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
     crowded = materialize(crowded)
     return lookup(rows, crowded, [key], "left_anti"), lookup(rows, crowded, [key], "left_semi")
 
 
-def lookup(
+def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
 ) -> DataFrame:
-    """Join ``table`` to ``rows`` on equal keys and an optional further condition.
+    """Join ``table`` to ``rows`` on equal keys, none of which is hot, and a further condition.
 
-    ``how`` is left, inner, left_semi or left_anti. The table is broadcast if its size allows;
-    where Spark's estimate is too high to tell, it is written out and measured. Otherwise both
-    sides are shuffled, with hot keys salted.
+    Nothing is written, counted or sampled for it, and Spark chooses how to join.
     """
-    if not fits_broadcast(table):
-        table = measured(table)
-        if not fits_broadcast(table):
-            rows, table = _salt_hot_keys(rows, table, keys)
-            return _join(rows, table, [*keys, "_salt"], how, where).drop("_salt")
-    return _join(rows, F.broadcast(table), keys, how, where)
-
-
-def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str
-) -> DataFrame:
     twins = {key: f"_table_{key}" for key in keys}
     equal = " AND ".join(f"{key} = {twin}" for key, twin in twins.items())
     joined = rows.join(table.withColumnsRenamed(twins), F.expr(f"{equal} AND ({where})"), how)
     return joined.drop(*twins.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread each key that exceeds a partition's fair share over as many salts as it needs.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """:func:`attach` for keys that may be hot in ``rows``.
 
-    Only about as many keys as there are partitions can exceed that share, which bounds the
-    broadcast. Keys are told apart by their hash, so that null keys are spread too. A row's salt
-    follows from its content, so a task that is run again deals out the same salts.
+    ``how`` is left, inner, left_semi or left_anti. Unless Spark is going to broadcast the table of
+    its own accord, hot keys are salted. Where its estimate is too high to tell, the table is
+    written out and measured.
     """
-    rows = reusable(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = rows.count() // partitions + 1
-    fraction = min(_SAMPLED_ROWS / fair_share, 1.0)
+    if not fits_broadcast(table):
+        table = measured(table)
+    if fits_broadcast(table):
+        return attach(rows, table, keys, how, where)
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = materialize(
-        rows.selectExpr(f"{key_hash} AS _hot")
-        .sample(fraction, seed=0)
-        .groupBy("_hot")
-        .agg(F.expr(f"ceil(count(*) / {fair_share * fraction}D) AS _salts"))
-        .where("_salts > 1")
-    )
+    rows, size = counted(rows)
+    hot = _hot_keys(rows.selectExpr(f"{key_hash} AS _hot"), size)
+    if not hot.num_rows:
+        return attach(rows, table, keys, how, where)
+    salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
+        marked = side.join(salts, F.expr(f"{key_hash} = _hot"), "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts")
 
+    # A row's salt follows from its content, so a task that is run again deals out the same salts.
+    rows = salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))")
+    table = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return attach(rows, table, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _hot_keys(hashes: DataFrame, size: int) -> pa.Table:
+    """The hashes of the keys that exceed a partition's fair share, and the salts that each needs.
+
+    Only about as many keys as there are partitions can exceed that share, which bounds the result.
+    Null keys have a hash too, so they are spread like any other.
+    """
+    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = size // partitions + 1
+    fraction = min(_SAMPLED_ROWS / fair_share, 1.0)
     return (
-        salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))"),
-        salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+        hashes.sample(fraction, seed=0)
+        .groupBy("_hot")
+        .agg(F.expr(f"ceil(count(*) / {fair_share * fraction}D) AS _salts"))
+        .where("_salts > 1")
+        .toArrow()
     )

@@ -6,11 +6,13 @@ steps prune columns, and tells Spark the true size of the result.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Container, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,10 +23,10 @@ from loanatlas.files import TemporaryFolder
 from loanatlas.functions.sql import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SINGLE_TASK_BYTES = "spark.loanatlas.singleTaskBytes"
-DEFAULT_SINGLE_TASK_BYTES = 4 * 1024 * 1024
+_NARROW = ("Project", "Filter", "Generate")
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_application_folders_lock = threading.Lock()
 _workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
 
 
@@ -50,10 +52,12 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     key = application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
-    if key not in _application_folders:
-        folder = _application_folders[key] = TemporaryFolder(spark, shared, application)
-        folder.remove_at_exit()
-    return _application_folders[key]
+    with _application_folders_lock:
+        if key not in _application_folders:
+            folder = TemporaryFolder(spark, shared, f"loanatlas-{application}")
+            folder.remove_at_exit()
+            _application_folders[key] = folder
+        return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -63,11 +67,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise JobError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanatlas-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
     """Have aggregates taken while the rows are written, without a pass of their own.
 
     Use it on the very rows that get written: further upstream, a stage that is run again after
@@ -78,7 +81,7 @@ def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, **measures: str
+    rows: DataFrame, /, path: str, partition_by: str | None = None, **measures: str
 ) -> dict[str, Any]:
     """Write to a new folder and return the given aggregates of the rows."""
     rows, observation = observed(rows, **measures) if measures else (rows, None)
@@ -86,7 +89,7 @@ def write_parquet(
     return observation.get if observation else {}
 
 
-def materialize_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return the given aggregates of the rows."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
@@ -101,7 +104,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """:func:`materialize` the rows, unless getting them again is no more than a scan of files."""
-    return rows if _is_scan(rows, ("Project", "Filter", "Generate")) else materialize(rows)
+    return rows if _is_scan(rows, _NARROW) else materialize(rows)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The :func:`reusable` rows and their number, which is taken as they are written, if they are."""
+    if _is_scan(rows, _NARROW):
+        return rows, rows.count()
+    rows, found = materialize_with(rows, rows="count(*)")
+    return rows, found["rows"]
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -130,15 +141,4 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark knows the size of written tables, and overestimates that of aggregates and joins.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is so small that nothing needs splitting."""
-    limit = rows.sparkSession.conf.get(SINGLE_TASK_BYTES, str(DEFAULT_SINGLE_TASK_BYTES))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_size_in_bytes(inputs.apply(index)) for index in range(inputs.size())) <= int(limit)
-
-
-def _size_in_bytes(plan: Any) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

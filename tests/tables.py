@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from loanatlas import schemas
 from loanatlas.operators.assignment import SectorMap
+from loanatlas.operators.components import FINISH_EDGES
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.operators.skew import CROWDED_ROWS
 from loanatlas.plans.tracker import Tracker
-from loanatlas.scratch import SINGLE_TASK_BYTES, materialize
+from loanatlas.scratch import materialize
 from loanatlas.sources.extracts import ParquetSource
 
 RUN_DAY = date(2026, 2, 10)
@@ -27,7 +28,7 @@ MIDNIGHT = datetime(2026, 1, 1)
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    SINGLE_TASK_BYTES: "0",
+    FINISH_EDGES: "0",
     CROWDED_ROWS: "20",
 }
 
