@@ -176,7 +176,7 @@ def _add_gadgets(size: int, letters: list[int], merges: Sequence[Merge]) -> tupl
     """Targets, columns, rows and pages after all merges, and the tokens that BPE can produce."""
     column, family_end = _columns(size, letters, merges)
     pages = [0, (1 << _PAGE) - 1]
-    rows = np.ones((len(merges) + 1, -(-size // _PAGE)), np.int32)
+    rows = np.ones((len(merges) + 1, size // _PAGE + 1), np.int32)
     target, usable = [START] * size, set(letters)
 
     def remove_arcs(row: np.ndarray, first: int, end: int) -> None:
@@ -187,6 +187,8 @@ def _add_gadgets(size: int, letters: list[int], merges: Sequence[Merge]) -> tupl
             if remaining:
                 pages.append(remaining)
 
+    # One more column, for which no state has an arc, serves the tokens that no merge can produce.
+    remove_arcs(rows[START], size, size + 1)
     for copy, (left, right, merged) in enumerate(merges, start=START + 1):
         number, bit = divmod(column[right], _PAGE)
         if left in usable and right in usable and pages[rows[target[left], number]] >> bit & 1:
@@ -198,6 +200,7 @@ def _add_gadgets(size: int, letters: list[int], merges: Sequence[Merge]) -> tupl
 
     bits = b"".join(page.to_bytes(_PAGE // 8, "little") for page in pages)
     table = np.frombuffer(bits, np.uint8).reshape(len(pages), -1)
+    column = [place if token in usable else size for token, place in enumerate(column)]
     return np.array(target), np.array(column), rows, table, usable
 
 
