@@ -65,8 +65,8 @@ class Weights:
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages with exactly one article element, labelled with the span of its content."""
     opening = F.lit(r"(?i)<article(?:\s[^<>]*+)?>")
-    start = F.regexp_instr("html", opening) - 1 + F.length(F.regexp_substr("html", opening))
-    end = F.regexp_instr("html", F.lit("(?i)</article")) - 1
+    start = F.length(F.split("html", opening, 2)[0]) + F.length(F.regexp_substr("html", opening))
+    end = F.length(F.split("html", "(?i)</article", 2)[0])
     single = pages.select(_html()).where(F.regexp_count("html", opening) == 1)
     return single.select("html", start.alias("start"), end.alias("end")).where("start < end")
 
