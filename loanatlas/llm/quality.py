@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.llm.rows import bound, hashed_sample, text, with_fields
-from loanatlas.llm.words import BLANKS, WORD, has_word, words_of
+from loanatlas.llm.words import BLANKS, has_word, with_plain_blanks, words_of
 from loanatlas.scratch import materialize, workspace
 
 SYMBOLS = "[#*$%&|<>]"
@@ -69,8 +69,8 @@ def _with_an_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
 
 # What can be counted in a text.
 MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": _matches(WORD),
-    "word_chars": lambda content: F.length(F.regexp_replace(content, f"[{BLANKS}]+", "")),
+    "n_words": lambda content: F.size(words_of(content)),
+    "word_chars": lambda content: F.length(F.replace(with_plain_blanks(content), F.lit(" "))),
     "n_symbols": _matches(SYMBOLS),
     "n_digits": _matches(r"\p{Nd}"),
     "n_capitals": _matches(r"\p{Lu}"),
@@ -197,11 +197,14 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
 def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
-    report: Sequence[str] = (),
+    report: Sequence[str] = ("n_words", "word_chars"),
     sample_rows: int = 500,
 ) -> DataFrame:
     """Add the :data:`MEASURES` named in ``report``, ``rejected_by`` and ``kept``.
 
+    Reported measures are taken once and shared by the rules; any other is taken only when a rule
+    that needs it is reached.
+
     The sample sets only the order; every document is judged, on its whole text. ``rejected_by``
     names the first rule that rejects, so of several that would, it may name another in the next
     run. Rows are judged one by one, whatever their id and however often they occur. A null text

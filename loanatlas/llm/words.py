@@ -21,9 +21,14 @@ _ODD = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def with_plain_blanks(content: Column) -> Column:
+    """The text with a blank for each character of white space."""
+    return F.regexp_replace(content, r"[\x09-\x0D]", " ")
+
+
 def words_of(content: Column) -> Column:
     """The matches of :data:`WORD`, for steps that stay in Spark's own functions."""
-    return F.array_remove(F.split(F.regexp_replace(content, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(with_plain_blanks(content), " "), "")
 
 
 def has_word(content: Column) -> Column:
