@@ -5,9 +5,10 @@ proportion to the length of the page.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Elements that do not interrupt a block of text.
@@ -80,32 +81,56 @@ class Piece(NamedTuple):
 
 def read_page(html: str) -> list[Piece]:
     """The pieces that a reader would be shown. A tag has the setting of what surrounds it."""
-    pieces, elements = [], _OpenElements()
-    for offset, closing, tag, rest in _tokens(html):
+    pieces, elements, tokens = [], _OpenElements(), list(_tokens(html))
+    paragraphs = _divs_as_paragraphs(tokens)
+    for offset, closing, tag, rest in tokens:
         if tag is None:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", rest))
             pieces.append(Piece(offset, None, text, elements.setting))
             continue
         outer, inner = elements.end(tag) if closing else elements.start(tag, rest)
-        pieces.append(Piece(offset, tag, "", inner._replace(claim=outer.claim)))
+        acts_as = "p" if offset in paragraphs else tag
+        pieces.append(Piece(offset, acts_as, "", inner._replace(claim=outer.claim)))
     return [piece for piece in pieces if not piece.setting.hidden]
 
 
-def _tokens(html: str) -> Iterator[tuple[int, bool, str | None, str]]:
+class _Token(NamedTuple):
+    offset: int
+    closing: bool
+    tag: str | None
+    rest: str
+
+
+def _divs_as_paragraphs(tokens: list[_Token]) -> set[int]:
+    """The offsets of the tags of three or more like ``div`` in a row that hold nothing but text."""
+    blocks = [token for token in tokens if token.tag and token.tag not in INLINE]
+    leaves = [
+        (place, start, end)
+        for place, (start, end) in enumerate(pairwise(blocks))
+        if start.tag == end.tag == "div" and end.closing and not start.closing
+    ]
+    # Neighbouring leaves lie two tags apart, so this difference is the same throughout a row.
+    rows = defaultdict(list)
+    for number, (place, start, end) in enumerate(leaves):
+        rows[place - 2 * number, start.rest] += start.offset, end.offset
+    return {offset for row in rows.values() if len(row) >= 6 for offset in row}
+
+
+def _tokens(html: str) -> Iterator[_Token]:
     """Tags with their attributes, and runs of text; comments, scripts and the like are left out."""
     place = 0
     while match := _MARKUP.search(html, place):
         if match.start() > place:
-            yield place, False, None, html[place : match.start()]
+            yield _Token(place, False, None, html[place : match.start()])
         place, closing, tag = match.end(), bool(match[1]), (match[2] or "").lower()
         if tag not in RAW:
             if tag:
-                yield match.start(), closing, tag, match[3]
+                yield _Token(match.start(), closing, tag, match[3])
         elif not closing:
             end = re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE).search(html, place)
             place = end.start() if end else len(html)
     if place < len(html):
-        yield place, False, None, html[place:]
+        yield _Token(place, False, None, html[place:])
 
 
 class _OpenElements:
