@@ -68,8 +68,8 @@ def with_findings(
 
 
 def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows, or all if there are fewer, chosen by content and not by layout."""
-    return rows.where(F.pmod(F.xxhash64("*"), F.lit(max(rows.count(), 1))) < size)
+    """About ``size`` distinct rows, or all if there are fewer, chosen by content and not by layout."""
+    return rows.where(F.pmod(F.xxhash64("*"), F.lit(max(rows.count(), 1))) < size).distinct()
 
 
 def slices(
