@@ -54,8 +54,8 @@ class Tokenizer:
         stand_ins = dict(enumerate(unprintable, start=256))
         labels = [b""] * (max((vocabulary | added).values()) + 1)
         for name, token in (vocabulary | added).items():
-            as_written = name in added
-            labels[token] = name.encode() if as_written else name.translate(stand_ins).encode("latin1")
+            spelled = name if name in added else name.translate(stand_ins)
+            labels[token] = spelled.encode("utf-8" if name in added else "latin-1")
         pairs = (
             pair.split(" ") if isinstance(pair, str) else pair
             for pair in definition["model"]["merges"]

@@ -102,7 +102,7 @@ def _fold_groups(
     fold: Callable[[Iterable[dict]], tuple],
     results: str,
 ) -> DataFrame:
-    """A row per group with its keys and the ``results`` that ``fold`` draws from its rows in order."""
+    """A row per group: its keys, and the ``results`` that ``fold`` draws from its sorted rows."""
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(results)])
     row_type = pa.struct(to_arrow_schema(schema))
 

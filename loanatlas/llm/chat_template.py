@@ -27,7 +27,9 @@ PLACEHOLDERS = {"image": "[IMAGE]", "audio": "[AUDIO]", "document": "[DOCUMENT]"
 # The role whose texts are trained on.
 LEARNED_ROLE = "assistant"
 
-_STRUCTURE = [BEGIN, *(mark for marks in TURN_MARKS.values() for mark in marks), ROLE, SAYS, END_ROLE]
+_STRUCTURE = [
+    BEGIN, *(mark for marks in TURN_MARKS.values() for mark in marks), ROLE, SAYS, END_ROLE
+]
 CONTROL_STRINGS = [*_STRUCTURE, *PLACEHOLDERS.values()]
 _TO_ESCAPE = re.compile("|".join(map(re.escape, ["\\", *CONTROL_STRINGS])))
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -109,7 +111,7 @@ Part = Text | Image | Audio | Document
 
 
 def part_of(fields: Mapping[str, Any]) -> Part:
-    """The part that a struct describes. Without a type it is text; an unknown type is a document."""
+    """The part that a struct describes. No type means text, and an unknown one a document."""
     known = {"text": Text, "image": Image, "audio": Audio}
     kind = known.get(fields.get("type") or "text", Document)
     return kind(*map(fields.get, kind._fields))

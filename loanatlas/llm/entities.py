@@ -42,6 +42,7 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(name for pool in GIVEN_NAMES.values() for name in pool)})"
 _STEM = r"\p{Lu}(?:'\p{Lu})?(?:\p{Ll}{1,30}+-?\p{Lu})?\p{Ll}{1,30}?"
 _FAMILY = f"({_STEM})({FAMILY_ENDINGS}|)"
+_SECRET_NAME = "(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 
@@ -61,7 +62,7 @@ SHAPES = (
         ("email", None),
     ),
     Shape(
-        r"((?i:(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d)[\"']? ?[:=] ?[\"']?|Bearer )"
+        rf"((?i:{_SECRET_NAME})[\"']? ?[:=] ?[\"']?|Bearer )"
         r"((?=[A-Za-z_+/.-]{0,64}+\d)[\w+/.-]{7,}\w)",
         (None, "secret"),
     ),
@@ -132,4 +133,6 @@ def parts_of(mention: Column) -> Column:
             for group, kind in enumerate(kinds, start=1)
         )
         parts = parts.when(mention.rlike(whole), F.array(*fields))
-    return parts.otherwise(F.array(F.struct(F.lit("family_name").alias("kind"), mention.alias("surface"))))
+    return parts.otherwise(
+        F.array(F.struct(F.lit("family_name").alias("kind"), mention.alias("surface")))
+    )

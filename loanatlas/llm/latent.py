@@ -37,7 +37,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def in_blocks(hashes: np.ndarray, offsets: np.ndarray, least: int = 0) -> tuple[np.ndarray, ...]:
-    """The words' cells, a block to a row and ``least`` rows or more to a text, and their offsets."""
+    """The words' cells in rows of a block, ``least`` or more to a text, and their offsets."""
     counts = np.diff(offsets)
     by_text = offsets_of(np.maximum(-(-counts // BLOCK), least))
     cells = np.full(by_text[-1] * BLOCK, PADDING, np.int32)

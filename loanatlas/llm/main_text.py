@@ -56,9 +56,10 @@ class Weights:
     def score(self, feature: Feature) -> float:
         """What one word or tag of this class adds to a region."""
         zone, name = feature
-        kind = [name == _WORD, name == _LINKED_WORD, name in INLINE, name in PROSE, True].index(True)
+        kinds = name == _WORD, name == _LINKED_WORD, name in INLINE, name in PROSE, name == _LAYOUT
+        prior = PRIORS[zone][kinds.index(True)]
         inside, total = self.seen.get(feature, (0, 0))
-        chance = (inside + PRIOR_STRENGTH * PRIORS[zone][kind]) / (total + PRIOR_STRENGTH)
+        chance = (inside + PRIOR_STRENGTH * prior) / (total + PRIOR_STRENGTH)
         return chance if name in (_WORD, _LINKED_WORD) else math.log(chance)
 
 

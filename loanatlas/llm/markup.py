@@ -38,8 +38,8 @@ CLOSES = {
 FURNITURE = set("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus foot footer masthead menu modal nav navbar navigation newsletter notice pager "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus foot footer masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
@@ -147,7 +147,8 @@ class _OpenElements:
 
     def start(self, tag: str, attributes: str) -> tuple[Setting, Setting]:
         if tag not in INLINE and tag not in SILENT:
-            while (block := self._stack[self._blocks[-1]][0]) == "p" or block in CLOSES.get(tag, ()):
+            ended = {"p", *CLOSES.get(tag, ())}
+            while (block := self._stack[self._blocks[-1]][0]) in ended:
                 self.end(block)
         outer = self.setting
         inner = _within(outer, tag, attributes)

@@ -31,7 +31,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(padded[-1], np.uint64)
     hashes[ranges(padded[:-1], counts)] = words.hashes()
     shingles = np.where(counts > 0, np.diff(padded) - size + 1, 0)
-    return sorted_sets(window_hashes(hashes, size)[ranges(padded[:-1], shingles)], offsets_of(shingles))
+    return sorted_sets(
+        window_hashes(hashes, size)[ranges(padded[:-1], shingles)], offsets_of(shingles)
+    )
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,9 @@ def _worded_lines(content: Column) -> Column:
 
 
 def _repeated_lines(content: Column) -> Column:
-    return bound(_worded_lines(content), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return bound(
+        _worded_lines(content), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+    )
 
 
 def _words_in_repeated_windows(words: Column, size: int = 3) -> Column:
@@ -50,7 +52,9 @@ def _words_in_repeated_windows(words: Column, size: int = 3) -> Column:
         suspects, lambda place: F.struct(F.concat_ws(" ", *window(place)), place.alias("place"))
     )
     repeated = _with_an_equal(spelled, lambda entry: entry["col1"])["place"]
-    covered = F.transform(repeated, lambda place: F.array(*(place + shift for shift in range(size))))
+    covered = F.transform(
+        repeated, lambda place: F.array(*(place + shift for shift in range(size)))
+    )
     return F.when(F.size(words) > size, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
@@ -110,7 +114,9 @@ RULES = (
     REPETITIVE,
     Rule("symbols", lambda doc: 100 * doc["n_symbols"] > 10 * doc["n_words"]),
     Rule("repeated_lines", lambda doc: 100 * doc["n_dup_lines"] > 50 * doc["n_lines"]),
-    Rule("word_length", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(2, 12)),
+    Rule(
+        "word_length", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(2, 12)
+    ),
     Rule("few_letters", lambda doc: 100 * doc["n_letterless_words"] > 20 * doc["n_words"]),
     Rule("shouting", lambda doc: 100 * doc["n_capitals"] > 40 * doc["word_chars"]),
     Rule("digits", lambda doc: 100 * doc["n_digits"] > 40 * doc["word_chars"]),
@@ -190,7 +196,9 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:
         cascade = cascade.when(rule.rejects(document), rule.name)
-    judged = with_fields(_with_measures(docs, content, report), F.struct(cascade.alias("rejected_by")))
+    judged = with_fields(
+        _with_measures(docs, content, report), F.struct(cascade.alias("rejected_by"))
+    )
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 

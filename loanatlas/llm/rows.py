@@ -68,7 +68,7 @@ def with_findings(
 
 
 def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` distinct rows, or all if there are fewer, chosen by content and not by layout."""
+    """About ``size`` distinct rows, or all if there are fewer, chosen by their content."""
     return rows.where(F.pmod(F.xxhash64("*"), F.lit(max(rows.count(), 1))) < size).distinct()
 
 
@@ -123,6 +123,8 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0, slice_bytes):
-            yield pa.record_batch([*batch.columns[width:], *compute(*batch.columns[:width])], fields)
+            yield pa.record_batch(
+                [*batch.columns[width:], *compute(*batch.columns[:width])], fields
+            )
 
     return prepared.mapInArrow(run, schema).toDF(*names)

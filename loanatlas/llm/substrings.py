@@ -198,7 +198,9 @@ def _without(words: Words, first: np.ndarray, past: np.ndarray, text_of: np.ndar
     text_ends = words.text_bounds[1:] - 1
     cut_from = words.starts[first]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[past], text_ends[text_of])
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
+    stretches = np.diff(
+        np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data)
+    )
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     stays[text_ends] = False
     lengths = np.diff(words.text_bounds) - 1

@@ -7,7 +7,7 @@ share a row, so the join is a merge of two sorted lists and nothing is shuffled.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 import numpy as np
@@ -109,19 +109,22 @@ def count_by_fields(
     return count_by_spans(rows.withColumns(joined), tokenizer, rule)
 
 
-def _preference(rule: str):
+def _preference(rule: str) -> Callable:
     if rule not in _PREFERENCES:
         raise ValueError(f"rule must be one of {', '.join(_PREFERENCES)}")
     return _PREFERENCES[rule]
 
 
-def _attribute(tokenizer: Tokenizer, texts: pa.Array, sections: pa.Array, preference) -> list:
+def _attribute(
+    tokenizer: Tokenizer, texts: pa.Array, sections: pa.Array, preference: Callable
+) -> list:
     """The result columns. All positions count characters from the start of the batch."""
     ids, by_text = tokenizer.encode(texts)
     data, text_bounds = string_bytes(texts)
     character_at = np.append(owners(byte_at := character_starts(data)), len(byte_at) - 1)
     token_bounds = offsets_of(tokenizer.automaton.label_lengths[ids])
-    token_starts, token_ends = character_at[token_bounds[:-1]], character_at[token_bounds[1:] - 1] + 1
+    token_starts = character_at[token_bounds[:-1]]
+    token_ends = character_at[token_bounds[1:] - 1] + 1
 
     spans = sections.flatten()
     listed = offsets_of(pc.list_value_length(sections).fill_null(0).to_numpy())
@@ -152,7 +155,11 @@ def _disjoint(spans: pa.Array, owner: np.ndarray, bounds: np.ndarray) -> tuple[n
 
 
 def _join(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, preference
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    preference: Callable,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens that each section gets, and the tokens that cross a boundary."""
     first_inside = np.searchsorted(token_starts, starts)

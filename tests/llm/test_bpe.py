@@ -65,7 +65,8 @@ def test_the_automaton_accepts_just_what_merging_gives_and_finds_that_path(seed)
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer, library_tokenizer, texts):
     ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
     expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [one.ids for one in expected]
+    lists = [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
+    assert lists == [one.ids for one in expected]
     assert tokenizer.decode(ids, offsets).to_pylist() == texts
 
 
@@ -82,9 +83,13 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library_tokenizer):
     assert_handles_no_rows(spark, lambda empty: bpe.encode(empty, tokenizer), encoded)
 
 
-def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, tokenizer, library_tokenizer):
+def test_decoding_skips_unknown_ids_and_marks_broken_characters(
+    spark, tokenizer, library_tokenizer
+):
     broken = library_tokenizer.encode("a😀").ids[:-1]
-    lists = frame(spark, "n INT, ids ARRAY<INT>", enumerate([None, [], [64, None, -1, 99_999], broken]))
+    lists = frame(
+        spark, "n INT, ids ARRAY<INT>", enumerate([None, [], [64, None, -1, 99_999], broken])
+    )
     texts = [text for _, text in rows_of(bpe.decode(lists, tokenizer))]
     assert texts == ["", "", "a", library_tokenizer.decode(broken)]
 

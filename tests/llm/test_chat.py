@@ -23,7 +23,8 @@ PARTS = (
     "conv_id INT, turn INT, role STRING, content ARRAY<STRUCT<type: STRING, text: STRING, "
     "ref: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT>>"
 )
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/\ns😀", "INST", "[\\INST]"])).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, *"\\[]<>/\ns😀", "INST", "[\\INST]"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | HOSTILE
 
 
@@ -59,7 +60,9 @@ def test_attachments_become_placeholders_in_order_with_their_token_counts(spark)
         {"type": "video", "ref": "e.mp4"},
         {"type": "audio", "seconds": float("nan")},
     ]
-    turns = frame(spark, PARTS, [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "tool")])
+    turns = frame(
+        spark, PARTS, [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "tool")]
+    )
     [row] = format_conversations(turns, parts="content").collect()
     assert row.text == (
         r"<s>[INST]See [\IMAGE]: [IMAGE][AUDIO][DOCUMENT][/INST]"
@@ -77,7 +80,9 @@ def test_attachments_become_placeholders_in_order_with_their_token_counts(spark)
 def test_nulls_ties_and_repeats_have_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, "c")]
     rows += [(1, 0, "user", "a"), (1, 1, "assistant", None), (None, 0, "system", "")]
-    turns = with_clashing_columns(frame(spark, TURNS, rows)).selectExpr("*", "1 AS parts", "2 AS segment")
+    turns = with_clashing_columns(frame(spark, TURNS, rows)).selectExpr(
+        "*", "1 AS parts", "2 AS segment"
+    )
     assert rows_of(format_conversations(turns), "conv_id", "segment", "text") == [
         (None, 0, "<s>[SYS][/SYS]"),
         (1, None, "<s>[INST]last[/INST]"),

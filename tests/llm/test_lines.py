@@ -49,7 +49,9 @@ def test_removal_equals_brute_force(spark, percent):
     assert rows_of(result) == list(by_brute_force(rows, percent))
 
 
-@pytest.mark.parametrize(("neighbours", "shard_postings", "cells"), [(1, 10**6, 3), (512, 150, 2**16)])
+@pytest.mark.parametrize(
+    ("neighbours", "shard_postings", "cells"), [(1, 10**6, 3), (512, 150, 2**16)]
+)
 def test_no_match_is_lost_where_lists_are_crowded_or_split(
     spark, monkeypatch, neighbours, shard_postings, cells
 ):

@@ -21,13 +21,16 @@ from tests.tables import frame, rows_of
 PAGES = "page_id BIGINT, url STRING, html STRING"
 LAYOUTS = (
     "<header>{note}<nav>{menu}</nav></header><main><article>{body}</article>"
-    '<section id="comments"><article><p>{talk}</p></article></section></main><footer>{note}</footer>',
-    '<div class="cookie-notice">{note}</div><div id="menu">{menu}</div><div class="post">{body}</div>'
+    '<section id="comments"><article><p>{talk}</p></article></section></main><footer>{note}',
+    '<div class="cookie-notice">{note}</div><div id="menu">{menu}</div>'
+    '<div class="post">{body}</div>'
     '<div class="sidebar"><p>{talk}</div><form><label>{note}</label><input></form>',
     "<div>{menu}</div><div><div>{body}</div></div><div>{menu}</div><div>{note}</div>",
     "<table><tr><td>{menu}<td>{body}<td>{menu}<tr><td>{note}</table>",
 )
-FRAGMENTS = [*"<>&=\"'/ x", "<p>", "</p>", "<b", "</b>", "<!--", "<![", "<script>", "&#", "<svg/>", "<li>"]
+FRAGMENTS = [
+    *"<>&=\"'/ x", "<p>", "</p>", "<b", "</b>", "<!--", "<![", "<script>", "&#", "<svg/>", "<li>"
+]
 
 
 def made_up_page(writer, layout):
@@ -63,14 +66,23 @@ def test_learned_weights_extract_held_out_pages_of_all_layouts(spark):
         ("<article><h1> A\n b </h1><p>c<b>d</b> e<br>f<p>g</article>", "A b\n\ncd e f\n\ng"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; &copy 1 < 2", "<b> &amp; é😀 © 1 < 2"),
         ('<title>t</title><script>"</p>"</script><p title="a>b">one<!-- <p>x --> two', "one two"),
-        ('<article><p>one two<div class="ad">buy <a>now</a></div><p>end</article>', "one two\n\nend"),
+        (
+            '<article><p>one two<div class="ad">buy <a>now</a></div><p>end</article>',
+            "one two\n\nend",
+        ),
         ("<article><header><h1>Title</h1></header><p>text<footer>tags</footer>", "Title\n\ntext"),
-        ('<main><p class="notice">note<p>text <span hidden>x</span><button>go</button>on', "text on"),
+        (
+            '<main><p class="notice">note<p>text <span hidden>x</span><button>go</button>on',
+            "text on",
+        ),
         ('<body class="sidebar"><form><div class="has-sidebar"><article>in a form', "in a form"),
         ("<b><article><p>one</b> two</div></article>stray", "one two"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         ("<div>first one</div><div>second one</div>", "first one"),
-        ("<div><div>one two</div><div>three</div><div>four</div></div>foot", "one two\n\nthree\n\nfour"),
+        (
+            "<div><div>one two</div><div>three</div><div>four</div></div>foot",
+            "one two\n\nthree\n\nfour",
+        ),
         ("plain words <a href='cut", "plain words"),
     ],
 )
@@ -84,7 +96,9 @@ def test_any_markup_can_be_read(html):
     assert main_text(html, Weights()) == main_text(html, Weights()).strip()
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", "<b>", "<div></i>", '<a b="', "&#1", "&#" + "1" * 5_000])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", "<b>", "<div></i>", '<a b="', "&#1", "&#" + "1" * 5_000]
+)
 def test_hostile_markup_takes_linear_time(piece):
     began = time.process_time()
     main_text(piece * (200_000 // len(piece)), Weights())

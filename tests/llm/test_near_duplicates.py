@@ -85,7 +85,8 @@ def test_no_link_is_lost_in_a_bucket_whose_hub_is_like_nobody(spark, monkeypatch
     monkeypatch.setattr(Banding, "buckets", one_bucket)
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 60_000)
     rows = [(-999, "a stranger with the smallest id"), *planted(Writer(7))]
-    assert rows_of(near_duplicate_groups(documents(spark, rows), 3, 85)) == by_brute_force(rows, 3, 85)
+    found = near_duplicate_groups(documents(spark, rows), 3, 85)
+    assert rows_of(found) == by_brute_force(rows, 3, 85)
 
 
 def test_the_threshold_itself_links_and_odd_ids_have_a_defined_result(spark):

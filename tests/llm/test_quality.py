@@ -22,7 +22,9 @@ def measured_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     times = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -80,7 +82,9 @@ def test_a_sample_puts_the_rule_that_rejects_first_and_spares_the_other(spark):
     steps = quality.plan_cascade(docs, [quality.REPETITIVE, quality.TOO_SHORT], sample_rows=20)
     assert [step.rule for step in steps] == [quality.TOO_SHORT, quality.REPETITIVE]
 
-    trap = Rule("trap", lambda doc: F.when(doc.text == "short", F.raise_error("reached")).isNotNull())
+    trap = Rule(
+        "trap", lambda doc: F.when(doc.text == "short", F.raise_error("reached")).isNotNull()
+    )
     assert apply_cascade(docs, [quality.TOO_SHORT, trap]).where("kept").count() == 1
 
 

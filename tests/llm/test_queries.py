@@ -19,7 +19,9 @@ def folder(data_dir):
 
 
 def table(folder, name, *columns):
-    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values()))
+    return sorted(
+        zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values())
+    )
 
 
 def sha256(text):

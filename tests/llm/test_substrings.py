@@ -38,7 +38,9 @@ def by_brute_force(rows, size):
 @pytest.mark.parametrize("keys_planned", [40_000, 10])
 def test_the_merged_sketch_never_misses_a_repeat(keys_planned):
     chance = np.random.default_rng(1)
-    partitions = [mix(chance.integers(0, 200_000, size, np.uint64)) for size in (30_000, 0, 3, 9_997)]
+    partitions = [
+        mix(chance.integers(0, 200_000, size, np.uint64)) for size in (30_000, 0, 3, 9_997)
+    ]
     shape = CountMin.sized(keys_planned, shards=5)
     sketches = [dict(shape.sketch(keys)) for keys in partitions]
     for shard in range(shape.shards):
@@ -47,7 +49,7 @@ def test_the_merged_sketch_never_misses_a_repeat(keys_planned):
             sketch[shard] = answer
 
     suspect = np.concatenate(
-        [shape.repeated(keys, list(answers.values())) for keys, answers in zip(partitions, sketches)]
+        [shape.repeated(keys, [*answers.values()]) for keys, answers in zip(partitions, sketches)]
     )
     _, entry, times = np.unique(np.concatenate(partitions), return_inverse=True, return_counts=True)
     assert suspect[times[entry] > 1].all()
@@ -69,15 +71,26 @@ def test_removal_equals_brute_force_with_a_roomy_or_a_full_sketch(
     long = writer.prose(60_000)
     texts += [long, writer.edited(long, 500), "la " * 400, "la " * 13, None, ""]
     rows = list(zip(writer.sample(range(-50, 50), len(texts)), texts))
-    rows += [rows[0], (rows[1][0], texts[2]), (None, texts[3]), (None, "new " * 20), (None, "new " * 30)]
+    rows += [
+        rows[0], (rows[1][0], texts[2]), (None, texts[3]), (None, "new " * 20), (None, "new " * 30)
+    ]
 
     result = remove_repeated_passages(documents(spark, rows), window, 100_000, 300_000)
-    found = [(row.doc_id, row.n_words, row.n_removed, tuple(words(row.text))) for row in result.collect()]
+    found = [
+        (row.doc_id, row.n_words, row.n_removed, tuple(words(row.text))) for row in result.collect()
+    ]
     assert Counter(found) == Counter(by_brute_force(rows, window))
 
 
 def test_what_stays_keeps_its_layout_and_the_documents_are_shuffled_once(spark):
-    rows = [(1, "a b c a b c"), (2, " x\ta b\n y  z b c\n"), (3, None), (4, " \n"), (5, "b c"), (6, "A B")]
+    rows = [
+        (1, "a b c a b c"),
+        (2, " x\ta b\n y  z b c\n"),
+        (3, None),
+        (4, " \n"),
+        (5, "b c"),
+        (6, "A B"),
+    ]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window=2)
     assert sorted((row.doc_id, row.text, row.removed) for row in result.collect()) == [
         (1, "a b c a b c", []),

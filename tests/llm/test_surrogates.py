@@ -36,7 +36,7 @@ TEXTS = {
     "people": "Lopez came. Maria Lopez met John Smith; Mrs. Lopez thanked John and Maria.",
     "cyrillic": "Иван Петров и Ольга Петрова",
     "greek": "Ελένη Παπαδάκου",
-    "clean": "Version 2.0 of 1.2.3.4.5 cost 1,999.50 in 2024-2025; the token: none. A @ B at 10:30:15",
+    "clean": "Version 2.0 of 1.2.3.4.5 cost 1,999.50 in 2024-2025; token: none. A @ B at 10:30:15",
     "long": f"{Writer(1).prose(50_000)} 192.0.2.44 " * 2,
 }
 
@@ -96,7 +96,8 @@ def test_people_keep_their_gender_and_can_still_be_told_apart(replaced):
 
 
 def test_names_keep_their_script_and_the_ending_that_shows_gender(replaced):
-    man, stem, woman = re.fullmatch(r"(\w+) (\w+)ов и (\w+) \2ова", replaced["cyrillic"].text).groups()
+    couple = r"(\w+) (\w+)ов и (\w+) \2ова"
+    man, stem, woman = re.fullmatch(couple, replaced["cyrillic"].text).groups()
     assert man in GIVEN_NAMES["cyrillic", "male"] and woman in GIVEN_NAMES["cyrillic", "female"]
     assert stem != "Петр" and scripts(stem) == {"CYRILLIC"}
     assert scripts(replaced["greek"].text) == {"GREEK"} and replaced["greek"].n_entities == 2

@@ -48,7 +48,9 @@ def test_counts_follow_from_the_offsets_of_the_tokenizers_library(
 
 
 def test_fields_are_encoded_together_and_a_token_across_them_counts_once(spark, tokenizer):
-    rows = frame(spark, "head STRING, tail STRING", [("inform", "ation"), (None, "a"), (None, None)])
+    rows = frame(
+        spark, "head STRING, tail STRING", [("inform", "ation"), (None, "a"), (None, None)]
+    )
     result = count_by_fields(rows, tokenizer, ["head", "tail"], separator="", rule="last")
     assert rows_of(result, "n_tokens", "n_crossing", "sections.n_tokens") == [
         (0, 0, [0, 0]), (1, 0, [0, 1]), (1, 1, [0, 1])
@@ -58,7 +60,8 @@ def test_fields_are_encoded_together_and_a_token_across_them_counts_once(spark,
 def test_null_spans_are_empty(spark, tokenizer):
     spans = [None, ("open", None, 3), ("endless", 0, None), ("all", 0, 99)]
     rows = frame(spark, SECTIONED, [(1, "one two", spans), (2, "one", None), (3, None, spans)])
-    assert rows_of(count_by_spans(rows, tokenizer), "doc_id", "n_unattributed", "sections.n_tokens") == [
+    result = count_by_spans(rows, tokenizer)
+    assert rows_of(result, "doc_id", "n_unattributed", "sections.n_tokens") == [
         (1, 0, [0, 0, 0, 2]), (2, 1, []), (3, 0, [0, 0, 0, 0])
     ]
 

@@ -18,7 +18,9 @@ TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x0b\x0c\x00\x1c\xa0é😀", max_
 @given(TEXTS)
 def test_words_are_found_and_equal_ones_alone_share_a_hash(texts):
     found = Words.of(pa.array(["skipped", *texts], pa.string())[1:])
-    spelled = [found.data[start:end].tobytes().decode() for start, end in zip(found.starts, found.ends)]
+    spelled = [
+        found.data[start:end].tobytes().decode() for start, end in zip(found.starts, found.ends)
+    ]
     assert spelled == [word for text in texts for word in words(text)]
     assert np.diff(found.offsets).tolist() == [len(words(text)) for text in texts]
     hashes = found.hashes().tolist()
