@@ -3,6 +3,11 @@
 from collections.abc import Mapping
 
 
+def first_line(error: BaseException) -> str:
+    """An error's type and the beginning of its message, for a job's status."""
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
 class JobError(Exception):
     """The input or the set-up is wrong. ``figures`` holds what the job had counted by then."""
 

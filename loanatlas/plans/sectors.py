@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas import schemas
+from loanatlas.errors import first_line
 from loanatlas.operators.columns import Drift, require_columns
 from loanatlas.operators.features import SECTOR_LAYER, sector_features
 from loanatlas.operators.polygons import build_polygons
@@ -24,9 +25,16 @@ _ESSENTIAL = ("gforms", "id_sector", "lon", "lat")
 
 def open_export(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The vertices of the fallback export, and warnings about its columns."""
-    header = export_columns(spark, path)
-    warnings = Drift.between(header, schemas.RAW_VERTICES.names).warn(path)
-    return read_export(spark, path, header), warnings
+    header, usual = export_columns(spark, path), schemas.RAW_VERTICES.names
+    warnings = Drift.between(header, usual).warn(path)
+    if moved := [
+        name for at, name in enumerate(header) if name in usual and usual.index(name) != at
+    ]:
+        warnings.append(
+            f"{path}: read in the usual order, though the header moves {', '.join(moved)}"
+        )
+        log.warning(warnings[-1])
+    return read_export(spark, path), warnings
 
 
 def _open_vertices(
@@ -46,13 +54,13 @@ def _open_vertices(
     try:
         return extract_within(spark, primary, timeout), warnings, "primary"
     except Exception as failure:
-        log.warning("the primary sector source failed, trying %s: %s", export_path, failure)
+        cause = f"the primary sector source failed with {first_line(failure)}"
+        log.warning("%s; trying %s", cause, export_path)
         try:
-            return *open_export(spark, export_path), "csv"
+            vertices, remarks = open_export(spark, export_path)
         except AnalysisException as missing:
-            raise FileNotFoundError(
-                f"the primary sector source failed and there is no export at {export_path}"
-            ) from missing
+            raise FileNotFoundError(f"{cause}; there is no export at {export_path}") from missing
+        return vertices, [cause, *remarks], "csv"
 
 
 def refresh_sectors(

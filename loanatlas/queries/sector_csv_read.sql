@@ -10,17 +10,18 @@ WITH lines AS (
         FOR field IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1)
     ] AS fields
     FROM lines
-    WHERE line != ''
+    WHERE trim(line, ' ' || chr(9)) != ''
 ), numbers AS (
     SELECT
         fields,
-        [regexp_extract(field, '^[+-]?[0-9]+$') FOR field IN fields] AS whole,
+        [trim(field, ' ' || chr(9)) FOR field IN fields] AS unpadded,
+        [regexp_extract(field, '^[+-]?[0-9]+$') FOR field IN unpadded] AS whole,
         [
             try_cast(
                 regexp_extract(field, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
                 AS DOUBLE
             )
-            FOR field IN fields
+            FOR field IN unpadded
         ] AS plain
     FROM records
     WHERE lower(fields[1]) IS DISTINCT FROM 'gforms'

@@ -1,26 +1,30 @@
 """The fallback source of sector outlines: a Latin-1 export separated by semicolons."""
 
 import csv
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from loanatlas import schemas
 from loanatlas.functions.numbers import plain_number, whole_number
-from loanatlas.functions.sql import aliased, literal
+from loanatlas.functions.sql import aliased
 from loanatlas.functions.text import non_empty
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 
-# Exports get pasted together, so a header can turn up on any line. It either begins with the first
-# column's name or holds the names of all.
-_NAMES = f"array({', '.join(map(literal, schemas.RAW_VERTICES.names))})"
-_IS_HEADER = rf"""(line RLIKE '(?i)gforms' AND (
-    line RLIKE r'(?i)\A("?)gforms\1({SEPARATOR}|\z)'
-    OR size(array_except({_NAMES}, split(lower(replace(line, '"')), '{SEPARATOR}'))) = 0
-))"""
-_READERS = {schemas.LONG: whole_number, schemas.DOUBLE: plain_number, schemas.TEXT: non_empty}
+# Exports get pasted together, so a header can turn up on any line.
+_IS_HEADER = rf"""line RLIKE r'(?i)\A("?)gforms\1({SEPARATOR}|\z)'"""
+_NUMBER_READERS = {schemas.LONG: whole_number, schemas.DOUBLE: plain_number}
+
+
+def _unpadded(text: str) -> str:
+    return rf"btrim({text}, ' \t')"
+
+
+def _typed(field: StructField) -> str:
+    text, reader = f"fields.{field.name}", _NUMBER_READERS.get(field.dataType)
+    return reader(_unpadded(text)) if reader else non_empty(text)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,25 +41,18 @@ def export_columns(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([header.line.lower()], delimiter=SEPARATOR))
 
 
-def read_export(spark: SparkSession, path: str, header: Sequence[str] = ()) -> DataFrame:
-    """The export's lines as typed vertex rows. An unreadable field is null; its row stays.
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export's lines as typed vertex rows, without headers and blank lines.
 
-    Fields are taken in the usual order, or in that of a ``header`` that names each of them.
+    Fields count by their place, whatever a header says. An unreadable one is null; its row stays.
     """
-    order = wanted = schemas.RAW_VERTICES.names
-    if all(header.count(name) == 1 for name in wanted):
-        order = [name if name in wanted else f"other_{place}" for place, name in enumerate(header)]
-    fields = ", ".join(f"{name} STRING" for name in order)
+    fields = ", ".join(f"{name} STRING" for name in schemas.RAW_VERTICES.names)
     split = f"""from_csv(line, '{fields}', map('sep', '{SEPARATOR}', 'escape', '"'))"""
-    typed = {
-        field.name: _READERS[field.dataType](f"fields.{field.name}")
-        for field in schemas.RAW_VERTICES
-    }
     return (
         _lines(spark, path)
-        .where(f"line != '' AND NOT {_IS_HEADER}")
+        .where(f"{_unpadded('line')} != '' AND NOT {_IS_HEADER}")
         .selectExpr(f"{split} AS fields")
-        .selectExpr(*aliased(**typed))
+        .selectExpr(*aliased(**{field.name: _typed(field) for field in schemas.RAW_VERTICES}))
     )
 
 
