@@ -27,13 +27,18 @@ def whole_number(text: str) -> str:
 def round_written(text: str, value: str, places: int) -> str:
     """Round half-even by the digits of ``text``, whose reading as a double is ``value``.
 
-    Only near a tie can the double mislead, so only there is the slower decimal type needed.
+    Only near a tie can the double mislead. There the number and the tie have the same magnitude,
+    so their significant digits, however many, can be compared as text.
     """
     scaled = f"{value} * 1e{places}"
+    below = f"floor(abs({scaled}))"
+    digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+    tie = f"string(10 * {below} + 5)"
+    up = f"{digits} > {tie} OR ({digits} = {tie} AND {below} % 2 = 1)"
     return unsigned_zero(f"""CASE
         WHEN abs({value}) >= 1e7 THEN bround({value}, {places})
         WHEN abs({scaled} - rint({scaled})) < 0.499 THEN rint({scaled}) / 1e{places}
-        WHEN {value} IS NOT NULL THEN double(bround(try_cast({text} AS DECIMAL(38, 30)), {places}))
+        WHEN {value} IS NOT NULL THEN sign({value}) * ({below} + int({up})) / 1e{places}
     END""")
 
 

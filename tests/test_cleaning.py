@@ -21,6 +21,10 @@ COORDINATES = {
     "14.123445": 14.12344,
     "14.123455": 14.12346,
     "14.1234450000000000000001": 14.12345,
+    "14.500005" + "0" * 26 + "1": 14.50001,
+    "-14.500014" + "9" * 60: -14.50001,
+    "0.00145000150e4": 14.50002,
+    "5e-6": 0.0,
     "-14.123445": -14.12344,
     "1e300": 1e300,
     "1e-999999999": 0.0,
