@@ -15,6 +15,7 @@ from loanatlas.functions import statuses
 from loanatlas.functions.dates import date_literal, shift_closing
 from loanatlas.functions.sql import aliased, named, one_of
 from loanatlas.operators.cleaning import STANDING
+from loanatlas.operators.ordering import running
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
@@ -34,8 +35,6 @@ _MEASURES = {
 AVERAGE_CASES = 100
 # The weight of the prior that pulls each coefficient towards 0; it matters for small samples.
 PRIOR_WEIGHT = 2.0
-# Scores are rounded to this many decimals for the ROC curve, which bounds its number of points.
-ROC_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def backtest(history: DataFrame, question: Question, test_closing: date) -> Back
             "dpi", "label", "score", f"coalesce(rate, {overall}) AS baseline"
         )
     )
-    areas = _areas_under_roc(scored)
+    areas = areas_under_roc(scored)
     return Backtest(scored.drop("baseline"), areas.get("score"), areas.get("baseline"))
 
 
@@ -140,15 +139,13 @@ def _score(cases: DataFrame, is_training: str, count: int, overall: str) -> Data
     return encoded.where(f"NOT {is_training}").selectExpr("*", f"{score} AS score")
 
 
-def _areas_under_roc(scored: DataFrame) -> dict[str, float | None]:
-    """For both scorers, the chance that a yes outscores a no, with ties counting half."""
-    below = "sum(noes) OVER (PARTITION BY scorer ORDER BY level) - noes / 2"
-    areas = (
-        scored.unpivot("label", ["score", "baseline"], "scorer", "value")
-        .groupBy("scorer", *named(level=f"round(value, {ROC_DECIMALS})"))
-        .agg(*named(yeses="double(sum(label))", noes="double(sum(1 - label))"))
-        .selectExpr("*", f"{below} AS beaten")
-        .groupBy("scorer")
-        .agg(*named(area="try_divide(sum(yeses * beaten), sum(yeses) * sum(noes))"))
+def areas_under_roc(scored: DataFrame) -> dict[str, float | None]:
+    """For ``score`` and ``baseline``, the chance that a yes outscores a no; ties count half."""
+    levels = (
+        scored.unpivot("label", ["score", "baseline"], "scorer", "level")
+        .groupBy("scorer", "level")
+        .agg(*named(yeses="double(sum(label))", noes="sum(1 - label)"))
     )
-    return dict(areas.collect())
+    ranked = running(levels, ["scorer"], ["level"], "place", totals={"noes_so_far": "noes"})
+    area = "try_divide(sum(yeses * (noes_so_far - noes / 2)), sum(yeses) * sum(noes))"
+    return dict(ranked.groupBy("scorer").agg(*named(area=area)).collect())

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from loanatlas.errors import JobError
 from loanatlas.functions import risk
 from loanatlas.functions.sql import aliased, named
 from loanatlas.operators.ordering import running
@@ -22,7 +23,8 @@ FEATURES = {
 }
 # The search ends once no more than this share of the sectors is nearer to another group's mean.
 SETTLED_SHARE = 0.01
-MAX_PASSES = 100
+# Every pass lowers the sum of squares, so only rounding could keep a search going for this long.
+MAX_PASSES = 1_000
 
 
 def segment_sectors(portfolio: DataFrame, segments: int = 4) -> DataFrame:
@@ -50,10 +52,10 @@ def segment_sectors(portfolio: DataFrame, segments: int = 4) -> DataFrame:
         moved = sum(group.newcomers for group in regrouped)
         # The equal groups may part equal sectors, so they never stand as the result.
         if passes and len(centres) == len(groups) and moved <= SETTLED_SHARE * seen["total"]:
-            break
+            return sectors.selectExpr("*", f"{segment} AS segment")
         numbers = ", ".join(f"{group.label}, {number}" for number, group in enumerate(regrouped))
         segment, groups = f"map({numbers})[{nearest}.label]", regrouped
-    return sectors.selectExpr("*", f"{segment} AS segment")
+    raise JobError(f"the segments did not settle within {MAX_PASSES} passes")
 
 
 def _equal_groups(total: int, segments: int) -> str:

@@ -10,6 +10,7 @@ from loanatlas.functions.sql import aliased, named
 from loanatlas.functions.text import has_text
 from loanatlas.operators.cleaning import clean_values
 from loanatlas.operators.monthly import CAPITAL_LIMIT
+from loanatlas.scratch import materialize
 
 # A theta sketch keeps the 2 ** 14 smallest hashes: exact up to that many, then within about 1%.
 SKETCH_LOG_SIZE = 14
@@ -41,7 +42,9 @@ def estimate_clients(source: DataFrame) -> DataFrame:
 
 def estimate_retention(source: DataFrame) -> DataFrame:
     """Per region and pair of closings, the estimated share of the earlier one's clients left."""
-    closings = _client_sketches(source).where(f"cod_region IS NOT NULL AND {is_closing('fecha')}")
+    closings = materialize(
+        _client_sketches(source).where(f"cod_region IS NOT NULL AND {is_closing('fecha')}")
+    )
     earlier = closings.selectExpr("cod_region", "fecha AS from_fecha", "clients AS earlier")
     later = closings.selectExpr("cod_region", "fecha AS to_fecha", "clients AS later")
     size = "greatest(theta_sketch_estimate(earlier), 1)"

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from loanatlas import schemas
+from loanatlas.errors import JobError
 from loanatlas.functions.sql import exprs
 from loanatlas.operators import forecasts, sketches
 from loanatlas.operators.columns import conform
@@ -109,6 +110,21 @@ def test_a_history_in_which_nothing_ever_happened_scores_zero(spark):
     assert (rows_of(result.scores), result.model_auc) == ([("1", 0, 0.0)], None)
 
 
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    rows = [(0, 0.5, 0.2), (1, 0.5 + 1e-9, 0.2), (1, 0.1, 0.2), (0, 0.1, 0.2)]
+    areas = forecasts.areas_under_roc(
+        frame(spark, "label INT, score DOUBLE, baseline DOUBLE", rows)
+    )
+    assert areas == {"score": 2.5 / 4, "baseline": 0.5}
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("loanatlas.operators.segments.MAX_PASSES", 1)
+    rows = [(gforms, *figures, 50, 0, 0) for gforms, figures in enumerate(_random_sectors(20))]
+    with pytest.raises(JobError, match="did not settle"):
+        segment_sectors(frame(spark, PORTFOLIO, rows))
+
+
 def _random_sectors(count):
     chance = np.random.default_rng(count)
     return [(chance.exponential(0.1), *chance.integers(0, 20, 2).tolist(), 3) for _ in range(count)]
