@@ -1,9 +1,9 @@
 """The job that has a text service write advice for the clusters."""
 
 import logging
-import math
 
 from loanatlas.operators import advice
+from loanatlas.operators.ordering import numbered_from_zero
 from loanatlas.plans.tracker import Job, Report
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.scratch import materialize_with, new_folder, write_parquet
@@ -11,9 +11,8 @@ from loanatlas.sources.text_service import TextService
 
 log = logging.getLogger(__name__)
 
-BATCH_SIZE = 1_000
-# Batches grow beyond their size rather than beyond this number, so a stop costs at most 1/50.
-MAX_BATCHES = 50
+# The most calls whose answers a stop can lose.
+BATCH_SIZE = 200
 
 
 def write_advice(
@@ -25,8 +24,11 @@ def write_advice(
     """Fill in the advice of the clusters that lack it, or rewrite that of all.
 
     Every batch is published as soon as it is answered, so running the job again after a stop
-    goes on with what is still pending. Without a service nothing changes.
+    goes on with what is still pending. Without a service nothing changes, and in rewriting, a
+    call that brings no insight leaves the cluster's texts as they were.
     """
+    if batch_size < 1:
+        raise ValueError(f"batch_size must be at least 1, not {batch_size}")
 
     def attempt(job: Job) -> Report:
         return advise_clusters(job, warehouse, service, only_pending, batch_size)
@@ -45,30 +47,27 @@ def advise_clusters(
     if service is None:
         return Report("no text service is set, so no advice was written")
     chosen = warehouse.clusters.read().where(advice.IS_PENDING if only_pending else "true")
-    total = chosen.count()
+    numbered = numbered_from_zero(chosen, (), ["cluster_key"], "place")
+    queue = new_folder(warehouse.spark, "advice")
+    batched = numbered.selectExpr(*chosen.columns, f"place DIV {batch_size} AS batch")
+    total = write_parquet(batched, queue, partition_by="batch", total="count(*)")["total"]
     job.status("generating_ai", f"writing advice for {total:,} clusters", total_records=total)
 
-    batches = min(math.ceil(total / batch_size), MAX_BATCHES) or 1
-    queue = chosen.selectExpr("*", f"int(pmod(xxhash64(cluster_key), {batches})) AS batch")
-    if batches > 1:
-        path = new_folder(warehouse.spark, "advice")
-        write_parquet(queue, path, partition_by="batch")
-        queue = warehouse.spark.read.schema(queue.schema).parquet(path)
-
-    done = failed = 0
-    for number in range(batches if total else 0):
-        clusters = queue.where(f"batch = {number}")
+    failed = 0
+    for number, first in enumerate(range(0, total, batch_size)):
+        clusters = warehouse.spark.read.schema(chosen.schema).parquet(f"{queue}/batch={number}")
         # Written down first, so that no later step makes Spark ask the service again.
         answers, counted = materialize_with(
             advice.parse_replies(service(advice.build_prompts(clusters))),
             failed=f"count_if({advice.IS_PENDING})",
         )
-        done += warehouse.clusters.upsert(advice.with_advice(clusters, answers))
-        failed += counted["failed"]
+        usable = answers if only_pending else answers.where(f"NOT {advice.IS_PENDING}")
+        warehouse.clusters.upsert(advice.with_advice(clusters, usable))
+        failed, done = failed + counted["failed"], min(first + batch_size, total)
         job.progress(done, total, f"{done:,} of {total:,} clusters answered")
 
     share = failed / max(total, 1)
-    message = f"{total:,} clusters attempted, {failed:,} ({share:.0%}) left without an insight"
+    message = f"{total:,} clusters attempted, {failed:,} ({share:.0%}) got no insight"
     if failed:
         log.log(logging.ERROR if share > advice.BROKEN_SHARE else logging.WARNING, message)
     return Report(message, {"attempted": total, "failed": failed}, total, total - failed)

@@ -38,18 +38,20 @@ def advice_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advice_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fresh advice for every stored cluster.
+    """Every stored cluster's advice, rewritten by the language model that the session names.
 
-    It comes from the language model that the session names, or else from standard sentences;
-    ``written_by`` says which.
+    ``written_by`` is ``language_model`` where the texts changed and ``unchanged`` where they did
+    not, as after a failed call. If the session names no model, no text changes and it is
+    ``no_model``.
     """
     model = text_service.configured_model(spark)
-    service = text_service.calling(model or text_service.standard_reply)
     warehouse = warehouse_with(spark, folder, "stored_clusters")
-    write_advice(warehouse, service, only_pending=False)
-    return warehouse.clusters.read().selectExpr(
-        *("cluster_key", "categoria", "nivel_impacto", *advice.TEXTS),
-        f"'{'language_model' if model else 'standard_sentences'}' AS written_by",
+    texts = f"struct({', '.join(advice.TEXTS)})"
+    before = warehouse.clusters.read().selectExpr("cluster_key", f"{texts} AS stored")
+    write_advice(warehouse, model and text_service.calling(model), only_pending=False)
+    writer = f"IF({texts} = stored, 'unchanged', 'language_model')" if model else "'no_model'"
+    return before.join(warehouse.clusters.read(), "cluster_key").selectExpr(
+        "cluster_key", "categoria", "nivel_impacto", *advice.TEXTS, f"{writer} AS written_by"
     )
 
 

@@ -6,7 +6,6 @@ A service takes a DataFrame with ``cluster_key`` and ``prompt`` and returns one
 
 import json
 import logging
-import re
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +14,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loanatlas.operators.advice import TEXTS, latest_replies
+from loanatlas.operators.advice import latest_replies
 from loanatlas.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,13 +25,6 @@ MAX_CONCURRENT_CALLS = 20
 # Calls mostly wait, so each task makes several at a time.
 CALLS_PER_TASK = 5
 
-_STANDARD_ACTIONS = {
-    "MORA": "Visita esta semana a quienes llevan más días de atraso y acuerda al menos una cuota.",
-    "CASTIGOS": "Revisa qué tenían en común los castigados y visita a los clientes parecidos.",
-    "COLOCACION": "Pide referidos a tus clientes cumplidos y dedica más días a captar aquí.",
-    "SANO": "Mantén tus visitas y ofrece la renovación a tiempo a los buenos pagadores.",
-}
-
 
 def calling(ask: Callable[[str], str], concurrency: int = MAX_CONCURRENT_CALLS) -> TextService:
     """A service that calls ``ask`` for each prompt, with at most ``concurrency`` calls open."""
@@ -100,11 +92,3 @@ def recorded(replies: DataFrame) -> TextService:
     """A service that answers for each cluster with its latest recorded reply."""
     latest = materialize(latest_replies(replies).drop("reply_id"))
     return lambda prompts: prompts.select("cluster_key").join(latest, "cluster_key", "left")
-
-
-def standard_reply(prompt: str) -> str:
-    """Stands in for a language model: repeats the prompt's trends and adds a standard action."""
-    trends = re.findall(r"^.*, con tendencia \w+\.$", prompt, re.MULTILINE)[-2:]
-    strategy = re.findall(r"^El grupo es de clase (\w+),", prompt, re.MULTILINE)[-1]
-    texts = " ".join(trends), _STANDARD_ACTIONS[strategy]
-    return json.dumps(dict(zip(TEXTS, texts)))

@@ -86,6 +86,13 @@ def loans(*rows: Mapping) -> list[dict]:
     return [{"extract_row": number, **usual, **row} for number, row in enumerate(rows, 1)]
 
 
+def client(dpi: str, position: tuple[float, float] | None = None, **more) -> dict:
+    """A clean client at a latitude and longitude; unless stated, sound at the January closing."""
+    usual = {"dpi": dpi, "fecha": JANUARY, "kpi": "Sana", "mora": 0, "capital_concedido": 100}
+    located = dict(zip(("latitud", "longitud"), position or ()), tiene_coordenadas=bool(position))
+    return usual | located | more
+
+
 def box(west: float, south: float, east: float, north: float) -> Ring:
     return [(west, south), (east, south), (east, north), (west, north)]
 
@@ -132,6 +139,11 @@ def feature(feature_id: int, layer_id: int) -> dict:
     return {"feature_id": feature_id, "layer_id": layer_id, "feature_index": 0, "geometry": "old"}
 
 
+def made_up_reply(prompt: str) -> str:
+    """Stands in for a language model."""
+    return '{"insights": "Todo bien.", "acciones_recomendadas": "Sigue así."}'
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

@@ -11,8 +11,9 @@ from loanatlas import schemas
 from loanatlas.operators import advice
 from loanatlas.plans.advice import write_advice
 from loanatlas.queries.advice import advice_generation
-from loanatlas.sources.text_service import ChatModel, calling, standard_reply
-from tests.tables import frame, rows_of, statuses
+from loanatlas.sources import text_service
+from loanatlas.sources.text_service import ChatModel, calling
+from tests.tables import frame, made_up_reply, rows_of, source_of, statuses
 
 
 @pytest.fixture
@@ -80,13 +81,13 @@ def test_a_stop_loses_no_finished_batch(warehouse, clusters):
         if len(asked) == 2:
             raise KeyboardInterrupt
         asked.append(prompts.count())
-        return calling(standard_reply)(prompts)
+        return calling(made_up_reply)(prompts)
 
     with pytest.raises(KeyboardInterrupt):
         write_advice(warehouse, stops_after_two_batches, batch_size=10)
     assert statuses(warehouse.tracker) == ["queued", "generating_ai", "cancelled"]
-    resumed = write_advice(warehouse, calling(standard_reply))
-    assert resumed.figures["attempted"] == 30 - sum(asked) > 0
+    resumed = write_advice(warehouse, calling(made_up_reply))
+    assert resumed.figures["attempted"] == 10
     assert clusters.read().where(f"NOT {advice.IS_PENDING} AND promotor IS NOT NULL").count() == 30
 
 
@@ -108,8 +109,39 @@ def test_the_chat_model_posts_the_prompt_and_hides_its_token(monkeypatch):
     assert "not-a-real-token" not in repr(model)
 
 
-def test_every_stored_cluster_gets_advice_that_names_its_writer(spark, data_dir):
-    folder = data_dir / "sf0.01"
-    written = rows_of(advice_generation(spark, str(folder)), *advice.TEXTS, "written_by")
-    assert len(written) == spark.read.parquet(str(folder / "stored_clusters.parquet")).count()
-    assert all(insight and action and by == "standard_sentences" for insight, action, by in written)
+def test_a_batch_keeps_its_size_however_many_there_are(spark, warehouse):
+    warehouse.clusters.replace(spark.range(160).selectExpr("string(id) AS cluster_key"))
+    sizes = []
+
+    def stops_at_the_third_batch(prompts):
+        sizes.append(prompts.count())
+        if len(sizes) == 3:
+            raise KeyboardInterrupt
+        return prompts.selectExpr("cluster_key", "'text' AS reply")
+
+    with pytest.raises(KeyboardInterrupt):
+        write_advice(warehouse, stops_at_the_third_batch, batch_size=2)
+    assert sizes == [2, 2, 2]
+    progress = warehouse.tracker.events().where("kind = 'progress'")
+    assert rows_of(progress, "processed_records", "total_records") == [(2, 160), (4, 160)]
+
+
+def test_rewriting_keeps_old_advice_where_a_call_fails_or_no_model_is_set(
+    spark, tmp_path, monkeypatch
+):
+    def half_down(prompt):
+        if " Pa " in prompt:
+            raise ConnectionError("outage")
+        return made_up_reply(prompt)
+
+    texts = {"insights": "old", "acciones_recomendadas": "plan"}
+    stored = [{"cluster_key": key, "promotor": f"P{key}", **texts} for key in "ab"]
+    folder = source_of(spark, tmp_path, stored_clusters=stored).folder
+    columns = ("cluster_key", *advice.TEXTS, "written_by")
+    assert rows_of(advice_generation(spark, folder), *columns) == [
+        ("a", "old", "plan", "no_model"), ("b", "old", "plan", "no_model")
+    ]
+    monkeypatch.setattr(text_service, "configured_model", lambda _: half_down)
+    assert rows_of(advice_generation(spark, folder), *columns) == [
+        ("a", "old", "plan", "unchanged"), ("b", "Todo bien.", "Sigue así.", "language_model")
+    ]
