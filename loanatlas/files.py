@@ -20,10 +20,9 @@ class Folder:
         """The last path parts of everything that matches a glob pattern, in ascending order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._at(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from loanatlas.operators.cleaning import POSITION
 from loanatlas.operators.containment import EdgeGrid
 from loanatlas.operators.polygons import working_sectors
-from loanatlas.operators.skew import lookup
+from loanatlas.operators.skew import attach, lookup
+from loanatlas.scratch import reusable
 
 # The client columns that assignment needs.
 PLACING = (*POSITION, "cod_promotor")
@@ -27,23 +28,31 @@ class SectorMap:
         sectors = working_sectors(polygons)
         return cls(sectors, EdgeGrid.of(sectors))
 
-    def assign(self, clients: DataFrame, identity: str = "dpi") -> DataFrame:
-        """Add ``route`` and ``gforms`` to distinct rows, few of which share an ``identity``.
+    def assign(self, clients: DataFrame) -> DataFrame:
+        """Add ``route`` and ``gforms`` to every row, repeated ones included.
 
         A valid position decides (route ``polygon``), even if it lies in no sector. Only clients
         without one go by their promoter's code (``code``). The rest have route ``none``.
         """
-        claimed = self.grid.locate(clients, identity).selectExpr(
-            "* EXCEPT (gforms)", "IF(tiene_coordenadas, gforms, cod_promotor) AS claimed"
-        )
-        known = self.sectors.selectExpr("gforms AS claimed", "gforms")
-        route = "IF(gforms IS NULL, 'none', IF(tiene_coordenadas, 'polygon', 'code')) AS route"
-        return lookup(claimed, known, ["claimed"]).selectExpr(*clients.columns, route, "gforms")
+
+        def routed(placed: DataFrame, route: str) -> DataFrame:
+            taken = f"IF(gforms IS NULL, 'none', '{route}') AS route"
+            return placed.selectExpr(*clients.columns, taken, "gforms")
+
+        clients = reusable(clients)
+        codes = self.sectors.selectExpr("gforms AS cod_promotor", "gforms")
+        by_position = self.grid.locate(clients.where("tiene_coordenadas"))
+        by_code = lookup(clients.where("tiene_coordenadas IS NOT TRUE"), codes, ["cod_promotor"])
+        return routed(by_position, "polygon").union(routed(by_code, "code"))
 
     def inside_sectors(self, clients: DataFrame) -> DataFrame:
         """Only the rows that :meth:`assign` places by polygon, with their ``gforms``."""
         return self.grid.locate(clients.where("tiene_coordenadas")).where("gforms IS NOT NULL")
 
-    def describe(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        """Add sector attributes to rows that have a ``gforms``."""
-        return lookup(rows, self.sectors.selectExpr("gforms", *attributes), ["gforms"])
+    def describe(self, totals: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Add sector attributes to figures per sector or cluster."""
+        return attach(totals, self.sectors.selectExpr("gforms", *attributes), ["gforms"])
+
+    def describe_clients(self, clients: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Add sector attributes to clients, of whom one sector may hold any share."""
+        return lookup(clients, self.sectors.selectExpr("gforms", *attributes), ["gforms"])

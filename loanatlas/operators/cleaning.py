@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from loanatlas import schemas
 from loanatlas.functions.dates import date_literal, is_closing, parse_date, spellings
 from loanatlas.functions.geo import OWN_POSITION, POSITION_DECIMALS, in_country
-from loanatlas.functions.numbers import at_least_zero, or_zero, plain_number, round_written
+from loanatlas.functions.numbers import (
+    at_least_zero,
+    or_zero,
+    plain_number,
+    round_written,
+    unsigned_zero,
+)
 from loanatlas.functions.sql import exprs, named, one_of
 from loanatlas.functions.statuses import standard_status
 from loanatlas.functions.text import has_text, non_empty, strip
@@ -90,7 +96,26 @@ def consolidate(loans: DataFrame, columns: Sequence[str] | None = None) -> DataF
     names = schemas.CLIENTS.names if columns is None else [*CLIENT_KEY, *columns]
     if set(names) & set(STANDING):
         loans = distinct_loans(loans)
+    return _merged(loans, names)
 
+
+def consolidate_stream(loans: DataFrame) -> DataFrame:
+    """:func:`consolidate` for a stream, which then yields the clients that each batch changes.
+
+    Spark's state holds a digest of each distinct loan and one row per client. A repeat adds
+    nothing to amounts and status, but it may still come first in the extract.
+    """
+    values = (
+        f"string({unsigned_zero(field.name) if field.dataType == schemas.DOUBLE else field.name})"
+        for field in schemas.CLIENTS
+    )
+    digest = f"unhex(sha2(to_json(array({', '.join(values)})), 256))"
+    counted = loans.selectExpr(*CLIENT_KEY, *STANDING, f"{digest} AS loan").dropDuplicates(["loan"])
+    both = counted.unionByName(loans.drop(*STANDING), allowMissingColumns=True)
+    return _merged(both, schemas.CLIENTS.names)
+
+
+def _merged(loans: DataFrame, names: Sequence[str]) -> DataFrame:
     def merged(name: str) -> str:
         if name in AMOUNTS:
             return f"sum({name})"

@@ -116,20 +116,20 @@ def branch_priorities(classified: DataFrame, sector_map: SectorMap, places: int
     )
 
 
-def visit_list(labelled: DataFrame, closings: Sequence[date]) -> DataFrame:
-    """Every sector's clients in arrears at the last closing, in the order of their visits.
+def visit_list(labelled: DataFrame, classified: DataFrame, closing: date) -> DataFrame:
+    """Every sector's clients in arrears at a closing, in the order of their visits.
 
     Those nearest to ninety days come first, then those in troubled clusters, then large debts.
     """
     late = labelled.where(
-        f"fecha = {date_literal(closings[-1])} AND gforms IS NOT NULL"
+        f"fecha = {date_literal(closing)} AND gforms IS NOT NULL"
         f" AND {statuses.in_arrears('kpi')}"
     ).selectExpr(
         *CLUSTER_KEY,
         *("dpi", "tel_principal"),
         *aliased(urgency=_rank_in(statuses.IN_ARREARS[::-1], "kpi"), mora=to_hundredths("mora")),
     )
-    classes = classified_clusters(labelled, closings).select(*CLUSTER_KEY, "categoria")
+    classes = classified.select(*CLUSTER_KEY, "categoria")
     order = ["urgency", "NOT categoria <=> 'MORA'", "-mora", "dpi"]
     return running(lookup(late, classes, CLUSTER_KEY), ["gforms"], order, "visit_order").select(
         *("gforms", "visit_order", "dpi", "urgency", "mora", "tel_principal"),

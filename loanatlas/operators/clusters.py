@@ -17,7 +17,7 @@ from loanatlas.operators.dbscan import (
     label_spots,
     spot_of,
 )
-from loanatlas.operators.skew import lookup
+from loanatlas.operators.skew import attach, lookup
 from loanatlas.scratch import materialize, materialize_with, reusable
 
 NOISE = -1
@@ -143,7 +143,7 @@ def trace_lineage(
     for end in ("from", "to"):
         cluster = [*comparison, f"{end}_cluster"]
         totals = named(**{f"{end}_size": "sum(clients)", f"{end}_shared": "sum(shared)"})
-        sized = lookup(sized, flows.groupBy(*cluster).agg(*totals), cluster)
+        sized = attach(sized, flows.groupBy(*cluster).agg(*totals), cluster)
     return sized.where("shared > 0 OR coalesce(from_shared, to_shared) = 0").select(
         *comparison, "from_cluster", "to_cluster", "shared", "from_size", "to_size"
     )

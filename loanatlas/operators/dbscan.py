@@ -33,7 +33,7 @@ from loanatlas.kernels.lattice import (
 )
 from loanatlas.operators.components import connected_components
 from loanatlas.operators.ordering import running
-from loanatlas.operators.skew import lookup
+from loanatlas.operators.skew import attach
 from loanatlas.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def cluster_spots(spots: DataFrame, by: Sequence[str], densities: Sequence[Densi
     )
     roots = connected_components(shared, graph).withColumnRenamed("node", "seed")
     return (
-        lookup(pieces.where("is_own"), roots, [*graph, "seed"])
+        attach(pieces.where("is_own"), roots, [*graph, "seed"])
         .groupBy(*spots.columns, *Density._fields, "is_core")
         .agg(*named(seed="min(coalesce(root, seed))"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanatlas.functions.sql import named
 from loanatlas.operators.cleaning import AMOUNTS
 from loanatlas.operators.components import connected_components
-from loanatlas.operators.skew import lookup
+from loanatlas.operators.skew import attach, lookup
 from loanatlas.scratch import materialize
 
 PHONES = ("tel_principal", "tel_secundario")
@@ -31,7 +31,7 @@ def link_by_phone(clients: DataFrame) -> DataFrame:
     )
     roots = connected_components(lookup(phones, first_owners, ["phone"], "inner"))
     members = materialize(
-        lookup(clients.drop(*PHONES), roots.withColumnRenamed("node", "dpi"), ["dpi"]).selectExpr(
+        attach(clients.drop(*PHONES), roots.withColumnRenamed("node", "dpi"), ["dpi"]).selectExpr(
             "dpi", "coalesce(root, dpi) AS group_dpi", *AMOUNTS
         )
     )

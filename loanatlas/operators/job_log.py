@@ -43,6 +43,10 @@ def _is_terminal(status: str) -> str:
     return f"({one_of(f'lower({status})', TERMINAL)} IS TRUE)"
 
 
+# An aggregate: the place of the first event that completes, fails or cancels a job, if any.
+ENDING = f"min(IF({_is_terminal('status')}, struct({', '.join(_ORDER)}), NULL))"
+
+
 def _once(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr("event_id", "job_id", "ts", *columns).distinct()
 
@@ -226,23 +230,38 @@ def rule_violations(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def until_terminal(events: DataFrame) -> DataFrame:
-    """Each job's events up to and including the first that completes, fails or cancels it."""
-    return (
-        _with_ending(_once(events, "status", "message"))
-        .where("is_over IS NULL")
-        .selectExpr(
-            *("event_id", "job_id", "step", "ts", "status", "message"),
-            f"{_is_terminal('status')} AS is_terminal",
-        )
+def continue_following(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each job's events from ``since`` up to its ``ending``, numbered, and those to withdraw.
+
+    Both are columns of ``events``; see :data:`ENDING`. Events that were followed before have their
+    old ``step``, and must include the job's last one before ``since``.
+    """
+    in_time = f"ending IS NULL OR struct({', '.join(_ORDER)}) <= ending"
+    settled = events.where("ts < since").groupBy(*_JOB).agg(*named(ts="max(ts)", steps="max(step)"))
+    fresh = _once(events.where(f"ts >= since AND ({in_time})"), "status", "message", "1L AS steps")
+    rows = fresh.unionByName(settled, allowMissingColumns=True)
+    numbered = running(rows, _JOB, _ORDER, "place", totals={"step": "steps"}).selectExpr(
+        *("event_id", "job_id", "step", "ts", "status", "message"),
+        f"{_is_terminal('status')} AS is_terminal",
     )
+    withdrawn = events.where(f"step IS NOT NULL AND NOT ({in_time})")
+    return numbered.where("event_id IS NOT NULL"), withdrawn
+
+
+def since_with_predecessor(events: DataFrame) -> DataFrame:
+    """The events from their ``since`` on, and each job's last before that, with its status then."""
+    place = f"struct({', '.join(_ORDER)})"
+    last = named(last=f"max({place})", status=f"max_by(status, IF(status IS NULL, NULL, {place}))")
+    # All of a job's earlier events fall into one group, and each later one into its own.
+    groups = events.groupBy(*_JOB, *named(own="IF(ts < since, NULL, event_id)"))
+    return groups.agg(*last).select("last.*", "job_id", "status")
 
 
 def silences(events: DataFrame) -> DataFrame:
     """The events after which a running job was silent for too long, or has been silent since.
 
     The latter have no ``resumed_at``; whether they are overdue depends on the time, see
-    :func:`overdue`.
+    :func:`is_overdue`.
     """
     last_event = "struct(ts, event_id)"
     gaps = running(
@@ -265,9 +284,9 @@ def silences(events: DataFrame) -> DataFrame:
     )
 
 
-def overdue(silent: DataFrame, now: str) -> DataFrame:
-    """The :func:`silences` that have outlasted the task limit by the given SQL timestamp."""
-    return silent.where(f"coalesce(resumed_at, {now}) > silent_since + {TASK_LIMIT}")
+def is_overdue(now: str) -> str:
+    """Whether one of the :func:`silences` has outlasted the task limit by a SQL timestamp."""
+    return f"(coalesce(resumed_at, {now}) > silent_since + {TASK_LIMIT})"
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:

@@ -1,14 +1,25 @@
 """The job that folds tracker events into the stored job history."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from loanatlas.operators.job_log import changed_jobs, summarise_jobs
 from loanatlas.plans.tracker import Report
-from loanatlas.plans.warehouse import Warehouse
+from loanatlas.plans.warehouse import FOLDED_UNTIL, Warehouse
+from loanatlas.sources.tables import Notes
 
 
-def upsert_job_history(events: DataFrame, warehouse: Warehouse) -> Report:
+def upsert_job_history(
+    events: DataFrame, warehouse: Warehouse, notes: Notes | None = None
+) -> Report:
     """Insert the jobs that the events create and update the stored ones that they mention."""
     history = warehouse.job_history
-    changed = history.upsert(changed_jobs(history.read(), summarise_jobs(events)))
+    changed = history.upsert(changed_jobs(history.read(), summarise_jobs(events)), notes=notes)
     return Report(f"{changed:,} jobs inserted or updated", {"jobs": changed}, changed, changed)
+
+
+def fold_own_events(warehouse: Warehouse) -> Report:
+    """Merge the events of the warehouse's own jobs, so that earlier days need not be read again."""
+    today = datetime.now(UTC).date()
+    return upsert_job_history(warehouse.recent_events(), warehouse, {FOLDED_UNTIL: str(today)})

@@ -1,12 +1,12 @@
 """Publishing to the map: replacing a layer's features and keeping its total current."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas import schemas
-from loanatlas.errors import MissingLayerError
+from loanatlas.errors import JobError, MissingLayerError
 from loanatlas.functions.sql import exprs, named
 from loanatlas.operators import features
 from loanatlas.operators.columns import conform
@@ -14,6 +14,9 @@ from loanatlas.plans.tracker import Job, Report
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.scratch import materialize, observed
 
+# Feature ids are handed out in ranges of this many, from the second range on.
+IDS_PER_RANGE = 2**42
+_ID_RANGES = 2**63 // IDS_PER_RANGE - 1
 _NOW = "convert_timezone('UTC', localtimestamp())"
 
 
@@ -51,46 +54,47 @@ def ensure_layer(warehouse: Warehouse, name: str) -> int:
 def replace_features(
     warehouse: Warehouse, rows: DataFrame, layer_ids: Sequence[int]
 ) -> dict[int, int]:
-    """Make ``rows`` the only features of the layers, in one step, and return each layer's count.
+    """Make ``rows`` the only features of the layers, and return each layer's count.
 
-    New features get ids above those of all other layers. The totals are published right after
-    the features; a stop in between leaves only a stale total, which any rerun mends.
+    Features and totals change in one step.
     """
-    listed = ", ".join(map(str, layer_ids))
-    others = warehouse.features.read().where(f"layer_id NOT IN ({listed})")
-    highest = others.selectExpr("coalesce(max(feature_id), 0)").first()[0]
-    turn = f"array_position(array({listed}), layer_id)"
-    identified = rows.withColumns(
-        exprs(feature_id=f"{highest} + feature_index * {len(layer_ids)} + {turn}")
-    )
+    turn = f"array_position(array({', '.join(map(str, layer_ids))}), layer_id) - 1"
+    first_id = _first_free_id(warehouse, layer_ids)
+    feature_id = f"{first_id} + feature_index * {len(layer_ids)} + {turn}"
     published, counted = observed(
-        conform(identified, schemas.MAP_FEATURES),
+        conform(rows.withColumns(exprs(feature_id=feature_id)), schemas.MAP_FEATURES),
         **{str(layer_id): f"count_if(layer_id = {layer_id})" for layer_id in layer_ids},
     )
-    warehouse.features.replace_partitions(published, layer_ids)
-    totals = {int(layer_id): count for layer_id, count in counted.get.items()}
-    _record_totals(warehouse, warehouse.layers.read(), _lookup_of("layer_id", totals))
-    return totals
 
+    def totals() -> dict[int, int]:
+        return {int(layer_id): count for layer_id, count in counted.get.items()}
 
-def replace_layer(warehouse: Warehouse, rows: DataFrame, layer_id: int) -> int:
-    """:func:`replace_features` for a single layer."""
-    placed = rows.withColumns(exprs(layer_id=f"{layer_id}L"))
-    return replace_features(warehouse, placed, [layer_id])[layer_id]
-
+    warehouse.features.replace_partitions(
+        published, layer_ids, lambda: warehouse.layers.note(totals())
+    )
+    return totals()
 
-def _lookup_of(column: str, values: Mapping[int, int] | Mapping[str, int]) -> str:
-    cases = " ".join(f"WHEN {key!r} THEN {value}L" for key, value in values.items())
-    return f"CASE {column} {cases} END"
 
+def _first_free_id(warehouse: Warehouse, layer_ids: Sequence[int]) -> int:
+    """The start of a range of ids that no other layer uses.
 
-def _record_totals(warehouse: Warehouse, layers: DataFrame, total: str) -> None:
-    """Publish the layers with a new total and time wherever the expression gives a total."""
-    updates = exprs(
-        total_features=f"coalesce({total}, total_features)",
-        updated_at=f"IF({total} IS NULL, updated_at, {_NOW})",
+    The search begins at a range of these layers' own, and Parquet's statistics answer it without
+    reading a feature.
+    """
+    others = warehouse.features.read(
+        set(warehouse.features.partitions()) - set(map(str, layer_ids))
     )
-    warehouse.layers.replace(layers.withColumns(updates))
+    for step in range(_ID_RANGES):
+        first = (1 + (min(layer_ids) + step) % _ID_RANGES) * IDS_PER_RANGE
+        if others.where(f"feature_id BETWEEN {first} AND {first + IDS_PER_RANGE - 1}").isEmpty():
+            return first
+    raise JobError("the map has no free range of feature ids")
+
+
+def replace_layer(warehouse: Warehouse, rows: DataFrame, layer_id: int) -> int:
+    """:func:`replace_features` for a single layer."""
+    placed = rows.withColumns(exprs(layer_id=f"{layer_id}L"))
+    return replace_features(warehouse, placed, [layer_id])[layer_id]
 
 
 def publish_clusters(warehouse: Warehouse, layer_name: str = features.CLUSTER_LAYER) -> int:
@@ -120,7 +124,8 @@ def refresh_client_layers(warehouse: Warehouse, clients: DataFrame | None = None
         if layer_ids:
             rows = warehouse.clients.read() if clients is None else clients
             points = features.client_features(rows)
-            placed = points.withColumns(exprs(layer_id=_lookup_of("layer_name", layer_ids)))
+            cases = " ".join(f"WHEN '{name}' THEN {number}L" for name, number in layer_ids.items())
+            placed = points.withColumns(exprs(layer_id=f"CASE layer_name {cases} END"))
             totals = replace_features(
                 warehouse, placed.where("layer_id IS NOT NULL"), sorted(layer_ids.values())
             )
@@ -138,6 +143,6 @@ def recount_layers(warehouse: Warehouse) -> DataFrame:
     """Correct the recorded total of every listed layer, and return what the count found."""
     layers = warehouse.layers.read()
     counted = materialize(features.count_features(layers, warehouse.features.read()))
-    found = counted.selectExpr("layer_id", "total_features AS found")
-    _record_totals(warehouse, layers.join(found, "layer_id"), "found")
+    found = counted.selectExpr("layer_id", "total_features", f"{_NOW} AS updated_at")
+    warehouse.layers.correct(layers.drop("total_features", "updated_at").join(found, "layer_id"))
     return counted

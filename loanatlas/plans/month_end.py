@@ -8,7 +8,7 @@ from loanatlas.functions.dates import as_date, due_closings
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.clusters import analyse_clusters
 from loanatlas.plans.credits import refresh_credits
-from loanatlas.plans.job_history import upsert_job_history
+from loanatlas.plans.job_history import fold_own_events
 from loanatlas.plans.tracker import Report
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.sources.extracts import Source
@@ -34,7 +34,7 @@ def run_month_end(
         refresh = _refresh_once(source, warehouse, as_date(run_day), resume)
         return _analyse_after(refresh, source, warehouse, as_date(run_day), service)
     finally:
-        upsert_job_history(warehouse.tracker.events(), warehouse)
+        fold_own_events(warehouse)
 
 
 def _refresh_once(source: Source, warehouse: Warehouse, run_day: date, resume: bool) -> Report:

@@ -5,13 +5,13 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas import schemas
-from loanatlas.errors import JobError
+from loanatlas.errors import JobError, first_line
 from loanatlas.files import Folder
 from loanatlas.operators.columns import conform
 from loanatlas.scratch import workspace
@@ -54,12 +54,12 @@ class Job:
         event_id = time_ns()
         event = {"event_id": event_id, "job_id": self.job_id, "ts": now, "kind": kind}
         event |= {"message": message, "updated_at": now, **changes}
-        self._events.create_text(f"{event_id}-{self.job_id}.json", json.dumps(event))
+        self._events.create_text(f"{now[:10]}/{event_id}-{self.job_id}.json", json.dumps(event))
         log.info("%s: %s", self.job_id, message)
 
 
 class Tracker:
-    """The folder of job events. The wait before a retry starts at ``retry_delay`` and doubles."""
+    """Job events, by day. The wait before a retry starts at ``retry_delay`` and doubles."""
 
     def __init__(self, spark: SparkSession, path: str, retry_delay: float):
         self.spark = spark
@@ -78,7 +78,7 @@ class Tracker:
                 job.status("cancelled", "the job was interrupted")
                 raise
             except Exception as error:
-                cause = f"{type(error).__name__}: {error}".splitlines()[0]
+                cause = first_line(error)
                 if failures == retries or isinstance(error, JobError):
                     job.status("failed", cause, errors=failures + 1)
                     raise
@@ -90,8 +90,13 @@ class Tracker:
         )
         return report
 
-    def events(self) -> DataFrame:
-        """All events recorded so far."""
-        if Folder(self.spark, self.path).last_name("*.json") is None:
+    def events(self, since: date = date.min) -> DataFrame:
+        """The events recorded so far, on all days or from the given one on."""
+        days = [
+            day for day in Folder(self.spark, self.path).names("????-??-??") if day >= str(since)
+        ]
+        if not days:
             return conform(self.spark.range(0), schemas.JOB_EVENTS)
-        return self.spark.read.schema(schemas.JOB_EVENTS).json(self.path)
+        return self.spark.read.schema(schemas.JOB_EVENTS).json(
+            [f"{self.path}/{day}" for day in days]
+        )

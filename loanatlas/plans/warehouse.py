@@ -1,17 +1,20 @@
 """The output location: every table that the jobs publish, below one root folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanatlas import schemas
+from loanatlas.functions.dates import as_date
 from loanatlas.operators.cleaning import CLIENT_KEY
 from loanatlas.operators.job_log import merge_history
 from loanatlas.plans.tracker import Tracker
 from loanatlas.scratch import concurrently, new_folder
 from loanatlas.sources.extracts import Source
+from loanatlas.sources.layer_table import LayerTable
 from loanatlas.sources.tables import Table
 
 # Tables that outlive a run, by the name under which an earlier system hands them over.
@@ -22,6 +25,9 @@ INHERITED = {
     "job_executions": "job_history",
 }
 
+# Noted on the job history: the day before which it holds all of the warehouse's own events.
+FOLDED_UNTIL = "folded_until"
+
 
 class Warehouse:
     """The published tables and the job events below ``root``."""
@@ -40,8 +46,8 @@ class Warehouse:
         self.promoters = self._table("promoters")
         self.branches = self._table("branches")
         self.clusters = self._table("clusters", schemas.CLUSTERS, key=["cluster_key"])
-        self.layers = self._table("layers", schemas.MAP_LAYERS)
         self.features = self._table("features", schemas.MAP_FEATURES, "layer_id")
+        self.layers = self.tables["layers"] = LayerTable(f"{self.root}/layers", self.features)
         self.job_history = self._table("job_history", schemas.JOB_HISTORY, key=["job_id"])
 
         # What the streams publish.
@@ -50,16 +56,15 @@ class Warehouse:
         )
         self.job_states = self._table("job_states", schemas.JOB_STATES, key=["job_id"])
         self.live_jobs = self._table("live_jobs", schemas.JOB_STATES)
-        self.followed_events = self._table("followed_events", schemas.FOLLOWED, key=["event_id"])
-        self.silence_alerts = self._table("silence_alerts", schemas.SILENCES)
+        self.followed_events = self._table("followed_events", schemas.FOLLOWED, "day", ["event_id"])
+        self.silence_alerts = self._table("silence_alerts", schemas.SILENCES, "day", ["event_id"])
         self.job_activity = self._table("job_activity", schemas.JOB_ACTIVITY, key=["hour_start"])
         self.applied_replies = self._table("applied_replies", schemas.APPLIED, key=["cluster_key"])
 
-        # What the streams must remember.
-        self.loans = self._table("loans", schemas.LOANS, "closing")
+        # What the streams must remember besides Spark's own state.
         self.job_history_start = self._table("job_history_start", schemas.JOB_HISTORY)
-        self.heard_events = self._table("heard_events", schemas.HEARD_EVENTS)
-        self.silences = self._table("silences", schemas.SILENCES, key=["event_id"])
+        self.heard_events = self._table("heard_events", schemas.HEARD_EVENTS, "day")
+        self.young_silences = self._table("young_silences", schemas.SILENCES)
         self.events_by_day = self._table("events_by_day", schemas.EVENTS_BY_DAY, "day")
 
     @classmethod
@@ -88,6 +93,21 @@ class Warehouse:
         concurrently(self.spark, *(partial(take_over, name) for name in names))
         return self
 
+    def clients_at(self, closings: Iterable[date] | None) -> DataFrame:
+        """The clients of some or all closings: the client table's, and else the history's."""
+        if not self.clients.exists():
+            return self.client_history.required().read(closings)
+        wanted = None if closings is None else set(map(str, closings))
+        older = set(self.client_history.partitions()) - set(self.clients.partitions())
+        older = older if wanted is None else older & wanted
+        current = self.clients.read(wanted)
+        return current.union(self.client_history.read(older)) if older else current
+
+    def recent_events(self) -> DataFrame:
+        """This warehouse's own job events, from a week before they were last merged."""
+        folded = self.job_history.notes().get(FOLDED_UNTIL)
+        return self.tracker.events(as_date(folded) - timedelta(weeks=1) if folded else date.min)
+
     def jobs(self) -> DataFrame:
         """The job history including the events of this warehouse's own jobs, up to now."""
-        return merge_history(self.job_history.read(), self.tracker.events())
+        return merge_history(self.job_history.read(), self.recent_events())

@@ -48,7 +48,6 @@ CLIENTS = _schema(
     *_LOAN_DETAILS,
 )
 
-LOANS = T.StructType([*CREDIT_SNAPSHOTS, T.StructField("closing", DATE)])
 
 MONTHLY_STATUSES = (
     "sana",
@@ -184,13 +183,14 @@ SECTOR_TOTALS = _schema(
 APPLIED = _schema(("cluster_key", TEXT), ("reply_id", LONG))
 
 _EVENT = (("event_id", LONG), ("job_id", TEXT))
+_DAY = ("day", DATE)
 JOB_STATES = _schema(("job_id status message", TEXT), ("last_ts expires_at", INSTANT))
 FOLLOWED = _schema(
-    *_EVENT, ("step", LONG), ("ts", INSTANT), ("status message", TEXT), ("is_terminal", FLAG)
+    *_EVENT, ("step", LONG), ("ts", INSTANT), ("status message", TEXT), ("is_terminal", FLAG), _DAY
 )
-HEARD_EVENTS = _schema(*_EVENT, ("ts", INSTANT), ("status", TEXT))
-SILENCES = _schema(*_EVENT, ("status", TEXT), ("silent_since resumed_at", INSTANT))
-EVENTS_BY_DAY = _schema(*_EVENT, ("ts hour_start", INSTANT), ("kind status", TEXT), ("day", DATE))
+HEARD_EVENTS = _schema(*_EVENT, ("ts", INSTANT), ("status", TEXT), _DAY)
+SILENCES = _schema(*_EVENT, ("status", TEXT), ("silent_since resumed_at", INSTANT), _DAY)
+EVENTS_BY_DAY = _schema(*_EVENT, ("ts hour_start", INSTANT), ("kind status", TEXT), _DAY)
 JOB_ACTIVITY = _schema(
     ("hour_start", INSTANT), ("event_count jobs created completed failed retrying", LONG)
 )

@@ -108,7 +108,7 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The :func:`reusable` rows and their number, which is taken as they are written, if they are."""
+    """The :func:`reusable` rows and their number, which costs no pass if they get written."""
     if _is_scan(rows, _NARROW):
         return rows, rows.count()
     rows, found = materialize_with(rows, rows="count(*)")

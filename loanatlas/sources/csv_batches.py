@@ -19,3 +19,9 @@ def read_batch(spark: SparkSession, path: str) -> DataFrame:
 def write_batch(rows: DataFrame, path: str) -> None:
     """Write rows as a batch at a new path, with timestamps to the microsecond."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A hash of the names, sizes and times of a batch's files, none of which is opened for it."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -8,9 +8,9 @@ can rewrite a table that it is reading. Nothing is ever deleted; see :meth:`Tabl
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Container, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
@@ -32,11 +32,12 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class _Part:
-    """One partition of what one write produced."""
+    """One partition of what one write produced, and its even share of that write's rows."""
 
     load: str
     partition: str | None
     is_update: bool
+    rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,31 +68,42 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self.key = list(key)
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
         return self._current().number > 0
 
+    def required(self) -> "Table":
+        """This table, or a clear failure if it has never been published."""
+        if not self.exists():
+            raise JobError(f"nothing has been published at {self.path}")
+        return self
+
     def notes(self) -> Notes:
         """Facts that writers published together with the rows, since the last replacement."""
         return self._current().notes
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows as published right now, optionally those of some partitions only."""
+    def partitions(self) -> list[str]:
+        """The values of ``partition_by`` that have been published, as text."""
+        return sorted({part.partition for part in self._current().parts})
+
+    def read(
+        self,
+        partitions: Iterable[object] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows as published right now, optionally those of some partitions only.
+
+        ``narrow`` picks rows before updates are applied, so it may look only at columns that no
+        update changes.
+        """
         version = self._current()
         wanted = None if partitions is None else set(map(str, partitions))
         parts = [part for part in version.parts if wanted is None or part.partition in wanted]
         if version.schema is None:
             raise JobError(f"nothing has been published at {self.path}")
-        rows = self._scan([part for part in parts if not part.is_update], version.schema)
-        if updates := [part for part in parts if part.is_update]:
-            latest = (
-                self._scan(updates, version.schema)
-                .groupBy(*self.key)
-                .agg(F.expr("max_by(struct(*), _load) AS latest"))
-                .select("latest.*")
-            )
-            rows = rows.join(latest, self.key, "left_anti").unionByName(latest)
+        rows = self._merged(parts, version.schema, narrow)
         return rows.where("_gone IS NULL").selectExpr(*map(identifier, version.schema.names))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, if_empty: bool = True) -> int:
@@ -107,14 +119,18 @@ class Table:
         return count
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object] = (), notes: Notes | None = None
+        self, rows: DataFrame, partitions: Iterable[object] = (), notes: Callable[[], Notes] = dict
     ) -> int:
-        """Replace the partitions that the rows fall in, and empty the other named ones."""
+        """Replace the partitions that the rows fall in, and empty the other named ones.
+
+        ``notes`` is called once the rows are written, so it can tell what was observed of them.
+        """
         version = self._current()
+        version = replace(version, schema=version.schema or rows.schema)
         parts, count = self._write(conform(rows, version.schema), version)
         replaced = {*map(str, partitions), *(part.partition for part in parts)}
         kept = [part for part in version.parts if part.partition not in replaced]
-        self._advance(version, [*kept, *parts], notes)
+        self._advance(version, [*kept, *parts], notes())
         return count
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
@@ -150,16 +166,33 @@ class Table:
         written = Folder(self.spark, self.path).names("_load=*")
         return [f"{self.path}/{name}" for name in written if name not in live]
 
+    def _merged(
+        self, parts: Sequence[_Part], schema: StructType, narrow: Callable = lambda rows: rows
+    ) -> DataFrame:
+        """The last word of the parts on each row, which may be that it is ``_gone``."""
+        rows = narrow(self._scan([part for part in parts if not part.is_update], schema))
+        if not (pending := [part for part in parts if part.is_update]):
+            return rows
+        updates = narrow(self._scan(pending, schema))
+        latest = updates.groupBy(*self.key).agg(F.expr("max_by(struct(*), _load) AS latest"))
+        untouched = rows.join(updates.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(latest.select("latest.*"))
+
     def _compacted(self) -> _Version:
-        """The current version, after rewriting each partition that has too many parts as one."""
-        version = self._current()
-        sizes = Counter(part.partition for part in version.parts)
-        if scattered := {partition for partition, parts in sizes.items() if parts >= MAX_PARTS}:
-            merged, _ = self._write(self.read(scattered if self.partition_by else None), version)
-            kept = [part for part in version.parts if part.partition not in scattered]
-            self._advance(version, [*kept, *merged], None)
-            return self._current()
-        return version
+        """The current version, after merging the newest parts of partitions that have too many."""
+        version, by_partition = self._current(), defaultdict(list)
+        for part in version.parts:
+            by_partition[part.partition].append(part)
+        due = [part for parts in by_partition.values() for part in _due_for_merging(parts)]
+        if not due:
+            return version
+        kept = [part for part in version.parts if part not in due]
+        above_others = {part.partition for part in kept} if self.key else set()
+        rows = self._merged(due, version.schema).drop("_load")
+        if above_others.isdisjoint(part.partition for part in due):
+            rows = rows.where("_gone IS NULL")
+        self._advance(version, [*kept, *self._write(rows, version, above_others)[0]], None)
+        return self._current()
 
     def _write(
         self, rows: DataFrame, version: _Version, updating: Container[str | None] = ()
@@ -173,7 +206,8 @@ class Table:
         if written.get("placed", written["total"]) < written["total"]:
             raise JobError(f"{self.path} cannot hold rows whose {self.partition_by} is null")
         partitions = written.get("partitions", [None]) if written["total"] else []
-        return [_Part(load, name, name in updating) for name in partitions], written["total"]
+        share = written["total"] // max(len(partitions), 1)
+        return [_Part(load, name, name in updating, share) for name in partitions], written["total"]
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         stored = StructType([*schema]).add("_gone", "boolean").add("_load", "string")
@@ -191,13 +225,20 @@ class Table:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
+        # Versions are numbered without gaps, so the last is found without listing them all.
+        number, step = self._last_seen, 1
+        while step:
+            if self._versions.has(_file_of(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        if not number:
             return _Version(schema=self.schema)
-        stated = json.loads(self._versions.read_text(name))
+        stated = json.loads(self._versions.read_text(_file_of(number)))
         parts = [_Part(**part) for part in stated["parts"]]
         schema = StructType.fromJson(stated["schema"])
-        return _Version(int(name.removesuffix(".json")), schema, parts, stated["notes"])
+        return _Version(number, schema, parts, stated["notes"])
 
     def _advance(self, version: _Version, parts: Sequence[_Part], notes: Notes | None) -> None:
         merged = {**version.notes, **(notes or {})}
@@ -209,4 +250,22 @@ class Table:
             "parts": [asdict(part) for part in version.parts],
             "notes": version.notes,
         }
-        self._versions.create_text(f"{version.number:010}.json", json.dumps(stated))
+        self._versions.create_text(_file_of(version.number), json.dumps(stated))
+
+
+def _file_of(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _due_for_merging(parts: Sequence[_Part]) -> Sequence[_Part]:
+    """If there are too many parts, the newest ones, back to one that outweighs them all.
+
+    A row is thus rewritten only when as many have come after it, and small batches never cause a
+    large table to be written again.
+    """
+    if len(parts) < MAX_PARTS:
+        return []
+    first = len(parts) - 2
+    while first and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
+        first -= 1
+    return parts[first:]

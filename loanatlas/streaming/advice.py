@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanatlas.operators import advice
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import materialize
+from loanatlas.scratch import materialize, observed
 from loanatlas.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -18,15 +18,26 @@ def write_back(
 ) -> StreamingQuery:
     """Give each cluster the texts of its latest reply, and record which reply that was.
 
-    Spark's state holds the latest reply per cluster, so a late older one never wins.
+    Spark's state holds the latest reply per cluster, so a late older one never wins. The clusters
+    with advice are counted once, at the start; each batch then adds the difference that it makes.
     """
+    has_advice = f"NOT {advice.IS_PENDING}"
+    counts = (f"count_if({has_advice})", "count(*)")
+    done, total = warehouse.clusters.read().selectExpr(*counts).first()
 
     def publish(latest: DataFrame, _: int) -> None:
+        nonlocal done
         answers = materialize(advice.parse_replies(latest))
-        warehouse.clusters.upsert(advice.with_advice(warehouse.clusters.read(), answers))
+        answered = warehouse.clusters.read(
+            narrow=lambda rows: rows.join(answers, "cluster_key", "left_semi")
+        )
+        changed, counted = observed(
+            advice.with_advice(answered.selectExpr("*", f"{has_advice} AS had_advice"), answers),
+            gained=f"count_if({has_advice}) - count_if(had_advice)",
+        )
+        warehouse.clusters.upsert(changed)
         warehouse.applied_replies.upsert(answers)
-        counts = (f"count_if(NOT {advice.IS_PENDING})", "count(*)")
-        done, total = warehouse.clusters.read().selectExpr(*counts).first()
+        done += counted.get["gained"]
         log.info("%d of %d clusters have advice", done, total)
 
     return start(advice.latest_replies(replies), warehouse, "advice_writeback", publish, every)

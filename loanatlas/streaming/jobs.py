@@ -1,9 +1,11 @@
 """Streams over the tracker's events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanatlas.functions.dates import start_of_hour
+from loanatlas.functions.sql import aliased, named
 from loanatlas.operators import job_log
 from loanatlas.operators.skew import lookup
 from loanatlas.plans.warehouse import Warehouse
@@ -15,10 +17,6 @@ from loanatlas.streaming.runner import add_once, start
 _CLOCK = "clock"
 
 
-def _of_same_jobs(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup(rows, batch.select("job_id").distinct(), ["job_id"], "left_semi")
-
-
 def _once_each(batch: DataFrame, kept_in: Table) -> DataFrame:
     return batch.select(*kept_in.schema.names).distinct()
 
@@ -68,46 +66,93 @@ def keep_live_jobs(
     return start(states, warehouse, "live_jobs", publish, every)
 
 
+def _with_outlines(events: DataFrame, **facts: str) -> DataFrame:
+    """The events, and for each job that a batch mentions an ``outline`` of all its events so far.
+
+    Outlines live in Spark's state. They list a job's days, and so tell which partitions of a table
+    kept by day can matter to the batch.
+    """
+    facts = {"days": "collect_set(day)", **facts}
+    dated = events.selectExpr("event_id", "job_id", "ts", "status", "message", "date(ts) AS day")
+    outlines = dated.groupBy("job_id").agg(*named(outline=f"struct({', '.join(aliased(**facts))})"))
+    return dated.unionByName(outlines, allowMissingColumns=True)
+
+
+def _last_before(days: str) -> str:
+    return f"array_max(filter({days}, day -> day < date(since)))"
+
+
+def _reach(batch: DataFrame, where: str, *further_days: str) -> tuple[DataFrame, list[str]]:
+    """The outlined jobs with the time ``since`` which the batch changes them, and the days to read.
+
+    Those are each job's days from then on, its last day before, and any further ones.
+    """
+    days = (
+        "filter(days, day -> day >= date(since))"
+        f" || array_compact(array({', '.join([_last_before('days'), *further_days])}))"
+    )
+    jobs = materialize(
+        batch.groupBy("job_id")
+        .agg(*named(since="min(ts)", outline="any_value(outline, true)"))
+        .select("job_id", "since", "outline.*")
+        .where(where)
+    )
+    return jobs, [day for (day,) in jobs.selectExpr(f"explode({days})").distinct().collect()]
+
+
 def follow_jobs(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Publish each job's events up to its end.
+    """Publish each job's events up to its end, by day.
 
-    A job's end can only move earlier, so the published events are all the state that is needed.
+    A job is numbered anew only from its earliest event in the batch on.
     """
     followed = warehouse.followed_events
 
     def publish(batch: DataFrame, _: int) -> None:
-        before = _of_same_jobs(followed.read(), batch)
-        known = before.unionByName(batch, allowMissingColumns=True)
-        after = materialize(job_log.until_terminal(known))
-        followed.upsert(after, remove=before.join(after, "event_id", "left_anti"))
+        batch = materialize(batch)
+        jobs, days = _reach(batch, "ending IS NULL OR since <= ending.ts")
+        jobs = jobs.drop("days")
+        stored = followed.read(days, lambda rows: lookup(rows, jobs, ["job_id"], "left_semi"))
+        rows = stored.unionByName(batch.where("outline IS NULL").drop("outline"), True)
+        known = materialize(lookup(rows, jobs, ["job_id"], "inner"))
+        after, withdrawn = job_log.continue_following(known)
+        followed.upsert(after.withColumn("day", F.to_date("ts")), remove=withdrawn)
 
-    return start(events, warehouse, "followed_events", publish, every)
+    outlined = _with_outlines(events, ending=job_log.ENDING)
+    return start(outlined, warehouse, "followed_events", publish, every)
 
 
 def watch_silences(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Publish an alert for each silence of a running job that outlasts the task limit.
+    """Publish an alert for each silence of a running job that outlasts the task limit, by day.
 
-    Each batch works out anew the silences of the jobs that it mentions. It also moves the clock,
-    which raises the alerts of jobs that never speak again.
+    A batch works out a job's silences from the last event before its own on. It also moves the
+    clock, which turns the young silences of jobs that never speak again into alerts.
     """
-    silences, alerts = warehouse.silences, warehouse.silence_alerts
+    heard, alerts = warehouse.heard_events, warehouse.silence_alerts
+    young = warehouse.young_silences
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.selectExpr("string(max(ts))").first()[0]
-        if latest is None:
+        batch, seen = materialize_with(batch, latest="string(max(ts))")
+        if seen["latest"] is None:
             return
-        add_once(warehouse.heard_events, _once_each(batch, warehouse.heard_events), batch_id)
-        after = materialize(job_log.silences(_of_same_jobs(warehouse.heard_events.read(), batch)))
-        filled = _of_same_jobs(silences.read(), batch).join(after, "event_id", "left_anti")
-        now, note = _advance_clock(silences, latest)
-        silences.upsert(after, remove=filled, notes=note)
-        alerts.replace(job_log.overdue(silences.read(), now))
-
-    return start(events, warehouse, "silence_alerts", publish, every)
+        add_once(heard, _once_each(batch.where("outline IS NULL"), heard), batch_id)
+        jobs, days = _reach(batch, "true", _last_before("status_days"))
+        of_jobs = lookup(heard.read(days), jobs.select("job_id", "since"), ["job_id"], "inner")
+        affected = materialize(job_log.since_with_predecessor(of_jobs))
+
+        now, note = _advance_clock(young, seen["latest"])
+        found = job_log.silences(affected).withColumn("day", F.to_date("silent_since"))
+        silences = materialize(found.unionByName(young.read().join(jobs, "job_id", "left_anti")))
+        due = silences.where(job_log.is_overdue(now))
+        raised = alerts.read(days, lambda rows: rows.join(affected, "event_id", "left_semi"))
+        alerts.upsert(due.subtract(raised), remove=raised.join(due, "event_id", "left_anti"))
+        young.replace(silences.where(f"NOT {job_log.is_overdue(now)}"), note)
+
+    outlined = _with_outlines(events, status_days="collect_set(IF(status IS NULL, NULL, day))")
+    return start(outlined, warehouse, "silence_alerts", publish, every)
 
 
 def count_activity(

@@ -13,6 +13,7 @@ from loanatlas.plans.sectors import open_export, refresh_sectors
 from loanatlas.queries.sectors import sector_source_probe
 from loanatlas.sources.extracts import ParquetSource
 from loanatlas.sources.sector_export import read_export
+from loanatlas.sources.tables import Table
 from tests.tables import JANUARY, box, feature, frame, layer, rows_of, source_of, statuses, vertices
 
 HAND_MADE = 11
@@ -60,9 +61,10 @@ def test_a_sector_refresh_replaces_only_its_layer_and_can_be_repeated(
     refresh_sectors(source, warehouse)
 
     assert rows_of(warehouse.features.read()) == published
+    first = 2 * layers.IDS_PER_RANGE
     assert [row[:3] for row in published] == [
         *[(102, 2, 0), (111, HAND_MADE, 0)],
-        *[(112, 1, 0), (113, 1, 1), (114, 1, 2)],
+        *[(first, 1, 0), (first + 1, 1, 1), (first + 2, 1, 2)],
     ]
     shown = [json.loads(row[-1]) for row in published[2:]]
     assert [(keys["GFORMS"], keys["ESTADO"]) for keys in shown] == [(0, None), (5, "E1"), (5, "E2")]
@@ -95,6 +97,7 @@ def test_the_export_stands_in_for_a_failing_source(
     [(status, message)] = rows_of(warehouse.jobs(), "status", "message")
     assert status == "completed"
     assert f"from the {used} source" in message
+    assert ("failed with" in message, "TimeoutError" in message) == (used == "csv", kind is Hangs)
 
 
 def test_without_either_sector_source_nothing_changes(spark, warehouse, tmp_path):
@@ -107,21 +110,50 @@ def test_without_either_sector_source_nothing_changes(spark, warehouse, tmp_path
 def test_odd_lines_of_the_export_keep_their_rows(spark, tmp_path):
     # Lines garbled for the test.
     lines = ['1;2;-90,5;1e1;"a;""b""";\\ ñ ', "", "  ", '"GFORMS";x', "#;1.5;NaN;.5;" + ";" * 20]
+    lines += [" \t", " 3\t;4 ; -90.5 ;\xa014"]
     (tmp_path / "odd.csv").write_bytes("\n".join(lines).encode("latin-1"))
     assert [row[:6] for row in rows_of(read_export(spark, str(tmp_path / "odd.csv")))] == [
-        (None, None, None, None, None, None),
         (None, None, None, 0.5, None, None),
         (1, 2, None, 10.0, 'a;"b"', "\\ ñ "),
+        (3, 4, -90.5, None, None, None),
     ]
 
 
-def test_a_complete_header_decides_the_order_of_the_fields(spark, tmp_path):
-    header = ["Nota", *reversed(schemas.RAW_VERTICES.names)]
-    lines = [";".join(header).upper(), ";" * 11 + "4;3;2;1"]
-    (tmp_path / "other.csv").write_text("\n".join(lines))
-    found, warnings = open_export(spark, str(tmp_path / "other.csv"))
-    assert rows_of(found, "gforms", "id_sector", "lon", "lat") == [(1, 2, 3, 4)]
-    assert warnings == [f"{tmp_path / 'other.csv'}: ignored columns nota"]
+def test_fields_count_by_their_place_and_only_gforms_begins_a_header(spark, tmp_path):
+    names = schemas.RAW_VERTICES.names
+    swapped = ";".join([*names[:2], "lat", "lon", *names[4:]]).upper()
+    path = tmp_path / "other.csv"
+    path.write_text("\n".join(["7;1;-90.5;14.5", swapped, ";".join(reversed(names))]))
+    found, warnings = open_export(spark, str(path))
+    assert rows_of(found, *names[:4]) == [(None,) * 4, (7, 1, -90.5, 14.5)]
+    assert warnings == [f"{path}: read in the usual order, though the header moves lat, lon"]
+
+
+def test_new_features_avoid_the_ids_of_other_layers_however_large(spark, warehouse, map_with):
+    map_with(layer(2, "Grupos"))
+    taken = [feature(number, HAND_MADE) for number in (2**63 - 1, 3 * layers.IDS_PER_RANGE + 1)]
+    warehouse.features.append(frame(spark, schemas.MAP_FEATURES, taken))
+    stored = [{"cluster_key": key, "geometria": "new"} for key in "ab"]
+    warehouse.clusters.replace(frame(spark, schemas.CLUSTERS, stored))
+    layers.sync_cluster_layer(warehouse, "Grupos")
+    assert len(set(rows_of(warehouse.features.read(), "feature_id"))) == 5
+
+
+@pytest.mark.parametrize(("published", "total", "features"), [(False, 99, 1), (True, 0, 0)])
+def test_a_stop_finds_features_and_total_both_old_or_both_new(
+    warehouse, map_with, monkeypatch, published, total, features
+):
+    def stop(table, version):
+        if published:
+            publish(table, version)
+        raise KeyboardInterrupt
+
+    map_with(layer(2, "Grupos"))
+    publish = Table._publish
+    monkeypatch.setattr(Table, "_publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        layers.sync_cluster_layer(warehouse, "Grupos")
+    assert (totals(warehouse)[2], warehouse.features.read([2]).count()) == (total, features)
 
 
 def test_an_unreadable_sector_source_is_an_error_and_not_empty(spark, tmp_path):

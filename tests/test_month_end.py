@@ -7,10 +7,13 @@ import pytest
 from loanatlas import schemas
 from loanatlas.cli import main
 from loanatlas.errors import NoClustersError
+from loanatlas.operators.cleaning import build_clients
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans import clusters
+from loanatlas.plans.credits import append_batches
 from loanatlas.plans.month_end import run_month_end
-from loanatlas.sources.text_service import calling, standard_reply
+from loanatlas.sources.csv_batches import write_batch
+from loanatlas.sources.text_service import calling
 from tests.tables import (
     CLOSINGS,
     JANUARY,
@@ -19,6 +22,7 @@ from tests.tables import (
     frame,
     layer,
     loans,
+    made_up_reply,
     rows_of,
     source_of,
     statuses,
@@ -54,7 +58,7 @@ def test_a_restart_after_a_stop_in_clustering_keeps_the_refresh(source, warehous
 
     def service(prompts):
         assert warehouse.features.read().count() == 1, "the map must not wait for the advice"
-        return calling(standard_reply)(prompts)
+        return calling(made_up_reply)(prompts)
 
     report = run_month_end(source, warehouse, RUN_DAY, service)
     assert statuses(warehouse.tracker, "credit_refresh").count("completed") == 1
@@ -81,6 +85,21 @@ def test_the_old_clusters_stay_when_there_is_nothing_to_replace_them_with(spark,
     assert rows_of(warehouse.clusters.read(), "cluster_key") == [("old",)]
 
 
+def test_repeated_clients_still_form_their_cluster(spark, source, warehouse, tmp_path):
+    warehouse.inherit(source, "map_layers")
+    warehouse.sectors.replace(build_polygons(source.read("sector_vertices")))
+    hamlet = build_clients(source.read("credit_snapshots"), CLOSINGS)
+    batch, copy = str(tmp_path / "batch"), str(tmp_path / "copy")
+    for path in (batch, copy):
+        write_batch(hamlet, path)
+    reports = [append_batches([path], warehouse) for path in (batch, batch, copy)]
+    assert [report.processed for report in reports] == [10, 0, 10]
+    assert reports[1].warnings == [f"{batch}: skipped, as it has been appended before"]
+
+    figures = clusters.analyse_clusters(warehouse, CLOSINGS, RUN_DAY).figures
+    assert (figures["rows_assigned"], figures["clusters"]) == (20, 1)
+
+
 def test_the_command_line_runs_jobs_and_reports_failure(source, warehouse, capsys):
     locations = ["--source", source.folder, "--warehouse", warehouse.root]
     assert main(["sync-cluster-layer", "--warehouse", warehouse.root]) == 1

@@ -2,9 +2,12 @@
 
 import re
 
+import pytest
+
 from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.cleaning import POSITION
 from loanatlas.operators.clusters import anchor_clients
+from loanatlas.operators.skew import attach, lookup
 from loanatlas.queries import credits, portfolio
 from loanatlas.queries.inputs import clients_and_sectors, clients_of, polygons_of
 from tests.tables import CLOSINGS, plan_of
@@ -31,11 +34,26 @@ def test_a_window_over_the_client_reuses_the_shuffle_of_the_merge(spark, data_di
     assert steps(plan_of(portfolio.client_moves(spark, str(data_dir / "sf0.001"))), "Exchange") == 1
 
 
-def test_placing_and_anchoring_clients_share_one_shuffle_and_use_equi_joins(spark, data_dir):
+@pytest.mark.usefixtures("either_size")
+def test_placing_clients_uses_equi_joins_on_the_rows_as_they_are_stored(spark, data_dir):
     clients, sectors = clients_and_sectors(spark, str(data_dir / "sf0.001"), CLOSINGS, PLACING)
-    plan = plan_of(anchor_clients(sectors.assign(clients)))
-    assert (steps(plan, "Exchange"), steps(plan, "BroadcastHashJoin")) == (1, 2)
-    assert not re.search("NestedLoop|Cartesian", plan)
+    placed = sectors.assign(clients)
+    assert set(clients.inputFiles()) < set(placed.inputFiles())
+    assert not re.search("NestedLoop|Cartesian", plan_of(anchor_clients(placed)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_join_on_keys_that_cannot_be_hot_starts_no_job(spark):
+    rows = spark.range(1_000).selectExpr("id % 100 AS key").distinct()
+    spark.sparkContext.setJobGroup("plain join", "")
+    plan = plan_of(attach(rows, rows.selectExpr("key", "1 AS value"), ["key"]))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("plain join") == []
+    assert "_salt" not in plan
+
+
+def test_a_lookup_leaves_the_decision_to_broadcast_to_spark(spark):
+    joined = lookup(spark.range(100), spark.range(3), ["id"])
+    assert "Hint" not in joined._jdf.queryExecution().analyzed().toString()
 
 
 def test_the_latest_month_reaches_the_scan(spark, data_dir):

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from loanatlas.operators import skew
 from loanatlas.operators.components import FINISH_EDGES, connected_components
 from loanatlas.operators.ordering import numbered_from_zero, running
 from loanatlas.operators.skew import lookup, split_crowded
@@ -35,7 +36,9 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_only_crowded_groups_are_split_off(skewed):
+@pytest.mark.parametrize("listed_keys", [0, 100])
+def test_only_crowded_groups_are_split_off(skewed, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "LISTED_KEYS", listed_keys)
     ordinary, crowded = split_crowded(skewed.dropna(), "key")
     assert rows_of(crowded, "key") == [(0,)] * 1_000
     assert ordinary.count() == 1_000

@@ -82,6 +82,20 @@ def test_appends_keep_repeated_rows_and_do_not_pile_up(spark, table_with, monkey
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_small_updates_are_merged_with_each_other_and_leave_a_large_base_alone(
+    spark, table_with, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = table_with(*((number, 1, "old") for number in range(100)), key=["id"])
+    base = set(table.read().inputFiles())
+    for number in range(5):
+        gone = frame(spark, COLUMNS, [(50 + number,)])
+        table.upsert(frame(spark, COLUMNS, [(number, 1, "new")]), remove=gone)
+    assert base < set(table.read().inputFiles())
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 5), ("old", 90)]
+    assert Table(spark, table.path, key=["id"]).read().count() == 95
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "año")
