@@ -16,15 +16,17 @@ from loanatlas.operators import job_log
 from loanatlas.operators.dbscan import Density
 from loanatlas.operators.features import CLUSTER_LAYER
 from loanatlas.plans import catalogues, credits, layers
-from loanatlas.plans.advice import write_advice
+from loanatlas.plans.advice import BATCH_SIZE, write_advice
+from loanatlas.plans.archive import REPORTS, Archive, archive_reports
 from loanatlas.plans.clusters import analyse_clusters
 from loanatlas.plans.job_history import upsert_job_history
+from loanatlas.plans.map_rebuild import rebuild_map
 from loanatlas.plans.month_end import run_month_end
 from loanatlas.plans.sectors import PRIMARY_TIMEOUT_SECONDS, refresh_sectors
 from loanatlas.plans.tracker import Report
 from loanatlas.plans.transfer import transfer
 from loanatlas.plans.warehouse import INHERITED, Warehouse
-from loanatlas.queries.listing import all_queries
+from loanatlas.queries.listing import all_queries, run_as_of
 from loanatlas.session import build_session
 from loanatlas.sources import text_service
 from loanatlas.sources.database import Database
@@ -59,6 +61,7 @@ OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the published tables"},
     "target": {"required": True, "help": "JDBC URL of the target database"},
     "run-day": {"type": as_date, "default": date.today(), "help": "default: today"},
+    "run-days": {"nargs": "+", "type": as_date, "help": "default: one after each closing"},
     "closings": {"nargs": "+", "type": as_date, "help": "DD/MM/YYYY or YYYY-MM-DD"},
     "batches": {"nargs": "+", "required": True, "help": "CSV files or folders"},
     "tables": {"nargs": "+", "choices": list(INHERITED), "default": list(INHERITED)},
@@ -68,6 +71,9 @@ OPTIONS = {
     "radius": {"type": int, "default": Density().radius_m, "help": "metres"},
     "min-points": {"type": int, "default": Density().min_points},
     "afresh": {"action": "store_true", "help": "also redo what an earlier run finished"},
+    "batch-size": {"type": int, "default": BATCH_SIZE, "help": "clusters to save at a time"},
+    "archive": {"required": True, "help": "folder of the archived reports"},
+    "report": {"required": True, "choices": REPORTS},
     "limit": {"type": int, "default": 10, "help": f"1 to {job_log.MAX_RECENT_JOBS}"},
     "job-id": {"required": True},
     "stream": {"required": True, "choices": list(STREAMS)},
@@ -109,6 +115,10 @@ class Commands:
             self._source(source), self._warehouse(warehouse), run_day, self._service(), not afresh
         )
 
+    def rebuild_map(self, source: str, warehouse: str, run_day: date, export: str | None) -> Report:
+        """Reload every table behind the map and redraw its eight layers."""
+        return rebuild_map(self._source(source), self._warehouse(warehouse), run_day, export)
+
     def refresh_credits(self, source: str, warehouse: str, run_day: date) -> Report:
         """Reload the client table with the three closings before the run day."""
         return credits.refresh_credits(self._source(source), self._warehouse(warehouse), run_day)
@@ -170,9 +180,9 @@ class Commands:
         """Correct the recorded number of features of every layer."""
         return layers.recount_layers(self._warehouse(warehouse))
 
-    def write_advice(self, warehouse: str, afresh: bool) -> Report:
+    def write_advice(self, warehouse: str, afresh: bool, batch_size: int) -> Report:
         """Have the configured language model advise on the clusters that lack advice."""
-        return write_advice(self._warehouse(warehouse), self._service(), only_pending=not afresh)
+        return write_advice(self._warehouse(warehouse), self._service(), not afresh, batch_size)
 
     def transfer(self, source: str, target: str, warehouse: str, run_day: date) -> Report:
         """Load clients, sectors, branches and promoters into a target database."""
@@ -192,7 +202,7 @@ class Commands:
     def show_job(self, warehouse: str, job_id: str) -> DataFrame:
         """Show the state of one job."""
         tables = self._warehouse(warehouse)
-        return job_log.look_up_jobs(tables.job_history.read(), tables.tracker.events(), job_id)
+        return job_log.look_up_jobs(tables.job_history.read(), tables.recent_events(), job_id)
 
     def run_stream(
         self, stream: str, inbox: str, file_format: str, warehouse: str, every: str | None
@@ -203,9 +213,27 @@ class Commands:
         job(rows, self._warehouse(warehouse), every).awaitTermination()
         return Report(f"{stream} has caught up with {inbox}")
 
-    def run_query(self, query: str, source: str, output: str | None) -> DataFrame | Report:
+    def run_query(
+        self, query: str, source: str, run_day: date, output: str | None
+    ) -> DataFrame | Report:
         """Run any query by name over a folder of source tables."""
-        return _deliver(all_queries()[query](self._spark, source), output)
+        return _deliver(run_as_of(query, self._spark, source, run_day), output)
+
+    def run_report(
+        self, query: str, warehouse: str, run_day: date, output: str | None
+    ) -> DataFrame | Report:
+        """Run a cluster or portfolio report on the published clients and sectors."""
+        return _deliver(run_as_of(query, self._spark, self._warehouse(warehouse), run_day), output)
+
+    def archive_reports(self, warehouse: str, archive: str, run_days: list[date] | None) -> Report:
+        """Write the monthly reports from the published client history and sectors."""
+        return archive_reports(self._warehouse(warehouse), Archive(self._spark, archive), run_days)
+
+    def read_report(
+        self, report: str, archive: str, closings: list[date] | None, output: str | None
+    ) -> DataFrame | Report:
+        """Show an archived report of some or all closings, or export it as plain Parquet."""
+        return _deliver(Archive(self._spark, archive).read(report, closings), output)
 
     def read_table(self, table: str, warehouse: str, output: str | None) -> DataFrame | Report:
         """Show a published table, or export it as plain Parquet."""

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas.errors import MissingLayerError, NoClustersError
+from loanatlas.functions.dates import due_closings
 from loanatlas.operators import cluster_metrics as metrics
 from loanatlas.operators import cluster_reports as reports
 from loanatlas.operators import clusters
@@ -13,19 +15,21 @@ from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.cleaning import AMOUNTS, POSITION, STANDING
 from loanatlas.operators.clusters import CLUSTER_KEY
 from loanatlas.operators.dbscan import Density
+from loanatlas.plans.archive import Archive, archive_reports, summarise
 from loanatlas.plans.clusters import CLIENT_COLUMNS, FIGURES, analyse_clusters
+from loanatlas.plans.credits import backfill_credits
 from loanatlas.plans.month_end import run_month_end
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.queries.inputs import (
-    CLOSINGS,
     MAP,
     RUN_DAY,
+    Origin,
     clients_and_sectors,
     clients_of,
     polygons_of,
     warehouse_with,
 )
-from loanatlas.scratch import concurrently, materialize
+from loanatlas.scratch import concurrently, materialize, new_folder
 from loanatlas.sources.extracts import ParquetSource
 
 SWEEP = [Density(radius, minimum) for radius in (50, 100, 150) for minimum in (5, 8, 12)]
@@ -41,15 +45,23 @@ MONTH_END_FIGURES = {
 }
 
 
-def _inside(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> DataFrame:
+def _inside(
+    spark: SparkSession, origin: Origin, run_day: date, columns: Sequence[str] = ()
+) -> DataFrame:
     """The client rows that lie in a sector, with their position and any further columns."""
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*POSITION, *columns))
+    clients, sectors = clients_and_sectors(
+        spark, origin, due_closings(run_day), (*POSITION, *columns)
+    )
     return sectors.inside_sectors(clients)
 
 
-def _everyone(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> DataFrame:
+def _everyone(
+    spark: SparkSession, origin: Origin, run_day: date, columns: Sequence[str] = ()
+) -> DataFrame:
     """All client rows, with the sector that either route gives them."""
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*PLACING, *columns))
+    clients, sectors = clients_and_sectors(
+        spark, origin, due_closings(run_day), (*PLACING, *columns)
+    )
     return sectors.assign(clients)
 
 
@@ -57,25 +69,25 @@ def _labelled(placed: DataFrame) -> DataFrame:
     return clusters.label_clients(clusters.anchor_clients(placed))
 
 
-def cluster_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_analysis(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """The cluster table as the analysis publishes it; empty if no cluster forms."""
     warehouse = Warehouse.temporary(spark)
     clients, *_ = concurrently(
         spark,
-        lambda: materialize(clients_of(spark, folder, CLOSINGS, CLIENT_COLUMNS)),
+        lambda: materialize(clients_of(spark, folder, due_closings(run_day), CLIENT_COLUMNS)),
         lambda: warehouse.sectors.replace(polygons_of(spark, folder)),
         lambda: warehouse.inherit(ParquetSource(spark, folder), *MAP),
     )
     with suppress(NoClustersError, MissingLayerError):
-        analyse_clusters(warehouse, CLOSINGS, RUN_DAY, clients=clients)
+        analyse_clusters(warehouse, due_closings(run_day), run_day, clients=clients)
     return warehouse.clusters.read()
 
 
-def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_run(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """What the two jobs of a month end read and wrote."""
     warehouse = warehouse_with(spark, folder, *MAP)
     try:
-        figures = run_month_end(ParquetSource(spark, folder), warehouse, RUN_DAY).figures
+        figures = run_month_end(ParquetSource(spark, folder), warehouse, run_day).figures
     except (NoClustersError, MissingLayerError) as error:
         figures = error.figures
     rows = ", ".join(
@@ -86,85 +98,129 @@ def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS figures(job, metric, value)")
 
 
-def client_density(spark: SparkSession, folder: str) -> DataFrame:
+def client_density(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """How many clients of the same sector each client has within 100 metres."""
-    return clusters.measure_density(clusters.anchor_clients(_inside(spark, folder)))
+    return clusters.measure_density(clusters.anchor_clients(_inside(spark, origin, run_day)))
 
 
-def client_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def client_clusters(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each client's cluster within the sector, and their role: core, border or noise."""
-    points = _labelled(_inside(spark, folder)).where("is_point")
+    points = _labelled(_inside(spark, origin, run_day)).where("is_point")
     return points.select("gforms", "dpi", "cluster_id", "role")
 
 
-def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_membership(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """The clients behind each cluster's figures, closing by closing, for drilling down."""
-    members = _labelled(_inside(spark, folder, STANDING)).where(f"cluster_id != {clusters.NOISE}")
+    labelled = _labelled(_inside(spark, origin, run_day, STANDING))
+    members = labelled.where(f"cluster_id != {clusters.NOISE}")
     return members.select(*CLUSTER_KEY, "fecha", "dpi", "role", *STANDING)
 
 
-def cluster_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_month_metrics(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """Each cluster's portfolio figures in each of the three months."""
-    return metrics.monthly_figures(_labelled(_inside(spark, folder, STANDING)), CLOSINGS)
+    return metrics.monthly_figures(
+        _labelled(_inside(spark, origin, run_day, STANDING)), due_closings(run_day)
+    )
 
 
-def cluster_trends(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_trends(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each cluster's trends, volatility, retention and churn over the three months."""
-    labelled = _labelled(_inside(spark, folder, AMOUNTS))
-    trends = metrics.with_trends(metrics.monthly_figures(labelled, CLOSINGS, metrics.MONEY))
+    labelled = _labelled(_inside(spark, origin, run_day, AMOUNTS))
+    trends = metrics.with_trends(
+        metrics.monthly_figures(labelled, due_closings(run_day), metrics.MONEY)
+    )
     return trends.selectExpr(*CLUSTER_KEY, *metrics.trend_columns(metrics.MONTHS))
 
 
-def cluster_categories(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_categories(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each cluster's class and impact level."""
-    classified = reports.classified_clusters(_labelled(_inside(spark, folder, STANDING)), CLOSINGS)
+    classified = reports.classified_clusters(
+        _labelled(_inside(spark, origin, run_day, STANDING)), due_closings(run_day)
+    )
     return classified.select(*CLUSTER_KEY, "categoria", "nivel_impacto")
 
 
-def cluster_circles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_circles(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """The circle that shows each cluster on the map."""
-    monthly = metrics.monthly_figures(_labelled(_inside(spark, folder)), CLOSINGS, metrics.CENTROID)
+    monthly = metrics.monthly_figures(
+        _labelled(_inside(spark, origin, run_day)), due_closings(run_day), metrics.CENTROID
+    )
     return metrics.with_circles(metrics.side_by_side(monthly)).selectExpr(
         *(*CLUSTER_KEY, *metrics.CENTROID, "radio_metros"),
         *("min_lon", "max_lon", "min_lat", "max_lat", "geometria", "srid"),
     )
 
 
-def cluster_exact_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_exact_retention(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """Who really stayed in each cluster, where the cluster table only compares head counts."""
-    return reports.exact_retention(_labelled(_everyone(spark, folder)), CLOSINGS[-1])
+    return reports.exact_retention(
+        _labelled(_everyone(spark, origin, run_day)), due_closings(run_day)[-1]
+    )
 
 
-def cluster_circle_fit(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_circle_fit(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """How well each map circle shows its cluster."""
-    return reports.circle_fit(_labelled(_everyone(spark, folder)), CLOSINGS)
+    return reports.circle_fit(_labelled(_everyone(spark, origin, run_day)), due_closings(run_day))
 
 
-def cluster_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_parameter_sweep(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """The clustering under nine settings of radius and minimum size, for tuning the two."""
-    return clusters.compare_densities(clusters.anchor_clients(_inside(spark, folder)), SWEEP)
+    return clusters.compare_densities(
+        clusters.anchor_clients(_inside(spark, origin, run_day)), SWEEP
+    )
 
 
-def cross_sector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def cross_sector_clusters(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """The dense groups of the whole country, including those that sector borders cut or miss."""
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, POSITION)
+    clients, sectors = clients_and_sectors(spark, origin, due_closings(run_day), POSITION)
     return clusters.cluster_country(sectors.grid.locate(clients.where("tiene_coordenadas")))
 
 
-def cluster_lineage(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_lineage(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """How each closing's own clusters continue, split, merge, appear and vanish."""
-    return clusters.trace_lineage(_inside(spark, folder), CLOSINGS)
+    return clusters.trace_lineage(_inside(spark, origin, run_day), due_closings(run_day))
 
 
-def branch_priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def branch_priority_clusters(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """The five clusters of each branch that most need attention."""
     columns = (*POSITION, *STANDING)
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, columns, ["cod_sucursal"])
+    clients, sectors = clients_and_sectors(
+        spark, origin, due_closings(run_day), columns, ["cod_sucursal"]
+    )
     labelled = _labelled(sectors.inside_sectors(clients))
-    return reports.branch_priorities(reports.classified_clusters(labelled, CLOSINGS), sectors)
+    return reports.branch_priorities(
+        reports.classified_clusters(labelled, due_closings(run_day)), sectors
+    )
 
 
-def collection_visit_list(spark: SparkSession, folder: str) -> DataFrame:
+def collection_visit_list(
+    spark: SparkSession, origin: Origin, run_day: date = RUN_DAY
+) -> DataFrame:
     """Each promoter's clients in arrears, in the order in which to visit them."""
-    labelled = _labelled(_everyone(spark, folder, (*STANDING, "tel_principal")))
-    return reports.visit_list(labelled, CLOSINGS)
+    labelled = _labelled(_everyone(spark, origin, run_day, (*STANDING, "tel_principal")))
+    closings = due_closings(run_day)
+    return reports.visit_list(
+        labelled, reports.classified_clusters(labelled, closings), closings[-1]
+    )
+
+
+def report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sector's line in the archived reports of every closing that the source has."""
+    warehouse, archive = Warehouse.temporary(spark), Archive(spark, new_folder(spark, "archive"))
+    concurrently(
+        spark,
+        lambda: backfill_credits(ParquetSource(spark, folder), warehouse),
+        lambda: warehouse.sectors.replace(polygons_of(spark, folder)),
+    )
+    archive_reports(warehouse, archive)
+    return summarise(archive)

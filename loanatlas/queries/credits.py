@@ -1,22 +1,24 @@
 """Loading, cleaning and checking the two credit feeds."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.functions.dates import due_closings
 from loanatlas.operators import cleaning, monthly, quality
 from loanatlas.plans import credits
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.queries.inputs import CLOSINGS, RUN_DAY, read
+from loanatlas.queries.inputs import RUN_DAY, read
 from loanatlas.sources.extracts import ParquetSource
 
 log = logging.getLogger(__name__)
 
 
-def credit_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def credit_refresh(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """The client table after a refresh: one clean row per client for the last three closings."""
     warehouse = Warehouse.temporary(spark)
-    credits.refresh_credits(ParquetSource(spark, folder), warehouse, RUN_DAY)
+    credits.refresh_credits(ParquetSource(spark, folder), warehouse, run_day)
     return warehouse.clients.read()
 
 
@@ -39,14 +41,14 @@ def clean_credit_values(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("extract_row", *cleaning.STANDING, "fecha")
 
 
-def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_metrics(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """Where each extracted row of a refresh goes, per closing."""
-    return cleaning.account_for_rows(read(spark, folder, "credit_snapshots"), CLOSINGS)
+    return cleaning.account_for_rows(read(spark, folder, "credit_snapshots"), due_closings(run_day))
 
 
-def snapshot_counts(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_counts(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """The size of the credit source per date, to see what a refresh would take in."""
-    return quality.count_by_date(read(spark, folder, "credit_snapshots"), CLOSINGS)
+    return quality.count_by_date(read(spark, folder, "credit_snapshots"), due_closings(run_day))
 
 
 def credit_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """Estimates from sketches, and models learned from the portfolio."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.functions.dates import due_closings
 from loanatlas.operators import forecasts, sketches
 from loanatlas.operators.segments import segment_sectors
-from loanatlas.queries.inputs import CLOSINGS, EVERY_CLOSING, clients_of, read
+from loanatlas.queries.inputs import EVERY_CLOSING, RUN_DAY, Origin, clients_of, read
 from loanatlas.queries.portfolio import sector_portfolio
 
 log = logging.getLogger(__name__)
 
-# The last closing whose outcome is known.
-TEST_CLOSING = CLOSINGS[-2]
-
 
 def approx_client_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct clients per region and date, to size a refresh cheaply."""
@@ -30,9 +29,12 @@ def approx_client_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.estimate_retention(read(spark, folder, "credit_snapshots"))
 
 
-def _backtest(spark: SparkSession, folder: str, question: forecasts.Question) -> DataFrame:
-    history = clients_of(spark, folder, EVERY_CLOSING, forecasts.COLUMNS)
-    result = forecasts.backtest(history, question, TEST_CLOSING)
+def _backtest(
+    spark: SparkSession, origin: Origin, run_day: date, question: forecasts.Question
+) -> DataFrame:
+    history = clients_of(spark, origin, EVERY_CLOSING, forecasts.COLUMNS)
+    # The test month is the last closing whose outcome is known.
+    result = forecasts.backtest(history, question, due_closings(run_day)[-2])
     log.info(
         "%s: area under the ROC curve %s, against %s by %s alone",
         *(question.name, result.model_auc, result.baseline_auc, question.baseline),
@@ -40,16 +42,16 @@ def _backtest(spark: SparkSession, folder: str, question: forecasts.Question) ->
     return result.scores
 
 
-def arrears_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def arrears_risk_model(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each sound client's chance of falling into arrears, beside what really happened."""
-    return _backtest(spark, folder, forecasts.ARREARS)
+    return _backtest(spark, origin, run_day, forecasts.ARREARS)
 
 
-def client_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+def client_churn_model(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each client's chance of leaving by the next closing, beside what really happened."""
-    return _backtest(spark, folder, forecasts.CHURN)
+    return _backtest(spark, origin, run_day, forecasts.CHURN)
 
 
-def sector_segments(spark: SparkSession, folder: str) -> DataFrame:
+def sector_segments(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Four learned groups of sectors with similar portfolios."""
-    return segment_sectors(sector_portfolio(spark, folder))
+    return segment_sectors(sector_portfolio(spark, origin, run_day))

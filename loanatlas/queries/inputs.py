@@ -5,21 +5,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas import schemas
 from loanatlas.functions.dates import due_closings
 from loanatlas.operators.assignment import SectorMap
-from loanatlas.operators.cleaning import build_clients
+from loanatlas.operators.catalogue import unpivot_slots
+from loanatlas.operators.cleaning import CLIENT_KEY, build_clients
+from loanatlas.operators.columns import conform
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import concurrently, materialize, new_folder
+from loanatlas.scratch import concurrently, new_folder, reusable
 from loanatlas.sources.extracts import ParquetSource
 from loanatlas.sources.sector_export import restore_export
 
-# The day as of which the queries report. The jobs and operators take it as an argument.
+# The day as of which the queries report unless they are given another.
 RUN_DAY = date(2026, 2, 10)
-CLOSINGS = due_closings(RUN_DAY)
-LATEST = CLOSINGS[-1:]
 EVERY_CLOSING = None
 
+# What a report starts from: a folder of source tables, or what the jobs have published.
+Origin = str | Warehouse
+
 MAP = ("map_layers", "map_features")
 
 
@@ -28,21 +32,44 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return ParquetSource(spark, folder).read(name)
 
 
+def latest_closing(run_day: date) -> list[date]:
+    """The last of the closings that are due, as a list of one."""
+    return due_closings(run_day)[-1:]
+
+
 def clients_of(
-    spark: SparkSession, folder: str, closings: Iterable[date] | None, columns: Sequence[str]
+    spark: SparkSession, origin: Origin, closings: Iterable[date] | None, columns: Sequence[str]
 ) -> DataFrame:
-    """The given columns of the clients of some closings, cleaned straight from the source."""
-    return build_clients(read(spark, folder, "credit_snapshots"), closings, columns)
+    """The given columns of the clients of some closings."""
+    if isinstance(origin, Warehouse):
+        return origin.clients_at(closings).select(*CLIENT_KEY, *columns)
+    return build_clients(read(spark, origin, "credit_snapshots"), closings, columns)
+
+
+def polygons_of(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The sector table."""
+    if isinstance(origin, Warehouse):
+        return origin.sectors.required().read()
+    return build_polygons(read(spark, origin, "sector_vertices"))
+
+
+def agencies_of(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The agencies, of which a warehouse has only the branches."""
+    if isinstance(origin, Warehouse):
+        return conform(origin.branches.read(), schemas.AGENCIES)
+    return read(spark, origin, "agencies")
 
 
-def polygons_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The sector table, built straight from the vertices."""
-    return build_polygons(read(spark, folder, "sector_vertices"))
+def promoters_of(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The promoter catalogue, one row per slot."""
+    if isinstance(origin, Warehouse):
+        return origin.promoters.read()
+    return unpivot_slots(ParquetSource(spark, origin).read_as_found("promoter_wide"))
 
 
 def clients_and_sectors(
     spark: SparkSession,
-    folder: str,
+    origin: Origin,
     closings: Iterable[date],
     columns: Sequence[str],
     attributes: Sequence[str] = (),
@@ -50,11 +77,11 @@ def clients_and_sectors(
     """:func:`clients_of` and the sectors with the given attributes, prepared side by side."""
 
     def sector_map() -> SectorMap:
-        polygons = polygons_of(spark, folder).selectExpr("gforms", "ring", *attributes)
-        return SectorMap.of(materialize(polygons))
+        polygons = polygons_of(spark, origin).selectExpr("gforms", "ring", *attributes)
+        return SectorMap.of(reusable(polygons))
 
     clients, sectors = concurrently(
-        spark, lambda: materialize(clients_of(spark, folder, closings, columns)), sector_map
+        spark, lambda: reusable(clients_of(spark, origin, closings, columns)), sector_map
     )
     return clients, sectors
 

@@ -1,6 +1,7 @@
 """The jobs that publish to the map, and the catalogue that they draw on."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,24 @@ from pyspark.sql.types import StructType
 
 from loanatlas import schemas
 from loanatlas.errors import MissingLayerError
+from loanatlas.functions.dates import due_closings
 from loanatlas.functions.sql import aliased
 from loanatlas.operators import features
 from loanatlas.operators.cleaning import CLIENT_KEY, COORDINATES, STANDING
-from loanatlas.operators.skew import lookup
+from loanatlas.operators.skew import attach, lookup
 from loanatlas.plans import layers
 from loanatlas.plans.catalogues import refresh_branches, refresh_promoters
+from loanatlas.plans.map_rebuild import rebuild_map
 from loanatlas.plans.sectors import refresh_sectors
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.queries.inputs import CLOSINGS, MAP, clients_of, restored_export, warehouse_with
+from loanatlas.queries.inputs import (
+    MAP,
+    RUN_DAY,
+    Origin,
+    clients_of,
+    restored_export,
+    warehouse_with,
+)
 from loanatlas.scratch import concurrently, new_folder
 from loanatlas.sources.extracts import ParquetSource, Source
 
@@ -53,7 +63,7 @@ def _sector_layer(
         "*", *aliased(**{name: f"shown.{name.upper()}" for name in ("gforms", *texts)})
     )
     shapes = warehouse.sectors.read().select("gforms", "method", "corners", "area")
-    return lookup(shown, shapes, ["gforms"]).selectExpr(
+    return attach(shown, shapes, ["gforms"]).selectExpr(
         *("layer_id", "feature_index", "gforms", "promotor", "nom_sector"),
         *("method", "corners", "area", "tipo_promotor", "estado", "geometry", "properties"),
         f"'{warehouse.sectors.notes()['data_source']}' AS data_source",
@@ -84,10 +94,10 @@ def branch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return on_map.unionByName(off_map, allowMissingColumns=True)
 
 
-def client_layers_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def client_layers_refresh(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """The points in the five client layers after a refresh."""
     warehouse = warehouse_with(spark, folder, *MAP)
-    clients = clients_of(spark, folder, CLOSINGS, (*COORDINATES, *STANDING))
+    clients = clients_of(spark, folder, due_closings(run_day), (*COORDINATES, *STANDING))
     layers.refresh_client_layers(warehouse, clients)
     layer_ids = list(layers.find_layers(warehouse, features.CLIENT_LAYERS).values())
     keys = StructType([schemas.CLIENTS[name] for name in (*CLIENT_KEY, "kpi", *COORDINATES)])
@@ -97,9 +107,11 @@ def client_layers_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def client_layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def client_layer_summary(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """How many points each client layer would get, without publishing anything."""
-    return features.count_client_layers(clients_of(spark, folder, CLOSINGS, (*COORDINATES, "kpi")))
+    return features.count_client_layers(
+        clients_of(spark, origin, due_closings(run_day), (*COORDINATES, "kpi"))
+    )
 
 
 def cluster_layer_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +133,16 @@ def cluster_layer_sync(spark: SparkSession, folder: str) -> DataFrame:
 def layer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every layer's true number of features beside the recorded one, which gets corrected."""
     return layers.recount_layers(warehouse_with(spark, folder, *MAP))
+
+
+def map_rebuild(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Every layer after the whole map was rebuilt: its features, and the total on record."""
+    warehouse = warehouse_with(spark, folder, *MAP)
+    rebuilt = rebuild_map(ParquetSource(spark, folder), warehouse, run_day).figures
+    return features.count_features(warehouse.layers.read(), warehouse.features.read()).select(
+        "layer_id",
+        "layer_name",
+        F.col("layer_id").isin(list(map(int, rebuilt))).alias("rebuilt"),
+        F.col("total_features").alias("features"),
+        F.col("recorded_total").alias("total_features"),
+    )

@@ -2,9 +2,11 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.errors import JobError
 from loanatlas.queries import (
     advice,
     clusters,
@@ -16,6 +18,7 @@ from loanatlas.queries import (
     sectors,
     streams,
 )
+from loanatlas.queries.inputs import Origin
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,3 +32,12 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_as_of(name: str, spark: SparkSession, origin: Origin, run_day: date) -> DataFrame:
+    """Run a query, as of the given day if its result depends on one."""
+    query = all_queries()[name]
+    parameters = inspect.signature(query).parameters
+    if not isinstance(origin, str) and "origin" not in parameters:
+        raise JobError(f"{name} needs the source tables and cannot start from a warehouse")
+    return query(spark, origin, run_day) if "run_day" in parameters else query(spark, origin)

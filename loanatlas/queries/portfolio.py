@@ -1,83 +1,94 @@
 """Reports on the portfolio by territory, over time and by household."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanatlas.functions.dates import due_closings
 from loanatlas.operators import history, households, territory
 from loanatlas.operators.assignment import PLACING
-from loanatlas.operators.catalogue import unpivot_slots
 from loanatlas.operators.cleaning import AMOUNTS, POSITION, STANDING
 from loanatlas.queries.inputs import (
-    CLOSINGS,
     EVERY_CLOSING,
-    LATEST,
+    RUN_DAY,
+    Origin,
+    agencies_of,
     clients_and_sectors,
     clients_of,
-    read,
+    latest_closing,
+    promoters_of,
 )
-from loanatlas.sources.extracts import ParquetSource
 
 
-def sector_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+def sector_portfolio(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Every sector's figures and class at the latest closing."""
     names = ("promotor", "sucursal")
-    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*PLACING, *STANDING), names)
+    clients, sectors = clients_and_sectors(
+        spark, origin, latest_closing(run_day), (*PLACING, *STANDING), names
+    )
     return territory.portfolio_by_sector(sectors.assign(clients), sectors)
 
 
-def portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_rollup(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """The portfolio per closing for each sector, branch, region and district, and in all."""
     codes = ("cod_distrito", "cod_region", "cod_sucursal")
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, (*PLACING, *STANDING), codes)
+    clients, sectors = clients_and_sectors(
+        spark, origin, due_closings(run_day), (*PLACING, *STANDING), codes
+    )
     return territory.roll_up(sectors.assign(clients), sectors)
 
 
-def promoter_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+def promoter_mismatch(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """The portfolio that lies in one promoter's sector but is booked to another code."""
-    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*PLACING, *AMOUNTS))
-    promoters = unpivot_slots(ParquetSource(spark, folder).read_as_found("promoter_wide"))
+    clients, sectors = clients_and_sectors(
+        spark, origin, latest_closing(run_day), (*PLACING, *AMOUNTS)
+    )
+    promoters = promoters_of(spark, origin)
     return territory.booked_elsewhere(sectors.inside_sectors(clients), sectors, promoters)
 
 
-def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_branch(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each located client's nearest branch, and whether it is the one that serves them."""
-    clients = clients_of(spark, folder, LATEST, (*POSITION, "cod_sucursal"))
-    return territory.nearest_branches(clients, read(spark, folder, "agencies"))
+    clients = clients_of(spark, origin, latest_closing(run_day), (*POSITION, "cod_sucursal"))
+    return territory.nearest_branches(clients, agencies_of(spark, origin))
 
 
-def shared_positions(spark: SparkSession, folder: str) -> DataFrame:
+def shared_positions(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Positions with so many clients that they are probably a default, such as a branch's door."""
-    clients = clients_of(spark, folder, CLOSINGS, (*PLACING, "capital_concedido"))
-    return territory.crowded_positions(clients, read(spark, folder, "agencies"))
+    clients = clients_of(spark, origin, due_closings(run_day), (*PLACING, "capital_concedido"))
+    return territory.crowded_positions(clients, agencies_of(spark, origin))
 
 
-def arrears_grid(spark: SparkSession, folder: str) -> DataFrame:
+def arrears_grid(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Clients and arrears per map cell at three zoom levels."""
-    return territory.heat_map(clients_of(spark, folder, CLOSINGS, (*POSITION, *STANDING)))
+    return territory.heat_map(
+        clients_of(spark, origin, due_closings(run_day), (*POSITION, *STANDING))
+    )
 
 
-def kpi_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_transitions(spark: SparkSession, origin: Origin) -> DataFrame:
     """How clients move between statuses from one closing to the next."""
-    clients = clients_of(spark, folder, EVERY_CLOSING, ("kpi", "capital_concedido"))
+    clients = clients_of(spark, origin, EVERY_CLOSING, ("kpi", "capital_concedido"))
     return history.status_transitions(clients)
 
 
-def branch_trends(spark: SparkSession, folder: str) -> DataFrame:
+def branch_trends(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each branch's arrears rate over the whole history, with trend and volatility."""
-    clients = clients_of(spark, folder, EVERY_CLOSING, ("cod_sucursal", *AMOUNTS))
+    clients = clients_of(spark, origin, EVERY_CLOSING, ("cod_sucursal", *AMOUNTS))
     return history.arrears_trends(clients)
 
 
-def client_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def client_cohorts(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many of each intake of clients stay, fall behind or are written off."""
-    return history.cohorts(clients_of(spark, folder, EVERY_CLOSING, ["kpi"]))
+    return history.cohorts(clients_of(spark, origin, EVERY_CLOSING, ["kpi"]))
 
 
-def client_moves(spark: SparkSession, folder: str) -> DataFrame:
+def client_moves(spark: SparkSession, origin: Origin) -> DataFrame:
     """Clients whose position jumped by more than the cluster radius between closings."""
-    return history.moves(clients_of(spark, folder, EVERY_CLOSING, PLACING))
+    return history.moves(clients_of(spark, origin, EVERY_CLOSING, PLACING))
 
 
-def linked_clients(spark: SparkSession, folder: str) -> DataFrame:
+def linked_clients(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each client's group of people linked by shared phone numbers, and its joint exposure."""
-    clients = clients_of(spark, folder, LATEST, (*AMOUNTS, *households.PHONES))
+    clients = clients_of(spark, origin, latest_closing(run_day), (*AMOUNTS, *households.PHONES))
     return households.link_by_phone(clients)

@@ -1,10 +1,12 @@
 """Sector outlines, and the placing of clients in them."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanatlas import schemas
+from loanatlas.functions.dates import due_closings
 from loanatlas.operators import polygons, quality, territory
 from loanatlas.operators.assignment import PLACING
 from loanatlas.operators.cleaning import POSITION
@@ -12,9 +14,10 @@ from loanatlas.operators.overlaps import find_overlaps
 from loanatlas.plans.sectors import open_export
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.queries.inputs import (
-    CLOSINGS,
-    LATEST,
+    RUN_DAY,
+    Origin,
     clients_and_sectors,
+    latest_closing,
     polygons_of,
     read,
     restored_export,
@@ -57,30 +60,34 @@ def sector_source_drift(spark: SparkSession, folder: str) -> DataFrame:
     return polygons.compare_sources(polygons_of(spark, folder), polygons.build_polygons(exported))
 
 
-def sector_assignment(spark: SparkSession, folder: str) -> DataFrame:
+def sector_assignment(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Each client's sector per closing, by position or else by promoter code."""
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, PLACING, schemas.SECTOR_LABELS)
+    clients, sectors = clients_and_sectors(
+        spark, origin, due_closings(run_day), PLACING, schemas.SECTOR_LABELS
+    )
     assigned, counted = materialize_with(
         sectors.assign(clients).drop(*PLACING), assigned="count(gforms)", total="count(*)"
     )
     log.info("%(assigned)d of %(total)d rows assigned to a sector", counted)
-    return sectors.describe(assigned, schemas.SECTOR_LABELS)
+    return sectors.describe_clients(assigned, schemas.SECTOR_LABELS)
 
 
-def sector_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def sector_coverage(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Per closing and branch, how much of the portfolio found a sector and why the rest did not."""
     columns = (*PLACING, "cod_sucursal", "capital_concedido")
-    clients, sectors = clients_and_sectors(spark, folder, CLOSINGS, columns)
+    clients, sectors = clients_and_sectors(spark, origin, due_closings(run_day), columns)
     return territory.coverage(sectors.assign(clients))
 
 
-def sector_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+def sector_overlaps(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """Pairs of sectors that share ground, with the clients that both could claim."""
-    clients, sectors = clients_and_sectors(spark, folder, LATEST, (*POSITION, "capital_concedido"))
+    clients, sectors = clients_and_sectors(
+        spark, origin, latest_closing(run_day), (*POSITION, "capital_concedido")
+    )
     return find_overlaps(sectors, clients)
 
 
-def nearest_sector(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_sector(spark: SparkSession, origin: Origin, run_day: date = RUN_DAY) -> DataFrame:
     """The nearest sector for each located client who is in none."""
-    clients, sectors = clients_and_sectors(spark, folder, LATEST, POSITION)
+    clients, sectors = clients_and_sectors(spark, origin, latest_closing(run_day), POSITION)
     return territory.suggest_sectors(clients, sectors)
