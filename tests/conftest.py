@@ -27,6 +27,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,13 +39,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every size check fail, so that a few rows take the paths meant for terabytes."""
+    """Broadcast nothing and find keys crowded early, so that a few rows act like terabytes."""
     with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest) -> None:
-    """Run a test once on the short paths and once on those for large data."""
+    """Run a test once as Spark would plan it and once as for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
