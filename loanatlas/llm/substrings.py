@@ -35,6 +35,8 @@ from loanatlas.llm.words import Words, window_hashes
 
 # A guess that sizes the sketch. Results do not depend on it.
 BYTES_PER_WORD = 6
+BLOCK_BYTES = (3 << 20, 64 << 20)
+BLOCKS_PER_SHARD = 4
 
 _PARCELS = "shard long, block long, parcel binary"
 _CLAIMS = f"{_PARCELS}, settled boolean"
@@ -47,7 +49,7 @@ _RESULTS = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int = 3 << 20, shard_bytes: int = 12 << 20
+    docs: DataFrame, window: int = 13, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller id also has.
 
@@ -59,14 +61,16 @@ def remove_repeated_passages(
     Repeats within a document stay, and so do repeats among rows with the same id. A null id is
     larger than any other. A null text stays null, and a text shorter than the window stays whole.
 
-    A task holds about ``block_bytes`` of text at a time, or the sketch of ``shard_bytes``. Raise
-    both as far as memory allows for a very large corpus; they do not change the result.
+    A task holds about ``block_bytes`` of text at a time, which does not change the result. By
+    default that lies within :data:`BLOCK_BYTES` and grows with the root of the corpus's size,
+    since every block has a parcel for every shard.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     size = docs.agg(F.sum(F.octet_length(text()))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    shape = CountMin.sized(size // BYTES_PER_WORD, shards=size // shard_bytes + cores)
+    block_bytes = block_bytes or int(np.clip((50 * size) ** 0.5, *BLOCK_BYTES))
+    shape = CountMin.sized(size // BYTES_PER_WORD, size // (BLOCKS_PER_SHARD * block_bytes) + cores)
     doc, version = document_key()
     block = F.pmod(F.xxhash64(doc, version), F.lit(size // block_bytes + 2 * cores))
     prepared, schema, names = carried(docs, [block.alias("block"), doc, text()], _RESULTS)

@@ -75,7 +75,7 @@ def test_removal_equals_brute_force_with_a_roomy_or_a_full_sketch(
         rows[0], (rows[1][0], texts[2]), (None, texts[3]), (None, "new " * 20), (None, "new " * 30)
     ]
 
-    result = remove_repeated_passages(documents(spark, rows), window, 100_000, 300_000)
+    result = remove_repeated_passages(documents(spark, rows), window, 100_000)
     found = [
         (row.doc_id, row.n_words, row.n_removed, tuple(words(row.text))) for row in result.collect()
     ]
