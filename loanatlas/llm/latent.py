@@ -111,6 +111,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def chance_cosine(queries: int, rank: int) -> float:
+    """A cosine that an unrelated passage seldom reaches with any of so many queries."""
+    return (2 * np.log(8 * queries) / rank) ** 0.5
+
+
 class Hit(NamedTuple):
     """A passage, by its text and first word, that is close to a query."""
 
