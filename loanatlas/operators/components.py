@@ -1,9 +1,12 @@
 """Connected components of a graph of any size and diameter.
 
-A graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020): each node joins the neighbour with the lowest hash, which
-removes a constant share of the nodes per pass even on one long chain. Once a pass leaves no more
-than a fixed number of edges, those are finished in one task by union-find.
+Each pass deals the edges out by one of their ends, and each task joins its own edges into pieces
+by union-find. A node that lies in several pieces links them, and those links are the smaller graph
+of the next pass. The end that decides is drawn anew in each pass, as in randomised contraction
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), which removes a
+constant share of the nodes even from one long chain.
+
+Any division of the edges gives the right result, so Spark is free to split those of a hub.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,8 +22,8 @@ from loanatlas.kernels.union_find import unite
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
-FINISH_EDGES = "spark.loanatlas.finishEdges"
-DEFAULT_FINISH_EDGES = 100_000
+# A task joins about this many edges at a time, however many it is given.
+PIECE_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -29,66 +32,53 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``. Each combination of the non-null ``by``
     columns is a graph of its own. Nodes that are linked only to themselves get no row.
     """
-    finish_edges = int(edges.sparkSession.conf.get(FINISH_EDGES, str(DEFAULT_FINISH_EDGES)))
-    contractions = []
-    edges, remaining = _distinct_edges(edges, by)
-    while remaining > (finish_edges if contractions else 0):
-        leaders = _leaders(edges, by, seed=len(contractions))
-        contractions.append(leaders)
-        edges, remaining = _distinct_edges(_between_leaders(edges, leaders, by), by)
-
-    roots = _union_find(edges, by) if remaining else edges.limit(0).toDF(*by, "node", "root")
-    for leaders in reversed(contractions):
-        followers = lookup(leaders, roots.withColumnRenamed("node", "leader"), [*by, "leader"])
-        roots = materialize(followers.selectExpr(*by, "node", "coalesce(root, leader) AS root"))
-    return _named_by_smallest(roots, by) if contractions else roots
-
-
-def _distinct_edges(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    proper = edges.where("node != other").selectExpr(
-        *by, "least(node, other) AS node", "greatest(node, other) AS other"
-    )
-    edges, measured = materialize_with(proper.distinct(), edges="count(*)")
-    return edges, measured["edges"]
+    return _contract(edges, by, seed=0)
 
 
-def _leaders(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    """Each node's leader: whichever of itself and its neighbours draws the lowest hash."""
-    winner = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-    return materialize(
-        edges.selectExpr(*by, f"{winner} AS winner", "explode(array(node, other)) AS node")
-        .groupBy(*by, "node")
-        .agg(F.expr(f"min_by(winner, xxhash64({seed}, winner)) AS leader"))
+def _contract(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    in_pieces = _pieces(edges.where("node != other").select(*by, "node", "other"), by, seed)
+    nodes, found = materialize_with(
+        in_pieces.groupBy(*by, "node").agg(F.collect_set("piece").alias("pieces")),
+        shared="count_if(size(pieces) > 1)",
     )
-
-
-def _between_leaders(edges: DataFrame, leaders: DataFrame, by: Sequence[str]) -> DataFrame:
-    for end in ("node", "other"):
-        edges = lookup(edges, leaders.withColumnRenamed("node", end), [*by, end], "inner")
-        edges = edges.drop(end).withColumnRenamed("leader", end)
-    return edges
-
-
-def _named_by_smallest(roots: DataFrame, by: Sequence[str]) -> DataFrame:
-    names = roots.groupBy(*by, "root").agg(F.expr("min(node) AS smallest"))
-    return lookup(roots, names, [*by, "root"], "inner").selectExpr(*by, "node", "smallest AS root")
-
-
-def _union_find(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    named = nodes.selectExpr(*by, "node", "array_min(pieces) AS piece")
+    if not found["shared"]:
+        return named.withColumnRenamed("piece", "root")
+    links = nodes.selectExpr(*by, "array_min(pieces) AS node", "explode(pieces) AS other")
+    roots = _contract(links, by, seed + 1).withColumnRenamed("node", "piece")
+    joined = lookup(named, roots, [*by, "piece"])
+    return materialize(joined.selectExpr(*by, "node", "coalesce(root, piece) AS root"))
+
+
+def _pieces(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """A row per node and ``piece`` that it lies in; a piece is named after its smallest node."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= PIECE_EDGES:
+                yield from _union_find(pa.Table.from_batches(held), by).to_batches()
+                held = []
+        if held:
+            yield from _union_find(pa.Table.from_batches(held), by).to_batches()
+
+    anchor = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS anchor"
+    dealt = edges.selectExpr("*", anchor).hint("rebalance", *by, "anchor")
+    schema = edges.withColumnRenamed("other", "piece").schema
+    # In a total order, a task that is run again cuts its edges into the same pieces.
+    return dealt.sortWithinPartitions(*by, "anchor", "node", "other").mapInArrow(join, schema)
+
+
+def _union_find(edges: pa.Table, by: Sequence[str]) -> pa.Table:
     names = [*by, "node"]
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        ends = pa.concat_tables(
-            table.select([*by, end]).rename_columns(names) for end in ("node", "other")
-        )
-        order = pc.sort_indices(ends, [(name, "ascending") for name in names]).to_numpy()
-        ids = np.empty(len(order), dtype=np.int64)
-        ids[order] = run_numbers(ends.take(order), names)
-        nodes = ends.take(np.unique(ids, return_index=True)[1])
-        root = unite(np.arange(nodes.num_rows), *np.split(ids, 2))
-        yield from nodes.append_column("root", nodes["node"].take(root)).to_batches()
-
-    return edges.coalesce(1).mapInArrow(solve, edges.withColumnRenamed("other", "root").schema)
+    ends = pa.concat_tables(
+        edges.select([*by, end]).rename_columns(names).cast(edges.select(names).schema)
+        for end in ("node", "other")
+    )
+    order = pc.sort_indices(ends, [(name, "ascending") for name in names]).to_numpy()
+    ids = np.empty(len(order), dtype=np.int64)
+    ids[order] = run_numbers(ends.take(order), names)
+    nodes = ends.take(np.unique(ids, return_index=True)[1])
+    smallest = unite(np.arange(nodes.num_rows), *np.split(ids, 2))
+    return nodes.append_column("piece", nodes["node"].take(smallest))

@@ -34,7 +34,7 @@ from loanatlas.kernels.lattice import (
 from loanatlas.operators.components import connected_components
 from loanatlas.operators.ordering import running
 from loanatlas.operators.skew import attach
-from loanatlas.scratch import materialize, materialize_with
+from loanatlas.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,12 +114,8 @@ def label_spots(spots: DataFrame, by: Sequence[str], density: Density) -> DataFr
         number="place",
         totals={"seeds": "int(is_seed)"},
     )
-    labels, found = materialize_with(
-        counted.selectExpr(*by, *SPOT, "seeds - 1 AS cluster_id", "is_core", "is_seed"),
-        clusters="count_if(is_seed)",
-    )
-    log.info("%d clusters found", found["clusters"])
-    return labels.drop("is_seed")
+    log.info("%d clusters found", counted.where("is_seed").count())
+    return counted.selectExpr(*by, *SPOT, "seeds - 1 AS cluster_id", "is_core")
 
 
 def _tiled(spots: DataFrame, by: Sequence[str], margin_m: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanatlas.functions.sql import aliased, exprs, named
-from loanatlas.scratch import materialize
+from loanatlas.scratch import materialize_with
 
 
 def running(
@@ -47,8 +47,13 @@ def running(
         return blocks.selectExpr("*", *aliased(**columns))
 
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
-    scanned = materialize(scan(ranges.selectExpr("*", "spark_partition_id() AS _block")))
-    return _continue_blocks(scanned, keys, number, so_far | before, totals).drop("_block")
+    scanned, found = materialize_with(
+        scan(ranges.selectExpr("*", "spark_partition_id() AS _block")),
+        several="min(_block) < max(_block)",
+    )
+    if found["several"]:
+        scanned = _continue_blocks(scanned, keys, number, so_far | before, totals)
+    return scanned.drop("_block")
 
 
 def numbered_from_zero(

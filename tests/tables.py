@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from loanatlas import schemas
 from loanatlas.operators.assignment import SectorMap
-from loanatlas.operators.components import FINISH_EDGES
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.operators.skew import CROWDED_ROWS
 from loanatlas.plans.tracker import Tracker
@@ -28,7 +27,6 @@ MIDNIGHT = datetime(2026, 1, 1)
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    FINISH_EDGES: "0",
     CROWDED_ROWS: "20",
 }
 

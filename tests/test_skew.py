@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from loanatlas.operators import skew
-from loanatlas.operators.components import FINISH_EDGES, connected_components
+from loanatlas.operators import components, skew
+from loanatlas.operators.components import connected_components
 from loanatlas.operators.ordering import numbered_from_zero, running
 from loanatlas.operators.skew import lookup, split_crowded
 from tests.tables import frame, rows_of, settings
@@ -80,13 +80,15 @@ def test_numbering_a_whole_table_leaves_no_gaps(spark):
     assert rows_of(numbered, "place", "id") == [(place, 499 - place) for place in range(500)]
 
 
-@pytest.mark.parametrize("finish_edges", ["100000", "100", "0"])
-def test_components_follow_long_chains_and_hubs(spark, finish_edges):
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("piece_edges", [10_000, 30])
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, piece_edges):
+    monkeypatch.setattr(components, "PIECE_EDGES", piece_edges)
     chain = random.Random(2).sample(range(400), 400)
     edges = [("chain", one, other) for one, other in zip(chain, chain[1:])]
     edges += [("hub", 300, spoke) for spoke in range(100, 200)]
     edges += [("hub", 7, 8), ("hub", 8, 7), ("hub", 9, 9), ("hub", 10, None)]
-    with settings(spark, {FINISH_EDGES: finish_edges}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(piece_edges)}):
         found = connected_components(frame(spark, "g STRING, node INT, other INT", edges), ["g"])
         assert rows_of(found, "g", "node", "root") == [
             *(("chain", node, 0) for node in range(400)),
