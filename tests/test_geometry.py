@@ -123,7 +123,7 @@ def test_positions_get_the_lowest_sector_that_strictly_contains_them(spark, shap
     points = list(product(range(-1, 30), repeat=2))
     probes = [(number, *degrees(point)) for number, point in enumerate(points)]
     located = sector_map(spark, on_the_map(shapes)).grid.locate(
-        frame(spark, "id INT, longitud DOUBLE, latitud DOUBLE", probes), identity="id"
+        frame(spark, "id INT, longitud DOUBLE, latitud DOUBLE", probes)
     )
     expected = [
         min((code for code, ring in shapes.items() if exact.contains(ring, point)), default=None)
@@ -132,6 +132,13 @@ def test_positions_get_the_lowest_sector_that_strictly_contains_them(spark, shap
     assert rows_of(located, "id", "gforms") == list(enumerate(expected))
 
 
+@pytest.mark.usefixtures("either_size")
+def test_each_copy_of_a_row_comes_back_with_its_sector(spark):
+    rows = [(dpi, -90.0, 15.0, True, None) for dpi in "122333"]
+    assigned = sector_map(spark, {5: box(-91, 14, -89, 16)}).assign(frame(spark, CLIENT, rows))
+    assert rows_of(assigned) == [(*row, "polygon", 5) for row in rows]
+
+
 def test_overlaps_are_told_from_mere_contact(spark, shapes):
     points = list(product(range(12), repeat=2))
     clients = frame(
