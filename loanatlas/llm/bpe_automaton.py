@@ -10,11 +10,13 @@ All arcs of one token lead to the same state, so the transition table needs one
 token. Its rows are cut into pages, and a copied state shares the pages that it leaves unchanged.
 """
 
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 from loanatlas.llm.arrays import offsets_of, ranges
 
@@ -67,6 +69,13 @@ class Automaton:
         spelling = np.frombuffer(b"".join(labels), np.uint8), offsets_of(lengths)[:-1], lengths
         return cls(*table, *spelling, *_label_trie(labels, usable))
 
+    def __getstate__(self) -> bytes:
+        """The tables as they travel to the tasks: they are so regular that they shrink tenfold."""
+        return zstandard.compress(pickle.dumps(vars(self)), level=1)
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zstandard.decompress(state)))
+
     def has_arc(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether each state has an arc for the token beside it."""
         column = self.column[token]
