@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from loanatlas import schemas
 from loanatlas.errors import MissingLayerError
 from loanatlas.functions.dates import due_closings
-from loanatlas.functions.sql import aliased
+from loanatlas.functions.sql import aliased, first_label
 from loanatlas.operators import features
 from loanatlas.operators.cleaning import CLIENT_KEY, COORDINATES, STANDING
-from loanatlas.operators.skew import attach, lookup
+from loanatlas.operators.skew import attach
 from loanatlas.plans import layers
 from loanatlas.plans.catalogues import refresh_branches, refresh_promoters
 from loanatlas.plans.map_rebuild import rebuild_map
@@ -27,7 +27,7 @@ from loanatlas.queries.inputs import (
     restored_export,
     warehouse_with,
 )
-from loanatlas.scratch import concurrently, new_folder
+from loanatlas.scratch import concurrently, materialize, new_folder
 from loanatlas.sources.extracts import ParquetSource, Source
 
 
@@ -96,14 +96,19 @@ def branch_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_layers_refresh(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
     """The points in the five client layers after a refresh."""
-    warehouse = warehouse_with(spark, folder, *MAP)
-    clients = clients_of(spark, folder, due_closings(run_day), (*COORDINATES, *STANDING))
+    columns = (*COORDINATES, *STANDING)
+    warehouse, clients = concurrently(
+        spark,
+        lambda: warehouse_with(spark, folder, *MAP),
+        lambda: materialize(clients_of(spark, folder, due_closings(run_day), columns)),
+    )
     layers.refresh_client_layers(warehouse, clients)
-    layer_ids = list(layers.find_layers(warehouse, features.CLIENT_LAYERS).values())
+    layer_ids = layers.find_layers(warehouse, features.CLIENT_LAYERS)
     keys = StructType([schemas.CLIENTS[name] for name in (*CLIENT_KEY, "kpi", *COORDINATES)])
-    names = warehouse.layers.read().select("layer_id", "layer_name")
-    return lookup(_published(warehouse, layer_ids, keys), names, ["layer_id"]).select(
-        "layer_name", "layer_id", "feature_index", "shown.*", "geometry", "properties"
+    tests = {name: f"layer_id = {layer_ids.get(name, 'NULL')}" for name in features.CLIENT_LAYERS}
+    return _published(warehouse, list(layer_ids.values()), keys).selectExpr(
+        f"{first_label(tests)} AS layer_name",
+        *("layer_id", "feature_index", "shown.*", "geometry", "properties"),
     )
 
 
