@@ -1,4 +1,4 @@
-"""Runs of equal keys in sorted Arrow data."""
+"""Regrouping Arrow batches, by runs of equal keys or by size."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -29,5 +29,17 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         yield pa.Table.from_batches(unfinished).combine_chunks()
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches until they have ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _same_key(one: pa.RecordBatch, other: pa.RecordBatch, keys: Sequence[str]) -> bool:
     return all(one[key][0] == other[key][0] for key in keys)

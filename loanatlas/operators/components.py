@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanatlas.kernels.arrays import run_numbers
+from loanatlas.kernels.arrays import gathered, run_numbers
 from loanatlas.kernels.union_find import unite
 from loanatlas.operators.skew import lookup
 from loanatlas.scratch import materialize, materialize_with
 
-# A task joins about this many edges at a time, however many it is given.
-PIECE_EDGES = 1_000_000
+# A task joins about this many bytes of edges at a time, however many it is given.
+PIECE_BYTES = 16 << 20
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +54,8 @@ def _pieces(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     """A row per node and ``piece`` that it lies in; a piece is named after its smallest node."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            held.append(batch)
-            if sum(map(len, held)) >= PIECE_EDGES:
-                yield from _union_find(pa.Table.from_batches(held), by).to_batches()
-                held = []
-        if held:
-            yield from _union_find(pa.Table.from_batches(held), by).to_batches()
+        for batch in gathered(batches, PIECE_BYTES):
+            yield from _union_find(pa.Table.from_batches([batch]), by).to_batches()
 
     anchor = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS anchor"
     dealt = edges.selectExpr("*", anchor).hint("rebalance", *by, "anchor")

@@ -83,7 +83,7 @@ def test_numbering_a_whole_table_leaves_no_gaps(spark):
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("piece_edges", [10_000, 30])
 def test_components_follow_long_chains_and_hubs(spark, monkeypatch, piece_edges):
-    monkeypatch.setattr(components, "PIECE_EDGES", piece_edges)
+    monkeypatch.setattr(components, "PIECE_BYTES", 1)
     chain = random.Random(2).sample(range(400), 400)
     edges = [("chain", one, other) for one, other in zip(chain, chain[1:])]
     edges += [("hub", 300, spoke) for spoke in range(100, 200)]
