@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanatlas.kernels.arrays import gathered
 from loanatlas.llm import prefix_filter
 from loanatlas.llm.arrays import offsets_of, owners, ranges, string_array, string_bytes
 from loanatlas.llm.minhash import set_fingerprints
@@ -33,7 +34,7 @@ from loanatlas.scratch import materialize, materialize_with
 
 # The number of index entries that one task screens at a time, and the bytes that it deals at once.
 SHARD_POSTINGS = 500_000
-_DEALT_BYTES = 8 << 20
+_DEALT_BYTES = 6 << 20
 
 _DOCUMENT = ["doc", "version"]
 _LINES = (
@@ -111,7 +112,7 @@ def _screened(firsts: DataFrame, postings: int, percent: int) -> DataFrame:
     shards = postings // SHARD_POSTINGS + firsts.sparkSession.sparkContext.defaultParallelism
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "prefix", _DEALT_BYTES, least=64):
+        for batch in gathered(slices(batches, "prefix", least=0), _DEALT_BYTES):
             data, offsets = string_bytes(batch["prefix"].view(pa.string()))
             line = owners(offsets := offsets // 8)
             shared = set(POSTING.names) & set(batch.column_names)

@@ -12,9 +12,15 @@ import zstandard
 
 from loanatlas.llm.arrays import run_starts
 
+_WORTH_COMPRESSING = 64
+# The first byte of a parcel with fewer records. No compressed one begins with it.
+_AS_THEY_ARE = b"\0"
+
 
 def pack(records: np.ndarray) -> bytes:
     """Compress records, with their first bytes together, then their second bytes, and so on."""
+    if len(records) < _WORTH_COMPRESSING:
+        return _AS_THEY_ARE + records.tobytes()
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=records.nbytes)
     blocks = [
@@ -26,6 +32,8 @@ def pack(records: np.ndarray) -> bytes:
 
 def unpack(parcel: bytes, dtype: np.dtype) -> np.ndarray:
     """The records that went into :func:`pack`."""
+    if parcel.startswith(_AS_THEY_ARE):
+        return np.frombuffer(parcel[1:], dtype)
     planes = np.frombuffer(zstandard.decompress(parcel), np.uint8)
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
 

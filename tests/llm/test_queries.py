@@ -19,9 +19,8 @@ def folder(data_dir):
 
 
 def table(folder, name, *columns):
-    return sorted(
-        zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values())
-    )
+    rows = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return sorted(zip(*rows.to_pydict().values()))
 
 
 def sha256(text):
