@@ -11,7 +11,7 @@ from loanatlas.operators.skew import lookup
 from loanatlas.plans.warehouse import Warehouse
 from loanatlas.scratch import materialize, materialize_with
 from loanatlas.sources.tables import Table
-from loanatlas.streaming.runner import add_once, start
+from loanatlas.streaming.runner import add_once, start, written_down
 
 # The views that depend on the time note the latest event that they have seen under this name.
 _CLOCK = "clock"
@@ -110,11 +110,12 @@ def follow_jobs(
     followed = warehouse.followed_events
 
     def publish(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch)
+        batch = written_down(batch, warehouse)
         jobs, days = _reach(batch, "ending IS NULL OR since <= ending.ts")
         jobs = jobs.drop("days")
         stored = followed.read(days, lambda rows: lookup(rows, jobs, ["job_id"], "left_semi"))
-        rows = stored.unionByName(batch.where("outline IS NULL").drop("outline"), True)
+        arrived = batch.where("outline IS NULL").drop("outline")
+        rows = stored.unionByName(arrived, allowMissingColumns=True)
         known = materialize(lookup(rows, jobs, ["job_id"], "inner"))
         after, withdrawn = job_log.continue_following(known)
         followed.upsert(after.withColumn("day", F.to_date("ts")), remove=withdrawn)
@@ -135,15 +136,16 @@ def watch_silences(
     young = warehouse.young_silences
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch, seen = materialize_with(batch, latest="string(max(ts))")
-        if seen["latest"] is None:
+        batch = written_down(batch, warehouse)
+        latest = batch.selectExpr("string(max(ts))").first()[0]
+        if latest is None:
             return
         add_once(heard, _once_each(batch.where("outline IS NULL"), heard), batch_id)
         jobs, days = _reach(batch, "true", _last_before("status_days"))
         of_jobs = lookup(heard.read(days), jobs.select("job_id", "since"), ["job_id"], "inner")
         affected = materialize(job_log.since_with_predecessor(of_jobs))
 
-        now, note = _advance_clock(young, seen["latest"])
+        now, note = _advance_clock(young, latest)
         found = job_log.silences(affected).withColumn("day", F.to_date("silent_since"))
         silences = materialize(found.unionByName(young.read().join(jobs, "job_id", "left_anti")))
         due = silences.where(job_log.is_overdue(now))
