@@ -69,7 +69,9 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
         unchanged = parts.where("kind IS NULL").withColumn("surrogate", F.col("surface"))
         return _by_document(rendered.unionByName(unchanged))
 
-    return with_findings(docs, distilled(docs.sparkSession, replacements), _rewritten)
+    # Replacements grow with the corpus and are far larger than their files, so none is broadcast.
+    findings = distilled(docs.sparkSession, replacements).hint("merge")
+    return with_findings(docs, findings, _rewritten)
 
 
 def _parts(docs: DataFrame) -> DataFrame:
