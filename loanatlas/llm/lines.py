@@ -5,7 +5,7 @@
 2. Lines with the same set of words are reduced to the first, before and after a shuffle.
 3. The prefixes of those lines are indexed by token and screened (:mod:`.prefix_filter`).
 4. A line needs only one earlier match, so each is first verified against its most promising
-   partner. That settles a large group of near copies with one pair per line.
+   partners. That settles a large group of near copies with a few pairs per line.
 5. The lines that this leaves open are joined with all their candidates, so no match is lost.
 
 Verification counts the very words of both lines, not their hashes.
@@ -35,6 +35,8 @@ from loanatlas.scratch import materialize, materialize_with
 # The number of index entries that one task screens at a time, and the bytes that it deals at once.
 SHARD_POSTINGS = 500_000
 _DEALT_BYTES = 6 << 20
+# The number of partners that a line tries before it meets all its candidates.
+FIRST_TRIES = 3
 
 _DOCUMENT = ["doc", "version"]
 _LINES = (
@@ -43,7 +45,7 @@ _LINES = (
 )
 _SCREENED = (
     "token long, line_id long, doc long, size int, position int, bits_high long, bits_low long, "
-    "partner long, open boolean"
+    "partner long, distance int, open boolean"
 )
 
 
@@ -81,9 +83,10 @@ def _first_of_each_set(texts: DataFrame, percent: int, cells: int) -> tuple[Data
 
     levels = prefix_filter.frequency_levels(cell_counts(texts, cells_of, cells))
     lines = texts.mapInArrow(partial(_describe_lines, levels, percent), _LINES)
-    firsts = lines.groupBy("set_high", "set_low").agg(F.min(F.struct(lines.columns[2:])).alias("min"))
+    earliest = F.min(F.struct(lines.columns[2:])).alias("first")
+    firsts = lines.groupBy("set_high", "set_low").agg(earliest)
     firsts, measured = materialize_with(
-        firsts.select(F.monotonically_increasing_id().alias("line_id"), "min.*"),
+        firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"),
         postings="coalesce(sum(length(prefix) DIV 8), 0)",
     )
     return firsts, measured["postings"]
@@ -156,10 +159,14 @@ def _contents(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) -> Dat
 
 def _matched(candidates: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The ``line_id`` of each line that is similar to an earlier one."""
+    closest_first = F.array_distinct(
+        F.sort_array(F.collect_set(F.struct("distance", "partner"))).partner
+    )
     promising = (
         candidates.where(F.col("partner") != NO_PARTNER)
         .groupBy("line_id")
-        .agg(F.min_by("partner", "position").alias("partner"))
+        .agg(F.slice(closest_first, 1, FIRST_TRIES).alias("partners"))
+        .select("line_id", F.explode("partners").alias("partner"))
     )
     settled = materialize(_verified(promising, contents, percent))
 
@@ -177,7 +184,9 @@ def _matched(candidates: DataFrame, contents: DataFrame, percent: int) -> DataFr
     )
     slack = F.expr(f"min(least(one.size, other.size)) DIV {TOKENS_PER_SLACK}")
     remaining = (
-        meetings.groupBy(F.col("one.line_id").alias("line_id"), F.col("other.line_id").alias("partner"))
+        meetings.groupBy(
+            F.col("one.line_id").alias("line_id"), F.col("other.line_id").alias("partner")
+        )
         .agg((F.count("*") > slack).alias("often_enough"))
         .where("often_enough")
     )
@@ -191,7 +200,8 @@ def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
     def similar(sets: Column) -> Column:
         common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return (100 + percent) * common >= percent * (F.size(sets[0]).cast("long") + F.size(sets[1]))
+        sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
+        return (100 + percent) * common >= percent * sizes
 
     word_sets = F.array(*(_word_set(F.col(name)) for name in ("content", "partner_content")))
     later = F.expr("IF(place > partner_place, line_id, partner) AS line_id")

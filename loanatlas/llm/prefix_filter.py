@@ -23,7 +23,7 @@ from loanatlas.llm.arrays import covered, mix, owners, sorted_sets
 from loanatlas.llm.words import Words
 
 TOKENS_PER_SLACK = 64
-# An entry of the index is compared with at most this many others here, and left open if it has more.
+# An entry of the index is compared with this many others here. If there are more, it stays open.
 NEIGHBOURS = 512
 NO_PARTNER = -1
 
@@ -94,8 +94,9 @@ def index_shards(postings: np.ndarray, shards: int, shard_size: int) -> np.ndarr
 def screen(postings: np.ndarray, percent: int, shard_size: int) -> dict[str, np.ndarray]:
     """The postings of a shard that may belong to a similar pair, as columns.
 
-    ``partner`` is the closest line of the same or an earlier document that passes all filters.
-    ``open`` says that there is one, or that not all lines with the token have been compared.
+    ``partner`` is the line of the same or an earlier document that passes all filters at the least
+    ``distance`` of their bitmaps. ``open`` says that there is one, or that not all lines with the
+    token have been compared.
     """
     postings = postings.take(np.argsort(postings["doc"]))
     largest = (1 << _SIZE_BITS) - 1
@@ -114,23 +115,25 @@ def screen(postings: np.ndarray, percent: int, shard_size: int) -> dict[str, np.
     unsure = covered(len(keys), crowded, crowded + run[crowded] + 1)
     unsure |= frequency_bound(token) > shard_size
 
-    partner, closest = np.full(len(keys), NO_PARTNER), np.full(len(keys), 255, np.uint8)
+    partner, distance = np.full(len(keys), NO_PARTNER), np.full(len(keys), 255, np.int32)
     paired, left = np.zeros(len(keys), dtype=bool), place
     for step in range(1, min(run.max(initial=0), NEIGHBOURS) + 1):
         left = left[run[left] >= step]
         right = left + step
-        apart = np.bitwise_count(high[left] ^ high[right]) + np.bitwise_count(low[left] ^ low[right])
+        apart = sum(np.bitwise_count(half[left] ^ half[right]) for half in (high, low))
         sizes = size[left] + size[right]
         passed = np.flatnonzero(
-            (apart <= (100 - percent) * sizes // (100 + percent)) & (reach[right] >= percent * sizes)
+            (apart <= (100 - percent) * sizes // (100 + percent))
+            & (reach[right] >= percent * sizes)
         )
         apart = apart[passed]
         for one, other in ((left[passed], right[passed]), (right[passed], left[passed])):
             paired[one] = True
-            better = (doc[other] <= doc[one]) & (apart < closest[one])
-            partner[one[better]], closest[one[better]] = found["line_id"][other[better]], apart[better]
+            better = (doc[other] <= doc[one]) & (apart < distance[one])
+            partner[one[better]] = found["line_id"][other[better]]
+            distance[one[better]] = apart[better]
 
-    found |= {"partner": partner, "open": unsure | (partner != NO_PARTNER)}
+    found |= {"partner": partner, "distance": distance, "open": unsure | (partner != NO_PARTNER)}
     return {name: column[paired | unsure] for name, column in found.items()}
 
 
