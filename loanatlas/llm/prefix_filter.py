@@ -13,6 +13,7 @@ Large sets share some rare token by chance and fill their bitmaps, so they index
 called their slack, and must then meet under that many more.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ POSTING = np.dtype(
     [("token", "i8"), ("line_id", "i8"), ("doc", "i8"), ("size", "i4"), ("position", "i4")]
     + [("bits_high", "i8"), ("bits_low", "i8")]
 )
+Columns = dict[str, np.ndarray]
+
+_BITMAP = ("bits_high", "bits_low")
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 4
 _SIZE_BITS = 24
@@ -91,50 +95,60 @@ def index_shards(postings: np.ndarray, shards: int, shard_size: int) -> np.ndarr
     return (mix(postings["token"].view(np.uint64)) + salt) % shards
 
 
-def screen(postings: np.ndarray, percent: int, shard_size: int) -> dict[str, np.ndarray]:
+def screen(postings: np.ndarray, percent: int, shard_size: int) -> Columns:
     """The postings of a shard that may belong to a similar pair, as columns.
 
     ``partner`` is the line of the same or an earlier document that passes all filters at the least
     ``distance`` of their bitmaps. ``open`` says that there is one, or that not all lines with the
     token have been compared.
     """
-    postings = postings.take(np.argsort(postings["doc"]))
-    largest = (1 << _SIZE_BITS) - 1
-    keys = postings["token"] << _SIZE_BITS | np.minimum(postings["size"], largest)
-    order = np.argsort(keys, kind="stable")
-    keys, found = keys[order], {name: postings[name][order] for name in POSTING.names}
-    token, doc, size = found["token"], found["doc"], found["size"].astype(np.int64)
-    high, low = found["bits_high"].view(np.uint64), found["bits_low"].view(np.uint64)
-
-    # The length and positional filters leave each posting a run of larger sets to its right.
-    reach = (100 + percent) * np.minimum(size, size - found["position"] + size // TOKENS_PER_SLACK)
-    limit = keys & ~largest | np.clip(reach // percent - size, 0, largest)
-    place = np.arange(len(keys))
-    run = np.searchsorted(keys, limit, side="right") - place - 1
+    index, run = _index_with_runs(postings, percent)
     crowded = np.flatnonzero(run > NEIGHBOURS)
-    unsure = covered(len(keys), crowded, crowded + run[crowded] + 1)
-    unsure |= frequency_bound(token) > shard_size
+    unsure = covered(len(run), crowded, crowded + run[crowded] + 1)
+    unsure |= frequency_bound(index["token"]) > shard_size
 
-    partner, distance = np.full(len(keys), NO_PARTNER), np.full(len(keys), 255, np.int32)
-    paired, left = np.zeros(len(keys), dtype=bool), place
-    for step in range(1, min(run.max(initial=0), NEIGHBOURS) + 1):
-        left = left[run[left] >= step]
-        right = left + step
-        apart = sum(np.bitwise_count(half[left] ^ half[right]) for half in (high, low))
-        sizes = size[left] + size[right]
-        passed = np.flatnonzero(
-            (apart <= (100 - percent) * sizes // (100 + percent))
-            & (reach[right] >= percent * sizes)
-        )
-        apart = apart[passed]
-        for one, other in ((left[passed], right[passed]), (right[passed], left[passed])):
+    paired = np.zeros(len(run), dtype=bool)
+    partner, distance = np.full(len(run), NO_PARTNER), np.full(len(run), 255, np.int32)
+    for smaller, larger, apart in _passing_pairs(index, np.minimum(run, NEIGHBOURS), percent):
+        for one, other in ((smaller, larger), (larger, smaller)):
             paired[one] = True
-            better = (doc[other] <= doc[one]) & (apart < distance[one])
-            partner[one[better]] = found["line_id"][other[better]]
+            better = (index["doc"][other] <= index["doc"][one]) & (apart < distance[one])
+            partner[one[better]] = index["line_id"][other[better]]
             distance[one[better]] = apart[better]
 
-    found |= {"partner": partner, "distance": distance, "open": unsure | (partner != NO_PARTNER)}
-    return {name: column[paired | unsure] for name, column in found.items()}
+    index |= {"partner": partner, "distance": distance, "open": unsure | (partner != NO_PARTNER)}
+    return {name: column[paired | unsure] for name, column in index.items()}
+
+
+def _largest_partner(index: Columns, percent: int) -> np.ndarray:
+    """The length and positional filters: the largest set that each posting can overlap enough."""
+    size = index["size"].astype(np.int64)
+    overlap = np.minimum(size, size - index["position"] + size // TOKENS_PER_SLACK)
+    return (100 + percent) * overlap // percent - size
+
+
+def _index_with_runs(postings: np.ndarray, percent: int) -> tuple[Columns, np.ndarray]:
+    """The postings by token, size and document, and how many of the following each must meet."""
+    largest = (1 << _SIZE_BITS) - 1
+    keys = postings["token"] << _SIZE_BITS | np.minimum(postings["size"], largest)
+    order = np.lexsort([postings["doc"], keys])
+    keys, index = keys[order], {name: postings[name][order] for name in POSTING.names}
+    limit = keys & ~largest | np.clip(_largest_partner(index, percent), 0, largest)
+    return index, np.searchsorted(keys, limit, side="right") - np.arange(len(keys)) - 1
+
+
+def _passing_pairs(index: Columns, run: np.ndarray, percent: int) -> Iterator[tuple]:
+    """The pairs that pass all filters and their bitmaps' distance: first neighbours, and so on."""
+    size, largest = index["size"].astype(np.int64), _largest_partner(index, percent)
+    halves = [index[name].view(np.uint64) for name in _BITMAP]
+    left = np.arange(len(run))
+    for step in range(1, run.max(initial=0) + 1):
+        left = left[run[left] >= step]
+        right = left + step
+        apart = sum(np.bitwise_count(half[left] ^ half[right]) for half in halves)
+        allowed = (100 - percent) * (size[left] + size[right]) // (100 + percent)
+        passed = np.flatnonzero((apart <= allowed) & (size[left] <= largest[right]))
+        yield left[passed], right[passed], apart[passed]
 
 
 def may_be_similar(one: str, other: str, percent: int) -> str:
@@ -144,7 +158,7 @@ def may_be_similar(one: str, other: str, percent: int) -> str:
         f"{side}.size, {side}.size - {side}.position + {side}.size DIV {TOKENS_PER_SLACK}"
         for side in (one, other)
     )
-    apart = " + ".join(f"bit_count({one}.{half} ^ {other}.{half})" for half in POSTING.names[-2:])
+    apart = " + ".join(f"bit_count({one}.{half} ^ {other}.{half})" for half in _BITMAP)
     return (
         f"{100 + percent} * least({', '.join(reaches)}) >= {percent} * {sizes}"
         f" AND {100 + percent} * ({apart}) <= {100 - percent} * {sizes}"
