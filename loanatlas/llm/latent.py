@@ -5,8 +5,9 @@ randomness", 2011). The passage matrix stays distributed: each partition multipl
 with a thin matrix, and only the sum of those products, terms by rank, is collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,9 @@ CELLS = 1 << 22
 PADDING = 0
 OVERSAMPLING = 16
 POWER_ITERATIONS = 1
-# The number of passages that are multiplied at once.
+# How many passages are projected at once, and how many are compared with the queries.
 _ROWS_AT_ONCE = 256
+_PASSAGES_AT_ONCE = 4096
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +59,11 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((1 + counts[PADDING]) / (1 + counts)) + 1
 
 
-class Vocabulary(NamedTuple):
-    """The ``term`` of each cell, where 0 is none, and the ``weight`` of each term."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``cells`` that are terms, in order, and their ``weight``. Term 0 is any other cell."""
 
-    term: np.ndarray
+    cells: np.ndarray
     weight: np.ndarray
 
     @classmethod
@@ -68,9 +71,14 @@ class Vocabulary(NamedTuple):
         """The ``wanted`` cells and the ``common`` most frequent ones."""
         frequent = np.argpartition(idf, common)[:common]
         cells = np.union1d(np.append(wanted, PADDING), frequent[idf[frequent] < idf.max()])
-        term = np.zeros(CELLS, np.min_scalar_type(len(cells)))
-        term[cells] = np.arange(len(cells))
-        return cls(term, np.where(cells == PADDING, 0, idf[cells]))
+        return cls(cells, np.where(cells == PADDING, 0, idf[cells]))
+
+    @cached_property
+    def term(self) -> np.ndarray:
+        """The term of every cell. Each task builds this for itself, as it is mostly zeros."""
+        term = np.zeros(CELLS, np.min_scalar_type(len(self.cells)))
+        term[self.cells] = np.arange(len(self.cells))
+        return term
 
 
 def randomised_svd(
@@ -122,7 +130,6 @@ class Hit(NamedTuple):
     text: int
     start: int
     query: int
-    cosine: float
 
 
 @dataclass(frozen=True)
@@ -134,7 +141,7 @@ class Search:
     direction rests on a single word.
     """
 
-    term: np.ndarray
+    vocabulary: Vocabulary
     term_vectors: np.ndarray
     queries: np.ndarray
     cosine: float
@@ -145,24 +152,23 @@ class Search:
         vectors = np.zeros((len(blocks), self.term_vectors.shape[1]), np.float32)
         for start in range(0, len(blocks), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            for terms in self.term.take(blocks[rows].T):
+            for terms in self.vocabulary.term.take(blocks[rows].T):
                 vectors[rows] += self.term_vectors.take(terms, axis=0)
         return vectors
 
-    def hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Sequence[Hit]:
-        """Compare every passage of some texts with every query; the closest hits come first."""
+    def hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[Hit]:
+        """Compare every passage of some texts with every query."""
         blocks, by_text = in_blocks(hashes, offsets, least=2)
-        first = ranges(by_text[:-1], np.diff(by_text) - 1)
-        halves, queries = self.project(blocks), self.project(self.queries)
-        passages = halves[first] + halves[first + 1]
+        firsts, text_of = ranges(by_text[:-1], np.diff(by_text) - 1), owners(by_text)
+        queries = self.project(self.queries)
         query_lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
-        shares = passages @ (queries.T / query_lengths**2)
-        passage, query = np.divmod(np.flatnonzero(shares >= self.share), len(queries))
-        cosine = shares[passage, query] * query_lengths[query]
-        cosine /= np.linalg.norm(passages, axis=1)[passage]
-        close = np.flatnonzero(cosine >= self.cosine)
-        close = close[np.argsort(-cosine[close], kind="stable")]
-        block = first[passage[close]]
-        text = owners(by_text)[block]
-        columns = text, (block - by_text[text]) * BLOCK, query[close], cosine[close]
-        return list(map(Hit, *(column.tolist() for column in columns)))
+        for first in np.split(firsts, range(_PASSAGES_AT_ONCE, len(firsts), _PASSAGES_AT_ONCE)):
+            halves = self.project(blocks[first[0] : first[-1] + 2])
+            passages = halves[first - first[0]] + halves[first - first[0] + 1]
+            shares = passages @ (queries.T / query_lengths**2)
+            passage, query = np.divmod(np.flatnonzero(shares >= self.share), len(queries))
+            extent = shares[passage, query] * query_lengths[query]
+            close = extent >= self.cosine * np.linalg.norm(passages, axis=1)[passage]
+            block = first[passage[close]]
+            start = (block - by_text[text_of[block]]) * BLOCK
+            yield from map(Hit, text_of[block].tolist(), start.tolist(), query[close].tolist())
