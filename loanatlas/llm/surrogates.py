@@ -35,6 +35,21 @@ CLASSES = (
     ("αεηιουω", "άέήίόύώ"),
     ("βγδζθκλμνξπρστφχ", "ςψ"),
 )
+# For any other letter, those that its surrogate is drawn from, by the Unicode name of its script.
+ALPHABETS = {
+    "Arabic": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    "Armenian": "աբգդեզէթժիլխծկհձղճմյնշոչպջռսվտրցփքօֆ",
+    "Cyrillic": "бвгдзклмнпрстфхчш",
+    "Devanagari": "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह",
+    "Greek": "βγδζθκλμνξπρστφχ",
+    "Han": "中华大天小山川平文方明木本林水永江海田石花金高",
+    "Hangul": "가나다라마바사아자차카타파하",
+    "Hebrew": "אבגדהוזחטיכלמנסעפצקרשת",
+    "Hiragana": "あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほ",
+    "Katakana": "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホ",
+    "Latin": "bcdfghjklmnpqrstvwxyz",
+    "Thai": "กขคงจฉชซญดตถทธนบปผฝพฟภมยรลวศษสหอฮ",
+}
 HEXADECIMAL = "0123456789abcdef"
 # Kinds whose blanks and dashes are mere layout, and kinds that are compared exactly as written.
 NUMBERS = ("card", "iban", "national_id", "phone")
@@ -51,8 +66,8 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
 
     Added are ``n_entities`` and ``entities``, which lists each replaced span of the input with its
     ``kind``, ``start`` and ``end`` (code points from 0, without the end) and its ``surrogate``.
-    :mod:`loanatlas.llm.entities` says what is found. Card numbers get a valid check digit, and
-    letters of scripts other than Latin, Cyrillic and Greek become Latin ones.
+    :mod:`loanatlas.llm.entities` says what is found. Card numbers get a valid check digit. A
+    letter stays in its script if that is among the :data:`ALPHABETS`, and else becomes Latin.
 
     Texts without a mention, null and empty ones included, stay as they are. Ids play no part, and
     equal texts get equal results. The key shows in Spark's plans, so guard event logs like it.
@@ -151,9 +166,13 @@ def _redrawn(template: str) -> str:
         f"WHEN contains({literal(drawn + others)}, lower(old)) THEN {literal(drawn)}"
         for drawn, others in CLASSES
     )
+    scripts = " ".join(
+        f"WHEN old RLIKE r'\\p{{Is{script}}}' THEN {literal(letters)}"
+        for script, letters in ALPHABETS.items()
+    )
     choices = f"""CASE
         WHEN is_hex AND old != ':' THEN {literal(HEXADECIMAL)} {classes}
-        WHEN old RLIKE r'\\p{{L}}' THEN {literal(CLASSES[2][0])}
+        WHEN old RLIKE r'\\p{{L}}' THEN CASE {scripts} ELSE {literal(ALPHABETS["Latin"])} END
         WHEN old RLIKE r'\\p{{N}}' THEN {literal(CLASSES[0][0])} ELSE old END"""
     pick = "substr(choices, int(pmod(xxhash64(seed, at), length(choices))) + 1, 1)"
     new = f"transform(array({choices}), choices -> {_cased_like('old', pick)})[0]"

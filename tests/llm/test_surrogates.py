@@ -30,12 +30,16 @@ MENTIONS = {
     "ipv4": ("192.0.2.44,", "192.0.2.44"),
     "ipv6": ("2001:db8::ff00:42", "2001:db8::ff00:42"),
 }
+MAILBOXES = [
+    "їжак", "ϊων", "łukasz", "արամ", "سليم", "רונית", "कमल", "张伟", "민수", "ゆみ", "ユミ", "สมชาย"
+]
 TEXTS = {
     **{kind: f"😀 see {written} now" for kind, (written, _) in MENTIONS.items()},
     "again": "938-555-1226 4111111111111111 ANA.RUIZ7@MAIL.EXAMPLE.COM",
     "people": "Lopez came. Maria Lopez met John Smith; Mrs. Lopez thanked John and Maria.",
     "cyrillic": "Иван Петров и Ольга Петрова",
     "greek": "Ελένη Παπαδάκου",
+    "scripts": " ".join(f"{name}@{name}.example" for name in MAILBOXES),
     "clean": "Version 2.0 of 1.2.3.4.5 cost 1,999.50 in 2024-2025; token: none. A @ B at 10:30:15",
     "long": f"{Writer(1).prose(50_000)} 192.0.2.44 " * 2,
 }
@@ -103,6 +107,13 @@ def test_names_keep_their_script_and_the_ending_that_shows_gender(replaced):
     assert scripts(replaced["greek"].text) == {"GREEK"} and replaced["greek"].n_entities == 2
 
 
+def test_addresses_stay_in_their_script(replaced):
+    new = [entity.surrogate for entity in replaced["scripts"].entities]
+    assert list(map(scripts, new)) == list(map(scripts, MAILBOXES))
+    assert list(map(len, new)) == [2 * len(name) + 1 for name in MAILBOXES]
+    assert not any(surrogate in TEXTS["scripts"] for surrogate in new)
+
+
 def test_clean_and_odd_rows_pass_without_python(spark, result, replaced):
     assert (replaced["clean"].text, replaced["clean"].entities) == (TEXTS["clean"], [])
     number = replaced["national_id"].entities[0].surrogate
