@@ -17,9 +17,9 @@ from loanatlas.llm.chat_template import Expansion, Flattener, part_of, read_turn
 from loanatlas.llm.rows import text
 
 _FORMATTED = (
-    "n_turns long, text string, loss array<struct<start: long, end: long>>, attachments "
-    "array<struct<turn: long, start: long, kind: string, ref: string, n_tokens: long>>, "
-    "n_attachment_tokens long"
+    "piece long, n_turns long, text string, loss array<struct<start: long, end: long>>, "
+    "attachments array<struct<turn: long, start: long, kind: string, ref: string, n_tokens: long>>,"
+    " n_attachment_tokens long"
 )
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -43,7 +43,8 @@ def format_conversations(
     and the tokens that it expands to, which are null if its size is missing or absurd.
 
     So that no task has to hold a conversation of any length, there is a row per ``segment`` of
-    ``turns_per_segment`` turn numbers; an ordinary conversation is its segment 0.
+    ``turns_per_segment`` turn numbers. Where repeated or null numbers put more turns than that into
+    a segment, it goes on in a further ``piece``. An ordinary conversation is segment 0, piece 0.
 
     A null text, role or list is empty, and null parts are skipped. Rows with a null ``conv_id``
     form one conversation. Turns without a number come last, in a segment whose number is null.
@@ -58,14 +59,18 @@ def format_conversations(
         content.alias("parts"),
     )
 
-    def write(segment: Iterable[dict]) -> tuple:
+    def write(piece: Iterable[dict]) -> tuple:
         flattener = Flattener(expansion)
-        for turn in segment:
+        for turn in piece:
             flattener.add_turn(turn["role"] or "", map(part_of, filter(None, turn["parts"] or ())))
         expanded = sum(attachment.n_tokens or 0 for attachment in flattener.attachments)
         return flattener.turns, flattener.text(), flattener.loss, flattener.attachments, expanded
 
-    return _fold_groups(rows, ["conv_id", "segment"], ["turn", "role", "parts"], write, _FORMATTED)
+    def pieces(segment: Iterable[dict]) -> Iterator[tuple]:
+        for number, piece in enumerate(batched(segment, turns_per_segment)):
+            yield number, *write(piece)
+
+    return _fold_groups(rows, ["conv_id", "segment"], ["turn", "role", "parts"], pieces, _FORMATTED)
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     through one at a time.
     """
 
-    def digest(segments: Iterable[dict]) -> tuple:
+    def digest(segments: Iterable[dict]) -> Iterator[tuple]:
         said, learned = hashlib.sha256(), hashlib.sha256()
         turns = loss_chars = formatted_chars = 0
         for segment in segments:
@@ -89,20 +94,20 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                 content = unescape(segment["text"][span["start"] : span["end"]])
                 learned.update(content.encode())
                 loss_chars += len(content)
-        return turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+        yield turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
-    segments = formatted.select("conv_id", "segment", "text", "loss")
-    return _fold_groups(segments, ["conv_id"], ["segment"], digest, _DIGESTS)
+    segments = formatted.select("conv_id", "segment", "piece", "text", "loss")
+    return _fold_groups(segments, ["conv_id"], ["segment", "piece"], digest, _DIGESTS)
 
 
 def _fold_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    fold: Callable[[Iterable[dict]], tuple],
+    fold: Callable[[Iterable[dict]], Iterable[tuple]],
     results: str,
 ) -> DataFrame:
-    """A row per group: its keys, and the ``results`` that ``fold`` draws from its sorted rows."""
+    """Each group's keys, beside all the ``results`` that ``fold`` draws from its sorted rows."""
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(results)])
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -114,7 +119,8 @@ def _fold_groups(
             for row in batch[start : start + _ROWS_AT_ONCE].to_pylist()
         )
         groups = groupby(stream, lambda row: tuple(row[key] for key in keys))
-        for folded in batched((key + fold(group) for key, group in groups), _ROWS_AT_ONCE):
+        drawn = (key + result for key, group in groups for result in fold(group))
+        for folded in batched(drawn, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(folded, row_type))
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*map(F.asc_nulls_last, (*keys, *order)))

@@ -101,3 +101,16 @@ def test_a_huge_conversation_is_cut_into_segments_and_read_back_whole(spark):
     [digest] = rows_of(digest_conversations(formatted))
     everything = "".join(f"{role}\n{text}\n" for role, text in said)
     assert digest[:5] == (7, 5_001, sha256(everything), len(learned), sha256(learned))
+
+
+def test_turns_that_share_a_number_or_have_none_are_written_in_bounded_pieces(spark):
+    # The turns are made up for the test.
+    rows = [(None, turn, "assistant", f"reply {at:02}") for turn in (0, None) for at in range(25)]
+    turns = spark.createDataFrame(rows[::-1], "conv_id BIGINT, turn INT, role STRING, text STRING")
+    in_pieces = format_conversations(turns, turns_per_segment=10)
+    assert {(row.segment, row.piece): row.n_turns for row in in_pieces.collect()} == {
+        (segment, piece): size for segment in (0, None) for piece, size in enumerate([10, 10, 5])
+    }
+    [digest] = digest_conversations(in_pieces).collect()
+    said = "".join(content for *_, content in rows)
+    assert (digest.n_turns, digest.loss_sha256) == (50, hashlib.sha256(said.encode()).hexdigest())
