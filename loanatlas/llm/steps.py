@@ -1,6 +1,8 @@
 """Keeping the disk clear of what an operator of many steps no longer needs."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,10 @@ from loanatlas.scratch import new_folder, workspace
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many operators are at work in it, and its setting from before the first of them.
+_at_work: dict[SparkSession, tuple[int, str]] = {}
+_at_work_lock = threading.Lock()
+
 
 def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """The result of ``build``, written to the shared checkpoint folder.
@@ -15,12 +21,26 @@ def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     The tables that ``build`` writes on its way are removed afterwards. Each of its steps ends in
     a written table, so the step's shuffle files are released as soon as it is over.
     """
-    path, before = new_folder(spark, "findings"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path = new_folder(spark, "findings")
+    with _releasing_shuffles(spark), workspace(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Operators may overlap in several threads, so the last to end restores the setting."""
+    with _at_work_lock:
+        operators, before = _at_work.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP)))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _at_work[spark] = operators + 1, before
     try:
-        with workspace(spark):
-            result = build()
-            result.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(result.schema).parquet(path)
+        with _at_work_lock:
+            operators, before = _at_work.pop(spark)
+            if operators > 1:
+                _at_work[spark] = operators - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
