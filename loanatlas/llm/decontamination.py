@@ -4,9 +4,9 @@ The benchmark is the query set and is taken in groups of a bounded size. For eac
 space is fitted. One scan serves several groups, and compares every passage of every document with
 every passage of theirs. A hit is only a candidate; the words around it decide.
 
-IDF weights are counted over all documents. The space is fitted on the group together with a
-sample of the corpus. The group weighs more, so that the rare words by which an item is told
-apart keep a direction of their own.
+IDF weights are counted over all documents. The space is fitted on the group together with every
+passage of the corpus, which takes two passes per group. The group weighs more, so that the rare
+words by which an item is told apart keep a direction of their own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from loanatlas.llm import latent
 from loanatlas.llm.arrays import list_array, offsets_of
 from loanatlas.llm.latent import BLOCK, Search, Vocabulary, in_blocks, plain_words
-from loanatlas.llm.rows import document_key, hashed_sample, slices, text, with_findings
+from loanatlas.llm.rows import document_key, slices, text, with_findings
 from loanatlas.llm.steps import distilled
 from loanatlas.scratch import materialize, materialize_with
 
-# In fitting a space, the sample of the corpus weighs this much against the benchmark's passages.
+# In fitting a space, the corpus weighs this much against the benchmark's passages.
 CORPUS_WEIGHT = 0.25
+# Each task of a fit shuffles a whole matrix, so small partitions are joined to this many passages.
+PASSAGES_PER_TASK = 250_000
 # Without a column of answers, this many closing words of an item stand for its answer.
 CLOSING_WORDS = 4
 # A paraphrase may be this much longer than its item.
@@ -54,9 +56,8 @@ class Criteria:
     rank: int = 128
     cosine: float | None = None
     share: float = 0.2
-    # What a space is fitted on: about this many documents and benchmark words, and beside the
-    # words of the latter the most frequent of the corpus.
-    sample_documents: int = 1000
+    # The terms of a space: those of about this many benchmark words, and beside them the most
+    # frequent of the corpus.
     group_words: int = 16_384
     corpus_terms: int = 4096
     # The spaces that a task holds at once. A larger benchmark takes further scans of the corpus.
@@ -81,10 +82,9 @@ def find_contamination(
     texts = docs.select(*document_key(), F.make_valid_utf8(text()).alias("text"))
 
     def matches() -> DataFrame:
-        idf = latent.inverse_frequencies(texts)
-        sample = _passages_of(hashed_sample(texts, criteria.sample_documents))
+        idf, blocks = latent.inverse_frequencies(texts)
         matchers = (
-            _Matcher(items, _search_for(items, idf, *sample, criteria), criteria)
+            _Matcher(items, _search_for(items, idf, texts, blocks, criteria), criteria)
             for items in _item_groups(benchmark, answer, criteria)
         )
         found = [
@@ -194,18 +194,8 @@ def _as_rows(blocks: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _passages_of(sample: DataFrame) -> tuple[DataFrame, int]:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield _as_rows(in_blocks(*plain_words(batch["text"]))[0])
-
-    passages = sample.select("text").mapInArrow(cut, "cells array<int>")
-    passages, measured = materialize_with(passages, rows="count(*)")
-    return passages, measured["rows"]
-
-
 def _search_for(
-    items: list[_Item], idf: np.ndarray, sample: DataFrame, sampled: int, criteria: Criteria
+    items: list[_Item], idf: np.ndarray, texts: DataFrame, blocks: int, criteria: Criteria
 ) -> Search:
     words = np.array([word for item in items for word in item.words], np.uint64)
     lengths = [end - start for item in items for start, end in item.pieces()]
@@ -214,10 +204,13 @@ def _search_for(
     if criteria.cosine is None:
         criteria = replace(criteria, cosine=latent.chance_cosine(len(queries), criteria.rank))
 
-    asked = sample.sparkSession.createDataFrame(pa.Table.from_batches([_as_rows(queries)]))
-    sampled_length = (CORPUS_WEIGHT * len(queries) / max(sampled, len(queries))) ** 0.5
+    spark = texts.sparkSession
+    asked = spark.createDataFrame(pa.Table.from_batches([_as_rows(queries)]))
+    tasks = max(spark.sparkContext.defaultParallelism, blocks // PASSAGES_PER_TASK)
+    corpus_length = (CORPUS_WEIGHT * len(queries) / max(blocks, len(queries))) ** 0.5
+    corpus = texts.select("text").coalesce(tasks).withColumn("length", F.lit(corpus_length))
     passages = asked.coalesce(1).withColumn("length", F.lit(1.0))
-    passages = passages.union(sample.withColumn("length", F.lit(sampled_length)))
+    passages = passages.unionByName(corpus, allowMissingColumns=True)
     values, basis = latent.randomised_svd(passages, vocabulary, criteria.rank)
     # A direction that many passages share, such as a language's function words, would make them
     # all alike. It is scaled down to the weight of a direction that only one query has.

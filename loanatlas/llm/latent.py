@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loanatlas.llm.arrays import offsets_of, owners, ranges, run_starts
+from loanatlas.llm.parcels import by_key
+from loanatlas.llm.rows import slices
 from loanatlas.llm.sums import array_sum, cell_counts
 from loanatlas.llm.words import Words, alphanumeric
 
@@ -27,9 +29,10 @@ CELLS = 1 << 22
 PADDING = 0
 OVERSAMPLING = 16
 POWER_ITERATIONS = 1
-# How many passages are projected at once, and how many are compared with the queries.
+# How many passages are projected at once, compared with the queries, and added to a product.
 _ROWS_AT_ONCE = 256
 _PASSAGES_AT_ONCE = 4096
+_FITTED_AT_ONCE = 8192
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,16 +50,17 @@ def in_blocks(hashes: np.ndarray, offsets: np.ndarray, least: int = 0) -> tuple[
     return cells.reshape(-1, BLOCK), by_text
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The IDF of each cell, from the share of all blocks of all documents that hold it."""
+def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The IDF of each cell, from the share of all blocks that hold it, and the number of blocks."""
 
     def cells_of(texts: pa.Array) -> np.ndarray:
         # With padding added to every block, the count of that cell is the number of blocks.
         cells = np.sort(np.pad(in_blocks(*plain_words(texts))[0], ((0, 0), (1, 0)))).ravel()
         return cells[run_starts(cells)]
 
-    counts = cell_counts(docs, cells_of, CELLS).astype(np.float32)
-    return np.log((1 + counts[PADDING]) / (1 + counts)) + 1
+    counts = cell_counts(docs, cells_of, CELLS)
+    smoothed = 1 + counts.astype(np.float32)
+    return np.log(smoothed[PADDING] / smoothed) + 1, int(counts[PADDING])
 
 
 @dataclass(frozen=True)
@@ -87,15 +91,20 @@ def randomised_svd(
     """The largest singular values of the passage matrix, and its right vectors as columns.
 
     A row of the matrix is the TF-IDF vector of a passage's ``cells``, scaled to its ``length``.
+    In place of its cells a row of ``passages`` may have a ``text``, each block of which counts.
     """
 
     def gram_times(thin: np.ndarray) -> np.ndarray:
+        weighted = thin * vocabulary.weight[:, None]
+
         def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                terms, rows = _dense_rows(batch[start : start + _ROWS_AT_ONCE], vocabulary)
-                product[terms] += rows.T @ (rows @ thin[terms])
+            for blocks, lengths in _blocks_of(batch):
+                for start in range(0, len(blocks), _FITTED_AT_ONCE):
+                    rows = slice(start, start + _FITTED_AT_ONCE)
+                    terms = vocabulary.term.take(blocks[rows])
+                    _add_gram_product(product, terms, lengths[rows], vocabulary.weight, weighted)
 
-        return array_sum(passages, add, thin.shape, np.float32)
+        return array_sum(passages, add, thin.shape, np.float32) * vocabulary.weight[:, None]
 
     shape = len(vocabulary.weight), rank + OVERSAMPLING
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
@@ -106,17 +115,50 @@ def randomised_svd(
     return np.sqrt(squares[largest]), basis @ rotation[:, largest]
 
 
-def _dense_rows(passages: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that some passages have, and the passages' rows in those columns."""
-    cells = passages["cells"].flatten().to_numpy()
-    terms, column = np.unique(vocabulary.term[cells], return_inverse=True)
-    rows = np.zeros((len(passages), len(terms)), np.float32)
-    np.add.at(rows, (np.arange(len(cells)) // BLOCK, column), vocabulary.weight[terms][column])
-    return terms, _unit(rows) * passages["length"].to_numpy().astype(np.float32)[:, None]
+def _blocks_of(passages: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of cells, as they are listed or cut from the texts, and the length of each."""
+    listed = passages.filter(passages["cells"].is_valid())
+    yield listed["cells"].flatten().to_numpy().reshape(-1, BLOCK), listed["length"].to_numpy()
+    if "text" in passages.schema.names:
+        for part in slices([passages]):
+            blocks, by_text = in_blocks(*plain_words(part["text"]))
+            yield blocks, part["length"].to_numpy()[owners(by_text)]
+
 
+def _add_gram_product(
+    product: np.ndarray,
+    terms: np.ndarray,
+    lengths: np.ndarray,
+    weight: np.ndarray,
+    term_vectors: np.ndarray,
+) -> None:
+    """Add the scaled vector of each row of ``terms`` to the ``product`` of each term in it.
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    The work follows the number of words, however large the vocabulary is.
+    """
+    order = np.argsort(terms.ravel(), kind="stable")
+    order = order[weight.take(terms.take(order)) > 0]
+    term, row = terms.take(order), order // BLOCK
+    entries = np.flatnonzero(run_starts(term, row))
+    values = np.diff(entries, append=len(term)) * weight[term[entries]]
+    squares = np.bincount(row[entries], values**2, len(terms))
+    vectors = _summed(term_vectors, terms)
+    vectors *= (lengths**2 / np.maximum(squares, 1e-24)).astype(np.float32)[:, None]
+    starts = np.flatnonzero(run_starts(term))
+    # Terms that occur equally often are added up together.
+    for count, alike in by_key(np.diff(starts, append=len(term)), starts):
+        holders = row[alike + np.arange(count)[:, None]]
+        product[term[alike]] += vectors.take(holders, axis=0).sum(axis=0)
+
+
+def _summed(term_vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each row of terms, the sum of their vectors."""
+    vectors = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
+    for start in range(0, len(terms), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        for column in terms[rows].T:
+            vectors[rows] += term_vectors.take(column, axis=0)
+    return vectors
 
 
 def chance_cosine(queries: int, rank: int) -> float:
@@ -149,12 +191,7 @@ class Search:
 
     def project(self, blocks: np.ndarray) -> np.ndarray:
         """The latent vector of each row of cells."""
-        vectors = np.zeros((len(blocks), self.term_vectors.shape[1]), np.float32)
-        for start in range(0, len(blocks), _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            for terms in self.vocabulary.term.take(blocks[rows].T):
-                vectors[rows] += self.term_vectors.take(terms, axis=0)
-        return vectors
+        return _summed(self.term_vectors, self.vocabulary.term.take(blocks))
 
     def hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[Hit]:
         """Compare every passage of some texts with every query."""

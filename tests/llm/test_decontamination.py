@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanatlas.llm import latent
 from loanatlas.llm.decontamination import Criteria, common_subsequence, find_contamination
 from loanatlas.llm.latent import BLOCK, Vocabulary, randomised_svd
 from tests.llm.corpus import (
@@ -46,6 +47,31 @@ def test_the_randomised_svd_finds_the_topics_that_the_exact_one_does(spark):
     assert np.linalg.norm(exact.Vh[:4] @ vectors, axis=1) == pytest.approx(1, abs=0.01)
 
 
+def test_the_space_is_that_of_every_passage_of_a_large_corpus(spark, monkeypatch):
+    chance, fitted = np.random.default_rng(2), []
+    item = np.arange(12)
+    texts = [chance.integers(0, 40, chance.integers(1, 80)) for _ in range(4_000)]
+
+    def spelled(words):
+        return " ".join(f"w{word}" for word in words)
+
+    def noted(*arguments):
+        fitted.append(randomised_svd(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(latent, "randomised_svd", noted)
+    docs = documents(spark, enumerate(map(spelled, texts)))
+    find_contamination(docs, frame(spark, BENCHMARK, [(1, spelled(item))]))
+
+    blocks = [text[at : at + BLOCK] for text in texts for at in range(0, len(text), BLOCK)]
+    counts = np.array([np.bincount(words, minlength=40) for words in [item, *blocks]])
+    matrix = counts * (np.log((1 + len(blocks)) / (1 + (counts[1:] > 0).sum(axis=0))) + 1)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[1:] *= (0.25 / len(blocks)) ** 0.5
+    [(values, _)] = fitted
+    assert values == pytest.approx(np.linalg.svdvals(matrix), rel=1e-3)
+
+
 @pytest.mark.parametrize(
     "criteria",
     [Criteria(), Criteria(group_words=5_000, groups_per_scan=2)],
