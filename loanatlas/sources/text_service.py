@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanatlas.functions.sql import named
 from loanatlas.operators.advice import latest_replies
-from loanatlas.scratch import materialize
+from loanatlas.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ TextService = Callable[[DataFrame], DataFrame]
 MAX_CONCURRENT_CALLS = 20
 # Calls mostly wait, so each task makes several at a time.
 CALLS_PER_TASK = 5
+# Recorded replies are kept in files of this many, of which a batch opens only those it needs.
+REPLIES_PER_FILE = 2_000
 
 
 def calling(ask: Callable[[str], str], concurrency: int = MAX_CONCURRENT_CALLS) -> TextService:
@@ -89,6 +93,28 @@ def configured_model(spark: SparkSession) -> ChatModel | None:
 
 
 def recorded(replies: DataFrame) -> TextService:
-    """A service that answers for each cluster with its latest recorded reply."""
-    latest = materialize(latest_replies(replies).drop("reply_id"))
-    return lambda prompts: prompts.select("cluster_key").join(latest, "cluster_key", "left")
+    """A service that answers for each cluster with its latest recorded reply.
+
+    The replies are written in the order of their keys, and a call reads only the range of keys
+    that it is asked about. Batches in that order thus share one pass over the replies.
+    """
+    spark, latest = replies.sparkSession, latest_replies(replies).drop("reply_id")
+    folder = new_folder(spark, "replies")
+    in_order = latest.dropna(subset="cluster_key").orderBy("cluster_key")
+    in_order.write.option("maxRecordsPerFile", REPLIES_PER_FILE).parquet(folder)
+
+    def read(*paths: str) -> DataFrame:
+        return spark.read.schema(latest.schema).parquet(*paths)
+
+    # As bytes, keys compare in Python as they do in Spark, even if they are not valid UTF-8.
+    ends = named(low="binary(min(cluster_key))", high="binary(max(cluster_key))")
+    files = read(folder).groupBy("_metadata.file_name").agg(*ends).collect()
+
+    def service(prompts: DataFrame) -> DataFrame:
+        keys = prompts.select("cluster_key")
+        first, last = (end or b"" for end in keys.coalesce(1).agg(*ends).first())
+        paths = [f"{folder}/{name}" for name, low, high in files if low <= last and high >= first]
+        in_range = F.col("cluster_key").cast("binary").between(first, last)
+        return keys.join(read(*paths).where(in_range), "cluster_key", "left")
+
+    return service

@@ -145,3 +145,31 @@ def test_rewriting_keeps_old_advice_where_a_call_fails_or_no_model_is_set(
     assert rows_of(advice_generation(spark, folder), *columns) == [
         ("a", "old", "plan", "unchanged"), ("b", "Todo bien.", "Sigue así.", "language_model")
     ]
+
+
+def test_a_batch_reads_only_the_recorded_replies_near_its_keys(spark):
+    service = text_service.recorded(
+        spark.range(40_000).selectExpr(
+            "id AS reply_id",
+            "format_string('%05d', id DIV 2) AS cluster_key",
+            "timestamp_seconds(id) AS received_at",
+            "string(id) AS reply",
+        )
+    )
+
+    def ask(*keys):
+        return service(frame(spark, "cluster_key STRING", [(key,) for key in keys]))
+
+    answers = ask("01999", "02000", "02000x", None)
+    assert rows_of(answers) == [
+        (None, None), ("01999", "3999"), ("02000", "4001"), ("02000x", None)
+    ]
+    assert spark.read.parquet(*answers.inputFiles()).count() <= 4_000
+    assert rows_of(ask("unknown")) == [("unknown", None)]
+    assert rows_of(ask(None)) == [(None, None)]
+    assert rows_of(ask()) == []
+
+
+def test_without_recorded_replies_every_call_fails(spark, warehouse, clusters):
+    service = text_service.recorded(frame(spark, schemas.SOURCES["advice_replies"], []))
+    assert write_advice(warehouse, service).figures == {"attempted": 30, "failed": 30}
