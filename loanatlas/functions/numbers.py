@@ -34,12 +34,14 @@ def round_written(text: str, value: str, places: int) -> str:
     below = f"floor(abs({scaled}))"
     digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
     tie = f"string(10 * {below} + 5)"
-    up = f"{digits} > {tie} OR ({digits} = {tie} AND {below} % 2 = 1)"
-    return unsigned_zero(f"""CASE
-        WHEN abs({value}) >= 1e7 THEN bround({value}, {places})
-        WHEN abs({scaled} - rint({scaled})) < 0.499 THEN rint({scaled}) / 1e{places}
-        WHEN {value} IS NOT NULL THEN sign({value}) * ({below} + int({up})) / 1e{places}
-    END""")
+    # A point sorts before every digit, so it decides only an exact tie. Naming each part once
+    # keeps the generated method small enough for the JVM to compile it.
+    up = f"{digits} || repeat('.', int({below} & 1)) > {tie}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.499"
+    steps = f"IF({is_clear}, rint({scaled}), sign({value}) * ({below} + int({up})))"
+    return unsigned_zero(
+        f"IF(abs({value}) >= 1e7, bround({value}, {places}), {steps} / 1e{places})"
+    )
 
 
 def unsigned_zero(value: str) -> str:

@@ -21,6 +21,8 @@ from loanatlas.functions.text import has_text, non_empty, strip
 from loanatlas.operators.skew import split_crowded
 
 CLIENT_KEY = ("fecha", "dpi")
+# The same key for steps that sort by it, which is quick only if its first column tells rows apart.
+CLIENT_SORT_KEY = ("dpi", "fecha")
 COORDINATES = ("latitud", "longitud")
 POSITION = (*COORDINATES, "tiene_coordenadas")
 AMOUNTS = ("mora", "capital_concedido")
@@ -123,7 +125,7 @@ def _merged(loans: DataFrame, names: Sequence[str]) -> DataFrame:
         return non_empty(value) if schemas.CLIENTS[name].dataType == schemas.TEXT else value
 
     values = {name: merged(name) for name in names if name not in CLIENT_KEY}
-    return loans.groupBy(*CLIENT_KEY).agg(*named(**values)).selectExpr(*names)
+    return loans.groupBy(*CLIENT_SORT_KEY).agg(*named(**values)).selectExpr(*names)
 
 
 def build_clients(

@@ -23,22 +23,32 @@ from loanatlas.scratch import materialize, materialize_with, reusable
 NOISE = -1
 CLUSTER_KEY = ("gforms", "cluster_id")
 _SECTOR = ("gforms",)
+# A client has one row per closing, so these windows stay tiny.
+_LATEST_FIRST = "OVER (PARTITION BY dpi, gforms, tiene_coordenadas ORDER BY fecha DESC)"
 
 
-def anchor_clients(placed: DataFrame) -> DataFrame:
+def with_next_closing(placed: DataFrame) -> DataFrame:
+    """Add ``next_fecha``, the next closing at which the client is placed in the same way."""
+    return placed.selectExpr("*", f"lag(fecha) {_LATEST_FIRST} AS next_fecha")
+
+
+def anchor_clients(placed: DataFrame, as_of: date | None = None) -> DataFrame:
     """Give every row placed by polygon the spot of that client's latest row in the same sector.
 
     That latest row ``is_point``. Counting a client once, and not once per closing, keeps three
     months of data from tripling the density.
+
+    Rows :func:`with_next_closing` can be anchored ``as_of`` any closing without a shuffle. Only
+    the latest rows up to it are then returned: all points, and all rows of that closing.
     """
     by_polygon = "tiene_coordenadas AND gforms IS NOT NULL"
-    # A client has one row per closing, so these windows stay tiny.
-    latest = "OVER (PARTITION BY dpi, gforms, tiene_coordenadas ORDER BY fecha DESC)"
-    anchor = {
-        name: f"first(IF({by_polygon}, {steps}, NULL)) {latest}"
-        for name, steps in spot_of(OWN_POSITION).items()
-    }
-    is_point = f"{by_polygon} AND row_number() {latest} = 1"
+    own = {name: f"IF({by_polygon}, {at}, NULL)" for name, at in spot_of(OWN_POSITION).items()}
+    if as_of is not None:
+        day = date_literal(as_of)
+        latest = placed.where(f"fecha <= {day} AND (next_fecha IS NULL OR next_fecha > {day})")
+        return latest.selectExpr("*", *aliased(**own, is_point=by_polygon))
+    anchor = {name: f"first({steps}) {_LATEST_FIRST}" for name, steps in own.items()}
+    is_point = f"{by_polygon} AND row_number() {_LATEST_FIRST} = 1"
     return placed.selectExpr("*", *aliased(**anchor, is_point=is_point))
 
 

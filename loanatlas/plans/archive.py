@@ -12,10 +12,15 @@ from loanatlas.functions.sql import named
 from loanatlas.operators import cluster_reports, territory
 from loanatlas.operators.assignment import PLACING, SectorMap
 from loanatlas.operators.cleaning import CLIENT_KEY, STANDING
-from loanatlas.operators.clusters import anchor_clients, label_clients
+from loanatlas.operators.clusters import (
+    CLUSTER_KEY,
+    anchor_clients,
+    label_clients,
+    with_next_closing,
+)
 from loanatlas.plans.tracker import Job, Report
 from loanatlas.plans.warehouse import Warehouse
-from loanatlas.scratch import concurrently, materialize, workspace
+from loanatlas.scratch import concurrently, materialize, materialize_by, workspace
 from loanatlas.sources.tables import Table
 
 REPORTS = ("sector_portfolio", "priority_clusters", "visit_list", "cluster_counts")
@@ -55,11 +60,13 @@ def archive_reports(
         clients = history.read({closing for period in periods for closing in period})
         needed = clients.select(*CLIENT_KEY, *PLACING, *STANDING, "tel_principal")
         placed = materialize(sector_map.assign(needed))
+        in_sectors = placed.where("gforms IS NOT NULL").drop("route", "cod_promotor")
+        dated = materialize_by(with_next_closing(in_sectors), "fecha")
         written, done = dict.fromkeys(REPORTS, 0), 0
         # Without any month, empty reports are published all the same.
         for group in batched(periods, MONTHS_AT_ONCE) if periods else [()]:
             with workspace(warehouse.spark):
-                for name, rows in _reports_on(placed, sector_map, group).items():
+                for name, rows in _reports_on(placed, dated, sector_map, group).items():
                     closings = [period[-1] for period in group]
                     written[name] += archive.tables[name].replace_partitions(rows, closings)
             done += len(group)
@@ -71,24 +78,31 @@ def archive_reports(
 
 
 def _reports_on(
-    placed: DataFrame, sector_map: SectorMap, periods: Sequence[Sequence[date]]
+    placed: DataFrame, dated: DataFrame, sector_map: SectorMap, periods: Sequence[Sequence[date]]
 ) -> dict[str, DataFrame]:
     if not periods:
-        any_month = _month(placed, sector_map, due_closings(date.today()))
+        any_month = _month(placed, dated, sector_map, due_closings(date.today()))
         return {name: rows.limit(0) for name, rows in zip(REPORTS, any_month)}
-    steps = (partial(_month, placed, sector_map, closings) for closings in periods)
+    steps = (partial(_month, placed, dated, sector_map, closings) for closings in periods)
     by_report = zip(*concurrently(placed.sparkSession, *steps))
     return {name: reduce(DataFrame.union, months) for name, months in zip(REPORTS, by_report)}
 
 
-def _month(placed: DataFrame, sector_map: SectorMap, closings: Sequence[date]) -> list[DataFrame]:
-    """The reports of the last of three closings."""
+def _month(
+    placed: DataFrame, dated: DataFrame, sector_map: SectorMap, closings: Sequence[date]
+) -> list[DataFrame]:
+    """The reports of the last of three closings. ``dated`` rows know their next closing."""
     days = list(map(date_literal, closings))
-    rows = placed.where(f"fecha IN ({', '.join(days)})")
-    labelled = label_clients(anchor_clients(rows))
-    classified = materialize(cluster_reports.classified_clusters(labelled, closings))
+    rows = dated.where(f"fecha IN ({', '.join(days)})")
+    labelled = label_clients(anchor_clients(rows, as_of=closings[-1]))
+    # The reports judge a cluster by its last month, all of whose rows are labelled.
+    classified = materialize(
+        cluster_reports.classified_clusters(labelled, closings).select(
+            *CLUSTER_KEY, "categoria", "nivel_impacto", "clientes_m3", "mora_total_m3"
+        )
+    )
     reports = (
-        territory.portfolio_by_sector(rows.where(f"fecha = {days[-1]}"), sector_map),
+        territory.portfolio_by_sector(placed.where(f"fecha = {days[-1]}"), sector_map),
         cluster_reports.branch_priorities(classified, sector_map),
         cluster_reports.visit_list(labelled, classified, closings[-1]),
         classified.groupBy("gforms").agg(*named(clusters="count(*)")),

@@ -7,6 +7,7 @@ import pytest
 from loanatlas import schemas
 from loanatlas.cli import main
 from loanatlas.errors import JobError
+from loanatlas.operators.clusters import label_clients
 from loanatlas.operators.polygons import build_polygons
 from loanatlas.plans.archive import Archive, archive_reports, summarise
 from loanatlas.plans.credits import backfill_credits
@@ -24,6 +25,7 @@ from tests.tables import (
     frame,
     layer,
     loans,
+    plan_of,
     rows_of,
     source_of,
     vertices,
@@ -105,6 +107,22 @@ def test_each_archived_month_sees_its_own_three_closings_and_is_replaced_alone(
     assert archive.read("visit_list", [JANUARY]).inputFiles() == january
 
 
+def test_a_month_is_clustered_from_each_clients_latest_row_without_a_shuffle_of_its_own(
+    spark, published, tmp_path, monkeypatch
+):
+    months = []
+
+    def noted(anchored):
+        months.append((rows_of(anchored.groupBy("fecha").count()), "Exchange" in plan_of(anchored)))
+        return label_clients(anchored)
+
+    monkeypatch.setattr("loanatlas.plans.archive.label_clients", noted)
+    archive_reports(published, Archive(spark, str(tmp_path / "archive")))
+    assert sorted(months) == [
+        ([(OCTOBER, 7), (DECEMBER, 1)], False), ([(OCTOBER, 8)], False), ([(JANUARY, 1)], False)
+    ]
+
+
 def test_without_its_published_tables_the_archive_is_not_touched(
     spark, source, warehouse, tmp_path
 ):
