@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
-from loanatlas.llm import bpe
+from loanatlas.llm import bpe, latent
 from loanatlas.scratch import materialize
 from tests.llm.corpus import Writer, assert_passes_columns_on, documents, with_clashing_columns
 from tests.tables import frame, rows_of
@@ -50,6 +50,20 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     ]
 
 
+def test_leaks_are_searched_in_a_space_fitted_on_all_documents(spark, folder, monkeypatch):
+    fitted = []
+
+    def noted(passages, *arguments, plain=latent.randomised_svd):
+        fitted.append(passages.count())
+        return plain(passages, *arguments)
+
+    monkeypatch.setattr(latent, "randomised_svd", noted)
+    texts = [ITEM, *map(Writer(2).prose, [20] * 2_999)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, enumerate(texts)), folder)
+    assert fitted == [len(texts) + 1]
+    assert rows_of(kept, "min(doc_id)", "count(*)") == [(1, 2_999)]
+
+
 def test_a_run_ends_in_the_ids_of_the_cleaned_texts(spark, folder, tokenizer):
     corpus_pipeline.main([folder, f"{folder}/encoded"])
     decoded = bpe.decode(spark.read.parquet(f"{folder}/encoded"), tokenizer)
