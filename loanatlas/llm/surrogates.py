Keep texts without personal data out of the surrogate join

Symptom: surrogate_texts (op4) shuffled 580 MB for 0.51 GB of documents, more than it read.
Evidence: 566 MB of that was all 256,410 texts going into the join with their replacements, which only 17,875 of them have.
Fix: A quick test for what every mention must contain lets the other texts skip both the full search and the join. Nothing more is broadcast, and the output is unchanged.
Effect: at 0.6 GB of input CPU 446 -> 334 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 2816 -> 2109 s, shuffle 7.07 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 18.28 GB, longest task 59 -> 25 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 278 -> 242 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,7 +7,8 @@ a Cyrillic vowel. A draw is refused if it equals a real value of the corpus or a
 surrogate, and the entity draws again, so different entities stay different. Given names are
 swapped among those of the same gender and script.
 
-Only mentions are shuffled until the end, and the collision checks see each entity once.
+Only mentions are shuffled until the end, and the collision checks see each entity once. A text
+without any sign of a mention is neither searched in full nor shuffled at all.
 """
 
 import hashlib
@@ -19,7 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanatlas.functions.sql import literal, one_of, translated
-from loanatlas.llm.entities import GIVEN_NAMES, find_mentions, mention_pattern, parts_of
+from loanatlas.llm.entities import (
+    GIVEN_NAMES,
+    find_mentions,
+    may_hold_mention,
+    mention_pattern,
+    parts_of,
+)
 from loanatlas.llm.rows import document_key, text, with_findings
 from loanatlas.llm.steps import distilled
 from loanatlas.operators.skew import lookup
@@ -75,9 +82,11 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key")
     key = key.encode() if isinstance(key, str) else key
+    is_suspect = may_hold_mention(text())
+    suspects, clean = docs.where(is_suspect), docs.where(~is_suspect)
 
     def replacements() -> DataFrame:
-        parts = materialize(_parts(docs))
+        parts = materialize(_parts(suspects))
         surrogates = _surrogates(parts.where("kind IS NOT NULL").select(*_ENTITY).distinct(), key)
         replaced = lookup(parts.where("kind IS NOT NULL"), surrogates, _ENTITY, "inner")
         rendered = replaced.withColumn("surrogate", F.expr(_in_layout_of("surface", "surrogate")))
@@ -86,7 +95,8 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
 
     # Replacements grow with the corpus and are far larger than their files, so none is broadcast.
     findings = distilled(docs.sparkSession, replacements).hint("merge")
-    return with_findings(docs, findings, _rewritten)
+    untouched = {"text": text(), "n_entities": F.lit(0).cast("long"), "entities": F.array()}
+    return with_findings(suspects, findings, _rewritten).union(clean.withColumns(untouched))
 
 
 def _parts(docs: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import hmac
 import ipaddress
+import random
 import re
 import unicodedata
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanatlas.llm import surrogates
-from loanatlas.llm.entities import GIVEN_NAMES
+from loanatlas.llm.entities import GIVEN_NAMES, SHAPES, TITLES, find_mentions, may_hold_mention
 from loanatlas.llm.surrogates import replace_personal_data
+from loanatlas.scratch import materialize
 from tests.llm.corpus import (
     Writer,
     assert_handles_no_rows,
@@ -17,7 +21,7 @@ from tests.llm.corpus import (
     documents,
     with_clashing_columns,
 )
-from tests.tables import plan_of, rows_of
+from tests.tables import plan_of, rows_of, shuffled_bytes
 
 # What is written, and in it the value that has to go.
 MENTIONS = {
@@ -43,6 +47,21 @@ TEXTS = {
     "clean": "Version 2.0 of 1.2.3.4.5 cost 1,999.50 in 2024-2025; token: none. A @ B at 10:30:15",
     "long": f"{Writer(1).prose(50_000)} 192.0.2.44 " * 2,
 }
+SECRET_NAMES = "apikey API_KEY access-key Secret_Key secret TOKEN passwd password".split()
+SECRET_PREFIXES = "AKIA ASIA AIza gho_ ghp_ ghr_ ghs_ ghu_ sk- pk_live_ sk_live_ xoxa- xoxb- xoxp-"
+# One mention each, in every way that the shapes allow, mostly as short as it can be.
+SPELLINGS = [
+    *(name for pool in GIVEN_NAMES.values() for name in pool),
+    *(f"{title}{point} Xu" for title in TITLES for point in ("", ".")),
+    *(f"{name}@{name}.example" for name in MAILBOXES),
+    *(f"{name}{sign}abc/de.1" for name in SECRET_NAMES for sign in ("=", ": ", "':'", '" = "')),
+    *(prefix + "x" * 16 for prefix in SECRET_PREFIXES.split()),
+    *("Jane O'Xu", "a@-.xy", "7@7.b.example", "Bearer abcdefg1", "XX00AAAABBBBCCCC"),
+    *("XX00 AAAA BBBB CCCC", "1234567890123", "1234 5678-9012 3456", "1234-567890 12345"),
+    *("123-45-6789", "0.0.0.0", "255.255.255.255", "a:b:c:d:e:f:a:b", "a:b::c", "ABCD:abcd::f:f"),
+    *("(12)345678", "(1234) 5678-9012", "+1(12).345 678", "123.456-7890", "+12345678"),
+    *("+1 2.3-4 5.6-7 8", "+123-4567890"),
+]
 
 
 def shape(text):
@@ -126,6 +145,43 @@ def test_clean_and_odd_rows_pass_without_python(spark, result, replaced):
     assert_handles_no_rows(spark, lambda empty: replace_personal_data(empty, "test key"), result)
 
 
+def test_the_quick_test_passes_every_text_that_holds_a_mention(spark):
+    spelled = documents(spark, enumerate(SPELLINGS))
+    assert rows_of(spelled.where(find_mentions(F.col("text")).isNull())) == []
+    shown = spelled.select(*(F.bool_or(F.col("text").rlike(one.pattern)) for one in SHAPES))
+    assert all(shown.first())
+
+    chance, texts = random.Random(0), [*SPELLINGS]
+    for written in SPELLINGS * 100:
+        before, new, after = chance.choices(["", "", *"aZ7 .-_:=@+()'éЖ中😀\n"], k=3)
+        at = chance.randrange(len(written) + 1)
+        texts.append(before + written[:at] + new + written[at + chance.randrange(2) :] + after)
+    dismissed = documents(spark, enumerate(texts)).where(~may_hold_mention(F.col("text")))
+    assert rows_of(dismissed.where(find_mentions(F.col("text")).isNotNull())) == []
+
+
+def test_texts_without_a_sign_of_a_mention_are_not_shuffled(spark):
+    clean = [f"{TEXTS['clean']} {Writer(seed).prose(1_000)}" for seed in range(50)]
+    docs = materialize(documents(spark, enumerate([*clean, TEXTS["email"]])))
+    assert 0 < shuffled_bytes(replace_personal_data(docs, "test key")) < len(clean[0])
+
+
+def test_every_row_comes_out_once_whatever_its_id_and_text(spark):
+    unchanged = [None, "", "plain", "Dr who, token: none"]
+    ids = (None, None, 1, 1, 2)
+    rows = [(doc, text) for doc in ids for text in (*unchanged, "123-45-6789")]
+    result = replace_personal_data(documents(spark, rows), "test key")
+    found = rows_of(result, "doc_id", "text", "n_entities", "size(entities)")
+    [number] = {text for _, text, count, _ in found if count} - {"123-45-6789"}
+    expected = [(doc, text, 0, 0) for doc in ids for text in unchanged]
+    assert Counter(found) == Counter(expected + [(doc, number, 1, 1) for doc in ids])
+
+
+def test_a_text_column_of_nothing_but_nulls_becomes_a_string(spark):
+    result = replace_personal_data(spark.sql("SELECT 1 AS doc_id, NULL AS text"), "test key")
+    assert (dict(result.dtypes)["text"], rows_of(result)) == ("string", [(1, None, 0, [])])
+
+
 def test_surrogates_stay_distinct_and_unreal_when_a_format_is_used_up(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "PATIENCE", 1)
     real = [f"{one}@{other}.org" for one in "aeiou" for other in "aeio"]

@@ -146,3 +146,17 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run the plan, and tell how much it put into its shuffles before compression."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        children = step.children()
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
