Shuffle a digest of each loan's texts in refresh_metrics

Symptom: refresh_metrics shuffled 162 MB for 0.07 GB of input, to return three rows of counts.
Evidence: 152 MB of that was the search for repeats, which grouped 686,876 loans by all 36 columns, though no text but dpi is read afterwards.
Fix: distinct_loans can now group by one SHA-256 of those texts in their place; client key, numbers and dates are compared as before. Its other callers keep their plan.
Effect: at 1 GB of input CPU 309 -> 257 s, shuffle 1.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 1159 -> 886 s, shuffle 11.78 -> 4.79 GB, spill 4.46 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 919 -> 436 MB; with hot keys, at 1 GB of input CPU 320 -> 254 s, shuffle 1.82 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -77,11 +77,27 @@ def identified(source: DataFrame, closings: Iterable[date] | None) -> DataFrame:
     return of_closings(source, closings).where(has_text("dpi"))
 
 
-def distinct_loans(loans: DataFrame) -> DataFrame:
-    """Count cleaned rows that differ only in ``extract_row`` once; ``copies`` says how many."""
-    return loans.groupBy(*schemas.CLIENTS.names).agg(
-        *named(extract_row="min(extract_row)", copies="count(*)")
-    )
+def distinct_loans(loans: DataFrame, keep_texts: bool = True) -> DataFrame:
+    """Count cleaned rows that differ only in ``extract_row`` once; ``copies`` says how many.
+
+    Without ``keep_texts``, ``dpi`` is the only text returned. The others still tell loans apart,
+    but by their SHA-256, which is shuffled in their place.
+    """
+    compared = schemas.CLIENTS.names
+    if not keep_texts:
+        details = (field for field in schemas.CLIENTS if field.name not in CLIENT_KEY)
+        texts = [field.name for field in details if field.dataType == schemas.TEXT]
+        # Without the generator, cleaning and digest become one method that is too long to compile.
+        loans = loans.selectExpr("*", f"explode(array({_digest(texts)})) AS _texts")
+        compared = [*(name for name in compared if name not in texts), "_texts"]
+    figures = named(extract_row="min(extract_row)", copies="count(*)")
+    return loans.groupBy(*compared).agg(*figures).drop("_texts")
+
+
+def _digest(texts: Sequence[str]) -> str:
+    """One SHA-256 of the texts. Their lengths show where each ends, and tell empty from null."""
+    sized = (f"coalesce(string(octet_length({text})), ''), {text}" for text in texts)
+    return f"unhex(sha2(concat_ws(',', {', '.join(sized)}), 256))"
 
 
 def _first_known(name: str) -> str:
@@ -145,7 +161,7 @@ def build_clients(
 def account_for_rows(source: DataFrame, closings: Sequence[date]) -> DataFrame:
     """Per closing, what became of each extracted row: dropped, repeated, merged or loaded."""
     clients = (
-        distinct_loans(clean_loans(of_closings(source, closings)))
+        distinct_loans(clean_loans(of_closings(source, closings)), keep_texts=False)
         .groupBy(*CLIENT_KEY)
         .agg(*named(copies="sum(copies)", loans="count(*)", located=_first_known(POSITION[2])))
         .selectExpr("*", f"{has_text('dpi')} AS known")
